@@ -1,0 +1,38 @@
+"""Each ready-made job gives the rows that its plain Python version gives, on realistic tables and on awkward ones."""
+
+import importlib
+import inspect
+import pkgutil
+
+import pytest
+
+import recordlift.jobs
+from tests import brute_force
+from tests.brute_force.basics import Tables
+from tests.helpers import assert_same_rows
+
+
+def functions_of(package):
+    modules = [importlib.import_module(f"{package.__name__}.{found.name}") for found in pkgutil.iter_modules(package.__path__)]
+    members = [(module, *member) for module in modules for member in inspect.getmembers(module, inspect.isfunction)]
+    return {name: function for module, name, function in members if function.__module__ == module.__name__}
+
+
+JOBS, MODELS = functions_of(recordlift.jobs), functions_of(brute_force)
+NAMES = sorted(name for name in JOBS.keys() & MODELS.keys() if not name.startswith("_"))
+
+
+def check(spark, name, folder):
+    expected = list(MODELS[name](Tables(folder)))
+    assert expected, "the tables give this job nothing to do"
+    assert_same_rows(JOBS[name](spark, folder).collect(), expected)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_realistic_tables(spark, data_root, name):
+    check(spark, name, f"{data_root}/sf0.01")
