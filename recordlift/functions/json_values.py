@@ -16,6 +16,8 @@ OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 OBJECT_ARRAY = f"array<{OBJECT}>"
 
+KINDS = ("array", "boolean", "null", "number", "object", "string")
+
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 _ZERO_FRACTION = r"0\.0++(?![0-9eE])"
@@ -62,11 +64,6 @@ def as_array(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", ARRAY)
 
 
-def as_objects(value: Column | str) -> Column:
-    """The elements of an array as maps, with null in place of each element that is no object."""
-    return F.try_variant_get(value, "$", OBJECT_ARRAY)
-
-
 def as_string(value: Column | str) -> Column:
     """The content of a JSON string; null for any other value, numbers included."""
     return let("value", value, "IF(schema_of_variant(value) = 'STRING', string(value), NULL)")
@@ -84,14 +81,9 @@ def as_count(value: Column | str) -> Column:
 
 def kind_of(value: Column | str) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
-    return let(
-        "value",
-        value,
-        """CASE left(schema_of_variant(value), 3)
-               WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean' WHEN 'STR' THEN 'string'
-               WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object'
-               ELSE IF(value IS NULL, NULL, 'number') END""",
-    )
+    kind = """CASE type WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean' WHEN 'STR' THEN 'string'
+                        WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' ELSE IF(type IS NULL, NULL, 'number') END"""
+    return let("type", F.substring(F.schema_of_variant(value), 1, 3), kind)
 
 
 def value_at(root: Column | str, dotted_path: Column | str) -> Column:

@@ -33,8 +33,9 @@ def is_empty(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType) and not data_type.fields:
         return F.lit(True)
     if isinstance(data_type, T.VariantType):
-        verdict = "text = '' OR (text IN ('[]', '{}') AND schema_of_variant(value) != 'STRING')"
-        return let("value", value, let_sql("text", "coalesce(string(value), '')", verdict))
+        verdict = """CASE type WHEN 'STRING' THEN string(value) = '' WHEN 'ARRAY<VOID>' THEN string(value) = '[]'
+                               ELSE type IS NULL OR type IN ('VOID', 'OBJECT<>') END"""
+        return let("value", value, let_sql("type", "schema_of_variant(value)", verdict))
     return F.isnull(value)
 
 

@@ -7,10 +7,33 @@ continues from the earlier run's target and state.
 Where plain SQL can state a job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
+
+def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name: the public functions in this package that take ``(spark, data_dir)`` and give a DataFrame."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{found.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            own = function.__module__ == module.__name__ and not name.startswith("_")
+            if own and list(signature.parameters)[:2] == [
+                "spark", "data_dir"
+            ] and signature.return_annotation == "DataFrame":
+                jobs[name] = function
+    return jobs
+
 
 def sql_statements() -> dict[str, str]:
     """The SQL statements of the jobs that have one, by job name."""
     files = sorted(resources.files(__name__).joinpath("sql").iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")}
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")
+    }

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recordlift.functions.json_values import member
-from recordlift.functions.values import variant_texts
-from recordlift.operators.keyed import latest, lookup
+from recordlift.operators.keyed import lookup
 from recordlift.operators.records import Records
 from recordlift.operators.transforms import FieldMap, FieldMapper, fields_as_text
 from recordlift.sources.pages import (
-    REQUEST,
     locate_by_default,
     locate_by_path,
     page_records,
     parse_pages,
+    repeated_records,
     with_element_counts,
     with_next_cursor,
 )
-from recordlift.sources.paging import Api, Endpoint, Paging, Pulls, StoredResponses, extract_paged
+from recordlift.sources.paging import Api, Endpoint, Paging, Pulls, StoredResponses, extract_paged, with_last_request
 from recordlift.storage import OutputFolder
 from recordlift.tables import read_table
 
@@ -61,33 +58,35 @@ def api_default_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_element_counts(pages).select("fetch_id", "outcome", "record_count", "dropped_count")
 
 
-def api_offset_paging(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
-    """How far each pull by offset got and whether it is complete. ``api`` replaces the stored responses."""
-    report = _extract(spark, data_dir, api, BY_OFFSET).report
+def api_offset_paging(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
+    """How far each pull by offset got and whether it is complete."""
+    report = _extract(spark, data_dir, out, api, BY_OFFSET).report
     return report.selectExpr("pull_id", "outcome", "bigint(last_request) AS last_request", "good_pages", "record_count")
 
 
-def api_page_number_paging(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
-    """The records of all complete pulls by page number. The others go to the output ``failed_pulls``."""
-    pulls = _extract(spark, data_dir, api, BY_PAGE)
-    OutputFolder(spark, "page-pulls", out)("failed_pulls").commit(pulls.failed())
-    contacts = contact_ids(pulls.records())
+def api_page_number_paging(
+    spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None
+) -> DataFrame:
+    """The records of all complete pulls by page number."""
+    contacts = contact_ids(_extract(spark, data_dir, out, api, BY_PAGE).records())
     return contacts.selectExpr("pull_id", "pull_index AS record_index", "source_page", "contact_id", "email")
 
 
 def api_cursor_paging(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
-    """The records of all complete pulls by cursor. The others go to the output ``failed_pulls``."""
-    pulls = _extract(spark, data_dir, api, BY_CURSOR)
-    OutputFolder(spark, "cursor-pulls", out)("failed_pulls").commit(pulls.failed())
-    contacts = contact_ids(pulls.records())
+    """The records of all complete pulls by cursor."""
+    contacts = contact_ids(_extract(spark, data_dir, out, api, BY_CURSOR).records())
     return contacts.selectExpr("pull_id", "pull_index AS record_index", "page_number", "source_cursor", "contact_id")
 
 
 def api_next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cursor page's next cursor, and whether it is still pending: the place where a stopped pull goes on."""
     pages = read_table(spark, data_dir, "api_pages")
-    cursors = with_next_cursor(parse_pages(pages.where("paging = 'cursor'"))).select("fetch_id", "pull_id", "next_cursor")
-    answered = pages.where("http_status BETWEEN 200 AND 299").selectExpr("pull_id", "req_cursor AS next_cursor", "true AS fetched")
+    cursors = with_next_cursor(parse_pages(pages.where("paging = 'cursor'"))).select(
+        "fetch_id", "pull_id", "next_cursor"
+    )
+    answered = pages.where("http_status BETWEEN 200 AND 299").selectExpr(
+        "pull_id", "req_cursor AS next_cursor", "true AS fetched"
+    )
     return lookup(cursors, answered.distinct(), ["pull_id", "next_cursor"]).selectExpr(
         "fetch_id", "pull_id", "next_cursor", "(next_cursor != '' AND fetched IS NULL) IS TRUE AS is_pending"
     )
@@ -95,18 +94,14 @@ def api_next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_paging_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts that one pull delivers more than once: how often, on how many pages, and in how many versions."""
-    pages = read_table(spark, data_dir, "api_pages").where(PAGED)
-    answers = latest(pages.select(*REQUEST, "fetch_id", "response_path", "http_status", "body"), REQUEST, ["fetch_id"])
-    records = page_records(locate_by_path(answers), ["pull_id", "fetch_id"]).passing().frame
-    texts = records.withColumn("texts", variant_texts(F.array(member("fields", "id"), F.to_variant_object("fields"))))
-    contacts = texts.selectExpr("pull_id", "fetch_id", "texts[0] AS contact_id", "unhex(sha2(texts[1], 256)) AS version")
-    delivered = contacts.where("contact_id != ''").groupBy("pull_id", "contact_id").agg(
-        F.count("*").alias("copies"),
-        F.count_distinct("fetch_id").alias("page_count"),
-        F.count_distinct("version").alias("versions"),
-    )
-    return delivered.where("copies > 1")
+    repeated = repeated_records(read_table(spark, data_dir, "api_pages").where(PAGED), "id")
+    return repeated.withColumnRenamed("record_key", "contact_id")
 
 
-def _extract(spark: SparkSession, data_dir: str, api: Api | None, paging: Paging) -> Pulls:
-    return extract_paged(api or StoredResponses(read_table(spark, data_dir, "api_pages")), CONTACTS_ENDPOINT, paging)
+def _extract(spark: SparkSession, data_dir: str, out: str | None, api: Api | None, paging: Paging) -> Pulls:
+    """Page through ``api``, by default the stored responses. Each pull that fails goes to the output ``failed_pulls``
+    with the reason and the request at which it stopped."""
+    pulls = extract_paged(api or StoredResponses(read_table(spark, data_dir, "api_pages")), CONTACTS_ENDPOINT, paging)
+    failed = with_last_request(pulls.failed(), CONTACTS_ENDPOINT, paging)
+    OutputFolder(spark, f"{paging.kind}-pulls", out)("failed_pulls").commit(failed)
+    return pulls

@@ -16,7 +16,9 @@ from recordlift.tracking import request_log
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every answer, whether it may be retried, and the wait that a 429 answer asks for."""
-    classified = read_distinct(spark, data_dir, "load_attempts").withColumn("response_class", responses.response_class())
+    classified = read_distinct(spark, data_dir, "load_attempts").withColumn(
+        "response_class", responses.response_class()
+    )
     return classified.select(
         "attempt_id",
         "response_class",
@@ -39,14 +41,17 @@ def parse_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's load result, from its final answer."""
-    attempts = read_table(spark, data_dir, "load_attempts").select(*BATCH, "attempt_id", "record_count", "http_status", "body")
+    attempts = read_table(spark, data_dir, "load_attempts").select(
+        *BATCH, "attempt_id", "record_count", "http_status", "body"
+    )
     return responses.load_results(latest(attempts, BATCH, ["attempt_id"]), BATCH)
 
 
 def failures_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure that the target reported, traced back to its source record, file and line."""
     attempts = read_distinct(spark, data_dir, "load_attempts")
-    failures = responses.reported_failures(attempts, ["attempt_id", "job_id", "first_offset", "record_count"]).selectExpr(
+    reported = responses.reported_failures(attempts, ["attempt_id", "job_id", "first_offset", "record_count"])
+    failures = reported.selectExpr(
         "attempt_id",
         "item_position",
         "job_id",

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlift.operators.keyed import lookup
 from recordlift.operators.records import EXTRACT
 from recordlift.operators.transforms import FieldMap, FieldMapper
-from recordlift.plans.spec_table import current_specs
+from recordlift.plans.spec_table import check_headers, current_specs
 from recordlift.sources.delimited import check_files, inspect_files, read_files
 from recordlift.storage import OutputFolder
 from recordlift.tables import read_table
@@ -17,7 +16,8 @@ CATALOG_FIELDS = ("sku", "title", "price", "stock")
 
 
 def landed_files(files: DataFrame, condition: str = "true") -> DataFrame:
-    """The rows of ``csv_files`` that meet a SQL condition, with ``file_id``, ``job_id`` and ``source_file`` as metadata."""
+    """The rows of ``csv_files`` that meet a SQL condition, with ``file_id``, ``job_id`` and ``source_file`` as
+    metadata."""
     return files.where(condition).drop("feed", "landed_at").withColumnRenamed("file_path", "source_file")
 
 
@@ -47,7 +47,8 @@ def tsv_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_malformed_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Split all files into the outputs ``records`` and ``quarantine``; returns the malformed records with their cells."""
+    """Split all files into the outputs ``records`` and ``quarantine``; returns the malformed records with their
+    cells."""
     records = read_files(landed_files(read_table(spark, data_dir, "csv_files")), keep_cells=True)
     stored = OutputFolder(spark, "csv-quarantine", out).commit(
         records=records.to_table().drop("expected_cells", "cells"), quarantine=records.failures()
@@ -63,7 +64,7 @@ def csv_strict_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(landed_files(read_table(spark, data_dir, "csv_files"))).selectExpr(
         "file_id",
         "job_id",
-        "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN first_bad_line IS NULL THEN 'ok' ELSE 'malformed' END AS outcome",
+        "IF(error IS NOT NULL, 'unreadable', IF(first_bad_line IS NULL, 'ok', 'malformed')) AS outcome",
         "first_bad_line",
         "IF(outcome = 'ok', good_records, 0) AS extracted_records",
     )
@@ -84,18 +85,23 @@ def csv_row_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable file's header against its job's mapping: missing, unmapped and repeated columns."""
-    mappings = current_specs(read_table(spark, data_dir, "job_specs"), "mappings").selectExpr(
-        "job_id",
-        "coalesce(array_compact(mappings.source_field), array()) AS mapped",
-        """coalesce(array_compact(filter(mappings, item -> item.required AND item.default_value IS NULL).source_field),
-                    array()) AS required""",
-    )
     headers = inspect_files(landed_files(read_table(spark, data_dir, "csv_files"))).where("error IS NULL")
-    return lookup(headers.selectExpr("file_id", "job_id", "sort_array(header) AS header"), mappings, ["job_id"], "inner").selectExpr(
+    checked = check_headers(headers, current_specs(read_table(spark, data_dir, "job_specs"), "mappings"))
+    return checked.select("file_id", "missing_required", "missing_optional", "unmapped", "repeated", "can_load")
+
+
+def csv_header_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapped fields that a file lacks only because its header spells them in another case or with padding.
+
+    Names match exactly, so this is the usual reason for "Missing required field". ``found_as`` lists the spellings.
+    """
+    missing = csv_header_check(spark, data_dir).selectExpr(
+        "*", "explode(concat(missing_required, missing_optional)) AS source_field"
+    )
+    hints = missing.selectExpr(
         "file_id",
-        "sort_array(array_except(required, header)) AS missing_required",
-        "sort_array(array_except(mapped, concat(header, required))) AS missing_optional",
-        "array_except(header, mapped) AS unmapped",
-        "array_distinct(filter(header, (name, at) -> name = get(header, at - 1))) AS repeated",
-        "size(missing_required) = 0 AS can_load",
+        "source_field",
+        "array_contains(missing_required, source_field) AS blocks_load",
+        "filter(unmapped, name -> lower(trim(name)) = lower(trim(source_field))) AS found_as",
     )
+    return hints.where("size(found_as) > 0")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlift.jobs.apis import PAGED
 from recordlift.jobs.files import landed_files
+from recordlift.jobs.mapping import read_contacts
 from recordlift.jobs.syncing import PROFILE
+from recordlift.jobs.values import read_products
 from recordlift.operators.keyed import latest, lookup
-from recordlift.operators.records import Records
+from recordlift.operators.records import Records, string_array
+from recordlift.operators.sync import NO_KEY
 from recordlift.operators.transforms import fields_as_text, unmapped_warnings
 from recordlift.plans.connectors import Extract, register_source
 from recordlift.plans.migration import migrate
@@ -25,6 +28,12 @@ from recordlift.sources.paging import trace_pulls
 from recordlift.storage import OutputFolder, materialize
 from recordlift.tables import read_distinct, read_table
 
+FILE_TYPES = ("csv", "tsv")
+API_TYPES = ("restapi", "rest_api")
+TABLE_TYPES = ("table",)
+
+_BEFORE_ALL_DELIVERIES = -(2**63)
+
 
 def migrate_by_spec(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Put each job's contacts through the mapping, field policies and filter of its own spec; one row per field.
@@ -62,22 +71,21 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
     specs = materialize(checked.withColumn("problem", F.expr(f"coalesce(message, reason, {unsupported})")), "specs")
     runnable = specs.where("problem IS NULL")
 
-    def transform(records: Records) -> Records:
-        mapped = fields_as_text(map_by_spec(records, runnable, carry=["batch_size", "key_field"]))
-        return Records(mapped.frame.withColumn("record_id", F.expr("fields[key_field]")).drop("key_field"))
-
     held_fields = ", ".join(f"'{name}', {name}" for name in ("email", *PROFILE))
     held = read_table(spark, data_dir, "target_employees").selectExpr("job_id", f"map({held_fields}) AS fields")
-    register_source("by_spec", _read_by_source_type)
+    register_source("by_spec", _read_and_map)
     spec = JobSpec(
         job_id="all-jobs",
         name="Migrate all configured jobs",
         source={"type": "by_spec", "path": data_dir, "specs": runnable},
-        steps=[transform],
+        steps=[_require_keys],
         target={"type": "table", "path": outputs("target").path, "initial": held, "strategies": runnable},
+        batch_sizes=runnable.select("job_id", "batch_size"),
         state_dir=outputs.path,
     )
-    JobState(spark, spec).adopt_ledger(lookup(read_table(spark, data_dir, "batch_ledger"), runnable, ["job_id"], "semi"))
+    JobState(spark, spec).adopt_ledger(
+        lookup(read_table(spark, data_dir, "batch_ledger"), runnable, ["job_id"], "semi")
+    )
     result = migrate(spark, spec, resume=resume)
     outputs("unmapped").commit(unmapped_warnings(result.records, "record_index"))
 
@@ -94,37 +102,52 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
     )
 
 
-def _read_by_source_type(spark: SparkSession, settings: Mapping) -> Extract:
-    """Each job's records from the tables that hold its type of source, all with schemaless fields.
+def _read_and_map(spark: SparkSession, settings: Mapping) -> Extract:
+    """Each job's records from the tables that hold its type of source, mapped by its spec to a map of texts.
 
-    A file, response or pull is one delivery, named by ``input_id``, and a full sync loads only the newest. The rows that
-    a job has in a table of records count as one delivery that is older than all others.
+    A file, response or pull is one delivery, named by ``input_id``, and a full sync loads only the newest. The rows
+    that a job has in a table of records always count, and come first.
     """
     data_dir, specs = settings["path"], settings["specs"]
-    job = ["job_id", "source_type", "replaces"]
+    pages = read_table(spark, data_dir, "api_pages")
+    unpaged = locate_by_default(latest(pages.where("paging = 'none'"), ["pull_id"], ["fetch_id"]))
+    files = read_files(landed_files(read_table(spark, data_dir, "csv_files")), strict=True)
+    employees = read_distinct(spark, data_dir, "employee_rows").drop("exported_at", "source_file", "source_line")
+    with_text_fields = Records.union(
+        _delivered(files, FILE_TYPES, "file_id", "source_line"),
+        _listed(Records.from_table(employees, ["job_id", "row_id"]), TABLE_TYPES, 1, "row_id"),
+    )
+    with_json_fields = Records.union(
+        _delivered(trace_pulls(pages.where(PAGED)).records_and_failures(), API_TYPES, "pull_id", "pull_index"),
+        _delivered(page_records(unpaged, ["job_id", "pull_id"]), API_TYPES, "pull_id", "element_index"),
+        _listed(read_products(spark, data_dir), TABLE_TYPES, 2, "product_id"),
+        _listed(read_contacts(spark, data_dir), API_TYPES, 3, "record_id"),
+    )
+    carry = ["source_type", "strategy", "key_field"]
+    mapped = [fields_as_text(map_by_spec(records, specs, carry)) for records in (with_text_fields, with_json_fields)]
+    wanted = Records.union(*mapped).frame.where("array_contains(read_for, source_type)").drop("read_for")
+    return Extract(Records(wanted), ["input_id", "position"], parsed=True, latest_only="strategy = 'full' AND delivery")
 
-    def of_type(rows: DataFrame, *source_types: str) -> DataFrame:
-        jobs = specs.where(F.col("source_type").isin(*source_types))
-        return lookup(rows, jobs.selectExpr("job_id", "source_type", "strategy = 'full' AS replaces"), ["job_id"], "inner")
 
-    def uniform(records: Records, input_id: str, position: str) -> DataFrame:
-        placed = [F.expr(f"bigint({input_id}) AS input_id"), F.expr(f"{position} AS position")]
-        return records.frame.select(*job, *placed, records.fields.schemaless().alias("fields"), "stage", "error")
+def _delivered(records: Records, source_types: Sequence[str], input_id: str, position: str) -> Records:
+    """Records from files, responses or pulls, with the metadata that all sources share."""
+    return _placed(records, source_types, f"{input_id} AS input_id", f"{position} AS position", "true AS delivery")
 
-    api = ("restapi", "rest_api")
-    pages = read_table(spark, data_dir, "api_pages")
-    pulls = trace_pulls(of_type(pages.where(PAGED), *api)).records_and_failures()
-    unpaged = latest(pages.where("paging = 'none'"), ["pull_id"], ["fetch_id"])
-    files = of_type(landed_files(read_table(spark, data_dir, "csv_files")), "csv", "tsv")
-    employees = of_type(read_distinct(spark, data_dir, "employee_rows").drop("exported_at", "source_file", "source_line"), "table")
-    products = of_type(read_table(spark, data_dir, "product_rows"), "table")
-    contacts = of_type(read_distinct(spark, data_dir, "contact_records"), *api)
-    sources = [
-        uniform(read_files(files, strict=True), "file_id", "source_line"),
-        uniform(Records(of_type(pulls.frame, *api)), "pull_id", "pull_index"),
-        uniform(page_records(locate_by_default(of_type(unpaged, *api)), [*job, "pull_id"]), "pull_id", "element_index"),
-        uniform(Records.from_json(contacts), "-1", "record_id"),
-        uniform(Records.from_table(employees, [*job, "row_id"]), "-1", "2 * row_id"),
-        uniform(Records.from_table(products, [*job, "product_id"]), "-1", "2 * product_id + 1"),
-    ]
-    return Extract(Records(reduce(DataFrame.unionByName, sources)), ["input_id", "position"], True, latest_only="replaces")
+
+def _listed(records: Records, source_types: Sequence[str], table_number: int, row_id: str) -> Records:
+    """Records from a table, with the metadata that all sources share."""
+    if isinstance(records.fields.data_type, StructType):
+        records = records.with_fields(records.fields.schemaless())
+    input_id = f"{_BEFORE_ALL_DELIVERIES + table_number}L AS input_id"
+    return _placed(records, source_types, input_id, f"{row_id} AS position", "false AS delivery")
+
+
+def _placed(records: Records, source_types: Sequence[str], *place: str) -> Records:
+    uniform = records.frame.selectExpr("job_id", *place, "fields", "stage", "error")
+    return Records(uniform.withColumn("read_for", string_array(source_types)))
+
+
+def _require_keys(records: Records) -> Records:
+    """Name each record by its sync key, and fail those that an incremental sync could never match."""
+    named = Records(records.frame.withColumn("record_id", F.expr("fields[key_field]")).drop("key_field"))
+    return named.reject(F.when(F.expr("strategy != 'full' AND coalesce(record_id, '') = ''"), NO_KEY))

@@ -11,11 +11,11 @@ from recordlift.operators import batching
 from recordlift.operators.batching import BATCH
 from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.records import Records
-from recordlift.operators.sync import NO_KEY
+from recordlift.operators.transforms import KeyCheck
 from recordlift.plans.migration import migrate
 from recordlift.plans.run_log import JobState
 from recordlift.plans.spec import JobSpec
-from recordlift.plans.spec_table import load_limits, with_batch_size
+from recordlift.plans.spec_table import load_limits
 from recordlift.sinks import stand_ins
 from recordlift.sinks.folder import json_lines
 from recordlift.sinks.responses import RetryPolicy
@@ -35,15 +35,14 @@ REHEARSAL_TOKEN = "rehearsal-token"
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and place of each employee with an email. Those without one fail and leave no holes."""
-    employees = _employee_records(read_distinct(spark, data_dir, "employee_rows"))
-    checked = employees.reject(F.when(employees.fields.get("email").is_empty(), NO_KEY))
-    batched = batching.assign_batches(checked, ["row_id"]).passing()
+    employees = KeyCheck("email")(_employee_records(spark, data_dir))
+    batched = batching.assign_batches(employees, ["row_id"]).passing()
     return batched.frame.select("row_id", "job_id", "record_index", "batch_number", "batch_index")
 
 
 def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON request body of every batch of employees."""
-    batched = batching.assign_batches(_employee_records(read_distinct(spark, data_dir, "employee_rows")), ["row_id"])
+    batched = batching.assign_batches(_employee_records(spark, data_dir), ["row_id"])
     return batching.build_payloads(batched, first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
 
 
@@ -53,10 +52,9 @@ def throttled_send(spark: SparkSession, data_dir: str, target: ApiTarget | None
     ``sent_ms`` is when a batch went out, and ``earliest_ms`` the soonest that the limit would have allowed.
     """
     limits = load_limits(read_table(spark, data_dir, "job_specs"))
-    numbered = batching.number_records(_employee_records(read_distinct(spark, data_dir, "employee_rows")), ["row_id"])
-    batched = with_batch_size(numbered.frame, limits).withColumns(batching.batch_columns("record_index", "batch_size"))
+    batched = batching.assign_batches(_employee_records(spark, data_dir), ["row_id"], sizes=limits)
     target = target or ApiTarget(REHEARSAL_URL, REHEARSAL_TOKEN, transport=stand_ins.accept_all, real_time=False)
-    answers = send_all(batching.build_payloads(Records(batched)), target, limits)
+    answers = send_all(batching.build_payloads(batched), target, limits)
     return with_rate_limit(answers, limits).selectExpr(
         *BATCH,
         "record_count",
@@ -71,10 +69,9 @@ def migrate_with_retries(spark: SparkSession, data_dir: str, out: str | None = N
     Failed tries are repeated, a job halts at refused credentials, and every outcome is booked.
     """
     limits = load_limits(read_table(spark, data_dir, "job_specs"))
-    target = _api_target(REHEARSAL_URL, limits, {"transport": stand_ins.replay, "real_time": False})
-    target["context"] = stand_ins.recorded_answers(read_table(spark, data_dir, "load_attempts"), RetryPolicy.max_attempts)
-    employees = with_batch_size(read_distinct(spark, data_dir, "employee_rows"), limits)
-    result = migrate(spark, _employee_spec(OutputFolder(spark, "load-with-retries", out), employees, target))
+    recorded = stand_ins.recorded_answers(read_table(spark, data_dir, "load_attempts"), RetryPolicy.max_attempts)
+    target = _api_target(limits, transport=stand_ins.replay, real_time=False) | {"context": recorded}
+    result = migrate(spark, _employee_spec(OutputFolder(spark, "load-with-retries", out), data_dir, target))
     return result.sink.answers().selectExpr(*BATCH, "record_count", "tries", "http_status AS last_status", "outcome")
 
 
@@ -95,17 +92,20 @@ def live_api_load(
     specs = load_limits(read_table(spark, data_dir, "job_specs"), "target_app", "target_entity", "auth_token", "retry")
     url = F.concat_ws("/", F.lit((base_url or REHEARSAL_URL).rstrip("/") + "/api"), "target_app", "target_entity")
     addressed = specs.where("target_app != '' AND target_entity != '' AND auth_token IS NOT NULL")
-    settings = addressed.select("job_id", url.alias("url"), F.col("auth_token").alias("token"), "rate_limit", "retry")
+    settings = addressed.withColumn("url", url).withColumnRenamed("auth_token", "token")
 
+    def require_target(records: Records) -> Records:
+        marked = lookup(records.frame, addressed.selectExpr("job_id", "true AS addressed"), ["job_id"])
+        error = F.expr("IF(addressed, NULL, 'The job has no spec with a target and a token')")
+        return Records(Records(marked).reject(error).frame.drop("addressed"))
+
+    client = {"transport": transport} if base_url else {"transport": stand_ins.accept_all, "real_time": False}
     # One batch tries a job's credentials before its other batches are spread over the workers.
-    options = {"secrets": secrets, "first_wave": 1, "wave_growth": 1000, "transport": transport}
-    if not base_url:
-        options |= {"transport": stand_ins.accept_all, "real_time": False}
-    employees = lookup(read_distinct(spark, data_dir, "employee_rows"), addressed.select("job_id", "batch_size"), ["job_id"])
-    spec = _employee_spec(OutputFolder(spark, "api-load", out), employees, _api_target(REHEARSAL_URL, settings, options))
-    unaddressed = F.expr("IF(batch_size IS NULL, 'The job has no spec with a target and a token', NULL)")
-    spec["transform"] = [lambda records: records.reject(unaddressed)]
-    return migrate(spark, spec).summary.select("job_id", "batches", "processed", "success", "failed", "success_pct", "error")
+    target = _api_target(settings, secrets=secrets, first_wave=1, wave_growth=1000, **client)
+    spec = _employee_spec(OutputFolder(spark, "api-load", out), data_dir, target) | {"transform": [require_target]}
+    return migrate(spark, spec).summary.select(
+        "job_id", "batches", "processed", "success", "failed", "success_pct", "error"
+    )
 
 
 def migrate_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -116,8 +116,7 @@ def migrate_resume(spark: SparkSession, data_dir: str, out: str | None = None) -
     """
     outputs = OutputFolder(spark, "resume", out)
     target = {"type": "folder", "path": outputs("target").path}
-    spec = _employee_spec(outputs, read_distinct(spark, data_dir, "employee_rows"), target)
-    spec = JobSpec.from_dict({**spec, "checkpoint": {"keep": True}})
+    spec = JobSpec.from_dict(_employee_spec(outputs, data_dir, target) | {"checkpoint": {"keep": True}})
     JobState(spark, spec).adopt_ledger(read_table(spark, data_dir, "batch_ledger"))
     result = migrate(spark, spec, resume=True)
     first_sent = result.records.frame.groupBy("job_id").agg(F.min("row_id").alias("first_row_id"))
@@ -145,7 +144,10 @@ def retry_failed_records(spark: SparkSession, data_dir: str, out: str | None = N
     )
     found = materialize(found, "failed-records")
     missing = found.where("row_id IS NULL")
-    retries = Records.from_table(found.where("row_id IS NOT NULL").select("job_id", "row_id", "times_failed", *EMPLOYEE_FIELDS), ["job_id", "row_id", "times_failed"])
+    retries = Records.from_table(
+        found.where("row_id IS NOT NULL").select("job_id", "row_id", "times_failed", *EMPLOYEE_FIELDS),
+        ["job_id", "row_id", "times_failed"],
+    )
     batched = Records(materialize(batching.assign_batches(retries, ["row_id"]).frame, "retries"))
 
     outputs = OutputFolder(spark, "retry-failed", out)
@@ -159,15 +161,20 @@ def retry_failed_records(spark: SparkSession, data_dir: str, out: str | None = N
     )
 
 
-def _employee_records(employees: DataFrame) -> Records:
-    return Records.from_table(employees.select("row_id", "job_id", *EMPLOYEE_FIELDS), ["row_id", "job_id"])
+def _employee_records(spark: SparkSession, data_dir: str) -> Records:
+    employees = read_distinct(spark, data_dir, "employee_rows").select("row_id", "job_id", *EMPLOYEE_FIELDS)
+    return Records.from_table(employees, ["row_id", "job_id"])
 
 
-def _employee_spec(outputs: OutputFolder, employees: DataFrame, target: dict) -> dict:
-    metadata = ["row_id", "source_file", "source_line", "batch_size"]
+def _employee_spec(outputs: OutputFolder, data_dir: str, target: dict) -> dict:
     return {
         "job": {"id": "load-employees", "name": "Load employees"},
-        "source": {"type": "table", "table": employees, "order_by": "row_id", "metadata": metadata},
+        "source": {
+            "type": "table",
+            "table": read_distinct(outputs.spark, data_dir, "employee_rows"),
+            "order_by": "row_id",
+            "metadata": ["row_id", "source_file", "source_line"],
+        },
         "mapping": {"fields": [{"source": name, "target": name} for name in EMPLOYEE_FIELDS]},
         "target": target,
         "audit": {"id_field": "email"},
@@ -175,13 +182,14 @@ def _employee_spec(outputs: OutputFolder, employees: DataFrame, target: dict) ->
     }
 
 
-def _api_target(base_url: str, job_settings: DataFrame, options: dict) -> dict:
+def _api_target(job_settings: DataFrame, **options: object) -> dict:
+    """A target that leads nowhere, except for jobs whose settings give them a ``url`` and a ``token``."""
     return {
         "type": "api",
-        "base_url": base_url,
+        "base_url": REHEARSAL_URL,
         "app": "hrm",
         "entity": "employees",
         "auth": {"token": REHEARSAL_TOKEN},
-        "options": options,
+        "options": {"batch_sizes": job_settings.select("job_id", "batch_size"), **options},
         "job_settings": job_settings,
     }

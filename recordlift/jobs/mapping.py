@@ -71,25 +71,39 @@ def map_fields_json(spark: SparkSession, data_dir: str, out: str | None = None)
 def map_required_failures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The contacts that fail the required-field check, with their place in the job; also the output ``failures``."""
     mapper = FieldMapper(
-        [*NAME_AND_EMAIL, FieldMap("status", "status", required=True, default="active"), FieldMap("id", "id", required=True)]
+        [
+            *NAME_AND_EMAIL,
+            FieldMap("status", "status", required=True, default="active"),
+            FieldMap("id", "id", required=True),
+        ]
+    )
+    numbered = running_totals(
+        read_distinct(spark, data_dir, "contact_records"), ["job_id"], ["record_id"], record_index="1"
+    )
+    failures = mapper(Records.from_json(numbered)).failures().select(
+        "record_id", "job_id", "record_index", "stage", "error"
     )
-    numbered = running_totals(read_distinct(spark, data_dir, "contact_records"), ["job_id"], ["record_id"], record_index="1")
-    failures = mapper(Records.from_json(numbered)).failures().select("record_id", "job_id", "record_index", "stage", "error")
     return OutputFolder(spark, "required-failures", out)("failures").commit(failures)
 
 
 def map_unmapped_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each contact passes a mapping that rejects unknown fields, so that no data is dropped unnoticed."""
     optional = [FieldMap(name, name) for name in ("id", "phone", "company", "status")]
-    mapped = FieldMapper([*NAME_AND_EMAIL, *optional], unmapped_fields="error")(read_contacts(spark, data_dir).passing())
+    mapped = FieldMapper([*NAME_AND_EMAIL, *optional], unmapped_fields="error")(
+        read_contacts(spark, data_dir).passing()
+    )
     return mapped.frame.selectExpr("record_id", "job_id", "error IS NULL AS passed", "error")
 
 
 def map_unmapped_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For jobs that only warn about unmapped fields: which source fields they drop, and how often."""
     specs = current_specs(read_table(spark, data_dir, "job_specs"), "unmapped_fields", "mappings")
-    warning = specs.where("unmapped_fields = 'warn'").selectExpr("job_id", "coalesce(mappings.source_field, array()) AS mapped")
-    contacts = Records.from_json(lookup(read_distinct(spark, data_dir, "contact_records"), warning, ["job_id"], "inner"))
+    warning = specs.where("unmapped_fields = 'warn'").selectExpr(
+        "job_id", "coalesce(mappings.source_field, array()) AS mapped"
+    )
+    contacts = Records.from_json(
+        lookup(read_distinct(spark, data_dir, "contact_records"), warning, ["job_id"], "inner")
+    )
     unmapped = F.array_except(F.map_keys("fields"), "mapped")
     return unmapped_warnings(Records(contacts.frame.withColumn("unmapped", unmapped)), "record_id")
 
@@ -120,6 +134,12 @@ def keep_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``employee_rows`` without its private columns, which are then not even read."""
+    employees = Records.from_table(read_distinct(spark, data_dir, "employee_rows"), ["row_id", "job_id"])
+    return FieldFilter("remove", [*PRIVATE_FIELDS, "internal_id", "password_hash", "notes"])(employees).to_table()
+
+
 def privacy_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Strip ``PRIVATE_FIELDS`` from each contact and write the rest to the JSON-lines output ``export``.
 
@@ -134,7 +154,9 @@ def privacy_export(spark: SparkSession, data_dir: str, out: str | None = None) -
     outputs = OutputFolder(spark, "privacy-export", out)
     in_parallel(
         spark,
-        lambda: outputs("export", "text").commit(json_lines(readable.drop("removed_fields", "kept_fields"), "clean_doc")),
+        lambda: outputs("export", "text").commit(
+            json_lines(readable.drop("removed_fields", "kept_fields"), "clean_doc")
+        ),
         lambda: outputs("unreadable").commit(stored.where("stage IS NOT NULL").select("record_id", "job_id", "error")),
     )
     return readable
@@ -144,8 +166,12 @@ def record_field_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each contact as migrated: set ``status`` and ``source_job``, remove ``role``, and leave the rest alone."""
     contacts = read_contacts(spark, data_dir).passing()
     fields = contacts.fields
-    before = Records(contacts.frame.withColumns({"had_phone": fields.has("phone"), "old_role": fields.get("role").text()}))
-    edited = before.with_fields(fields.remove(["role"]).set({"status": F.lit("migrated"), "source_job": F.col("job_id")}))
+    before = Records(
+        contacts.frame.withColumns({"had_phone": fields.has("phone"), "old_role": fields.get("role").text()})
+    )
+    edited = before.with_fields(
+        fields.remove(["role"]).set({"status": F.lit("migrated"), "source_job": F.col("job_id")})
+    )
     return edited.frame.select(
         "record_id",
         "had_phone",
@@ -170,7 +196,8 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_batch_atomic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Map contacts in all-or-nothing batches and report each batch. Only passing batches reach the output ``records``."""
+    """Map contacts in all-or-nothing batches and report each batch. Only passing batches reach the output
+    ``records``."""
     documents = Records.from_table(read_distinct(spark, data_dir, "contact_records"), ["record_id", "job_id"])
     batched = assign_batches(documents, ["record_id"], ATOMIC_BATCH_SIZE).to_table()
     mapped = fields_as_text(FieldMapper(NAME_AND_EMAIL)(Records.from_json(batched)))

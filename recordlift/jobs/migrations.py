@@ -14,10 +14,14 @@ from recordlift.jobs.apis import CONTACTS_ENDPOINT
 from recordlift.jobs.files import landed_files
 from recordlift.jobs.mapping import read_contacts
 from recordlift.jobs.syncing import DEFAULT_DEPARTMENT, PROFILE
+from recordlift.operators.changes import with_digests
 from recordlift.operators.consolidation import consolidate, stack_sources
+from recordlift.operators.keyed import latest
 from recordlift.operators.records import Records
 from recordlift.operators.sync import NO_KEY
-from recordlift.plans.migration import migrate
+from recordlift.operators.transforms import apply_chain
+from recordlift.plans.migration import migrate, validate
+from recordlift.plans.run_log import JobState
 from recordlift.sources.delimited import read_files
 from recordlift.storage import OutputFolder, materialize
 from recordlift.tables import read_distinct, read_table
@@ -59,13 +63,15 @@ def migrate_employees_csv(spark: SparkSession, data_dir: str, out: str | None =
     held = read_table(spark, data_dir, "target_employees")
     spec = {
         "job": {"id": "import-employees", "name": "Import employees from CSV exports"},
-        "source": {"type": "csv", "files": landed_files(read_table(spark, data_dir, "csv_files"), "feed = 'employees'")},
+        "source": {
+            "type": "csv", "files": landed_files(read_table(spark, data_dir, "csv_files"), "feed = 'employees'")
+        },
         "transform": EMPLOYEE_CSV_STEPS,
         "target": {"type": "table", "path": outputs("target").path, "initial": held, "options": {"batch_size": 100}},
         "sync": {"mode": "incremental", "incremental": {"key_field": "email", "conflict": "update"}},
         "state_dir": outputs.path,
     }
-    return migrate(spark, spec).sink.table.select("job_id", "email", *PROFILE, "action")
+    return migrate(spark, spec).sink.table.selectExpr("job_id", "email", *PROFILE, "sync_outcome AS action")
 
 
 def migrate_simple_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -89,7 +95,9 @@ def migrate_contacts_api(spark: SparkSession, data_dir: str, out: str | None = N
     company = {"source": "company.name", "target": "company", "path": True}
     spec = {
         "job": {"id": "import-contacts", "name": "Import contacts from an API"},
-        "source": {"type": "rest_api", "url": CONTACTS_ENDPOINT.url, "responses": read_table(spark, data_dir, "api_pages")},
+        "source": {
+            "type": "rest_api", "url": CONTACTS_ENDPOINT.url, "responses": read_table(spark, data_dir, "api_pages")
+        },
         "mapping": {"fields": [*NAME_AND_EMAIL, {"source": "phone", "target": "phone"}, company]},
         "transform": [{"type": "field_filter", "mode": "keep", "fields": loaded}, {"type": "as_text"}],
         "target": {"type": "table", "path": outputs("target").path, "options": {"batch_size": CONTACT_BATCH_SIZE}},
@@ -134,6 +142,35 @@ def migrate_dry_run(spark: SparkSession, data_dir: str, out: str | None = None)
     return migrate(spark, spec, dry_run=True).summary()
 
 
+def migrate_changed_contacts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deliver only the contacts whose mapped fields differ from what was last sent, and return them with their batches.
+
+    The first run takes what was last sent from ``sync_state``. A change in a field that is not mapped sends nothing.
+    """
+    outputs = OutputFolder(spark, "changed-contacts", out)
+    contacts = read_distinct(spark, data_dir, "contact_records")
+    incremental = {"key_field": "contact_id", "conflict": "update", "state_file": outputs("sync_state").path}
+    migration = validate(
+        {
+            "job": {"id": "send-changes", "name": "Send new and changed contacts"},
+            "source": {"type": "table", "table": contacts, "order_by": "record_id", "document": "doc"},
+            "mapping": {"fields": CONTACT_MAPPING},
+            "transform": [{"type": "as_text"}],
+            "target": {"type": "folder", "path": outputs("target").path, "options": {"batch_size": CONTACT_BATCH_SIZE}},
+            "sync": {"mode": "incremental", "incremental": incremental},
+            "state_dir": outputs.path,
+        }
+    )
+    if not outputs("sync_state").commits():
+        saved = latest(read_table(spark, data_dir, "sync_state"), ["job_id", "record_key"], ["state_id"])
+        sent = apply_chain(
+            Records.from_json(saved.withColumnRenamed("record_key", "saved_key")), migration.transformers
+        )
+        digests = with_digests(sent.passing(), "contact_id").frame.where("record_key = saved_key")
+        JobState(spark, migration.spec).note_loaded(digests)
+    return migration.run(spark).records.passing().frame.select("job_id", "record_id", "fields.*", "batch_number")
+
+
 def consolidate_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Combine people from a table, CSV files and API records, in falling priority, into one record per email.
 
@@ -162,6 +199,8 @@ def _as_person(records: Records, **source_fields: str) -> Records:
         if target not in source_fields:
             return F.expr("string(NULL)")
         value = records.fields.get(source_fields[target])
-        return F.nullif(as_string(value.column) if isinstance(value.data_type, VariantType) else value.column, F.lit(""))
+        return F.nullif(
+            as_string(value.column) if isinstance(value.data_type, VariantType) else value.column, F.lit("")
+        )
 
     return records.with_fields(F.struct(*[text(name).alias(name) for name in PERSON_FIELDS]))

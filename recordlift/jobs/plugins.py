@@ -27,7 +27,9 @@ def read_orders(spark: SparkSession, settings: Mapping) -> Extract:
     return Extract(Records.from_table(orders, ["source_key"]), order=["source_key"])
 
 
-def migrate_table_source(spark: SparkSession, data_dir: str, out: str | None = None, only_range: int | None = None) -> DataFrame:
+def migrate_table_source(
+    spark: SparkSession, data_dir: str, out: str | None = None, only_range: int | None = None
+) -> DataFrame:
     """Migrate the typed ``orders`` table in ranges that each keep a checkpoint; ``only_range`` reruns one alone."""
     register_source("order_table", read_orders)
     outputs = OutputFolder(spark, "orders", out)

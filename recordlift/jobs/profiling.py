@@ -37,10 +37,12 @@ def link_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_check_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each job's employees, each looked up in the target by email."""
-    employees = read_table(spark, data_dir, "employee_rows").select("row_id", "job_id", "email").distinct()
+    employees = read_distinct(spark, data_dir, "employee_rows").select("row_id", "job_id", "email")
     sizes = employees.groupBy("job_id").agg(F.count("*").alias("job_records"))
     sample = sample_per_job(employees, "row_id", SAMPLE_SIZE, seed).join(sizes, "job_id", "left")
-    held = read_table(spark, data_dir, "target_employees").where("email != ''").selectExpr("job_id", "email", "true AS held")
+    held = read_table(spark, data_dir, "target_employees").where("email != ''").selectExpr(
+        "job_id", "email", "true AS held"
+    )
     return sample.join(held.distinct(), ["job_id", "email"], "left").selectExpr(
         "job_id", "sample_number", "job_records", "row_id", "email", "held IS NOT NULL AS in_target"
     )

@@ -26,13 +26,17 @@ def validate_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_status_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid ``.json`` checkpoints of the checkpoint folder, newest first."""
-    files = read_table(spark, data_dir, "checkpoint_files").where("endswith(file_path, '.json')")
+    files = status.only_json(read_table(spark, data_dir, "checkpoint_files"))
     return status.list_jobs(status.parse_checkpoints(files))
 
 
-def job_status_detail(spark: SparkSession, data_dir: str, job_id: str | None = None, file_path: str | None = None) -> DataFrame:
+def job_status_detail(
+    spark: SparkSession, data_dir: str, job_id: str | None = None, file_path: str | None = None
+) -> DataFrame:
     """Progress, first failed ids and next step of every checkpoint file, or of the one named by job id or path."""
-    return status.describe_jobs(status.parse_checkpoints(read_table(spark, data_dir, "checkpoint_files")), job_id, file_path)
+    return status.describe_jobs(
+        status.parse_checkpoints(read_table(spark, data_dir, "checkpoint_files")), job_id, file_path
+    )
 
 
 def checkpoint_from_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -61,5 +65,7 @@ def resume_uncommitted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's progress: records processed, success rate, speed and the time left."""
-    totals = read_table(spark, data_dir, "employee_rows").groupBy("job_id").agg(F.count_distinct("row_id").alias("total"))
+    totals = read_table(spark, data_dir, "employee_rows").groupBy("job_id").agg(
+        F.count_distinct("row_id").alias("total")
+    )
     return ledger.progress(totals, read_table(spark, data_dir, "batch_ledger"))

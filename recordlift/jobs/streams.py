@@ -43,11 +43,15 @@ def stream_batch_delivery(spark: SparkSession, data_dir: str, out: str | None =
     contacts = Records.from_json(stream_table(spark, data_dir, "contact_records").dropDuplicates(["record_id"]))
     mapped = fields_as_text(FieldMapper(NAME_AND_EMAIL)(contacts))
     records = mapped.with_fields(mapped.fields.set({"record_id": F.col("record_id")}))
-    target = flows.deliver_batches(records, "record_id", CONTACT_BATCH_SIZE, OutputFolder(spark, "delivery-stream", out))
+    target = flows.deliver_batches(
+        records, "record_id", CONTACT_BATCH_SIZE, OutputFolder(spark, "delivery-stream", out)
+    )
     record = records.fields.data_type.simpleString()
     batches = target.read_all(f"job_id string, batch_key string, payload struct<records array<{record}>>")
     delivered = batches.selectExpr("job_id", "batch_key", "posexplode(payload.records) AS (batch_index, record)")
-    return delivered.select("record.record_id", "job_id", "record.full_name", "record.email", "batch_key", "batch_index")
+    return delivered.select(
+        "record.record_id", "job_id", "record.full_name", "record.email", "batch_key", "batch_index"
+    )
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -60,4 +64,6 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def stream_audit_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Follow the audit logs and keep hourly progress and failure figures per job."""
-    return flows.follow_audit(stream_table(spark, data_dir, "audit_lines"), OutputFolder(spark, "audit-stream", out)).read()
+    return flows.follow_audit(
+        stream_table(spark, data_dir, "audit_lines"), OutputFolder(spark, "audit-stream", out)
+    ).read()

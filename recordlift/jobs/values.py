@@ -1,4 +1,4 @@
-"""Jobs that judge and render the typed values of ``product_rows``."""
+"""Jobs that test and render the typed values of ``product_rows``."""
 
 from __future__ import annotations
 

@@ -14,9 +14,10 @@ DEFAULT_BATCH_SIZE = 100
 BATCH = ("job_id", "batch_number")
 
 
-def number_records(records: Records, order: Sequence[str]) -> Records:
-    """Add ``record_index``, which counts all of a job's records from 0, and ``passed_before``."""
-    return Records(running_totals(records.frame, ["job_id"], order, record_index="1", passed_before="stage IS NULL"))
+def number_records(records: Records, order: Sequence[str], job_settings: DataFrame | None = None) -> Records:
+    """Add ``record_index``, which counts all of a job's records from 0, ``passed_before``, and the job's settings."""
+    counts = {"record_index": "1", "passed_before": "stage IS NULL"}
+    return Records(running_totals(records.frame, ["job_id"], order, job_settings, **counts))
 
 
 def batch_columns(place: str, size: int | str) -> dict[str, Column]:
@@ -27,13 +28,17 @@ def batch_columns(place: str, size: int | str) -> dict[str, Column]:
     }
 
 
-def assign_batches(records: Records, order: Sequence[str], size: int | str = DEFAULT_BATCH_SIZE) -> Records:
+def assign_batches(
+    records: Records, order: Sequence[str], size: int = DEFAULT_BATCH_SIZE, sizes: DataFrame | None = None
+) -> Records:
     """Number the records and put the passing ones into batches, leaving no holes where records failed.
 
-    A failed record carries the numbers of the next passing one, so that it is booked with that batch.
+    ``sizes`` may give jobs a ``batch_size`` of their own. A failed record carries the numbers of the next passing one,
+    so that it is booked with that batch.
     """
-    numbered = number_records(records, order).frame
-    return Records(numbered.withColumns(batch_columns("passed_before", size)).drop("passed_before"))
+    numbered = number_records(records, order, None if sizes is None else sizes.select("job_id", "batch_size")).frame
+    columns = batch_columns("passed_before", size if sizes is None else f"coalesce(batch_size, {size})")
+    return Records(numbered.withColumns(columns).drop("passed_before", "batch_size"))
 
 
 def fail_whole_batches(records: Records) -> Records:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordlift.functions.json_values import member, with_json, with_object
 from recordlift.functions.values import variant_text, variant_texts
 from recordlift.operators.keyed import latest
+from recordlift.operators.records import Records
 
 
 def last_per_key(records: DataFrame, key: str, row_id: str, compared: Sequence[str]) -> DataFrame:
@@ -66,19 +67,36 @@ def detect_deltas(records: DataFrame, state: DataFrame, key_field: str) -> DataF
     return compared.selectExpr(*key, delta, "record_id", "state_id", "doc")
 
 
+def with_digests(records: Records, key_field: str) -> Records:
+    """Add the metadata ``record_key`` and ``record_digest``, which is equal for records with equal fields."""
+    fields = records.fields
+    digest = F.unhex(F.sha2(fields.text(), 256))
+    return Records(records.frame.withColumns({"record_key": fields.get(key_field).text(), "record_digest": digest}))
+
+
+def skip_unchanged(records: Records, key_field: str, order: Sequence[str], loaded: DataFrame) -> Records:
+    """The failed records and, of the passing ones, each key's last unless ``loaded`` has it with the same digest."""
+    marked = with_digests(records, key_field).frame
+    key = ["job_id", "record_key"]
+    newest = latest(marked.where("stage IS NULL"), key, order)
+    compared = newest.join(loaded.selectExpr(*key, "record_digest AS _loaded"), key, "left")
+    changed = compared.where("record_digest IS DISTINCT FROM _loaded").drop("_loaded")
+    return Records(changed.unionByName(marked.where("stage IS NOT NULL")))
+
+
 def replay_exports(records: DataFrame, current: DataFrame, key: str, row_id: str, compared: Sequence[str]) -> DataFrame:
     """Apply a series of exports as upserts, all in one pass instead of one pass per export.
 
     ``records`` have a non-empty key and an ``exported_at``. ``current`` has one row per job and key in the target, with
     the ``compared`` columns and ``seen_at``, the newest export applied to that key so far (null: none).
 
-    The result has the last record of each key in each export, the number of ``records`` it stands for, and its
+    The result has the last record of each key in each export, with its
     ``change``: 'inserted', 'updated' or 'unchanged' against the previous export or else the target, or 'superseded'
     if a newer export was applied before this one arrived.
     """
     job_key = ["job_id", key]
     values = F.struct(*compared)
-    winners = latest(records, [*job_key, "exported_at"], [row_id], records=F.count("*"))
+    winners = latest(records, [*job_key, "exported_at"], [row_id])
     joined = winners.join(current.select(*job_key, "seen_at", values.alias("_held")), job_key, "left")
     # After the aggregation above, even a hot key has only one row per export.
     history = Window.partitionBy(*job_key).orderBy("exported_at")

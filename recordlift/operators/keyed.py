@@ -13,8 +13,15 @@ from pyspark.sql.types import StructType
 
 
 def without_repeats(rows: DataFrame, row_id: str) -> DataFrame:
-    """Count rows that were delivered again once. Rows that are equal in ``row_id`` must be copies."""
-    return rows.dropDuplicates([row_id, "job_id"] if "job_id" in rows.columns else [row_id])
+    """Count rows that were delivered again once. Rows that are equal in ``row_id`` must be copies.
+
+    For a table, a rank filter is cheaper than ``dropDuplicates``. Spark applies it within each task before the shuffle
+    as well, so a row with very many copies burdens no task.
+    """
+    if rows.isStreaming:
+        return rows.dropDuplicates([row_id])
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {row_id} ORDER BY {row_id}) AS _copy")
+    return ranked.where("_copy = 1").drop("_copy")
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:

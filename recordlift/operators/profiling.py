@@ -8,74 +8,84 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from recordlift.functions.json_values import ARRAY, OBJECT, kind_of
+from recordlift.functions.binding import let_sql
+from recordlift.functions.json_values import ARRAY, KINDS, OBJECT, kind_of
 from recordlift.functions.values import is_empty, variant_text
 from recordlift.operators.keyed import lookup
 from recordlift.operators.records import Records
+from recordlift.storage import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# Nested values are opened in 32 groups of 32 levels, which is deeper than Spark's JSON parser goes.
-_LEVELS = 32
+_EXPLODED_LEVELS = 2
 
 
 def profile_fields(records: Records) -> DataFrame:
     """Per job and top-level field of JSON records: how often it is present, absent, null or empty, and its kinds."""
-    # The outer explode leaves one row for a record without fields, so each record has exactly one first row.
-    members = records.passing().frame.selectExpr("job_id", "posexplode_outer(fields) AS (place, field_name, value)")
+    # One nameless member is added to each record, so the same aggregation also counts each job's records.
+    members = records.passing().frame.selectExpr("job_id", "inline(array_append(map_entries(fields), NULL))")
     typed = members.withColumns({"kind": kind_of("value"), "empty": is_empty(F.col("value"), VariantType())})
-    kinds = typed.groupBy("job_id", "field_name", "kind", "empty", F.expr("coalesce(place, 0) = 0 AS first")).count()
-    totals = kinds.groupBy("job_id").agg(F.expr("sum(IF(first, count, 0)) AS records"))
-    fields = kinds.groupBy("job_id", "field_name").agg(
-        F.expr("sum(IF(field_name IS NULL, 0, count)) AS present_count"),
-        F.expr("sum(IF(kind = 'null', count, 0)) AS null_count"),
-        F.expr("sum(IF(empty, count, 0)) AS empty_count"),
-        F.expr("sort_array(collect_set(kind)) AS value_types"),
+    counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in KINDS]
+    fields = typed.groupBy("job_id", "key").agg(
+        F.count("*").alias("present_count"), F.count_if("empty").alias("empty_count"), *counts
     )
-    return lookup(fields.where("present_count > 0"), totals, ["job_id"], "inner").selectExpr(
+    fields = materialize(fields, "fields")
+    totals = fields.where("key IS NULL").selectExpr("job_id", "present_count AS records")
+    kinds_seen = ", ".join(f"IF({kind}_count > 0, '{kind}', NULL)" for kind in KINDS)
+    return lookup(fields.where("key IS NOT NULL"), totals, ["job_id"], "inner").selectExpr(
         "job_id",
-        "field_name",
+        "key AS field_name",
         "present_count",
         "records - present_count AS absent_count",
         "null_count",
         "empty_count",
-        "value_types",
+        f"array_compact(array({kinds_seen})) AS value_types",
     )
 
 
 def leaf_values(records: Records) -> DataFrame:
     """One row per leaf of each JSON record, at any depth: its JSON Pointer, its kind and its text form.
 
-    Each record is flattened where it lies, level by level, until none of its nodes can be opened further.
+    Each record is flattened where it lies. The first levels, which hold nearly all values, are exploded one by one;
+    whatever is nested deeper is opened in a loop until no container is left.
     """
-
-    def members(value: str, path: str) -> str:
-        pointer = f"concat({path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
-        return f"transform(map_entries({value}), entry -> {node(pointer, 'entry.value', 'true')})"
-
-    def node(path: str, value: str, is_open: str) -> str:
-        return f"named_struct('path', {path}, 'value', {value}, 'open', {is_open})"
-
-    element = node("concat(node.path, '/', string(at))", "element", "true")
-    children = f"""coalesce({members(f"try_variant_get(node.value, '$', '{OBJECT}')", "node.path")},
-                            transform(try_variant_get(node.value, '$', '{ARRAY}'), (element, at) -> {element}))"""
-    closed = f"array({node('node.path', 'node.value', 'false')})"
-    opened = f"IF(node.open, get(filter(array({children}, {closed}), found -> size(found) > 0), 0), array(node))"
-    step = f"flatten(transform(nodes, node -> {opened}))"
-    for start in ("nodes", members("fields", "''")):
-        repeat = f"(nodes, level) -> IF(array_contains(nodes.open, true), {step}, nodes)"
-        step = f"aggregate(sequence(1, {_LEVELS}), {start}, {repeat})"
-
-    leaves = records.passing().frame.selectExpr(*records.metadata, f"inline({step})")
+    metadata = records.metadata
+    nodes = records.passing().frame.selectExpr(*metadata, f"""inline({_member_nodes("''", "fields")})""")
+    for _ in range(_EXPLODED_LEVELS):
+        nodes = nodes.selectExpr(*metadata, f"inline({_opened('path', 'value')})")
+
+    # Three nested loops of ten cover the 1,000 levels that Spark's parser allows, and end early at little cost.
+    loop = f"flatten(transform(nodes, node -> IF(node.open, {_opened('node.path', 'node.value')}, array(node))))"
+    for start in ("nodes", "nodes", f"array({_node('path', 'value', 'open')})"):
+        while_open = f"(nodes, turn) -> IF(array_contains(nodes.open, true), {loop}, nodes)"
+        loop = f"aggregate(sequence(1, 10), {start}, {while_open})"
+    leaves = nodes.selectExpr(*metadata, f"inline(IF(open, {loop}, array({_node('path', 'value', 'open')})))")
     return leaves.select(
-        *records.metadata,
+        *metadata,
         F.col("path").alias("value_path"),
         kind_of("value").alias("value_type"),
         variant_text("value").alias("value_text"),
     )
 
 
+def _node(path: str, value: str, is_open: str) -> str:
+    return f"named_struct('path', {path}, 'value', {value}, 'open', {is_open})"
+
+
+def _member_nodes(path: str, members: str) -> str:
+    pointer = f"concat({path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
+    return f"transform(map_entries({members}), entry -> {_node(pointer, 'entry.value', 'true')})"
+
+
+def _opened(path: str, value: str) -> str:
+    """SQL for a node's children, which are still to be looked at, or for the node itself, closed, if it has none."""
+    element = _node(f"concat({path}, '/', string(at))", "element", "true")
+    children = f"""coalesce({_member_nodes(path, f"try_variant_get({value}, '$', '{OBJECT}')")},
+                            transform(try_variant_get({value}, '$', '{ARRAY}'), (element, at) -> {element}))"""
+    return let_sql("children", children, f"IF(size(children) > 0, children, array({_node(path, value, 'false')}))")
+
+
 def estimate_keys(rows: DataFrame, row_id: str, candidates: Sequence[str]) -> DataFrame:
     """Per job and candidate key column: the records with and without a value, and about how many values there are.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlift.functions import values
-from recordlift.functions.json_values import OBJECT, as_object, member, with_object
+from recordlift.functions.json_values import as_object, member, with_object
 from recordlift.operators.keyed import quoted
 
 # Values of the ``stage`` column, which is null while a record is passing. The first two mark rows that stand
@@ -75,9 +76,10 @@ class Value:
         return F.map_concat(rest.column, F.map_from_arrays(string_array(list(members)), added))
 
     def schemaless(self) -> Column:
-        """The members as a map of JSON values, the one shape that the fields of any source can take."""
-        if isinstance(self.data_type, T.MapType) and isinstance(self.data_type.valueType, (T.StringType, T.VariantType)):
-            return self.column.cast(OBJECT)
+        """A struct's members as a map: of strings if they all are strings, else of JSON values."""
+        names = self.data_type.names
+        if all(isinstance(field.dataType, T.StringType) for field in self.data_type):
+            return F.map_from_arrays(string_array(names), F.array(*map(self.column.getField, names)))
         return as_object(F.to_variant_object(values.json_ready(self.column, self.data_type)))
 
     def is_empty(self) -> Column:
@@ -136,6 +138,10 @@ class Records:
         stage = f"IF(fields IS NULL, '{EXTRACT}', NULL) AS stage"
         return cls(parsed.selectExpr("*", stage, "IF(fields IS NULL, 'Invalid record', NULL) AS error"))
 
+    def union(self, *others: Records) -> Records:
+        """These records and others with the same metadata and type of fields."""
+        return Records(reduce(DataFrame.unionByName, [records.frame for records in others], self.frame))
+
     @property
     def fields(self) -> Value:
         return Value(F.expr("fields"), self.frame.schema["fields"].dataType)
@@ -154,8 +160,8 @@ class Records:
 
     def or_raise(self) -> Records:
         """All or nothing: any action on the result fails with the first error it meets."""
-        check = f"IF(stage != '{EMPTY_INPUT}', raise_error(error), true)"
-        return Records(self.frame.where(check))
+        checked = self.frame.where(f"IF(stage != '{EMPTY_INPUT}', raise_error(error), stage IS NULL)")
+        return Records(checked.withColumns(dict.fromkeys(("stage", "error"), F.expr("string(NULL)"))))
 
     def passing(self) -> Records:
         return Records(self.frame.where("stage IS NULL"))

@@ -1,6 +1,7 @@
 """Sync incoming records into what a target already holds: in full, or incrementally by key.
 
-Every job has its own key space. Keys compare exactly, and a null or empty key matches nothing.
+Every job has its own key space. Keys compare exactly, and a null or empty key matches nothing. The columns added here
+all begin with ``sync_``, to stay clear of the records' own.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from recordlift.storage import materialize
 NO_KEY = "Record has no sync key"
 CONFLICT = "Duplicate key: the target already holds this record"
 
-_KEY = ("job_id", "sync_key")
+_KEY = ["job_id", "sync_key"]
 _HAS_KEY = "sync_key != ''"
-_INCREMENTAL = "strategy IN ('skip', 'update', 'error')"
+_INCREMENTAL = "sync_strategy IN ('skip', 'update', 'error')"
+_WORKING_COLUMNS = ("sync_strategy", "sync_key")
 
 
 @dataclass(frozen=True)
@@ -46,59 +48,51 @@ class SyncStrategy:
 class Sync:
     """A planned sync; each view of it is a lazy DataFrame. Build one with ``sync`` or ``sync_per_job``.
 
-    Both sides carry ``strategy`` and ``sync_key``. Of the incoming records with one key the greatest by ``order`` wins
-    as a whole. ``decisions`` has these winners with their ``outcome`` ('inserted', 'updated', 'skipped' or 'conflict')
-    and ``held_by``, the least id of the target's rows with that key.
+    Of the incoming records with one key the greatest by ``order`` wins as a whole. ``decisions`` has these winners with
+    their ``sync_outcome`` ('inserted', 'updated', 'skipped' or 'conflict') and ``sync_held_by``, the least id of the
+    target's rows with that key.
     """
 
     existing: DataFrame
     incoming: DataFrame
     order: Sequence[str]
     decisions: DataFrame
-
-    @classmethod
-    def plan(cls, existing: DataFrame, incoming: DataFrame, order: Sequence[str], existing_id: str | None = None) -> Sync:
-        # Both sides shrink to one row per key before they meet, so a hot key weighs no more than any other.
-        held = existing.where(_HAS_KEY).groupBy(*_KEY).agg(F.min(existing_id or F.lit(0)).alias("held_by"))
-        winners = latest(incoming.where(f"{_INCREMENTAL} AND {_HAS_KEY}"), _KEY, order)
-        outcome = """CASE WHEN held_by IS NULL THEN 'inserted' WHEN strategy = 'update' THEN 'updated'
-                          WHEN strategy = 'skip' THEN 'skipped' ELSE 'conflict' END AS outcome"""
-        return cls(existing, incoming, order, winners.join(held, list(_KEY), "left").selectExpr("*", outcome))
+    overwritten_keys: DataFrame
 
     def stored(self) -> Sync:
         """The same sync with its decisions computed once, for use by several views."""
-        return Sync(self.existing, self.incoming, self.order, materialize(self.decisions, "decisions"))
+        decisions = materialize(self.decisions, "decisions")
+        overwritten = decisions.where("sync_outcome = 'updated'").select(*_KEY)
+        return Sync(self.existing, self.incoming, self.order, decisions, overwritten)
 
     def target(self) -> DataFrame:
-        """The target afterwards; ``action`` says whether a row was 'kept', 'inserted' or 'updated'."""
-        overwritten = self.incoming.where(f"strategy = 'update' AND {_HAS_KEY}").select(*_KEY).distinct()
-        kept = lookup(self.existing.where("strategy IS DISTINCT FROM 'full'"), overwritten, _KEY, "anti")
-        in_full = self.incoming.where("strategy = 'full'").withColumn("action", F.lit("inserted"))
-        by_key = self.decisions.where("outcome IN ('inserted', 'updated')").withColumnRenamed("outcome", "action")
-        loaded = in_full.unionByName(by_key.drop("held_by"))
-        target = loaded.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
-        return target.drop("strategy", "sync_key")
+        """The target afterwards; ``sync_outcome`` says whether a row was 'kept', 'inserted' or 'updated'."""
+        kept = lookup(self.existing.where("sync_strategy IS DISTINCT FROM 'full'"), self.overwritten_keys, _KEY, "anti")
+        in_full = self.incoming.where("sync_strategy = 'full'").withColumn("sync_outcome", F.lit("inserted"))
+        by_key = self.decisions.where("sync_outcome IN ('inserted', 'updated')").drop("sync_held_by")
+        kept = kept.withColumn("sync_outcome", F.lit("kept"))
+        return in_full.unionByName(by_key).unionByName(kept, allowMissingColumns=True).drop(*_WORKING_COLUMNS)
 
     def keyless(self) -> DataFrame:
-        """The incoming records that an incremental sync cannot load, with an ``error``."""
+        """The incoming records that an incremental sync cannot load: ``job_id``, the order columns and ``error``."""
         keyless = self.incoming.where(f"{_INCREMENTAL} AND ({_HAS_KEY}) IS NOT TRUE")
-        return keyless.withColumn("error", F.lit(NO_KEY)).drop("strategy", "sync_key")
+        return keyless.select("job_id", *self.order, F.lit(NO_KEY).alias("error"))
 
     def failures(self) -> DataFrame:
         """``keyless``, and the winners that fail under the 'error' rule because the target has their key."""
-        keyless = self.keyless()
-        conflicts = self.decisions.where("outcome = 'conflict'").withColumn("error", F.lit(CONFLICT))
-        return keyless.unionByName(conflicts.select(*map(quoted, keyless.columns)))
+        conflicts = self.decisions.where("sync_outcome = 'conflict'")
+        return self.keyless().union(conflicts.select("job_id", *self.order, F.lit(CONFLICT)))
 
     def outcomes(self) -> DataFrame:
-        """Every incoming record with its ``outcome``: its key's decision, or else 'no_key' or 'superseded'."""
+        """Every incoming record with its ``sync_outcome``, which is its key's decision or else 'no_key' or
+        'superseded', and the ``sync_error`` if it failed."""
         rank = f"struct({', '.join(self.order)})"
-        decided = self.decisions.selectExpr(*_KEY, f"{rank} AS _winner", "outcome AS _outcome", "held_by")
-        outcome = f"""CASE WHEN strategy = 'full' THEN 'inserted' WHEN _winner IS NULL THEN 'no_key'
-                           WHEN _winner != {rank} THEN 'superseded' ELSE _outcome END AS outcome"""
-        judged = lookup(self.incoming, decided, _KEY).selectExpr("*", outcome)
-        error = f"CASE outcome WHEN 'no_key' THEN '{NO_KEY}' WHEN 'conflict' THEN '{CONFLICT}' END AS error"
-        return judged.selectExpr("*", error).drop("strategy", "sync_key", "_winner", "_outcome")
+        decided = self.decisions.selectExpr(*_KEY, f"{rank} AS sync_winner", "sync_outcome", "sync_held_by")
+        outcome = f"""CASE WHEN sync_strategy = 'full' THEN 'inserted' WHEN sync_winner IS NULL THEN 'no_key'
+                           WHEN sync_winner != {rank} THEN 'superseded' ELSE sync_outcome END"""
+        error = f"CASE sync_outcome WHEN 'no_key' THEN '{NO_KEY}' WHEN 'conflict' THEN '{CONFLICT}' END"
+        records = lookup(self.incoming, decided, _KEY).withColumn("sync_outcome", F.expr(outcome))
+        return records.withColumn("sync_error", F.expr(error)).drop(*_WORKING_COLUMNS, "sync_winner")
 
 
 def sync(
@@ -121,8 +115,8 @@ def sync(
     else:
         require(strategy.key_field in incoming.columns, f"The records have no key field '{strategy.key_field}'")
         key = f"string({quoted(strategy.key_field)}) AS sync_key"
-    existing = existing.selectExpr("*", "string(NULL) AS strategy", key)
-    return Sync.plan(existing, incoming.selectExpr("*", f"'{strategy.name}' AS strategy", key), order, existing_id)
+    existing = existing.selectExpr("*", "string(NULL) AS sync_strategy", key)
+    return _plan(existing, incoming.selectExpr("*", f"'{strategy.name}' AS sync_strategy", key), order, existing_id)
 
 
 def sync_per_job(
@@ -134,10 +128,22 @@ def sync_per_job(
     'error' or 'append' (go on with a full sync that was begun earlier). Any other job is left as it is. ``key``
     computes a row's key from its columns and ``key_field``.
     """
+    per_job = strategies.selectExpr("job_id", "strategy AS sync_strategy", "key_field")
 
     def with_strategy(rows: DataFrame) -> DataFrame:
-        joined = lookup(rows, strategies.select("job_id", "strategy", "key_field"), ["job_id"])
+        joined = lookup(rows, per_job, ["job_id"])
         return joined.withColumn("sync_key", F.when(F.expr(_INCREMENTAL), key)).drop("key_field")
 
-    inserting = F.expr("IF(strategy = 'append', 'full', strategy)")
-    return Sync.plan(with_strategy(existing), with_strategy(incoming).withColumn("strategy", inserting), order)
+    inserting = F.expr("IF(sync_strategy = 'append', 'full', sync_strategy)")
+    return _plan(with_strategy(existing), with_strategy(incoming).withColumn("sync_strategy", inserting), order)
+
+
+def _plan(existing: DataFrame, incoming: DataFrame, order: Sequence[str], existing_id: str | None = None) -> Sync:
+    # Both sides shrink to one row per key before they meet, so a hot key weighs no more than any other.
+    held = existing.where(_HAS_KEY).groupBy(*_KEY).agg(F.min(existing_id or F.lit(0)).alias("sync_held_by"))
+    keyed = incoming.where(f"{_INCREMENTAL} AND {_HAS_KEY}")
+    outcome = """CASE WHEN sync_held_by IS NULL THEN 'inserted' WHEN sync_strategy = 'update' THEN 'updated'
+                      WHEN sync_strategy = 'skip' THEN 'skipped' ELSE 'conflict' END AS sync_outcome"""
+    decisions = latest(keyed, _KEY, order).join(held, _KEY, "left").selectExpr("*", outcome)
+    overwritten = keyed.where("sync_strategy = 'update'").select(*_KEY).distinct()
+    return Sync(existing, incoming, order, decisions, overwritten)

@@ -19,6 +19,7 @@ from recordlift.errors import require
 from recordlift.functions.json_values import as_string
 from recordlift.functions.values import as_text, member_texts, variant_texts
 from recordlift.operators.records import Records, Transformer, Value, string_array
+from recordlift.operators.sync import NO_KEY
 from recordlift.registry import Registry
 
 MISSING_FIELD = "Missing required field: "
@@ -147,6 +148,17 @@ class FieldCheck:
         return records.reject(F.when(~matches, invalid_value(self.field, self.reason)))
 
 
+@dataclass(frozen=True)
+class KeyCheck:
+    """Fail a record whose ``field`` is null or '', since an incremental sync could never match it."""
+
+    field: str
+
+    def __call__(self, records: Records) -> Records:
+        key = Value(records.fields.get(self.field).text(), T.StringType())
+        return records.reject(F.when(key.is_empty(), NO_KEY))
+
+
 def fields_as_text(records: Records) -> Records:
     """Give every field its text form, for targets that take only strings."""
     fields = records.fields

@@ -25,7 +25,7 @@ from recordlift.sinks.folder import FolderSink
 from recordlift.sinks.loader import BatchLoader, LoaderSink
 from recordlift.sinks.sender import ApiTarget
 from recordlift.sinks.table import TableSink
-from recordlift.sources.csv_folder import SPLITTABLE_CHARSETS, CsvOptions, list_files, read_csv_folder
+from recordlift.sources.csv_folder import CsvOptions, read_csv
 from recordlift.sources.delimited import read_files
 from recordlift.sources.live import LiveApi
 from recordlift.sources.pages import locate_by_default, locate_by_path, page_records
@@ -36,11 +36,10 @@ from recordlift.sources.paging import Endpoint, Paging, StoredResponses, extract
 class Extract:
     """What a source delivers.
 
-    ``records`` may belong to many jobs, named in a ``job_id`` column; without one they belong to the spec's job. A
-    metadata column ``batch_size`` or ``source_type`` overrides the spec's setting per job. ``order`` names the metadata
-    that gives the source order within a job, as ``running_totals`` takes it. If the records are ``parsed`` out of
-    something, they are stored before they are used twice. ``latest_only`` is a SQL condition for jobs of which only
-    the newest usable input counts, an input being named by the first ``order`` column.
+    ``records`` may belong to many jobs, named in a ``job_id`` column; without one they belong to the spec's job.
+    ``order`` names the metadata that gives the source order within a job, as ``running_totals`` takes it. Records that
+    are ``parsed`` out of something are stored before they are used twice. ``latest_only`` is a SQL condition for jobs
+    of which only the newest usable input counts, an input being named by the first ``order`` column.
     """
 
     records: Records
@@ -55,8 +54,8 @@ Source = Callable[[SparkSession], Extract]
 def csv_source(spec: JobSpec) -> Source:
     """Files at ``path``, or landed ``files`` in a table with a ``file_id`` and read options per file.
 
-    Each landed file is a delivery of its own, so a full sync loads only a job's newest usable one. With landed or
-    ``multiline`` files a malformed record rejects its whole file, unless ``on_malformed`` is 'quarantine'.
+    Each landed file is a delivery of its own, so a full sync loads only a job's newest usable one. A malformed record
+    rejects its whole file, unless ``on_malformed`` is 'quarantine'.
     """
     settings = spec.source
     options = {**(settings.get("options") or {}), **(settings.get("csv") or {})}
@@ -72,16 +71,7 @@ def csv_source(spec: JobSpec) -> Source:
     require(path, "CSV file path cannot be empty")
     delimiter = "\t" if settings["type"] == "tsv" else None
     dialect = from_settings(CsvOptions, options, delimiter=delimiter, has_header=options.get("has_headers"))
-    if options.get("multiline", True) or dialect.encoding.lower() not in SPLITTABLE_CHARSETS:
-        return lambda spark: Extract(
-            read_files(list_files(spark, path, dialect), strict), ["source_file", "source_line"], parsed=True
-        )
-
-    def read_in_splits(spark: SparkSession) -> Extract:
-        records = read_csv_folder(spark, path, dialect)
-        return Extract(records.or_raise() if strict else records, ["source_index"], parsed=True)
-
-    return read_in_splits
+    return lambda spark: Extract(read_csv(spark, path, dialect, strict), ["source_file", "source_line"], parsed=True)
 
 
 def api_source(spec: JobSpec) -> Source:
@@ -93,7 +83,9 @@ def api_source(spec: JobSpec) -> Source:
     paging = None
     if pagination.get("type") != "none":
         require(path, "Pagination response_path cannot be empty")
-        paging = from_settings(Paging, {**pagination, "response_path": path.strip(".")}, kind=pagination.get("type") or "")
+        paging = from_settings(
+            Paging, {**pagination, "response_path": path.strip(".")}, kind=pagination.get("type") or ""
+        )
 
     def read(spark: SparkSession) -> Extract:
         if settings.get("responses") is not None:
@@ -109,7 +101,11 @@ def api_source(spec: JobSpec) -> Source:
             records = extract_paged(api, endpoint, paging).records_and_failures()
             return Extract(records, ["pull_id", "pull_index"], True, latest_only)
         pages = api.fetch(endpoint, None)
-        located = locate_by_path(pages.withColumn("response_path", F.lit(path.strip(".")))) if path else locate_by_default(pages)
+        located = (
+            locate_by_path(pages.withColumn("response_path", F.lit(path.strip("."))))
+            if path
+            else locate_by_default(pages)
+        )
         records = Records(page_records(located, ["job_id", "fetch_id"]).frame.drop("object_index"))
         return Extract(records, ["fetch_id", "element_index"], True, latest_only)
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlift.errors import require
 from recordlift.operators.batching import assign_batches, batch_columns, build_payloads, number_records
+from recordlift.operators.changes import skip_unchanged
 from recordlift.operators.keyed import lookup
 from recordlift.operators.records import EXTRACT, IS_RECORD, REJECTED_INPUT, Records, Transformer
-from recordlift.operators.transforms import apply_chain, build_chain
+from recordlift.operators.transforms import FieldFilter, FieldMapper, KeyCheck, apply_chain, build_chain
 from recordlift.plans.connectors import SINKS, SOURCES, Extract, Source
 from recordlift.plans.run_log import JobState, RunLog
 from recordlift.plans.spec import JobSpec
 from recordlift.session import configure
 from recordlift.sinks.base import Load, Sink
-from recordlift.storage import materialize
+from recordlift.storage import in_parallel, materialize
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,11 @@ class Preview:
 
     rows: Records
     order: Sequence[str]
-    batch_size: str
+    spec: JobSpec
 
     def records(self) -> Records:
-        return assign_batches(Records(self.rows.frame.where(IS_RECORD)), self.order, self.batch_size).passing()
+        records = Records(self.rows.frame.where(IS_RECORD))
+        return assign_batches(records, self.order, self.spec.batch_size, self.spec.batch_sizes).passing()
 
     def failures(self) -> DataFrame:
         return self.rows.failures()
@@ -55,9 +57,10 @@ class Preview:
             F.expr(f"count_if(stage = '{EXTRACT}') AS unreadable"),
             F.expr("count_if(stage IS NULL) AS loadable"),
             F.expr("count_if(stage IS NULL AND defaulted) AS defaulted"),
-            F.expr(f"min({self.batch_size}) AS size"),
         )
-        return jobs.selectExpr(
+        if self.spec.batch_sizes is not None:
+            jobs = jobs.join(self.spec.batch_sizes, "job_id", "left")
+        return jobs.withColumn("size", F.expr(_batch_size(self.spec))).selectExpr(
             "job_id",
             "extracted",
             "unreadable",
@@ -79,58 +82,81 @@ class Migration:
     sink: Sink
 
     def preview(self, spark: SparkSession) -> Preview:
-        extract = self._extract(configure(spark))
-        marked = Records(extract.records.frame.withColumn("defaulted", F.lit(False)))
-        rows = _current_inputs(apply_chain(marked, self.transformers).frame, extract)
-        return Preview(Records(rows), extract.order, self._batch_size(rows))
+        extract = self.source(configure(spark))
+        rows = self._transform(extract, defaulted=F.lit(False))
+        return Preview(Records(self._usable(rows, extract)), extract.order, self.spec)
 
     def run(self, spark: SparkSession, resume: bool = False, only_range: int | None = None) -> Result:
         require(only_range is None or self.spec.checkpoint.range_size, "only_range needs checkpoint.range_size")
         require(not resume or self.spec.checkpoint.enabled, "Cannot resume a job whose checkpoints are disabled")
         log = RunLog(configure(spark), self.spec)
         try:
-            return self._run(spark, log, resume, only_range)
+            # A sync state already tells which records are left, so such a job has no use for offsets.
+            return self._run(spark, log, resume and not self.spec.sync_state, only_range)
         except Exception as error:
             log.abort(error)
             raise
 
     def _run(self, spark: SparkSession, log: RunLog, resume: bool, only_range: int | None) -> Result:
         self.sink.initialize(spark)
-        records, inputs = self._number(spark)
+        records, inputs = self._number(spark, log.state)
         saved = log.state.saved_checkpoints() if resume else log.state.saved_checkpoints().limit(0)
         if only_range is not None:
-            records, inputs, saved = (rows.where(F.col("range_number") == only_range) for rows in (records, inputs, saved))
+            records, inputs, saved = (
+                rows.where(F.col("range_number") == only_range) for rows in (records, inputs, saved)
+            )
         records = materialize(records, "records")
         parts = materialize(self._plan_parts(records, inputs, saved), "parts")
         pending = self._after_checkpoints(records, parts) if resume else self._from_start(records)
 
         scope = self.spec.part if resume or only_range is not None else ["job_id"]
-        log.plan(parts, scope)
-        log.log_start()
-        outcomes = self.sink.load(Load(pending, parts.where("start = 'fresh'").select(*scope).distinct(), log.book))
+        log.plan(parts, scope, resume)
+        load = Load(pending, parts.where("start = 'fresh' AND delivered").select(*scope).distinct(), log.book)
+        _, outcomes = in_parallel(spark, log.log_start, lambda: self.sink.load(load))
         self.sink.finalize(spark)
-        summary = log.finish(outcomes, Records(inputs).failures())
+        summary = log.finish(log.settle(outcomes, store=outcomes is not pending), Records(inputs).failures())
         return Result(summary, pending, self.sink, log.state)
 
-    def _extract(self, spark: SparkSession) -> Extract:
-        extract = self.source(spark)
-        if "job_id" in extract.records.metadata:
-            return extract
-        records = Records(extract.records.frame.withColumn("job_id", F.lit(self.spec.job_id)))
-        return Extract(records, extract.order, extract.parsed, extract.latest_only)
+    def _transform(self, extract: Extract, **metadata: Column) -> DataFrame:
+        job = {} if "job_id" in extract.records.metadata else {"job_id": F.lit(self.spec.job_id)}
+        return apply_chain(Records(extract.records.frame.withColumns(job | metadata)), self.transformers).frame
 
-    def _number(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    def _number(self, spark: SparkSession, state: JobState) -> tuple[DataFrame, DataFrame]:
         """The transformed records with their numbers, and the rows that stand for rejected or empty inputs."""
-        extract = self._extract(spark)
-        rows = apply_chain(extract.records, self.transformers).frame
-        rows = _current_inputs(materialize(rows, "transformed") if extract.parsed else rows, extract)
-        records = number_records(Records(rows.where(IS_RECORD)), extract.order).frame
+        extract = self.source(spark)
+        rows = self._transform(extract)
+        # Numbering reads its input twice. That is harmless only where a table's columns are merely picked.
+        only_picks = all(isinstance(step, (FieldMapper, FieldFilter, KeyCheck)) for step in self.transformers)
+        if extract.parsed or not only_picks:
+            rows = materialize(rows, "transformed")
+        rows = self._usable(rows, extract)
+        records = Records(rows.where(IS_RECORD))
+        if self.spec.sync_state:
+            changed = skip_unchanged(records, self.spec.sync.key_field, extract.order, state.loaded_digests())
+            records = Records(materialize(changed.frame, "changed"))
+        records = number_records(records, extract.order, self.spec.batch_sizes).frame
         inputs = rows.where(f"NOT ({IS_RECORD})")
         if range_size := self.spec.checkpoint.range_size:
             records = records.withColumn("range_number", F.expr(f"passed_before div {range_size} + 1"))
             inputs = inputs.withColumn("range_number", F.expr("1L"))
         return records, inputs
 
+    def _usable(self, rows: DataFrame, extract: Extract) -> DataFrame:
+        """Leave out what a full sync must not load. Rejected inputs stay, to be reported.
+
+        Where each input is a delivery of its own, the newest usable one replaces the others. Where the inputs together
+        make up the source, one that is rejected stops the job, as the rest would replace the target by a part of it.
+        """
+        rejected = f"stage <=> '{REJECTED_INPUT}'"
+        if extract.latest_only:
+            input_id, competing = extract.order[0], f"({extract.latest_only}) AND NOT {rejected}"
+            newest = rows.where(competing).groupBy("job_id").agg(F.max(input_id).alias("_newest"))
+            return lookup(rows, newest, ["job_id"]).where(f"NOT ({competing}) OR {input_id} = _newest").drop("_newest")
+        if self.spec.sync.mode == "full" and len(extract.order) > 1:
+            stopped = rows.where(rejected).selectExpr("job_id", "true AS _stopped").distinct()
+            return lookup(rows, stopped, ["job_id"]).where(f"{rejected} OR _stopped IS NULL").drop("_stopped")
+        return rows
+
     def _plan_parts(self, records: DataFrame, inputs: DataFrame, saved: DataFrame) -> DataFrame:
         """Per job or range: its size, its checkpoint, and whether its ``start`` is 'fresh', 'resumed' or 'refused'."""
         rows = records.unionByName(inputs, allowMissingColumns=True)
@@ -140,13 +166,16 @@ class Migration:
             F.expr("count(record_index) AS source_records"),
             F.expr("max(record_index) + 1 AS end_offset"),
             F.expr(f"count_if(stage = '{REJECTED_INPUT}') AS rejected_inputs"),
+            F.expr(f"bool_or(stage IS DISTINCT FROM '{REJECTED_INPUT}') AS delivered"),
         )
         start = """CASE WHEN last_offset IS NULL THEN 'fresh'
-                        WHEN last_offset BETWEEN 0 AND coalesce(end_offset, 0) THEN 'resumed' ELSE 'refused' END AS start"""
+                        WHEN last_offset BETWEEN 0 AND coalesce(end_offset, 0) THEN 'resumed'
+                        ELSE 'refused' END AS start"""
         return sizes.join(saved, self.spec.part, "full").selectExpr("*", start).fillna(0)
 
     def _from_start(self, records: DataFrame) -> Records:
-        return Records(records.withColumns(batch_columns("passed_before", self._batch_size(records))).drop("passed_before"))
+        batched = records.withColumns(batch_columns("passed_before", _batch_size(self.spec)))
+        return Records(batched.drop("passed_before", "batch_size"))
 
     def _after_checkpoints(self, records: DataFrame, parts: DataFrame) -> Records:
         """The records that are left, cut into new batches that are numbered on from each checkpoint's last."""
@@ -154,21 +183,17 @@ class Migration:
         offsets = parts.where("start != 'refused'").select(*part, "last_offset", "last_batch")
         first_left = records.selectExpr(*part, "record_index AS last_offset", "passed_before AS passed_earlier")
         left = lookup(records, offsets.join(first_left, [*part, "last_offset"], "left"), part, "inner")
-        columns = batch_columns("passed_before - coalesce(passed_earlier, 0)", self._batch_size(records))
-        columns["batch_number"] += F.col("last_batch")
-        pending = left.where("record_index >= last_offset").withColumns(columns)
-        return Records(materialize(pending.drop("passed_before", "passed_earlier", "last_offset", "last_batch"), "pending"))
-
-    def _batch_size(self, rows: DataFrame) -> str:
-        default = str(self.spec.batch_size)
-        return f"coalesce(batch_size, {default})" if "batch_size" in rows.columns else default
+        place = f"last_batch * {_batch_size(self.spec)} + passed_before - coalesce(passed_earlier, 0)"
+        pending = left.where("record_index >= last_offset").withColumn("passed_before", F.expr(place))
+        return self._from_start(materialize(pending.select(*records.columns), "pending"))
 
 
 def validate(spec: Mapping | JobSpec) -> Migration:
     """Check a spec completely, or raise a ``SpecError``. Reads no source and loads nothing."""
     spec = spec if isinstance(spec, JobSpec) else JobSpec.from_dict(spec)
     source = SOURCES.create(spec.source.get("type"), spec)
-    return Migration(spec, source, build_chain(spec.steps), SINKS.create(spec.target.get("type"), spec))
+    key_check = [KeyCheck(spec.sync.key_field)] if spec.sync.mode == "incremental" else []
+    return Migration(spec, source, build_chain(spec.steps) + key_check, SINKS.create(spec.target.get("type"), spec))
 
 
 def migrate(
@@ -187,11 +212,5 @@ def migrate(
     return migration.preview(spark) if dry_run else migration.run(spark, resume, only_range)
 
 
-def _current_inputs(rows: DataFrame, extract: Extract) -> DataFrame:
-    """Leave out the inputs that a newer one replaces. Rejected inputs replace nothing, and stay to be reported."""
-    if extract.latest_only is None:
-        return rows
-    input_id, rejected = extract.order[0], f"stage <=> '{REJECTED_INPUT}'"
-    newest = rows.where(f"({extract.latest_only}) AND NOT ({rejected})").groupBy("job_id")
-    marked = lookup(rows, newest.agg(F.max(input_id).alias("_newest")), ["job_id"])
-    return marked.where(f"{rejected} OR _newest IS NULL OR {input_id} = _newest").drop("_newest")
+def _batch_size(spec: JobSpec) -> str:
+    return str(spec.batch_size) if spec.batch_sizes is None else f"coalesce(batch_size, {spec.batch_size})"

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlift.functions.times import format_timestamp, utc_now
-from recordlift.operators.keyed import lookup
+from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.records import Records
 from recordlift.plans.spec import JobSpec
-from recordlift.storage import Output, in_parallel, shared_folder
+from recordlift.storage import Output, empty_table, in_parallel, materialize, shared_folder
 from recordlift.tracking import ledger
 from recordlift.tracking.audit import event_lines
 from recordlift.tracking.status import SHOWN_IDS
@@ -34,8 +34,21 @@ class JobState:
         self.checkpoints = Output(spark, spec.checkpoint.path or f"{folder}/checkpoints")
 
     def saved_checkpoints(self) -> DataFrame:
-        ranges = "range_number bigint," if self.spec.checkpoint.range_size else ""
-        return self.checkpoints.read_latest(f"job_id string, {ranges} {ledger.CHECKPOINT_COLUMNS}, finished boolean")
+        return self.checkpoints.read_latest(
+            f"{_part_columns(self.spec)}, {ledger.CHECKPOINT_COLUMNS}, finished boolean"
+        )
+
+    def loaded_digests(self) -> DataFrame:
+        """The sync state: per job and ``record_key``, the ``record_digest`` of what was last loaded."""
+        schema = "job_id string, record_key string, record_digest binary, synced_at timestamp_ntz"
+        noted = Output(self.spark, self.spec.sync_state).read_all(schema)
+        return latest(noted, ["job_id", "record_key"], ["synced_at"])
+
+    def note_loaded(self, records: DataFrame) -> None:
+        """Add records, at most one per key and marked by ``with_digests``, to the sync state if the spec keeps one."""
+        if self.spec.sync_state:
+            digests = records.select("job_id", "record_key", "record_digest", utc_now().alias("synced_at"))
+            Output(self.spark, self.spec.sync_state).commit(digests)
 
     def adopt_ledger(self, entries: DataFrame) -> None:
         """Take over jobs that were begun elsewhere: unless there are checkpoints already, fold them from a ledger."""
@@ -52,8 +65,13 @@ class JobState:
             F.bool_and("finished").alias("finished"),
             format_timestamp(F.max("updated_at")).alias("timestamp"),
         )
-        booked = self.ledger.read_all("job_id string, batch_number bigint, entry_id bigint, failed_record_ids array<string>")
-        entries = lookup(ledger.counting_entries(booked), jobs.select("job_id", "last_batch"), ["job_id"], "inner")
+        booked = self.ledger.read_all(f"job_id string, {ledger.ENTRY_COLUMNS}")
+        entries = lookup(
+            ledger.counting_entries(booked, "failed_record_ids"),
+            jobs.select("job_id", "last_batch"),
+            ["job_id"],
+            "inner",
+        )
         ids = ledger.failed_ids(entries.where("batch_number <= last_batch"))
         rank = "row_number() OVER (PARTITION BY job_id ORDER BY batch_number, position) AS rank"
         first = ids.selectExpr("*", rank).where(f"rank <= {SHOWN_IDS}").groupBy("job_id")
@@ -77,13 +95,16 @@ class RunLog:
         self._started = time.monotonic()
         self._parts: DataFrame | None = None
         self._untouched: DataFrame | None = None
-        self._entries: list[DataFrame] = []
+        self._entries = [empty_table(spark, f"{_part_columns(spec)}, {ledger.ENTRY_COLUMNS}")]
 
-    def plan(self, parts: DataFrame, scope: list[str]) -> None:
+    def plan(self, parts: DataFrame, scope: list[str], resume: bool) -> None:
         """Note the jobs or ranges of this run. Their checkpoints replace the saved ones that match in ``scope``."""
         self._parts = parts
         running = parts.where("start != 'refused'").select(*scope)
         self._untouched = self.state.saved_checkpoints().join(running, scope, "anti")
+        if not resume and self.state.checkpoints.commits():
+            # Should this run stop before it books anything, a resume must not go on from where an earlier one was.
+            self._save(self._checkpoints())
 
     def log_start(self) -> None:
         source_type = "IF(bool_or(start = 'resumed'), 'resume', min(source_type)) AS source_type"
@@ -92,30 +113,41 @@ class RunLog:
 
     def book(self, outcomes: Records) -> None:
         """Book a step of a load that is still going on."""
-        self._book(outcomes, outcomes.failures())
-        self._save(self._checkpoints().withColumn("finished", F.lit(False)))
-
-    def finish(self, outcomes: Records, rejected_inputs: DataFrame) -> DataFrame:
+        entries = self._book(self.settle(outcomes))
+        in_parallel(self.spark, lambda: self._log(_batch_lines(entries)), lambda: self._save(self._checkpoints()))
+
+    def settle(self, outcomes: Records, store: bool = True) -> DataFrame:
+        """What the books need of each record. Storing it keeps the sink's joins from running once per book."""
+        logged = {"_id": self._record_id(outcomes)}
+        if self.spec.audit.include_record_data:
+            logged["_data"] = F.when(F.isnull("stage"), outcomes.fields.json())
+        settled = outcomes.frame.withColumns(logged).drop("fields")
+        return materialize(settled, "outcomes") if store else settled
+
+    def finish(self, settled: DataFrame, rejected_inputs: DataFrame) -> DataFrame:
         """Book the last step and the end of each job. Returns the summary, one row per job."""
-        self._book(outcomes, outcomes.failures().unionByName(rejected_inputs, allowMissingColumns=True))
+        entries = self._book(settled.unionByName(rejected_inputs, allowMissingColumns=True))
         summary = self._summary()
         ends = summary.selectExpr("job_id", "error IS NULL AS finished", "total_failed + rejected_inputs > 0 AS flawed")
-        checkpoints = lookup(self._checkpoints(), ends, ["job_id"])
+        checkpoints = lookup(self._checkpoints().drop("finished"), ends, ["job_id"])
         if not self.spec.checkpoint.keep:
-            checkpoints = checkpoints.where("flawed OR NOT finished")
+            # While some job is halted all checkpoints stay, or resuming it would start the finished jobs anew.
+            any_halted = self.entries().agg(F.count("halt_error") > 0).scalar()
+            checkpoints = checkpoints.where(F.col("flawed") | any_halted)
         completions = event_lines(summary.where("error IS NULL"), "job_complete")
         errors = event_lines(summary.where("error IS NOT NULL"), "job_error")
         stored, *_ = in_parallel(
             self.spark,
             lambda: self.state.summary.commit(summary),
-            lambda: self._log(completions, errors),
+            lambda: self._log(_batch_lines(entries), completions, errors),
             lambda: self._save(checkpoints.drop("flawed")),
         )
         return stored
 
     def abort(self, error: BaseException) -> None:
         """Log that the run broke off. Only the kind of error is logged, since its message may quote private data."""
-        jobs = self.spark.range(1).select(F.lit(self.spec.job_id).alias("job_id")) if self._parts is None else self._parts
+        own_job = self.spark.range(1).select(F.lit(self.spec.job_id).alias("job_id"))
+        jobs = own_job if self._parts is None else self._parts
         aborted = jobs.select("job_id", F.lit(f"Run aborted by {type(error).__name__}").alias("error")).distinct()
         self._log(event_lines(aborted, "job_error"))
 
@@ -123,27 +155,25 @@ class RunLog:
         """The ledger entries of this run."""
         return reduce(DataFrame.unionByName, self._entries)
 
-    def _book(self, outcomes: Records, failures: DataFrame) -> None:
-        entries = ledger.ledger_entries(outcomes, self._record_id(outcomes), self.spec.part)
+    def _book(self, settled: DataFrame) -> DataFrame:
+        """Write a step's ledger entries, which are returned, its failures and its records' events."""
+        entries = ledger.ledger_entries(settled.where("record_index IS NOT NULL"), "_id", self.spec.part)
+        failures = settled.where("stage IS NOT NULL")
+        named = settled.withColumn("record_id", F.col("_id"))
+        record_data = F.col("_data") if self.spec.audit.include_record_data else None
+        lines = [
+            event_lines(named.where("stage IS NULL"), "record_success", record_data),
+            event_lines(named.where("stage IS NOT NULL"), "record_failure"),
+        ]
         booked, *_ = in_parallel(
             self.spark,
             lambda: self.state.ledger.commit(entries),
-            lambda: self.state.quarantine.commit(failures),
-            lambda: self._log_step(outcomes, failures, entries),
+            lambda: self.state.quarantine.commit(failures.drop("_id", "_data")),
+            lambda: self.state.note_loaded(settled.where("stage IS NULL")),
+            lambda: self._log(*lines),
         )
         self._entries.append(booked)
-
-    def _log_step(self, outcomes: Records, failures: DataFrame, entries: DataFrame) -> None:
-        records = outcomes.frame.withColumn("record_id", self._record_id(outcomes))
-        inputs = failures.where("record_index IS NULL").withColumn("record_id", F.expr("string(NULL)"))
-        sent = entries.withColumn("failure_count", F.expr("failed_count - rejected_count"))
-        record_data = outcomes.fields.json() if self.spec.audit.include_record_data else None
-        self._log(
-            event_lines(records.where("stage IS NULL"), "record_success", record_data),
-            event_lines(records.where("stage IS NOT NULL"), "record_failure"),
-            event_lines(inputs, "record_failure"),
-            event_lines(sent.where("success_count + failure_count > 0"), "batch_complete"),
-        )
+        return booked
 
     def _record_id(self, records: Records) -> Column:
         id_field = self.spec.audit.id_field or self.spec.sync.key_field
@@ -155,7 +185,7 @@ class RunLog:
         # The batch at which a job halted is left out, so that a resume sends it again.
         committed = self.entries().where("halt_error IS NULL")
         earlier = self._parts.where("start != 'refused'").withColumn("updated_at", utc_now())
-        return ledger.fold_entries(committed, self.spec.part, earlier)
+        return ledger.fold_entries(committed, self.spec.part, earlier).withColumn("finished", F.lit(False))
 
     def _summary(self) -> DataFrame:
         planned = self._parts.groupBy("job_id").agg(
@@ -197,3 +227,13 @@ class RunLog:
     def _save(self, checkpoints: DataFrame) -> None:
         if self.spec.checkpoint.enabled:
             self.state.checkpoints.commit(self._untouched.unionByName(checkpoints))
+
+
+def _part_columns(spec: JobSpec) -> str:
+    return "job_id string, range_number bigint" if spec.checkpoint.range_size else "job_id string"
+
+
+def _batch_lines(entries: DataFrame) -> DataFrame:
+    """An event for each entry of which at least one record was sent."""
+    counted = entries.withColumn("failure_count", F.expr("failed_count - rejected_count"))
+    return event_lines(counted.where("success_count + failure_count > 0"), "batch_complete")

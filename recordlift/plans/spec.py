@@ -9,6 +9,8 @@ from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
 from recordlift.errors import SpecError, require
 from recordlift.operators.batching import DEFAULT_BATCH_SIZE
 from recordlift.operators.records import Transformer
@@ -44,7 +46,11 @@ class CheckpointSettings:
 
 @dataclass(frozen=True)
 class JobSpec:
-    """A checked spec with its defaults filled in. Sources, transformers and sinks check their own settings."""
+    """A checked spec with its defaults filled in. Sources, transformers and sinks check their own settings.
+
+    Where a source holds many jobs, the table ``batch_sizes`` may give some of them a ``batch_size`` of their own.
+    ``sync_state`` is a folder in which an incremental sync notes what it loaded, so as not to load it again.
+    """
 
     job_id: str
     name: str
@@ -52,7 +58,9 @@ class JobSpec:
     steps: Sequence[Mapping | Transformer]
     target: Mapping = field(repr=False)
     batch_size: int = DEFAULT_BATCH_SIZE
+    batch_sizes: DataFrame | None = None
     sync: SyncStrategy = SyncStrategy()
+    sync_state: str | None = None
     retry: RetryPolicy = RetryPolicy()
     audit: AuditSettings = AuditSettings()
     checkpoint: CheckpointSettings = CheckpointSettings()
@@ -63,6 +71,7 @@ class JobSpec:
         require(self.name, "job.name cannot be empty")
         require(self.steps, "At least one field mapping is required")
         require(self.batch_size >= 1, "Batch size must be > 0")
+        require(not self.sync_state or self.sync.mode == "incremental", "A state_file needs an incremental sync")
         range_size = self.checkpoint.range_size
         whole_batches = range_size is None or (range_size >= 1 and range_size % self.batch_size == 0)
         require(whole_batches, "checkpoint.range_size must be a positive multiple of the batch size")
@@ -84,7 +93,9 @@ class JobSpec:
             steps=[*mapper, *(raw.get("transform") or [])],
             target=target,
             batch_size=DEFAULT_BATCH_SIZE if options.get("batch_size") is None else options["batch_size"],
+            batch_sizes=options.get("batch_sizes"),
             sync=from_settings(SyncStrategy, sync, on_conflict=sync.get("conflict") or sync.get("conflict_strategy")),
+            sync_state=sync.get("state_file"),
             retry=from_settings(RetryPolicy, raw.get("retry") or {}, max_attempts=options.get("max_retries")),
             audit=from_settings(AuditSettings, audit, path=audit.get("file")),
             checkpoint=from_settings(CheckpointSettings, checkpoint, path=checkpoint.get("file")),
@@ -106,6 +117,7 @@ def from_settings(kind: type[T], settings: Mapping, /, **fallbacks: object) -> T
 
 def load_spec(path: str, variables: Mapping[str, str] | None = None) -> dict:
     """Read a spec file, JSON or YAML, and fill each ``${NAME}`` in its texts from ``variables``, if given."""
+    require(Path(path).is_file(), f"Job spec {path} not found")
     text = Path(path).read_text(encoding="utf-8")
     raw = _parse_json(text, path) if path.endswith(".json") else _parse_yaml(text, path)
     require(isinstance(raw, dict), f"{path} holds no job spec")

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from recordlift.functions.values import is_empty
 from recordlift.operators.batching import DEFAULT_BATCH_SIZE
@@ -36,7 +35,10 @@ _CHECKS = [
             ("pagination.limit_param IS NOT NULL", "limit_param required for pagination"),
             (f"pagination.kind IN {tuple(PAGING_NEEDS)}", "Pagination type must be offset, page or cursor"),
             *[
-                (f"pagination.kind != '{kind}' OR pagination.{name} IS NOT NULL", f"{name} required for {kind} pagination")
+                (
+                    f"pagination.kind != '{kind}' OR pagination.{name} IS NOT NULL",
+                    f"{name} required for {kind} pagination",
+                )
                 for kind, names in PAGING_NEEDS.items()
                 for name in names
             ],
@@ -75,11 +77,6 @@ def load_limits(specs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_batch_size(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add each job's ``batch_size`` from ``load_limits``, or the default."""
-    return lookup(rows, limits.select("job_id", "batch_size"), ["job_id"]).fillna(DEFAULT_BATCH_SIZE, "batch_size")
-
-
 def sync_strategies(specs: DataFrame, key_fields: Column) -> DataFrame:
     """The ``strategy`` of each current spec, as ``sync_per_job`` takes it. An incremental sync whose ``key_field`` is
     not among ``key_fields`` is 'refused', with a ``reason``."""
@@ -93,15 +90,37 @@ def sync_strategies(specs: DataFrame, key_fields: Column) -> DataFrame:
     return specs.withColumn("reason", F.when(incremental, problem)).selectExpr("*", strategy)
 
 
+def check_headers(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """Compare each file's ``header`` with the ``mappings`` of its job; files of jobs without a spec are left out.
+
+    Adds the sorted lists ``missing_required``, ``missing_optional``, ``unmapped`` and ``repeated``, and ``can_load``.
+    """
+    needed = "filter(mappings, mapping -> mapping.required AND mapping.default_value IS NULL)"
+    sources = specs.selectExpr(
+        "job_id",
+        "coalesce(array_compact(mappings.source_field), array()) AS mapped",
+        f"coalesce(array_compact({needed}.source_field), array()) AS required",
+    )
+    return lookup(files.withColumn("names", F.sort_array("header")), sources, ["job_id"], "inner").selectExpr(
+        *files.columns,
+        "sort_array(array_except(required, names)) AS missing_required",
+        "sort_array(array_except(mapped, concat(names, required))) AS missing_optional",
+        "array_except(names, mapped) AS unmapped",
+        "array_distinct(filter(names, (name, at) -> name = get(names, at - 1))) AS repeated",
+        "size(missing_required) = 0 AS can_load",
+    )
+
+
 def map_by_spec(records: Records, specs: DataFrame, carry: Sequence[str] = ()) -> Records:
-    """Put each JSON record through the mapping, field policies and filter of its job's spec in ``specs``.
+    """Put each schemaless record through the mapping, field policies and filter of its job's spec in ``specs``.
 
     The rules are those of ``FieldMapper`` and ``FieldFilter``; mappings without a source or a target are ignored. The
     fields that the 'warn' policy reports go to the metadata column ``unmapped``, and the spec columns named in
     ``carry`` become metadata too. The records of a job without a spec or without mappings fail.
     """
     joined = lookup(records.frame, _mapping_plans(specs, carry), ["job_id"])
-    unmapped = "IF(_plan.unmapped_fields IN ('warn', 'error'), sort_array(array_except(map_keys(fields), _plan.sources)), NULL)"
+    unmapped = """IF(_plan.unmapped_fields IN ('warn', 'error'),
+                     sort_array(array_except(map_keys(fields), _plan.sources)), NULL)"""
     missing = "get(filter(_plan.required, source -> NOT map_contains_key(fields, source)), 0)"
     error = F.coalesce(
         F.expr("IF(array_size(_plan.sources) > 0, NULL, 'The job has no spec with a field mapping')"),
@@ -109,9 +128,11 @@ def map_by_spec(records: Records, specs: DataFrame, carry: Sequence[str] = ()) -
         F.expr(f"concat('{MISSING_FIELD}', {missing})"),
     )
 
+    value_type = records.fields.data_type.valueType
+
     def target_value(mapping: Column) -> Column:
         value, default = F.try_element_at("fields", mapping["source_field"]), mapping["default_value"]
-        return F.when(F.isnotnull(default) & is_empty(value, VariantType()), default.cast("variant")).otherwise(value)
+        return F.when(F.isnotnull(default) & is_empty(value, value_type), default.cast(value_type)).otherwise(value)
 
     fields = F.map_from_arrays("_plan.outputs.target_field", F.transform("_plan.outputs", target_value))
     judged = Records(joined.withColumn("unmapped", F.expr(unmapped))).reject(error).frame

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # One migration compiles more than the 100 classes that Spark caches by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing a Python call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

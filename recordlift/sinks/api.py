@@ -29,7 +29,7 @@ class ApiSink(Sink):
         self._waves = []
         for wave in send_batches(build_payloads(load.records), self.target, self.job_settings, self.context):
             self._waves.append(wave.answers)
-            outcome = attach_answers(load.records, wave.answers)
+            outcome = attach_answers(Records(load.records.frame.where(wave.batches)), wave.answers)
             if not wave.is_last:
                 load.book(outcome)
         return Records(outcome.frame.unionByName(self._trailing_failures(load.records)))
@@ -46,11 +46,15 @@ class ApiSink(Sink):
 
 def attach_answers(records: Records, answers: DataFrame) -> Records:
     """The records of the answered batches, failed where the target refused the batch or named the record."""
-    named = reported_failures(answers, BATCH).groupBy(*BATCH, F.expr("try_cast(batch_index AS int) AS batch_index"))
-    named = named.agg(F.min_by("error", "item_position").alias("_named"))
+    # Batches are of bounded size, so these joins have no hot keys, and the records are shuffled only once.
+    named = reported_failures(answers, BATCH).groupBy(*BATCH, "batch_index").agg(
+        F.expr("min_by(error, item_position) AS error")
+    )
+    named = named.groupBy(*BATCH).agg(F.expr("map_from_entries(collect_list(struct(batch_index, error))) AS _named"))
     verdicts = answers.selectExpr(*BATCH, "outcome AS _outcome", "string(http_status) AS _status")
-    joined = lookup(lookup(records.frame, verdicts, BATCH, "inner"), named, [*BATCH, "batch_index"])
+    joined = records.frame.join(verdicts.join(named, list(BATCH), "left"), list(BATCH))
     halted = "IF(_outcome = 'auth', concat('Authentication failed with status ', _status), NULL)"
-    refused = "IF(_outcome = 'failed', coalesce(concat('API request failed with status ', _status), 'Network error'), _named)"
+    gave_up = "coalesce(concat('API request failed with status ', _status), 'Network error')"
+    refused = f"IF(_outcome = 'failed', {gave_up}, _named[batch_index])"
     judged = Records(joined).reject(F.expr(halted), HALT).reject(F.expr(refused), LOAD)
     return Records(judged.frame.drop("_outcome", "_status", "_named"))

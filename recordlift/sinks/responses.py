@@ -81,7 +81,9 @@ class RetryPolicy:
     def delay_ms(self, attempt: int, response: Response) -> float:
         """The wait after failed try number ``attempt``. Jitter keeps workers from coming back all at once."""
         seconds = requested_wait(response)
-        return (self._backoff_ms(attempt) if seconds is None else 1000 * seconds) * random.uniform(1 - JITTER, 1 + JITTER)
+        return (
+            self._backoff_ms(attempt) if seconds is None else 1000 * seconds
+        ) * random.uniform(1 - JITTER, 1 + JITTER)
 
     def _backoff_ms(self, attempt: int) -> float:
         try:

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from recordlift.errors import require
 from recordlift.operators.batching import BATCH
-from recordlift.operators.keyed import largest_group, lookup, map_groups
+from recordlift.operators.keyed import lookup, map_groups
 from recordlift.sinks.pacing import DEFAULT_RATE_LIMIT, AdaptiveRate, Pacer, VirtualClock, WallClock
 from recordlift.sinks.responses import RETRYABLE, RetryPolicy, classify
 from recordlift.storage import materialize
 from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request, Transport, send_http
 
+_LANE = ("job_id", "lane")
 _OUTCOMES = {"success": "accepted", "auth": "auth"}
 _ANSWERS = """job_id string, batch_number bigint, record_count bigint, tries int, http_status int, outcome string,
               body string, sent_ms array<double>, rate_after int"""
@@ -60,9 +61,11 @@ class ApiTarget:
 
 
 class Wave(NamedTuple):
-    """``answers`` has one row per batch up to and including each job's first 'auth' outcome."""
+    """``answers`` has one row per batch up to and including each job's first 'auth' outcome. ``batches`` is a SQL
+    condition on ``batch_number`` that all of them meet, by which a scan can skip most of the other waves."""
 
     answers: DataFrame
+    batches: str
     is_last: bool
 
 
@@ -72,8 +75,8 @@ def send_batches(
     """Send ``payloads``, whose batch numbers are consecutive within each job, and yield each wave as it ends.
 
     An answer's ``outcome`` is 'accepted', 'failed' once the tries are used up, or 'auth'. A job goes on after 'failed'
-    and halts after 'auth'. ``job_settings`` may give jobs their own ``url``, ``token``, ``rate_limit`` or ``retry``; these
-    are joined in while sending and never stored. ``context`` may give batches a value for ``Request.context``.
+    and halts after 'auth'. ``job_settings`` may give jobs their own ``url``, ``token``, ``rate_limit`` or ``retry``;
+    these are joined in while sending and never stored. ``context`` may give batches a value for ``Request.context``.
     """
     spark = payloads.sparkSession
     speculative = spark.conf.get("spark.speculation", "false") == "true"
@@ -82,39 +85,32 @@ def send_batches(
     started = time.time()
 
     payloads = materialize(payloads.select(*BATCH, "record_count", "payload"), "payloads")
-    longest = largest_group(payloads, ["job_id"])
-    jobs = payloads.groupBy("job_id").agg(
-        F.min("batch_number").alias("first_batch"), F.expr("int(NULL) AS rate"), F.lit(0.0).alias("ready_ms")
-    )
-    if context is None:
-        payloads = payloads.withColumn("context", F.expr("string(NULL)"))
-    else:
-        payloads = payloads.join(context, list(BATCH), "left")
+    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first_batch"), F.count("*").alias("batches"))
+    longest, lowest, highest = jobs.agg(F.max("batches"), F.min("first_batch"), F.max("first_batch")).fillna(0).first()
+    jobs = jobs.selectExpr("job_id", "first_batch", "int(NULL) AS rate", "0D AS ready_ms")
 
     done, size, lanes = 0, target.first_wave, 1
     while True:
+        batches = f"batch_number BETWEEN {lowest + done} AND {highest + done + size - 1}"
         settings = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
-        due = lookup(payloads, settings.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
         place = f"batch_number - job.first_batch - {done}"
+        due = _with_context(payloads.where(batches), context)
+        due = lookup(due, settings.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
         due = due.where(f"{place} BETWEEN 0 AND {size - 1}").selectExpr(
             "job_id", f"({place}) % {lanes} AS lane", "batch_number", "record_count", "payload", "context", "job"
         )
-        lane = _LaneSender(target, lanes, started)
-        sent = map_groups(due.repartition(workers, "job_id", "lane"), ["job_id", "lane"], lane, _ANSWERS, ["batch_number"])
-        sent = materialize(sent, "answers")
+        sender = _LaneSender(target, lanes, started)
+        sent = materialize(
+            map_groups(due.repartition(workers, *_LANE), _LANE, sender, _ANSWERS, ["batch_number"]), "answers"
+        )
 
         progress = sent.groupBy("job_id").agg(
             F.expr("min(IF(outcome = 'auth', batch_number, NULL)) AS halted_at"),
             F.min("rate_after").alias("rate"),
             F.expr("max(array_max(sent_ms)) + 1000 / min(rate_after) AS ready_ms"),
         )
-        answers = sent
-        if lanes > 1:
-            # Other lanes may have got ahead of the refused batch. They are not booked, so a resume leaves no hole.
-            answers = lookup(sent, progress.select("job_id", "halted_at"), ["job_id"])
-            answers = answers.where("halted_at IS NULL OR batch_number <= halted_at").drop("halted_at")
         done += size
-        yield Wave(answers, done >= longest)
+        yield Wave(sent if lanes == 1 else _up_to_halt(sent, progress), batches, done >= longest)
         if done >= longest:
             return
         going = progress.where("halted_at IS NULL").drop("halted_at")
@@ -128,6 +124,18 @@ def send_all(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | N
     return reduce(DataFrame.unionByName, [wave.answers for wave in send_batches(payloads, target, job_settings)])
 
 
+def _with_context(payloads: DataFrame, context: DataFrame | None) -> DataFrame:
+    if context is None:
+        return payloads.withColumn("context", F.expr("string(NULL)"))
+    return payloads.join(context, list(BATCH), "left")
+
+
+def _up_to_halt(sent: DataFrame, progress: DataFrame) -> DataFrame:
+    """Other lanes may have got ahead of a refused batch. Their batches are not booked, so a resume leaves no hole."""
+    marked = lookup(sent, progress.select("job_id", "halted_at"), ["job_id"])
+    return marked.where("halted_at IS NULL OR batch_number <= halted_at").drop("halted_at")
+
+
 @dataclass(frozen=True)
 class _LaneSender:
     """Sends the batches of one lane of one job in order, on an executor."""
@@ -175,4 +183,6 @@ class _LaneSender:
         if retry.get("strategy") not in (None, "fixed"):
             retry["strategy"] = "exponential"
         target = replace(self.target, **own, retry=replace(self.target.retry, **retry))
-        return replace(target, token=Template(target.token).safe_substitute(target.secrets)) if target.secrets else target
+        return (
+            replace(target, token=Template(target.token).safe_substitute(target.secrets)) if target.secrets else target
+        )

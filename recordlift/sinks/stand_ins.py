@@ -23,6 +23,8 @@ def replay(request: Request) -> Response:
 def recorded_answers(attempts: DataFrame, max_attempts: int) -> DataFrame:
     """Per batch in a log of attempts, the newest answer to each of its first ``max_attempts`` tries."""
     tries = attempts.where(F.col("attempt").between(1, max_attempts))
-    tries = tries.selectExpr(*BATCH, "attempt", "attempt_id", "struct(http_status AS status, body, retry_after) AS answer")
+    tries = tries.selectExpr(
+        *BATCH, "attempt", "attempt_id", "struct(http_status AS status, body, retry_after) AS answer"
+    )
     answers = latest(tries, [*BATCH, "attempt"], ["attempt_id"]).groupBy(*BATCH)
     return answers.agg(F.expr("map_from_entries(collect_list(struct(attempt, answer))) AS context"))

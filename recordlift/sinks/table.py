@@ -30,15 +30,14 @@ class TableSink(Sink):
     def load(self, load: Load) -> Records:
         output = Output(load.records.frame.sparkSession, self.path)
         incoming = load.records.to_table().drop("batch_index")
-        existing = output.latest_or(incoming.limit(0) if self.initial is None else self.initial).drop("action")
+        existing = output.latest_or(incoming.limit(0) if self.initial is None else self.initial).drop("sync_outcome")
         planned = self._plan(existing.unionByName(incoming.limit(0), allowMissingColumns=True), incoming, load)
-        rule = self.strategy.name if isinstance(self.strategy, SyncStrategy) else None
-        may_conflict = rule in (None, "error")
-        planned = planned.stored() if may_conflict else planned
+        may_refuse = not isinstance(self.strategy, SyncStrategy) or self.strategy.name == "error"
+        planned = planned.stored() if may_refuse else planned
         self.table = output.commit(planned.target())
-        if rule == "full":
+        if not may_refuse:
             return load.records
-        refusals = (planned.failures() if may_conflict else planned.keyless()).selectExpr(*_RECORD, "error AS _refusal")
+        refusals = planned.failures().selectExpr(*_RECORD, "error AS _refusal")
         judged = Records(load.records.frame.join(refusals, _RECORD, "left")).reject(F.col("_refusal"), LOAD)
         return Records(judged.frame.drop("_refusal"))
 

@@ -1,104 +1,82 @@
-"""Read a CSV file, folder or glob as one ordered source: by file name, then by place in the file."""
+"""Read delimited files from a path: a file, a folder or a glob. The rules are those of ``delimited``.
+
+Small files are read one per task. A large file is read in splits by many tasks, which is possible as long as no cell
+holds a line break. Its records are not shuffled to number them: a first scan counts the lines of each split, and a
+record's place is then the total of the splits before its own plus its place in that split.
+"""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlift.errors import require
-from recordlift.operators.keyed import quoted
+from recordlift.functions.binding import computed_once
+from recordlift.operators.keyed import lookup
 from recordlift.operators.ordinals import running_totals
-from recordlift.operators.records import EXTRACT, Records
+from recordlift.operators.records import EXTRACT, REJECTED_INPUT, Records
+from recordlift.sources.delimited import FIELDS_OF_CELLS, MALFORMED, read_files
 
 # Charsets in which a line break can be found by its bytes alone.
-SPLITTABLE_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii")
+SPLITTABLE_CHARSETS = ("utf-8", "iso-8859-1")
+LARGEST_WHOLE_FILE = 128 * 1024 * 1024
 
-_SPLIT = ("source_file", "split")
-_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_SPLIT = ["source_file", "split"]
+_IN_FILE = "OVER (PARTITION BY source_file ORDER BY split)"
 
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How files are read. Of ``delimiter`` and ``quote_char`` the first character counts."""
+    """How files are read. Of ``delimiter`` and ``quote_char`` the first character counts.
+
+    ``multiline`` says whether cells may hold line breaks, and so whether each file, then of up to 2 GB, is read by
+    one task. If it is not set they may, unless some file is larger than ``LARGEST_WHOLE_FILE``.
+    """
 
     delimiter: str = ","
     quote_char: str = '"'
     has_header: bool = True
     skip_rows: int = 0
     encoding: str = "utf-8"
+    multiline: bool | None = None
 
     def __post_init__(self) -> None:
         require(self.delimiter and self.quote_char, "delimiter and quote_char cannot be empty")
+        require(self.delimiter[0] != self.quote_char[0], "delimiter and quote_char must differ")
         require(self.skip_rows >= 0, "skip_rows cannot be negative")
 
 
-def list_files(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """The files at ``path`` as input for ``delimited.read_files``: one task per file of up to 2 GB, with line
-    breaks in cells, any charset, and a header of its own."""
-    return spark.read.load(path, "binaryFile").select(
-        F.col("path").alias("source_file"),
-        F.col("content").alias("file_bytes"),
-        F.lit(options.encoding).alias("charset"),
-        F.lit(options.delimiter).alias("sep"),
-        F.lit(options.quote_char).alias("quote_char"),
-        F.lit(options.has_header).alias("has_header"),
-        F.lit(options.skip_rows).alias("skip_rows"),
+def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), strict: bool = False) -> Records:
+    """The records of each file, with ``source_file`` and ``source_line``. Header and ``skip_rows`` apply per file.
+
+    A malformed record fails alone or, if ``strict``, rejects its whole file.
+    """
+    files = spark.read.load(path, "binaryFile")
+    if not _is_split(files, options):
+        return read_files(_with_options(files, options), strict)
+
+    lines = _lines(spark, path, options)
+    earlier = f"sum(records) {_IN_FILE} - records - {options.skip_rows}"
+    records = _records(
+        lines, _splits(lines, options).selectExpr("*", f"{earlier} AS start", "0 AS file_start"), options
     )
+    records = Records(records.frame.drop("source_index"))
+    return _reject_whole_files(records) if strict else records
 
 
 def read_csv_folder(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> Records:
-    """Read files of any size, each split over many tasks. They share one header and keep each record on one line.
-
-    Every record gets ``source_file``, ``source_line`` and ``source_index``, its place in the whole source from 0.
-    ``skip_rows`` drops the first records of the source, and the numbers count from there. Malformed records fail,
-    as do the records of a file whose header is not that of the first file.
+    """Read files without line breaks in their cells as one ordered source: by file name, then by place in the file.
 
-    The records are not shuffled to number them. A first scan counts the lines of each split; a record's place is
-    then the total of the splits before its own plus its place in that split.
+    Every record also gets ``source_index``, its place in that source from 0. ``skip_rows`` drops the first records of
+    the source, and all numbers count from there.
     """
     lines = _lines(spark, path, options)
-    header = _first_record(lines, options)
-    names = [name or "" for name in header] if options.has_header else [f"col_{at}" for at in range(len(header))]
-    headers = int(options.has_header)
-
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("line")
-    )
-    in_file = "OVER (PARTITION BY source_file ORDER BY split)"
-    splits = splits.selectExpr(
-        *_SPLIT, "lines", "first_place", f"IF(row_number() {in_file} = 1, {headers}, 0) AS headers",
-        f"first(line) {in_file} AS line",
-    )
-    same_header = _cells(options).eqNullSafe(F.lit(header).cast("array<string>")) if headers else F.lit(True)
-    starts = running_totals(splits.withColumn("same_header", same_header), [], _SPLIT, start="lines - headers")
-    starts = starts.selectExpr(
-        *_SPLIT,
-        "same_header",
-        "first_place + headers AS first_record",
-        f"start - first_place - headers - {options.skip_rows} AS shift",
-        f"greatest(first(start) {in_file} - {options.skip_rows}, 0) AS file_start",
-    )
-
-    placed = lines.join(starts, list(_SPLIT)).where("place >= first_record AND place + shift >= 0")
-    positions = {name: position for position, name in enumerate(names)}
-    fields = ", ".join(f"get(cells, {position}) AS {quoted(name)}" for name, position in positions.items())
-    error = f"""CASE WHEN NOT same_header THEN 'Header differs from that of the first file'
-                     WHEN size(cells) != {len(names)}
-                     THEN concat('Malformed record: expected {len(names)} cells, found ', size(cells)) END"""
-    return Records(
-        placed.withColumn("cells", _cells(options)).selectExpr(
-            "source_file",
-            f"place + shift - file_start + {headers + 1} AS source_line",
-            "place + shift AS source_index",
-            f"struct({fields}) AS fields",
-            f"IF({error} IS NULL, NULL, '{EXTRACT}') AS stage",
-            f"{error} AS error",
-        )
-    )
+    splits = running_totals(_splits(lines, options), [], _SPLIT, start="records")
+    splits = splits.withColumn("start", F.col("start") - options.skip_rows)
+    return _records(lines, splits.selectExpr("*", f"greatest(first(start) {_IN_FILE}, 0) AS file_start"), options)
 
 
 def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> int:
@@ -107,11 +85,29 @@ def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOp
     return lines.agg(F.sum(F.col("count") - int(options.has_header))).first()[0] or 0
 
 
+def _is_split(files: DataFrame, options: CsvOptions) -> bool:
+    if options.multiline or options.encoding.lower() not in SPLITTABLE_CHARSETS:
+        return False
+    return options.multiline is False or not files.where(F.col("length") > LARGEST_WHOLE_FILE).isEmpty()
+
+
+def _with_options(files: DataFrame, options: CsvOptions) -> DataFrame:
+    return files.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("content").alias("file_bytes"),
+        F.lit(options.encoding).alias("charset"),
+        F.lit(options.delimiter).alias("sep"),
+        F.lit(options.quote_char).alias("quote_char"),
+        F.lit(options.has_header).alias("has_header"),
+        F.lit(options.skip_rows).alias("skip_rows"),
+    )
+
+
 def _lines(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
-    """The lines that are not empty. Within a split, ``place`` rises by one from line to line."""
+    """The lines that are not empty; null if invalid. Within a split, ``place`` rises by one from line to line."""
     charset = options.encoding.lower()
-    require(charset in SPLITTABLE_CHARSETS, f"Files in {charset} cannot be split; read them with multiline")
-    line = "validate_utf8(value)" if charset == "utf-8" else f"decode(binary(value), '{charset}')"
+    require(charset in SPLITTABLE_CHARSETS, f"Files in {charset} cannot be read in splits")
+    line = "try_validate_utf8(value)" if charset == "utf-8" else f"decode(binary(value), '{charset}')"
     lines = spark.read.text(path).where("value != ''")
     return lines.selectExpr(
         "_metadata.file_path AS source_file",
@@ -121,29 +117,83 @@ def _lines(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
     )
 
 
-def _first_record(lines: DataFrame, options: CsvOptions) -> list[str | None]:
-    """The cells of the first line of the first file that has one."""
-    for file in sorted(lines.inputFiles()):
-        first = _lines(lines.sparkSession, _GLOB_SYNTAX.sub(r"\\\g<0>", unquote(file)), options)
-        found = first.where("split = 0").limit(1).select(_cells(options)).first()
-        if found:
-            return found[0]
-    return []
-
-
-def _cells(options: CsvOptions) -> Column:
-    """The cells of column ``line``, under the same rules as in ``delimited``."""
-    quote_char = options.quote_char[0]
-    sep, quote = (rf"\x{{{ord(text[0]):X}}}" for text in (options.delimiter, quote_char))
-    inside = f"(?:[^{quote}]++|{quote}{quote})*+"
-    raw_cell = f"{sep}((?:{quote}{inside}{quote}?)?+[^{sep}]*+)"
-    quoted_cell = f"(?s)^{quote}({inside}){quote}?(.*)"
-
-    def unquoted(cell: Column) -> Column:
-        content = F.replace(F.regexp_extract(cell, quoted_cell, 1), F.lit(quote_char * 2), F.lit(quote_char))
-        whole = F.concat(content, F.regexp_extract(cell, quoted_cell, 2))
-        return F.when(cell.startswith(quote_char), whole).otherwise(cell)
-
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(options.delimiter[0]), "line"), F.lit(raw_cell))
-    cells = F.when(F.contains("line", F.lit(quote_char)), F.transform(raw_cells, unquoted))
-    return F.transform(cells.otherwise(F.split("line", sep)), lambda cell: F.when(cell != "", cell))
+def _splits(lines: DataFrame, options: CsvOptions) -> DataFrame:
+    """Per split: its number of ``records``, the place of the first of them, and the field layout of its file."""
+    counted = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("first_line")
+    )
+    headers = f"IF(row_number() {_IN_FILE} = 1, {int(options.has_header)}, 0)"
+    splits = counted.selectExpr(
+        *_SPLIT,
+        f"lines - {headers} AS records",
+        f"first_place + {headers} AS first_record",
+        f"first(first_line) {_IN_FILE} AS line",
+    )
+    header = "cells" if options.has_header else "transform(cells, (cell, at) -> concat('col_', string(at)))"
+    return splits.withColumn("cells", _Dialect(options).cells()).selectExpr(
+        *_SPLIT,
+        "records",
+        "first_record",
+        "array_size(cells) AS expected_cells",
+        f"array_distinct({header}) AS names",
+        f"transform(names, name -> int(expected_cells - array_position(reverse({header}), name))) AS positions",
+    )
+
+
+def _records(lines: DataFrame, splits: DataFrame, options: CsvOptions) -> Records:
+    """A split's first record has the index ``start``, and its file's first remaining record ``file_start``."""
+    dialect = _Dialect(options)
+    placed = lines.join(splits, _SPLIT).selectExpr("*", "place - first_record + start AS source_index")
+    parsed = computed_once(placed.where("place >= first_record AND source_index >= 0"), "raw", dialect.cells())
+    error = (
+        F.when(F.expr("line IS NULL OR names IS NULL"), f"File is not valid {options.encoding}")
+        .when(dialect.ends_in_quotes(), "A quoted cell runs past the end of its line; read the file with multiline")
+        .otherwise(F.expr(MALFORMED))
+    )
+    records = parsed.withColumn("error", error).selectExpr(
+        "source_file",
+        f"source_index - file_start + {2 if options.has_header else 1} AS source_line",
+        "source_index",
+        f"{FIELDS_OF_CELLS} AS fields",
+        f"IF(error IS NULL, NULL, '{EXTRACT}') AS stage",
+        "error",
+    )
+    return Records(records)
+
+
+def _reject_whole_files(records: Records) -> Records:
+    first_failures = records.failures().groupBy("source_file")
+    rejected = first_failures.agg(
+        F.min("source_line").alias("source_line"),
+        F.lit(REJECTED_INPUT).alias("stage"),
+        F.min_by("error", "source_line").alias("error"),
+    )
+    sound = lookup(records.frame, rejected, ["source_file"], "anti")
+    return Records(sound.unionByName(rejected, allowMissingColumns=True))
+
+
+class _Dialect:
+    """Regular expressions that take column ``line`` apart. A line without a quote is simply split."""
+
+    def __init__(self, options: CsvOptions):
+        self.sep, self.quote = options.delimiter[0], options.quote_char[0]
+        sep, quote = (rf"\x{{{ord(char):X}}}" for char in (self.sep, self.quote))
+        inside = f"(?:[^{quote}]++|{quote}{quote})*+"
+        cell = f"(?:{quote}{inside}{quote}?)?+[^{sep}]*+"
+        self._separated_cell = f"{sep}({cell})"
+        self._quoted_cell = f"(?s)^{quote}({inside}){quote}?(.*)"
+        self._open_end = rf"^(?:{cell}{sep})*+{quote}{inside}\z"
+        self._has_quote = F.contains("line", F.lit(self.quote))
+
+    def cells(self) -> Column:
+        raw_cells = F.regexp_extract_all(F.concat(F.lit(self.sep), "line"), F.lit(self._separated_cell))
+        unquoted = F.transform(raw_cells, lambda cell: self._unquote(cell))
+        return F.when(self._has_quote, unquoted).otherwise(F.split("line", re.escape(self.sep)))
+
+    def ends_in_quotes(self) -> Column:
+        return self._has_quote & F.col("line").rlike(self._open_end)
+
+    def _unquote(self, cell: Column) -> Column:
+        inside, after = (F.regexp_extract(cell, self._quoted_cell, group) for group in (1, 2))
+        content = F.concat(F.replace(inside, F.lit(self.quote * 2), F.lit(self.quote)), after)
+        return F.when(cell.startswith(self.quote), content).otherwise(cell)

@@ -30,6 +30,12 @@ from recordlift.operators.records import EMPTY_INPUT, EXTRACT, REJECTED_INPUT, R
 CELLS_PER_CHUNK = 8192
 CHUNKS_PER_BATCH = 256
 
+# SQL over a record's ``raw`` cells and its file's ``expected_cells``, distinct field ``names`` and their ``positions``.
+FIELDS_OF_CELLS = """IF(size(raw) = expected_cells,
+                        map_from_arrays(names, transform(positions, at -> IF(raw[at] = '', NULL, raw[at]))), NULL)"""
+MALFORMED = """IF(size(raw) != expected_cells,
+                  format_string('Malformed record: expected %d cells, found %d', expected_cells, size(raw)), NULL)"""
+
 _READ_OPTIONS = {
     "file_bytes": "file_bytes",
     "charset": "coalesce(nullif(charset, ''), 'utf-8')",
@@ -121,18 +127,15 @@ def read_files(files: DataFrame, strict: bool = False, keep_cells: bool = False)
     columns = """error string, first_line bigint, names array<string>, positions array<int>, expected_cells int,
                  records array<array<string>>"""
     rows = _map_files(files, chunks, columns).selectExpr("*", "posexplode_outer(records) AS (place, raw)")
-    fields = "map_from_arrays(names, transform(positions, position -> nullif(raw[position], '')))"
-    malformed = "concat('Malformed record: expected ', expected_cells, ' cells, found ', size(raw))"
     return Records(
         rows.selectExpr(
             *metadata,
             "first_line + coalesce(place, 0) AS source_line",
             *(["expected_cells", "transform(raw, cell -> nullif(cell, '')) AS cells"] if keep_cells else []),
-            f"IF(size(raw) = expected_cells, {fields}, NULL) AS fields",
+            f"{FIELDS_OF_CELLS} AS fields",
             f"""CASE WHEN error IS NOT NULL THEN '{REJECTED_INPUT}' WHEN raw IS NULL THEN '{EMPTY_INPUT}'
                      WHEN size(raw) != expected_cells THEN '{EXTRACT}' END AS stage""",
-            f"""CASE WHEN raw IS NULL THEN coalesce(error, 'No records')
-                     WHEN size(raw) != expected_cells THEN {malformed} END AS error""",
+            f"IF(raw IS NULL, coalesce(error, 'No records'), {MALFORMED}) AS error",
         )
     )
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from recordlift.functions.binding import computed_once, let, let_sql
 from recordlift.functions.json_values import OBJECT, OBJECT_ARRAY, value_at, with_json
 from recordlift.functions.values import variant_text
+from recordlift.operators.keyed import lookup
 from recordlift.operators.records import EMPTY_INPUT, REJECTED_INPUT, Records
+from recordlift.storage import materialize
 
 # The columns that tell which request a page answers.
 REQUEST = ("pull_id", "req_offset", "req_page", "req_cursor")
@@ -98,3 +100,32 @@ def page_records(located: DataFrame, metadata: Sequence[str]) -> Records:
             "IF(item IS NULL, coalesce(error, 'No records'), NULL) AS error",
         )
     )
+
+
+def repeated_records(pages: DataFrame, id_field: str) -> DataFrame:
+    """The ids, as ``record_key``, that a pull delivers more than once in the newest answers to its requests: the
+    ``copies``, the ``page_count`` and the number of ``versions`` among them as JSON values.
+
+    Putting a record into a comparable form is costly, so a first pass finds the repeated ids and a second one reads
+    only the pages that hold them.
+    """
+    element = ["fetch_id", "element_index"]
+    key = ["pull_id", "record_key"]
+    newest = pages.groupBy(*REQUEST).agg(F.max("fetch_id").alias("fetch_id"))
+    records = page_records(locate_by_path(pages), ["pull_id", "fetch_id"]).passing()
+    ids = records.frame.select(*element, "pull_id", records.fields.get(id_field).text().alias("record_key"))
+    ids = materialize(ids.where("record_key != ''").join(newest, "fetch_id", "semi"), "record-ids")
+    repeats = lookup(ids, ids.groupBy(*key).count().where("count > 1"), key, "semi")
+
+    wanted = repeats.groupBy("fetch_id").agg(F.collect_list(F.struct("element_index", "record_key")).alias("wanted"))
+    copies = locate_by_path(pages.join(wanted, "fetch_id")).selectExpr(
+        "pull_id",
+        "fetch_id",
+        "inline(transform(wanted, item -> struct(item.record_key, elements[item.element_index] AS fields)))",
+    )
+    versioned = copies.withColumn("version", F.sha2(variant_text(F.to_variant_object("fields")), 256))
+    return versioned.groupBy(*key).agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("fetch_id").alias("page_count"),
+        F.count_distinct("version").alias("versions"),
+    )

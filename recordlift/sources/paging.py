@@ -13,11 +13,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from recordlift.errors import require
 from recordlift.operators.chains import LINKS_PER_TASK, follow_chains
 from recordlift.operators.keyed import latest, lookup
-from recordlift.operators.records import REJECTED_INPUT, Records
+from recordlift.operators.records import REJECTED_INPUT, Records, Value, string_array
 from recordlift.sources.pages import locate_by_path, page_records, with_element_counts, with_next_cursor
 from recordlift.storage import materialize
 from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request
@@ -28,6 +29,8 @@ DEFAULT_PAGE_LIMIT = 100
 PAGING_NEEDS = {"offset": ("offset_param",), "page": ("page_param",), "cursor": ("cursor_param", "next_cursor_path")}
 
 _PULL = ("pull_id", "paging")
+_FIRST_REQUEST = "CASE paging WHEN 'offset' THEN '0' WHEN 'page' THEN '1' ELSE '' END"
+_QUERY = MapType(StringType(), StringType())
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,13 @@ class Paging:
         for setting in ("limit_param", *PAGING_NEEDS[self.kind]):
             require(getattr(self, setting) is not None, f"{setting} required for {self.kind} pagination")
 
+    @property
+    def position_param(self) -> str:
+        return getattr(self, f"{self.kind}_param")
+
     def parameters(self, position: int | str | None) -> dict[str, str]:
         """The query parameters that ask for the page at an offset, page number or cursor (None: the first)."""
-        at = {} if position is None else {getattr(self, f"{self.kind}_param"): str(position)}
+        at = {} if position is None else {self.position_param: str(position)}
         return {self.limit_param: str(self.limit), **at}
 
 
@@ -139,6 +146,23 @@ def extract_paged(api: Api, endpoint: Endpoint, paging: Paging) -> Pulls:
     return trace_pulls(api.fetch(endpoint, paging))
 
 
+def with_last_request(pulls: DataFrame, endpoint: Endpoint, paging: Paging) -> DataFrame:
+    """Spell out each reported pull's ``last_request`` as ``method``, ``url``, ``query``, ``body`` and ``header_names``,
+    so that a failed one can be sent again. Header values are left out, since they may be credentials."""
+    request = endpoint.request(paging.parameters(None))
+    fixed = Value(F.create_map(*[F.lit(str(text)) for pair in request.query.items() for text in pair]), _QUERY)
+    positioned = fixed.set({paging.position_param: F.col("last_request")})
+    return pulls.withColumns(
+        {
+            "method": F.lit(request.method),
+            "url": F.lit(request.url),
+            "query": F.when(F.col("last_request") == "", fixed.column).otherwise(positioned),
+            "body": F.lit(request.body).cast("string"),
+            "header_names": string_array(sorted(request.headers)),
+        }
+    )
+
+
 def trace_pulls(pages: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Pulls:
     """Trace the pulls in a table of responses, which may mix the three kinds of paging.
 
@@ -154,7 +178,7 @@ def trace_pulls(pages: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Pulls
     pulls = links.groupBy(*_PULL).agg(F.min("job_id").alias("job_id"))
     ends = pulls.join(last_pages.drop("job_id"), list(_PULL), "left").selectExpr(
         "*",
-        "coalesce(next_node, node, CASE paging WHEN 'offset' THEN '0' WHEN 'page' THEN '1' ELSE '' END) AS last_request",
+        f"coalesce(next_node, node, {_FIRST_REQUEST}) AS last_request",
         """CASE WHEN error IS NOT NULL THEN 'bad_page'
                 WHEN node IS NULL OR (next_node IS NOT NULL AND already_requested IS NULL) THEN 'missing_page'
                 ELSE 'complete' END AS outcome""",
@@ -180,10 +204,9 @@ def _links(pages: DataFrame) -> DataFrame:
         "job_id",
         "error",
         "coalesce(record_count, 0) AS weight",
-        """CASE paging WHEN 'offset' THEN req_offset <=> 0 WHEN 'page' THEN req_page <=> 1
-                       ELSE req_cursor IS NULL END AS is_start""",
         """CASE paging WHEN 'offset' THEN string(req_offset) WHEN 'page' THEN string(req_page)
                        ELSE IF(req_cursor IS NULL, '', nullif(req_cursor, '')) END AS node""",
+        f"node <=> {_FIRST_REQUEST} AS is_start",
         f"""CASE WHEN error IS NOT NULL OR size(elements) = 0 THEN NULL
                  WHEN paging = 'cursor' THEN nullif(next_cursor, '')
                  WHEN paging = 'offset' AND {full} THEN string(try_add(req_offset, size(elements)))

@@ -38,7 +38,12 @@ def append_records(records: Records, outputs: OutputFolder, every: str | None =
 
 
 def upsert_rows(
-    stream: DataFrame, initial: DataFrame, key: str, version: Sequence[str], outputs: OutputFolder, every: str | None = None
+    stream: DataFrame,
+    initial: DataFrame,
+    key: str,
+    version: Sequence[str],
+    outputs: OutputFolder,
+    every: str | None = None,
 ) -> MergedTable:
     """Keep a ``target`` that starts as ``initial`` in step with a stream of rows with the same columns.
 
@@ -81,12 +86,18 @@ def deliver_batches(
     def deliver(rows: DataFrame, label: str) -> None:
         payloads = build_payloads(assign_batches(Records(rows).passing(), [row_id], batch_size))
         batch_key = F.concat_ws("/", F.lit(label), "batch_number", "job_id").alias("batch_key")
-        lines = target.commit_once(json_lines(payloads.select("job_id", batch_key, "record_count", "payload"), "payload"), label)
-        booked = lines.select(F.from_json("value", "job_id string, batch_key string, record_count bigint").alias("batch"))
+        lines = target.commit_once(
+            json_lines(payloads.select("job_id", batch_key, "record_count", "payload"), "payload"), label
+        )
+        booked = lines.select(
+            F.from_json("value", "job_id string, batch_key string, record_count bigint").alias("batch")
+        )
         ledger.commit_once(booked.select("batch.*"), label)
 
     def handle(rows: DataFrame, label: str) -> None:
-        in_parallel(outputs.spark, lambda: deliver(rows, label), lambda: quarantine.commit_once(Records(rows).failures(), label))
+        in_parallel(
+            outputs.spark, lambda: deliver(rows, label), lambda: quarantine.commit_once(Records(rows).failures(), label)
+        )
 
     run_increments(records.frame, outputs, handle, every)
     return outputs("target", "json")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordlift.functions.binding import computed_once
 from recordlift.functions.json_values import as_integer, as_string, member, with_object
 from recordlift.functions.times import format_timestamp, parse_timestamp, utc_now
+from recordlift.operators.keyed import without_repeats
 
 # The members of each event type, beside type, job_id and timestamp.
 EVENT_MEMBERS = {
@@ -61,9 +62,9 @@ def parse_events(lines: DataFrame, *event_types: str) -> DataFrame:
 
     Lines are parsed before repeats are removed, so the shuffle carries only the columns that a report uses.
     """
-    if not event_types:
-        return parse_lines(lines).where("is_event").drop("is_event").dropDuplicates(["line_id"])
-    # A line can only be of a type if it spells the type out or uses an escape, which is far cheaper to test than JSON.
-    hints = " OR ".join(f"contains(raw_line, r'{text}')" for text in (*event_types, "\\u"))
-    events = parse_lines(lines.where(hints)).where(F.col("is_event") & F.col("event_type").isin(*event_types))
-    return events.drop("is_event").dropDuplicates(["line_id"])
+    wanted = F.col("is_event")
+    if event_types:
+        # A line can only be of a type if it spells that type out or uses an escape, which is cheap to test.
+        lines = lines.where(" OR ".join(f"contains(raw_line, r'{text}')" for text in (*event_types, "\\u")))
+        wanted &= F.col("event_type").isin(*event_types)
+    return without_repeats(parse_lines(lines).where(wanted).drop("is_event"), "line_id")

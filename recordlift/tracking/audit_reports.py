@@ -36,7 +36,9 @@ def failures_since(lines: DataFrame, moment: datetime) -> DataFrame:
     """The record failures and job errors later than ``moment``, a UTC time."""
     failures = parse_events(lines, "record_failure", "job_error")
     recent = failures.where(f"event_time > TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
-    return recent.select("line_id", "log_file", "job_id", "event_type", "event_time", "record_index", "record_id", "error")
+    return recent.select(
+        "line_id", "log_file", "job_id", "event_type", "event_time", "record_index", "record_id", "error"
+    )
 
 
 def failures_by_error(lines: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def run_history(lines: DataFrame) -> DataFrame:
     """One row per run, that is a job_start and the job's events up to the next one: how it ended and what it loaded."""
     events = parse_events(lines, "job_start", "batch_complete", "record_failure", "job_complete", "job_error")
     counts = ("success_count", "total_success", "total_failed")
-    events = materialize(events.select("line_id", "job_id", "event_type", "event_time", "source_type", *counts), "events")
+    events = materialize(
+        events.select("line_id", "job_id", "event_type", "event_time", "source_type", *counts), "events"
+    )
     is_start = "event_type = 'job_start'"
     numbered = running_totals(events, ["job_id"], ["line_id"], earlier_starts=is_start)
     ending = "struct(event_type, event_time, total_success, total_failed)"

@@ -4,37 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.times import epoch_micros, utc_now
 from recordlift.operators.batching import BATCH
 from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.ordinals import BLOCK_BITS, running_totals
-from recordlift.operators.records import EXTRACT, HALT, TRANSFORM, Records
+from recordlift.operators.records import EXTRACT, HALT, TRANSFORM
 from recordlift.storage import materialize
 
+ENTRY_COLUMNS = """batch_number bigint, last_offset bigint, success_count bigint, failed_count bigint,
+                   rejected_count bigint, failed_record_ids array<string>, halt_error string,
+                   saved_at timestamp_ntz, entry_id bigint"""
 CHECKPOINT_COLUMNS = """last_offset bigint, last_batch bigint, batch_count bigint, total_processed bigint,
                         success_count bigint, failed_count bigint, updated_at timestamp_ntz"""
 
 _FARTHEST_INDEX = 2**61
 
 
-def ledger_entries(outcomes: Records, record_id: Column, part: Sequence[str] = ("job_id",)) -> DataFrame:
+def ledger_entries(outcomes: DataFrame, record_id: str, part: Sequence[str] = ("job_id",)) -> DataFrame:
     """One entry per batch of records whose outcome is known.
 
     ``failed_count`` includes the ``rejected_count`` records that failed before they could be sent, so the entries of a
     job cover its records without gaps. ``halt_error`` is set on the batch at which a job halted.
     """
-    batches = outcomes.frame.withColumn("_id", record_id).groupBy(*part, "batch_number")
     # Ids are listed only for records that were sent, of which a batch has a bounded number.
-    sent_and_failed = f"IF(stage NOT IN ('{EXTRACT}', '{TRANSFORM}') AND _id IS NOT NULL, struct(record_index, _id), NULL)"
-    entries = batches.agg(
+    rejected = f"stage IN ('{EXTRACT}', '{TRANSFORM}')"
+    sent_and_failed = f"IF(NOT {rejected} AND {record_id} IS NOT NULL, struct(record_index, {record_id} AS id), NULL)"
+    entries = outcomes.groupBy(*part, "batch_number").agg(
         F.expr("max(record_index) + 1 AS last_offset"),
         F.expr("count_if(stage IS NULL) AS success_count"),
         F.expr("count(stage) AS failed_count"),
-        F.expr(f"count_if(stage IN ('{EXTRACT}', '{TRANSFORM}')) AS rejected_count"),
-        F.expr(f"sort_array(collect_list({sent_and_failed}))._id AS failed_record_ids"),
+        F.expr(f"count_if({rejected}) AS rejected_count"),
+        F.expr(f"sort_array(collect_list({sent_and_failed})).id AS failed_record_ids"),
         F.expr(f"max(IF(stage = '{HALT}', error, NULL)) AS halt_error"),
     )
     return entries.withColumn("saved_at", utc_now()).withColumn("entry_id", epoch_micros("saved_at"))

@@ -117,7 +117,9 @@ def replay_rates(attempts: DataFrame, limits: DataFrame, blocks: int | None = No
         ["place"],
     )
     start_columns = "job_id string, block int, start_rate int, start_streak int"
-    starts = map_groups(effects.repartition("job_id"), ["job_id", "rate_limit"], _chain_blocks, start_columns, ["block"])
+    starts = map_groups(
+        effects.repartition("job_id"), ["job_id", "rate_limit"], _chain_blocks, start_columns, ["block"]
+    )
     return map_groups(
         log.join(starts, list(_BLOCK), "left").repartition(*_BLOCK),
         [*_BLOCK, "rate_limit", "start_rate", "start_streak"],

@@ -17,11 +17,16 @@ _TEXTS = ("job_id", "timestamp")
 _COUNTS = ("last_offset", "total_processed", "success_count", "failed_count")
 
 
-def read_checkpoint_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_checkpoint_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as input for ``parse_checkpoints``."""
     return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_path", "value AS body")
 
 
+def only_json(files: DataFrame) -> DataFrame:
+    """Leave out what else lies in a checkpoint folder, such as backups and half-written files."""
+    return files.where("endswith(file_path, '.json')")
+
+
 def parse_checkpoints(files: DataFrame) -> DataFrame:
     """Read JSON checkpoints (``file_path``, ``body``) against their schema.
 

@@ -17,11 +17,51 @@ from recordlift.tables import REPEATABLE, SCHEMAS
 JOBS = ["big"] * 6 + ["a", "b", "c", "d", "A", "", "x/y z", "é"]
 TEXTS = [None, "", " ", "x", "X", " x", "NULL", "007", "é", "e\N{COMBINING ACUTE ACCENT}", "😀", "～", "[]", "{}", "1.0"]
 TEXTS += ['say "hi"', "a,b", "a\\u001F", "tab\t", "line\r\nbreak", "\x1f\x0b\x00\x7f", "a/b~c"]
-EMAILS = [None, "", " ", "@", "a@", "a@b@c", " Pad@X.example ", "İ@x", "a b@c", "n@x\n", *(f"p{n}@x.example" for n in range(40))]
-DATES = [None, "", "2024-02-29", "2023-02-29", "1899-12-31", "9999-12-31", "2024-1-1", " 2024-01-01", "2024-01-01\n", "٢٠٢٤-01-01"]
-NUMBERS = "0 -0 7 7.0 7.50 -0.0 1e2 1E+21 1.5e-7 2e23 5e-324 9007199254740993 9223372036854775808 0.1234567890123456789".split()
-KEYS = "id name email phone status tags role company password ssn fax Email company.name source_job a/b~ ～ 😀".split() + ["", " name"]
-BROKEN = [None, "", " ", "null", "17", '"text"', "[]", "{", "{} x", "{}]", '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":01}']
+EMAILS = [
+    None,
+    "",
+    " ",
+    "@",
+    "a@",
+    "a@b@c",
+    " Pad@X.example ",
+    "İ@x",
+    "a b@c",
+    "n@x\n",
+    *(f"p{n}@x.example" for n in range(40)),
+]
+DATES = [
+    None,
+    "",
+    "2024-02-29",
+    "2023-02-29",
+    "1899-12-31",
+    "9999-12-31",
+    "2024-1-1",
+    " 2024-01-01",
+    "2024-01-01\n",
+    "٢٠٢٤-01-01",
+]
+NUMBERS = "0 -0 7 7.0 7.50 -0.0 1e2 1E+21 1.5e-7 2e23 5e-324".split()
+NUMBERS += [str(2**53 + 1), str(2**63), "0.1234567890123456789"]
+KEYS = "id name email phone status tags role company password ssn fax Email company.name source_job".split()
+KEYS += ["a/b~", "～", "😀", "", " name"]
+BROKEN = [
+    None,
+    "",
+    " ",
+    "null",
+    "17",
+    '"text"',
+    "[]",
+    "{",
+    "{} x",
+    "{}]",
+    '{"a":1},{"b":2}',
+    "{'a':1}",
+    '{"a":NaN}',
+    '{"a":01}',
+]
 STATUSES = [200] * 14 + [201, 299, 429, 429, None, 500, 302, 400]
 
 # The night in which New York's clocks skip an hour.
@@ -71,7 +111,9 @@ class _Draw(random.Random):
         if shape == 5:
             return f"[{','.join(self.json_value(depth - 1) for _ in range(self.randrange(3)))}]"
         if shape == 6:
-            return self.json_object((key, self.json_value(depth - 1)) for key in self.choices(KEYS[-6:], k=self.randrange(4)))
+            return self.json_object(
+                (key, self.json_value(depth - 1)) for key in self.choices(KEYS[-6:], k=self.randrange(4))
+            )
         return self.json_string(self.choice(TEXTS)) if shape < 2 else self.pick(*NUMBERS, "true", "false", "null")
 
     def contact(self):
@@ -80,11 +122,15 @@ class _Draw(random.Random):
             "id": self.pick(str(self.randrange(12)), '"7"', "7.0", self.json_value(1)),
             "name": self.json_value(),
             "email": self.mostly(self.json_string(self.choice(EMAILS)), '["a@b"]', "5"),
-            "company": self.pick(self.json_object([("name", self.json_value()), ("address", address)]), self.json_value()),
+            "company": self.pick(
+                self.json_object([("name", self.json_value()), ("address", address)]), self.json_value()
+            ),
         }
         members = [item for item in usual.items() if self.random() < 0.93]
         members += [(key, self.json_value()) for key in self.choices(KEYS, k=self.pick(0, 0, 2, 5))]
-        return self.mostly(self.json_object(members), "{}", '{"id":3,"name":1,"email":2}', '{"name":1.0,"id":3,"email":2e0}')
+        return self.mostly(
+            self.json_object(members), "{}", '{"id":3,"name":1,"email":2}', '{"name":1.0,"id":3,"email":2e0}'
+        )
 
     def document(self):
         return self.mostly(self.contact(), *BROKEN, '{"deep":' + '[{"k":' * 40 + "1" + "}]" * 40 + "}")
@@ -133,9 +179,14 @@ class _Draw(random.Random):
             sep, quote = self.pick(None, "", ";", "\t", "\t", "|x"), self.pick(None, "", "'")
             sep, quote = self.mostly((sep, quote), ("'", "'"), ("\n", None), (" ", "\\"), ("😀", "é"))
             between, around = (sep or ",")[0], (quote or '"')[0]
-            usual = {"employees": ["Full Name", "Email", "Department", "Password Hash"], "people": ["name", "email", "department"]}
+            usual = {
+                "employees": ["Full Name", "Email", "Department", "Password Hash"],
+                "people": ["name", "email", "department"],
+            }
             feed = self.pick("employees", "people", "products")
-            header = [self.mostly(name, "", "email", name.upper()) for name in usual.get(feed, ["price", "sku", "title"])]
+            header = [
+                self.mostly(name, "", "email", name.upper()) for name in usual.get(feed, ["price", "sku", "title"])
+            ]
 
             def cell():
                 text = self.choice(self.pick(TEXTS, EMAILS)) or ""
@@ -144,13 +195,21 @@ class _Draw(random.Random):
                 return self.mostly(self.pick(bare, quoted), quoted + "tail" + around, "a" + around + "b")
 
             ending = self.pick("\n", "\r\n", "\r", "\n\n")
-            lines = [between.join(header), *(between.join(cell() for _ in header) for _ in range(self.pick(0, 2, 6, 6, 130)))]
+            lines = [
+                between.join(header), *(between.join(cell() for _ in header) for _ in range(self.pick(0, 2, 6, 6, 130)))
+            ]
             if self.random() < 0.3:
                 lines.insert(self.randrange(len(lines) + 1), self.pick(" ", between * 9, around * 2, around + "open"))
             content = self.pick("", "", "\N{BYTE ORDER MARK}") + ending.join(lines) + self.pick("", ending)
             charset = self.pick(None, "", "utf-8", "utf-16le", "iso-8859-1")
             encoded = self.mostly(content.encode(charset or "utf-8", "replace"), None, b"", b"\xff", b"\n\n")
-            options = sep, quote, self.pick(None, True, True, False), self.pick(None, 0, 0, -1, 2), self.mostly(charset, "klingon")
+            options = (
+                sep,
+                quote,
+                self.pick(None, True, True, False),
+                self.pick(None, 0, 0, -1, 2),
+                self.mostly(charset, "klingon"),
+            )
             return self.choice(JOBS), feed, f"inbox/{self.randrange(99)}.csv", self.time(), *options, encoded
 
         return self.numbered([file() for _ in range(160)])
@@ -162,19 +221,28 @@ class _Draw(random.Random):
             return value
 
         def pull(pull_id):
-            job_id, paging, limit = self.choice(JOBS), self.pick("none", "offset", "page", "cursor"), self.pick(2, 3, 3, 0, None)
+            job_id, paging, limit = (
+                self.choice(JOBS), self.pick("none", "offset", "page", "cursor"), self.pick(2, 3, 3, 0, None)
+            )
             path = self.pick("data", "results", "a.items", "it's a \"list\"?", "a..b", None, "")
             cursor_path, length = self.mostly(self.pick("next", "m.next"), None, ""), self.pick(1, 2, 3, 9)
             offset, cursor = 0, None
             for page in range(1, length + 1):
                 size = self.pick(0, 1) if page == length and paging != "none" else self.pick(3, 3, 4)
-                following = self.mostly(self.pick(f'"c{page}"', f"{page}", f"{page}.0"), '"c1"', "1", '""', "null", "true", "[1]")
+                following = self.mostly(
+                    self.pick(f'"c{page}"', f"{page}", f"{page}.0"), '"c1"', "1", '""', "null", "true", "[1]"
+                )
                 following = self.pick("null", '"c1"', following) if page == length else following
-                request = [value if paging == name else None for name, value in (("offset", offset), ("page", page), ("cursor", cursor))]
+                request = [
+                    value if paging == name else None
+                    for name, value in (("offset", offset), ("page", page), ("cursor", cursor))
+                ]
                 for _ in range(self.mostly(1, 0, 2, 2)):
                     array = f"[{','.join(self.mostly(self.contact(), 'null', '1', '[{}]') for _ in range(size))}]"
                     body = nested(path, array)[:-1] + "," + nested(cursor_path or "", following)[1:] if path else array
-                    answer = self.mostly((200, body), (None, None), (500, body), (200, self.choice(BROKEN)), (200, '{"a":1,"data":null}'))
+                    answer = self.mostly(
+                        (200, body), (None, None), (500, body), (200, self.choice(BROKEN)), (200, '{"a":1,"data":null}')
+                    )
                     yield pull_id, job_id, self.time(), paging, limit, path, cursor_path, *request, *answer
                 offset, cursor = offset + size, following.strip('"').removesuffix(".0")
 
@@ -182,12 +250,23 @@ class _Draw(random.Random):
         return self.numbered(self.sample(pages, len(pages)))
 
     def person(self):
-        return self.choice(TEXTS), self.choice(EMAILS), self.pick(None, "", " ", "General"), self.pick(None, None, ""), self.choice(DATES)
+        return (
+            self.choice(TEXTS),
+            self.choice(EMAILS),
+            self.pick(None, "", " ", "General"),
+            self.pick(None, None, ""),
+            self.choice(DATES),
+        )
 
     def employee_rows(self):
         people = [self.person() for _ in range(150)]
         rows = [(self.choice(JOBS), self.time(1), "export.csv", line, *self.choice(people)) for line in range(700)]
-        return self.numbered([(*row, self.pick(None, "", "p1@x.example", *[str(self.randrange(2000))] * 30), "made-up-hash", None) for row in rows])
+        return self.numbered(
+            [
+                (*row, self.pick(None, "", "p1@x.example", *[str(self.randrange(2000))] * 30), "made-up-hash", None)
+                for row in rows
+            ]
+        )
 
     def target_employees(self):
         return self.numbered([(self.pick(*JOBS[:-1], "gone"), *self.person(), None) for _ in range(200)])
@@ -207,7 +286,14 @@ class _Draw(random.Random):
 
     def product_rows(self):
         def product():
-            price = self.pick(None, float("nan"), float("inf"), -float("inf"), self.random() * 10 ** self.randrange(-9, 25), *map(float, NUMBERS))
+            price = self.pick(
+                None,
+                float("nan"),
+                float("inf"),
+                -float("inf"),
+                self.random() * 10 ** self.randrange(-9, 25),
+                *map(float, NUMBERS),
+            )
             site = self.pick(None, {"city": self.choice(TEXTS), "district": self.pick(None, 0)})
             maker = self.pick(None, {"brand": self.choice(TEXTS), "site": site})
             stock, tags = self.pick(None, 0, 2**63 - 1), self.pick(None, self.choices(TEXTS, k=self.randrange(3)))
@@ -217,10 +303,16 @@ class _Draw(random.Random):
 
     def load_attempts(self):
         def items():
-            options = {"index": ["0", "2", "-1", "1.0", '"1"', "4294967297"], "status": ['"success"', '"failed"', '""', "0", "null"]}
+            options = {
+                "index": ["0", "2", "-1", "1.0", '"1"', "4294967297"],
+                "status": ['"success"', '"failed"', '""', "0", "null"],
+            }
             options |= {"id": ['"r"', "5"], "error": ['"bad"', '""', "null", "{}"]}
-            drawn = [[(key, self.choice(values)) for key, values in options.items() if self.random() < 0.8] for _ in range(3)]
-            return self.mostly(f"[{','.join(self.mostly(self.json_object(item), 'null', '3') for item in drawn[: self.randrange(4)])}]", "null", "{}")
+            drawn = [
+                [(key, self.choice(values)) for key, values in options.items() if self.random() < 0.8] for _ in range(3)
+            ]
+            listed = [self.mostly(self.json_object(item), "null", "3") for item in drawn[: self.randrange(4)]]
+            return self.mostly(f"[{','.join(listed)}]", "null", "{}")
 
         def attempt():
             members = {"results": items(), "errors": items(), "created": self.pick("2", "-1", "2.0", '"2"')}
@@ -228,24 +320,57 @@ class _Draw(random.Random):
             wait = self.pick(None, "", "+3", " 30\t", "-1", "1.5", "0" * 30 + "7", str(2**64 - 1), str(2**64), "٣")
             job_id = self.choice(JOBS)
             status = self.choice(STATUSES) if job_id == "big" else self.mostly(self.pick(200, 429, 500, None), 401, 403)
-            batch = self.randrange(1, 12), self.randrange(1, 5), self.time(), self.pick(-2, 0, 5, 900), self.randrange(4)
+            batch = (
+                self.randrange(1, 12), self.randrange(1, 5), self.time(), self.pick(-2, 0, 5, 900), self.randrange(4)
+            )
             return job_id, *batch, status, wait, self.pick(None, 30_000, self.randrange(900), self.randrange(900)), body
 
         return self.numbered([attempt() for _ in range(600)])
 
     def batch_ledger(self):
         def entry(job_id):
-            offset = self.pick(-5, 2**62, 3) if job_id in ("a", "gone") else self.randrange(200 if job_id == "big" else 30)
+            offset = (
+                self.pick(-5, 2**62, 3) if job_id in ("a", "gone") else self.randrange(200 if job_id == "big" else 30)
+            )
             ids = self.pick(None, self.choices([*EMAILS, "unknown"], k=self.randrange(4)))
-            return job_id, self.pick(1, 2, 3, 4, 5, 2**20), offset, self.pick(0, 4, 9, -1), self.pick(0, 1), ids, self.time()
+            return (
+                job_id,
+                self.pick(1, 2, 3, 4, 5, 2**20),
+                offset,
+                self.pick(0, 4, 9, -1),
+                self.pick(0, 1),
+                ids,
+                self.time(),
+            )
 
-        return self.numbered([*(entry(self.pick(*JOBS[:-2], "gone")) for _ in range(60)), ("idle", 1, 0, 0, 0, [], START)])
+        return self.numbered(
+            [*(entry(self.pick(*JOBS[:-2], "gone")) for _ in range(60)), ("idle", 1, 0, 0, 0, [], START)]
+        )
 
     def audit_lines(self):
-        stamps = [f"2025-03-09T0{hour}:30:00{rest}" for hour in (1, 2, 3) for rest in ("Z", ".123456789Z", "+05:30", ".5-23:59")]
+        stamps = [
+            f"2025-03-09T0{hour}:30:00{rest}"
+            for hour in (1, 2, 3)
+            for rest in ("Z", ".123456789Z", "+05:30", ".5-23:59")
+        ]
         stamps += ["2025-02-01T00:00:00.0000009Z", "2025-01-31T23:30:00-01:00"]
-        unreal = ["2025-02-30T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", "2025-01-01 00:00:00Z", "2025-01-01T00:00:00", ""]
-        types = ["job_start", "record_success", "record_failure", "record_failure", "batch_complete", "job_complete", "job_error"]
+        unreal = [
+            "2025-02-30T00:00:00Z",
+            "2025-01-01T24:00:00Z",
+            "2025-01-01T00:00:60Z",
+            "2025-01-01 00:00:00Z",
+            "2025-01-01T00:00:00",
+            "",
+        ]
+        types = [
+            "job_start",
+            "record_success",
+            "record_failure",
+            "record_failure",
+            "batch_complete",
+            "job_complete",
+            "job_error",
+        ]
 
         def line():
             head = {
@@ -253,7 +378,10 @@ class _Draw(random.Random):
                 "job_id": self.mostly(self.json_string(self.choice(JOBS)), "null"),
                 "timestamp": json.dumps(self.mostly(self.choice(stamps), *unreal)),
             }
-            texts = {key: self.pick('"resume"', '"r"', '""', '"Unknown error"', "7", "null") for key in ("source_type", "record_id", "error")}
+            texts = {
+                key: self.pick('"resume"', '"r"', '""', '"Unknown error"', "7", "null")
+                for key in ("source_type", "record_id", "error")
+            }
             counts = ("record_index", "success_count", "total_success", "total_failed")
             others = {**texts, **{key: self.pick("0", "0", "0", "1", '"1"', "1.0", "-1", str(2**63)) for key in counts}}
             members = [*head.items(), *(item for item in others.items() if self.random() < 0.8)]
@@ -267,9 +395,22 @@ class _Draw(random.Random):
             members = {key: self.mostly(self.pick(0, 3, 8), -1, "3", 3.0, None, True) for key in counts}
             ids = self.mostly([str(n % 7) for n in range(self.pick(0, 3, 10, 25))], None, [1], [None], "ids")
             texts = {"job_id": self.mostly(self.choice(JOBS), 5), "timestamp": self.mostly(self.choice(TEXTS), 5)}
-            return self.mostly(json.dumps({**members, **texts, "failed_record_ids": ids, "extra": 1}, indent=2), *BROKEN)
+            return self.mostly(
+                json.dumps({**members, **texts, "failed_record_ids": ids, "extra": 1}, indent=2), *BROKEN
+            )
 
         return [(f"checkpoints/{n}{self.mostly('.json', '.JSON', '.json.tmp')}", body()) for n in range(150)]
 
     def orders(self):
-        return self.numbered([(self.pick(None, 1), self.choice(TEXTS), self.pick(None, float("nan"), 1.5), self.pick(None, self.time()), None) for _ in range(250)])
+        return self.numbered(
+            [
+                (
+                    self.pick(None, 1),
+                    self.choice(TEXTS),
+                    self.pick(None, float("nan"), 1.5),
+                    self.pick(None, self.time()),
+                    None,
+                )
+                for _ in range(250)
+            ]
+        )

@@ -234,7 +234,9 @@ def next_cursor(page):
 
 def walk_pulls(tables, paging):
     """Per pull: its id, outcome, last request and good pages."""
-    for pull_id, pages in group([page for page in tables.api_pages if page.paging == paging], lambda p: p.pull_id).items():
+    for pull_id, pages in group(
+        [page for page in tables.api_pages if page.paging == paging], lambda p: p.pull_id
+    ).items():
         answers = {getattr(page, f"req_{paging}"): page for page in pages}
         request, good, asked = {"offset": 0, "page": 1, "cursor": None}[paging], [], {None, ""}
         while True:
@@ -269,7 +271,8 @@ def events(tables):
         except ValueError:
             continue
         strings = {key: typed(members, key, str) for key in ("source_type", "target_type", "record_id", "error")}
-        counts = "record_index batch_number success_count failure_count total_processed total_success total_failed duration_secs"
+        counts = """record_index batch_number success_count failure_count
+                    total_processed total_success total_failed duration_secs"""
         numbers = {key: typed(members, key, int) for key in counts.split()}
         found.append(SimpleNamespace(**vars(line), type=event_type, job_id=job_id, time=time, **strings, **numbers))
     return found

@@ -52,7 +52,9 @@ def map_unmapped_warnings(tables):
 
 def map_nested_paths(tables):
     for row, doc in b.objects(tables):
-        name, city, zone = (b.at_path(doc, ["company", *path.split()]) for path in ("name", "address city", "address zone"))
+        name, city, zone = (
+            b.at_path(doc, ["company", *path.split()]) for path in ("name", "address city", "address zone")
+        )
         if name is b.ABSENT:
             yield row.record_id, None, None, None, "Missing required field: company.name"
         else:
@@ -61,7 +63,9 @@ def map_nested_paths(tables):
 
 def apply_spec(spec, record):
     """A record's fields as text after a spec's mapping and filter, or None if it fails."""
-    mappings = [item for item in spec.mappings or [] if item and None not in (item["source_field"], item["target_field"])]
+    mappings = [
+        item for item in spec.mappings or [] if item and None not in (item["source_field"], item["target_field"])
+    ]
     if not mappings or record is None:
         return None
     if spec.unmapped_fields == "error" and set(record) - {item["source_field"] for item in mappings}:
@@ -74,7 +78,11 @@ def apply_spec(spec, record):
         fields[item["target_field"]] = b.text(value) if default is None else b.text_or(value, default)
     if spec.filter_mode not in ("keep", "remove"):
         return fields
-    return {name: value for name, value in fields.items() if (name in (spec.filter_fields or [])) == (spec.filter_mode == "keep")}
+    return {
+        name: value
+        for name, value in fields.items()
+        if (name in (spec.filter_fields or [])) == (spec.filter_mode == "keep")
+    }
 
 
 def migrate_by_spec(tables):
@@ -90,6 +98,11 @@ def keep_fields(tables):
         yield row.record_id, row.job_id, sorted(kept), len(doc) - len(kept), b.Json(kept)
 
 
+def remove_fields(tables):
+    private = ("internal_id", "password_hash", "notes")
+    return [[value for name, value in vars(row).items() if name not in private] for row in tables.employee_rows]
+
+
 def privacy_export(tables):
     for row, doc in b.objects(tables):
         kept = {key: value for key, value in doc.items() if key not in ("password", "ssn", "credit_card")}
@@ -110,7 +123,14 @@ def transform_chain(tables):
         elif "@" not in (b.typed(doc, "email", str) or ""):
             yield row.record_id, 3, "Invalid field value for 'email': no @", None, None, None
         else:
-            yield row.record_id, None, None, ["full_name", "phone"], b.text(doc["name"]), b.text_or(doc.get("phone"), "none")
+            yield (
+                row.record_id,
+                None,
+                None,
+                ["full_name", "phone"],
+                b.text(doc["name"]),
+                b.text_or(doc.get("phone"), "none"),
+            )
 
 
 def _error(row):
@@ -130,7 +150,13 @@ def migrate_dry_run(tables):
         loadable = [b.parse(row.doc) for row in rows if not _error(row)]
         batches = b.chunks(loadable, 50)
         counts = len(rows), unreadable, len(rows) - unreadable - len(loadable), len(loadable)
-        yield job_id, *counts, sum(b.empty(doc.get("status")) for doc in loadable), len(batches), len(batches[-1][1]) if batches else 0
+        yield (
+            job_id,
+            *counts,
+            sum(b.empty(doc.get("status")) for doc in loadable),
+            len(batches),
+            len(batches[-1][1]) if batches else 0,
+        )
 
 
 def audit_write_events(tables):
@@ -181,14 +207,22 @@ def value_emptiness(tables):
 
 
 def value_as_text(tables):
-    return [(row.product_id, *(b.text(getattr(row, name)) for name in PRODUCT_FIELDS[2:])) for row in tables.product_rows]
+    return [
+        (row.product_id, *(b.text(getattr(row, name)) for name in PRODUCT_FIELDS[2:])) for row in tables.product_rows
+    ]
 
 
 def record_to_json(tables):
     for row in tables.product_rows:
         record = {name: getattr(row, name) for name in PRODUCT_FIELDS}
         record["price"] = row.price if row.price is not None and math.isfinite(row.price) else None
-        yield row.product_id, b.Json(record), sorted(name for name in record if record[name] is None), record["price"], row.stock
+        yield (
+            row.product_id,
+            b.Json(record),
+            sorted(name for name in record if record[name] is None),
+            record["price"],
+            row.stock,
+        )
 
 
 def field_profile(tables):
@@ -196,7 +230,12 @@ def field_profile(tables):
         members = [item for _, doc in records for item in doc.items()]
         for name, items in b.group(members, lambda item: item[0]).items():
             values = [value for _, value in items]
-            counts = len(values), len(records) - len(values), sum(value is None for value in values), sum(map(b.empty, values))
+            counts = (
+                len(values),
+                len(records) - len(values),
+                sum(value is None for value in values),
+                sum(map(b.empty, values)),
+            )
             yield job_id, name, *counts, sorted(set(map(b.kind, values)))
 
 
@@ -216,7 +255,9 @@ def key_field_candidates(tables):
     for job_id, rows in b.by_job(tables.employee_rows).items():
         for name in ("email", "internal_id", "full_name"):
             values = [getattr(row, name) for row in rows if getattr(row, name)]
-            close = b.Where(lambda found, exact=len(set(values)): abs(found - exact) <= max(5, exact / 20) * (exact > 0))
+            close = b.Where(
+                lambda found, exact=len(set(values)): abs(found - exact) <= max(5, exact / 20) * (exact > 0)
+            )
             yield job_id, name, len(values), len(rows) - len(values), close
 
 

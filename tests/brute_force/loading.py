@@ -28,7 +28,11 @@ def build_payloads(tables):
 def _spec_batches(tables):
     specs = b.current_specs(tables)
     for job_id, rows in b.by_job(tables.employee_rows).items():
-        yield job_id, b.setting(specs, job_id, "rate_limit", 10), b.chunks(rows, b.setting(specs, job_id, "batch_size", 100))
+        yield (
+            job_id,
+            b.setting(specs, job_id, "rate_limit", 10),
+            b.chunks(rows, b.setting(specs, job_id, "batch_size", 100)),
+        )
 
 
 def throttled_send(tables):
@@ -71,7 +75,9 @@ def custom_sink_lifecycle(tables):
 
 def _retry_after(row):
     header = (row.retry_after or "").strip()
-    return int(header) if row.http_status == 429 and re.fullmatch(r"\+?[0-9]+", header) and int(header) < 2**64 else None
+    return (
+        int(header) if row.http_status == 429 and re.fullmatch(r"\+?[0-9]+", header) and int(header) < 2**64 else None
+    )
 
 
 def classify_responses(tables):
@@ -136,7 +142,15 @@ def batch_load_results(tables):
             success = max(b.typed(b.parse(row.body), "created", int) or 0, 0)
         else:
             form, success = (form, len(items) - failed) if form else ("other", total)
-        yield *key, form, total, success, failed, 100 * success / total if total else 100.0, failed == 0 and success == total
+        yield (
+            *key,
+            form,
+            total,
+            success,
+            failed,
+            100 * success / total if total else 100.0,
+            failed == 0 and success == total,
+        )
 
 
 def adaptive_rate(tables):
@@ -176,7 +190,9 @@ def latency_percentiles(tables):
 
 def batch_latency_fit(tables):
     jobs = b.by_job(row for row in tables.load_attempts if b.ok(row.http_status) and row.latency_ms is not None)
-    means = {job: (fmean(r.record_count for r in rows), fmean(r.latency_ms for r in rows)) for job, rows in jobs.items()}
+    means = {
+        job: (fmean(r.record_count for r in rows), fmean(r.latency_ms for r in rows)) for job, rows in jobs.items()
+    }
     centred = [(row.record_count - means[job][0], row.latency_ms - means[job][1]) for job in jobs for row in jobs[job]]
     spread = sum(size * size for size, _ in centred)
     slope = sum(size * latency for size, latency in centred) / spread if spread else 0.0

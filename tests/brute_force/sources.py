@@ -11,7 +11,9 @@ def _files(tables, wanted=lambda file: True):
 
 def csv_scan(tables):
     for file, read in _files(tables, lambda file: file.has_header is not False):
-        yield from ((file.file_id, line, *item, file.file_path) for line, fields in read.good for item in fields.items())
+        yield from (
+            (file.file_id, line, *item, file.file_path) for line, fields in read.good for item in fields.items()
+        )
 
 
 def csv_headerless_scan(tables):
@@ -28,7 +30,9 @@ def tsv_catalog_scan(tables):
 
 def csv_malformed_quarantine(tables):
     for file, read in _files(tables):
-        yield from ((file.file_id, line, file.file_path, len(read.names), len(cells), cells) for line, cells in read.bad)
+        yield from (
+            (file.file_id, line, file.file_path, len(read.names), len(cells), cells) for line, cells in read.bad
+        )
 
 
 def csv_strict_extract(tables):
@@ -45,7 +49,10 @@ def csv_strict_extract(tables):
 def csv_row_estimate(tables):
     for job_id, files in b.by_job(tables.csv_files).items():
         readable = [(file, content) for file in files if (content := b.decode(file)) is not None]
-        lines = [content.count("\n") + (content[-1:] not in ("", "\n")) - (file.has_header is not False) for file, content in readable]
+        lines = [
+            content.count("\n") + (content[-1:] not in ("", "\n")) - (file.has_header is not False)
+            for file, content in readable
+        ]
         size = sum(len(file.file_bytes or b"") for file in files)
         yield job_id, len(files), len(files) - len(readable), sum(max(count, 0) for count in lines), size
 
@@ -61,13 +68,24 @@ def csv_header_check(tables):
         yield file.file_id, *map(sorted, lists), needed <= names
 
 
+def csv_header_hints(tables):
+    for file_id, required, optional, unmapped, *_ in csv_header_check(tables):
+        for field in required + optional:
+            if found := [name for name in unmapped if name.strip(" ").lower() == field.strip(" ").lower()]:
+                yield file_id, field, field in required, found
+
+
 def _employee(fields):
     others = fields.get("Department") or "General", fields.get("Position"), fields.get("Start Date")
     return fields["Full Name"], fields["Email"], *others
 
 
 def _staff_files(tables):
-    return [item for item in _files(tables, lambda file: file.feed == "employees") if {"Full Name", "Email"} <= set(item[1].names)]
+    return [
+        item
+        for item in _files(tables, lambda file: file.feed == "employees")
+        if {"Full Name", "Email"} <= set(item[1].names)
+    ]
 
 
 def stream_csv_ingest(tables):
@@ -89,7 +107,9 @@ def migrate_employees_csv(tables):
 
 
 def migrate_simple_csv(tables):
-    newest = {file.job_id: (file, read) for file, read in _files(tables, lambda file: file.feed == "people") if not read.bad}
+    newest = {
+        file.job_id: (file, read) for file, read in _files(tables, lambda file: file.feed == "people") if not read.bad
+    }
     for job_id, (file, read) in newest.items():
         for at, (line, fields) in enumerate(read.good if {"name", "email"} <= set(read.names) else []):
             yield job_id, line, file.file_id, fields["name"], fields["email"], fields.get("department"), at // 100 + 1
@@ -146,25 +166,28 @@ def api_page_errors(tables):
     return [(page.fetch_id, page.pull_id, error) for page in _paged(tables) if (error := _page_error(page))]
 
 
-def _default_array(page):
+def default_array(page):
     root = b.parse(page.body)
     if not b.ok(page.http_status) or root is b.NOT_JSON:
         return "not_json" if b.ok(page.http_status) else "http_error", None
     if not isinstance(root, dict):
         return ("root", root) if isinstance(root, list) else ("not_container", None)
-    return next(((key, root[key]) for key in ("data", "results", "items") if isinstance(root.get(key), list)), ("no_array", None))
+    return next(
+        ((key, root[key]) for key in ("data", "results", "items") if isinstance(root.get(key), list)),
+        ("no_array", None),
+    )
 
 
 def api_default_path(tables):
     for page in tables.api_pages:
         if page.paging == "none":
-            outcome, array = _default_array(page)
+            outcome, array = default_array(page)
             records = len(b.page_objects(array))
             yield page.fetch_id, outcome, *((None, None) if array is None else (records, len(array) - records))
 
 
 def migrate_contacts_api(tables):
-    usable = [(page, _default_array(page)[1]) for page in tables.api_pages if page.paging == "none"]
+    usable = [(page, default_array(page)[1]) for page in tables.api_pages if page.paging == "none"]
     for page, array in {page.job_id: (page, array) for page, array in usable if array is not None}.values():
         passing = [item for item in b.page_objects(array) if not b.missing_field(item[1], "name", "email")]
         for place, (at, record) in enumerate(passing):
@@ -185,7 +208,10 @@ def api_offset_paging(tables):
 
 
 def api_page_number_paging(tables):
-    return [(page.pull_id, index, page.req_page, *_ids(record)) for index, (page, _, record) in _pull_records(tables, "page")]
+    return [
+        (page.pull_id, index, page.req_page, *_ids(record))
+        for index, (page, _, record) in _pull_records(tables, "page")
+    ]
 
 
 def api_cursor_paging(tables):
@@ -217,7 +243,12 @@ def api_paging_overlap(tables):
     records = [(page, record) for page in pages for _, record in b.page_objects(b.page_array(page)) if _ids(record)[0]]
     for key, copies in b.group(records, lambda item: (item[0].pull_id, _ids(item[1])[0])).items():
         if len(copies) > 1:
-            yield *key, len(copies), len({page.fetch_id for page, _ in copies}), len({b.dump(record) for _, record in copies})
+            yield (
+                *key,
+                len(copies),
+                len({page.fetch_id for page, _ in copies}),
+                len({b.dump(record) for _, record in copies}),
+            )
 
 
 def stream_page_ingest(tables):

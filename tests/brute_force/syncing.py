@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from xxhash import xxh64_intdigest
+
 from tests.brute_force import basics as b
 
 
@@ -77,7 +79,9 @@ def sync_by_spec(tables):
             counts = Counter({rule: len(matched)})
             merged_away = sum(key in matched for key in held_keys) - len(matched) if rule == "update" else 0
             failed = counts["error"] + sum(not key for key in keys)
-            yield job_id, rule, inserted, counts["update"], counts["skip"], failed, 0, len(held) + inserted - merged_away
+            yield (
+                job_id, rule, inserted, counts["update"], counts["skip"], failed, 0, len(held) + inserted - merged_away
+            )
 
 
 def scheduled_incremental_sync(tables):
@@ -118,6 +122,21 @@ def delta_detect(tables):
         yield *key, delta, record and record.record_id, state and state.state_id
 
 
+def _mapped_contact(text):
+    doc = b.parse_object(text)
+    if b.missing_field(doc, "name", "email") or not b.text(doc.get("id")):
+        return None
+    return *(b.text(doc.get(name)) for name in ("id", "name", "email", "phone")), b.text_or(doc.get("status"), "active")
+
+
+def migrate_changed_contacts(tables):
+    sent = {(row.job_id, row.record_key): _mapped_contact(row.doc) for row in tables.sync_state}
+    for job_id, rows in b.by_job(tables.contact_records).items():
+        newest = {fields[0]: (row.record_id, fields) for row in rows if (fields := _mapped_contact(row.doc))}
+        changed = sorted(item for key, item in newest.items() if sent.get((job_id, key)) != item[1])
+        yield from ((job_id, record_id, *fields, at // 50 + 1) for at, (record_id, fields) in enumerate(changed))
+
+
 def link_identities(tables):
     for job_id, rows in b.by_job(tables.employee_rows).items():
         sharing = {name: b.group(rows, lambda row, name=name: getattr(row, name)) for name in ("email", "internal_id")}
@@ -132,3 +151,16 @@ def link_identities(tables):
                     placed.update(row.row_id for row in linked)
             emails = len({row.email for row in members if row.email})
             yield from ((row.row_id, job_id, first.row_id, len(members), emails) for row in members)
+
+
+def spot_check_sample(tables):
+    held = _keyed(tables.target_employees)
+
+    def ticket(row):
+        """Spark's signed xxhash64 of the id and then of the seed 0."""
+        digest = xxh64_intdigest(bytes(4), xxh64_intdigest(row.row_id.to_bytes(8, "little", signed=True), 42))
+        return digest - 2**64 * (digest >= 2**63)
+
+    for job_id, rows in b.by_job(tables.employee_rows).items():
+        for number, row in enumerate(sorted(rows, key=ticket)[:10], start=1):
+            yield job_id, number, len(rows), row.row_id, row.email, _key(row) in held

@@ -46,7 +46,9 @@ def _checkpoint(file):
 
 def job_status_list(tables):
     valid = [(file.file_path, body) for file in tables.checkpoint_files if (body := _checkpoint(file))]
-    listed = sorted((item for item in valid if item[0].endswith(".json")), key=lambda item: item[1]["timestamp"], reverse=True)
+    listed = sorted(
+        (item for item in valid if item[0].endswith(".json")), key=lambda item: item[1]["timestamp"], reverse=True
+    )
     for rank, (path, body) in enumerate(listed, start=1):
         processed, success = body["total_processed"], body["success_count"]
         share = 100 * success / processed if processed else 0.0
@@ -56,7 +58,9 @@ def job_status_list(tables):
 def job_status_detail(tables):
     for file in tables.checkpoint_files:
         if body := _checkpoint(file):
-            ids, figures = body["failed_record_ids"], map(body.get, ("job_id", "last_offset", "total_processed", "failed_count"))
+            ids, figures = (
+                body["failed_record_ids"], map(body.get, ("job_id", "last_offset", "total_processed", "failed_count"))
+            )
             yield file.file_path, *figures, ids[:10], len(ids[10:]), "resume" if body["failed_count"] else "done"
         else:
             yield file.file_path, *[None] * 6, "corrupt"
@@ -96,13 +100,17 @@ def migrate_resume(tables):
         outcome = "refused" if not 0 <= offset <= len(rows) else "resumed" if entries else "fresh"
         sent = [] if outcome == "refused" else rows[offset:]
         first = sent[0].row_id if sent else None
-        yield job_id, outcome, len(rows), offset, len(sent), len(b.chunks(sent, 100)), first, success + len(sent), failed
+        yield (
+            job_id, outcome, len(rows), offset, len(sent), len(b.chunks(sent, 100)), first, success + len(sent), failed
+        )
 
 
 def retry_failed_records(tables):
     for job_id, rows, entries in _jobs(tables):
         failures, newest = Counter(_failed_ids(entries)), {row.email: row for row in rows}
-        yield from ((job_id, email, count, None, None, None) for email, count in failures.items() if email not in newest)
+        yield from (
+            (job_id, email, count, None, None, None) for email, count in failures.items() if email not in newest
+        )
         for place, row in enumerate(row for row in rows if row.email in failures and newest[row.email] is row):
             yield job_id, row.email, failures[row.email], row.row_id, row.full_name, place // 100 + 1
 
@@ -142,12 +150,16 @@ def audit_counts_by_type(tables):
 def audit_failures_since(tables):
     names = "line_id log_file job_id type time record_index record_id error"
     failures = _of_type(b.events(tables), "record_failure", "job_error")
-    return [tuple(getattr(event, name) for name in names.split()) for event in failures if event.time > datetime(2025, 2, 1)]
+    return [
+        tuple(getattr(event, name) for name in names.split()) for event in failures if event.time > datetime(2025, 2, 1)
+    ]
 
 
 def audit_failures_by_error(tables):
     failures = _of_type(b.events(tables), "record_failure")
-    for error, events in b.group(failures, lambda event: "Unknown error" if event.error is None else event.error).items():
+    for error, events in b.group(
+        failures, lambda event: "Unknown error" if event.error is None else event.error
+    ).items():
         yield error, len(events), len(b.by_job(events)), events[0].line_id, 100 * len(events) / len(failures)
 
 
@@ -166,11 +178,22 @@ def audit_run_history(tables):
             figures, last = _load_figures(run), [None, *_of_type(run, "job_complete", "job_error")][-1]
             outcome = "interrupted" if last is None else "completed" if last.type == "job_complete" else "error"
             agree = (last.total_success, last.total_failed) == figures[1:] if outcome == "completed" else None
-            yield job_id, number, run[0].time, last and last.time, run[0].source_type == "resume", outcome, *figures, agree
+            yield (
+                job_id,
+                number,
+                run[0].time,
+                last and last.time,
+                run[0].source_type == "resume",
+                outcome,
+                *figures,
+                agree,
+            )
 
 
 def stream_audit_progress(tables):
-    hours = b.group(b.events(tables), lambda event: (event.job_id, event.time.replace(minute=0, second=0, microsecond=0)))
+    hours = b.group(
+        b.events(tables), lambda event: (event.job_id, event.time.replace(minute=0, second=0, microsecond=0))
+    )
     for key, events in hours.items():
         batches, loaded, failures = _load_figures(events)
         share = 100 * loaded / (loaded + failures) if loaded + failures else 0.0

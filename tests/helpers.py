@@ -1,4 +1,7 @@
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
+from types import SimpleNamespace
 
 from recordlift.storage import Output
 
@@ -17,6 +20,29 @@ def newest(spark, folder, name):
     return Output(spark, f"{folder}/{name}").read_latest()
 
 
+def fake_tables(**frames):
+    """DataFrames as the brute-force jobs take them."""
+    return SimpleNamespace(**{name: sorted(frame.collect(), key=lambda row: row[0]) for name, frame in frames.items()})
+
+
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    earlier = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def assert_same_rows(actual, expected):
     """Compare regardless of order. Doubles may differ in their last digits, and an expected value may be a matcher."""
     actual, expected = [tuple(row) for row in actual], [tuple(row) for row in expected]
