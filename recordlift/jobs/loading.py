@@ -137,27 +137,22 @@ def retry_failed_records(spark: SparkSession, data_dir: str, out: str | None = N
     """Look up the ledger's failed ids in the source and write their newest versions, in batches, to the output
     ``target``. Ids that the source lacks go to the output ``missing``."""
     entries = ledger.counting_entries(read_table(spark, data_dir, "batch_ledger"), "failed_record_ids")
-    failed = ledger.failed_ids(entries).groupBy("job_id", F.col("failed_id").alias("email"))
+    failed = ledger.failed_ids(entries).groupBy("job_id", F.col("failed_id").alias("email")).count()
     employees = read_table(spark, data_dir, "employee_rows").select("job_id", "row_id", *EMPLOYEE_FIELDS)
-    found = failed.agg(F.count("*").alias("times_failed")).join(
-        latest(employees, ["job_id", "email"], ["row_id"]), ["job_id", "email"], "left"
-    )
-    found = materialize(found, "failed-records")
+    newest = latest(employees, ["job_id", "email"], ["row_id"])
+    found = materialize(failed.join(newest, ["job_id", "email"], "left"), "failed-records")
     missing = found.where("row_id IS NULL")
-    retries = Records.from_table(
-        found.where("row_id IS NOT NULL").select("job_id", "row_id", "times_failed", *EMPLOYEE_FIELDS),
-        ["job_id", "row_id", "times_failed"],
-    )
+    retries = Records.from_table(found.where("row_id IS NOT NULL"), ["job_id", "row_id", "count"])
     batched = Records(materialize(batching.assign_batches(retries, ["row_id"]).frame, "retries"))
 
     outputs = OutputFolder(spark, "retry-failed", out)
     in_parallel(
         spark,
         lambda: outputs("target", "text").commit(json_lines(batching.build_payloads(batched), "payload")),
-        lambda: outputs("missing").commit(missing.selectExpr("job_id", "email AS record_key", "times_failed")),
+        lambda: outputs("missing").commit(missing.selectExpr("job_id", "email AS record_key")),
     )
     return batched.to_table().unionByName(missing, allowMissingColumns=True).selectExpr(
-        "job_id", "email AS record_key", "times_failed", "row_id", "full_name", "batch_number AS retry_batch"
+        "job_id", "email AS record_key", "count AS times_failed", "row_id", "full_name", "batch_number AS retry_batch"
     )
 
 

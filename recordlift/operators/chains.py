@@ -7,68 +7,76 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlift.operators.keyed import largest_group, lookup, map_groups
+from recordlift.operators.keyed import largest_group, latest, lookup, map_groups
 from recordlift.storage import materialize
 
 LINKS_PER_TASK = 250_000
 
+_LINK = ("node", "next_node", "is_start", "is_broken", "weight")
+
 
 def follow_chains(links: DataFrame, by: Sequence[str], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Walk each group's chain from its start until a link is missing, ends, or leads back into the chain.
+    """Walk each group's chain from its start until it ends, leads back into itself, or a link is missing.
+
+    ``links`` has one row per group and ``node``, with ``next_node`` (null at an end), ``is_start``, ``is_broken`` (an
+    end that is a failure) and a bigint ``weight``. It is read more than once, so pass a stored table.
 
-    ``links`` has one row per group and ``node``, with ``next_node`` (null at an end), ``is_start`` and an integer
-    ``weight``. It is read several times, so pass a stored table. The result has one row per visited node with
-    its ``step``, counted from 0, and ``weight_before``, the summed weight of the nodes visited before it.
+    The result has the visited links with their ``step`` from 0, ``weight_before`` (the weight of the links ahead of
+    them), ``is_last``, and ``is_complete``, which is false for all links of a chain that breaks or misses a link.
 
-    A group of at most ``links_per_task`` links is walked within a task. Larger ones are ranked by pointer
-    doubling, which spreads a single chain over the cluster and takes log2(length) passes.
+    A group of at most ``links_per_task`` links is walked within a task. Larger ones are ranked by pointer doubling,
+    which spreads a single chain over the cluster and takes log2(length) passes.
     """
-    links = links.select(*by, "node", "next_node", "is_start", F.col("weight").cast("bigint"))
+    links = links.select(*by, *_LINK, *[name for name in links.columns if name not in (*by, *_LINK)])
     if largest_group(links, by) <= links_per_task:
         return _walk_within_tasks(links, by)
     large = links.groupBy(*by).count().where(F.col("count") > links_per_task).select(*by)
     walked = _walk_within_tasks(lookup(links, large, by, "anti"), by)
-    return walked.unionByName(_walk_by_doubling(lookup(links, large, by, "semi"), by))
+    return walked.unionByName(_walk_by_doubling(materialize(lookup(links, large, by, "semi"), "links"), by))
 
 
 def _walk_within_tasks(links: DataFrame, by: Sequence[str]) -> DataFrame:
     def walk(group: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        unvisited, at = {}, None
-        for node, next_node, is_start, weight in rows:
-            unvisited[node] = next_node, weight
-            if is_start:
-                at = node
-        step = weight_before = 0
-        while at in unvisited:
-            yield *group, at, step, weight_before
-            at, weight = unvisited.pop(at)
-            step += 1
-            weight_before += weight
-
-    schema = links.selectExpr(*by, "node", "weight AS step", "weight AS weight_before").schema
-    return map_groups(links.repartition(*by), by, walk, schema)
+        by_node = {link[0]: link for link in rows if link[0] is not None}
+        at = next((node for node, _, is_start, *_ in by_node.values() if is_start), None)
+        path, is_broken = {}, False
+        while at in by_node and at not in path:
+            path[at] = by_node[at]
+            _, at, _, is_broken, *_ = by_node[at]
+        is_complete = not is_broken and (at is None or at in path)
+        weight_before = 0
+        for step, link in enumerate(path.values()):
+            yield *group, *link, step, weight_before, step == len(path) - 1, is_complete
+            weight_before += link[_LINK.index("weight")]
+
+    added = ("0L AS step", "0L AS weight_before", "true AS is_last", "true AS is_complete")
+    return map_groups(links.repartition(*by), by, walk, links.selectExpr("*", *added).schema)
 
 
 def _walk_by_doubling(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Before each pass, ``reached`` holds the first ``stride`` nodes and ``jumps`` leads ``stride`` steps on."""
-    node_key = [*by, "node"]
-    links = materialize(links, "links")
-    reached = links.where("is_start").selectExpr(*node_key, "0L AS step", "0L AS weight_before")
-    targets = links.selectExpr(*by, "node AS next_node")
-    jumps = materialize(lookup(links.drop("is_start"), targets, [*by, "next_node"], "semi"), "jumps")
+    nodes = links.selectExpr(*by, "node AS next_node", "true AS is_stored")
+    ranks = _rank(links, lookup(links, nodes, [*by, "next_node"], "semi"), by)
+    path = materialize(links.join(ranks, [*by, "node"]), "path")
+    # If the last link leads to a stored node, that node has been visited already.
+    last = latest(path, by, ["step"]).join(nodes, [*by, "next_node"], "left")
+    complete = "NOT is_broken AND (next_node IS NULL OR is_stored IS NOT NULL) AS is_complete"
+    ended = lookup(path, last.selectExpr(*by, "step AS last_step", complete), by)
+    return ended.withColumn("is_last", F.expr("step = last_step")).drop("last_step")
+
+
+def _rank(links: DataFrame, inner_links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Before each pass, ``reached`` holds a chain's first ``stride`` nodes and ``jumps`` leads ``stride`` steps on."""
+    node = [*by, "node"]
+    reached = links.where("is_start").selectExpr(*node, "0L AS step", "0L AS weight_before")
+    jumps = inner_links.select(*node, "next_node", "weight")
     stride = 1
-    while True:
-        further = reached.join(jumps, node_key).selectExpr(
-            *by, "next_node AS node", f"step + {stride} AS step", "weight_before + weight AS weight_before"
-        )
-        visits = reached.unionByName(further).groupBy(*node_key)
-        first_visits = visits.agg(F.min("step").alias("step"), F.expr("min_by(weight_before, step) AS weight_before"))
-        reached = materialize(first_visits, "reached")
-        stride *= 2
-        if reached.where(F.col("step") == stride - 1).isEmpty():
-            return reached
+    while not reached.where(F.col("step") == stride - 1).isEmpty():
+        jumps = materialize(jumps, "jumps")
+        further = reached.join(jumps, node).selectExpr(*by, "next_node", f"step + {stride}", "weight_before + weight")
+        first_visit = F.min("step").alias("step"), F.min_by("weight_before", "step").alias("weight_before")
+        reached = materialize(reached.union(further).groupBy(*node).agg(*first_visit), "reached")
         onward = jumps.selectExpr(*by, "node AS next_node", "next_node AS beyond", "weight AS more_weight")
         doubled = lookup(jumps, onward, [*by, "next_node"], "inner")
-        jumps = materialize(
-            doubled.selectExpr(*node_key, "beyond AS next_node", "weight + more_weight AS weight"), "jumps"
-        )
+        jumps = doubled.selectExpr(*node, "beyond AS next_node", "weight + more_weight AS weight")
+        stride *= 2
+    return reached

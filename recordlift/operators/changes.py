@@ -1,10 +1,10 @@
-"""Find what changed: between source and target, between records and saved state, and from export to export."""
+"""Find what changed: among the versions of a record, between source and target, and since the last sync."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.json_values import member, with_json, with_object
@@ -82,30 +82,3 @@ def skip_unchanged(records: Records, key_field: str, order: Sequence[str], loade
     compared = newest.join(loaded.selectExpr(*key, "record_digest AS _loaded"), key, "left")
     changed = compared.where("record_digest IS DISTINCT FROM _loaded").drop("_loaded")
     return Records(changed.unionByName(marked.where("stage IS NOT NULL")))
-
-
-def replay_exports(records: DataFrame, current: DataFrame, key: str, row_id: str, compared: Sequence[str]) -> DataFrame:
-    """Apply a series of exports as upserts, all in one pass instead of one pass per export.
-
-    ``records`` have a non-empty key and an ``exported_at``. ``current`` has one row per job and key in the target, with
-    the ``compared`` columns and ``seen_at``, the newest export applied to that key so far (null: none).
-
-    The result has the last record of each key in each export, with its
-    ``change``: 'inserted', 'updated' or 'unchanged' against the previous export or else the target, or 'superseded'
-    if a newer export was applied before this one arrived.
-    """
-    job_key = ["job_id", key]
-    values = F.struct(*compared)
-    winners = latest(records, [*job_key, "exported_at"], [row_id])
-    joined = winners.join(current.select(*job_key, "seen_at", values.alias("_held")), job_key, "left")
-    # After the aggregation above, even a hot key has only one row per export.
-    history = Window.partitionBy(*job_key).orderBy("exported_at")
-    late = F.expr("coalesce(exported_at < seen_at, false)")
-    before = F.coalesce(F.lag(F.when(~late, values)).over(history), "_held")
-    change = (
-        F.when(late, "superseded")
-        .when(F.isnull("_before"), "inserted")
-        .when(F.col("_before") == values, "unchanged")
-        .otherwise("updated")
-    )
-    return joined.withColumn("_before", before).withColumn("change", change).drop("_held", "_before", "seen_at")

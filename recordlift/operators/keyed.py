@@ -52,6 +52,15 @@ def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
 
+def spread_lanes(rows: DataFrame, owner: str) -> DataFrame:
+    """One partition per core, with the ``lane`` values of each owner on different ones as far as they go.
+
+    This is for tasks that wait on a network, whose number should not follow the size of their input.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(cores, F.expr(f"int(pmod(bigint(hash({owner})) + lane, {cores}))"))
+
+
 def map_groups(
     rows: DataFrame,
     by: Sequence[str],

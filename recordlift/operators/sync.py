@@ -76,13 +76,24 @@ class Sync:
     def keyless(self) -> DataFrame:
         """The incoming records that an incremental sync cannot load: ``job_id``, the order columns and ``error``."""
         keyless = self.incoming.where(f"{_INCREMENTAL} AND ({_HAS_KEY}) IS NOT TRUE")
-        return keyless.select("job_id", *self.order, F.lit(NO_KEY).alias("error"))
+        return keyless.select("job_id", *self.order, F.lit(NO_KEY).alias("error")).distinct()
 
     def failures(self) -> DataFrame:
         """``keyless``, and the winners that fail under the 'error' rule because the target has their key."""
         conflicts = self.decisions.where("sync_outcome = 'conflict'")
         return self.keyless().union(conflicts.select("job_id", *self.order, F.lit(CONFLICT)))
 
+    def counts(self) -> DataFrame:
+        """Per job, how many records are inserted, updated, skipped or failed, and how many target rows deleted."""
+        effects = (
+            self.decisions.selectExpr("job_id", "IF(sync_outcome = 'conflict', 'failed', sync_outcome) AS effect")
+            .union(self.keyless().selectExpr("job_id", "'failed'"))
+            .union(self.incoming.where("sync_strategy = 'full'").selectExpr("job_id", "'inserted'"))
+            .union(self.existing.where("sync_strategy = 'full'").selectExpr("job_id", "'deleted'"))
+        )
+        names = ("inserted", "updated", "skipped", "failed", "deleted")
+        return effects.groupBy("job_id").agg(*[F.expr(f"count_if(effect = '{name}') AS {name}") for name in names])
+
     def outcomes(self) -> DataFrame:
         """Every incoming record with its ``sync_outcome``, which is its key's decision or else 'no_key' or
         'superseded', and the ``sync_error`` if it failed."""
@@ -110,13 +121,14 @@ def sync(
     """
     if strategy.mode == "full":
         replace = incoming.select("job_id") if replace is None else replace
-        existing = lookup(existing, replace.distinct(), replace.columns, "anti")
+        existing = lookup(existing, replace.distinct().withColumn("sync_strategy", F.lit("full")), replace.columns)
         key = "string(NULL) AS sync_key"
     else:
         require(strategy.key_field in incoming.columns, f"The records have no key field '{strategy.key_field}'")
+        existing = existing.withColumn("sync_strategy", F.lit(strategy.name))
         key = f"string({quoted(strategy.key_field)}) AS sync_key"
-    existing = existing.selectExpr("*", "string(NULL) AS sync_strategy", key)
-    return _plan(existing, incoming.selectExpr("*", f"'{strategy.name}' AS sync_strategy", key), order, existing_id)
+    incoming = incoming.selectExpr("*", f"'{strategy.name}' AS sync_strategy", key)
+    return _plan(existing.selectExpr("*", key), incoming, order, existing_id)
 
 
 def sync_per_job(

@@ -28,8 +28,7 @@ from recordlift.sinks.table import TableSink
 from recordlift.sources.csv_folder import CsvOptions, read_csv
 from recordlift.sources.delimited import read_files
 from recordlift.sources.live import LiveApi
-from recordlift.sources.pages import locate_by_default, locate_by_path, page_records
-from recordlift.sources.paging import Endpoint, Paging, StoredResponses, extract_paged
+from recordlift.sources.paging import Endpoint, Paging, StoredResponses, extract_paged, extract_unpaged
 
 
 @dataclass(frozen=True)
@@ -62,11 +61,13 @@ def csv_source(spec: JobSpec) -> Source:
     on_malformed = options.get("on_malformed") or "fail"
     require(on_malformed in ("fail", "quarantine"), "on_malformed must be fail or quarantine")
     strict = on_malformed == "fail"
-    if settings.get("files") is not None:
-        return lambda spark: Extract(
-            read_files(_table(spark, settings["files"]), strict), ["file_id", "source_line"], True, _if_full(spec)
-        )
 
+    def read_landed(spark: SparkSession) -> Extract:
+        records = read_files(_table(spark, settings["files"]), strict)
+        return Extract(records, ["file_id", "source_line"], parsed=True, latest_only=_if_full(spec))
+
+    if settings.get("files") is not None:
+        return read_landed
     path = settings.get("path")
     require(path, "CSV file path cannot be empty")
     delimiter = "\t" if settings["type"] == "tsv" else None
@@ -75,39 +76,28 @@ def csv_source(spec: JobSpec) -> Source:
 
 
 def api_source(spec: JobSpec) -> Source:
-    """A JSON API at ``url``: live, or from a table of stored ``responses``. Each pull is a delivery of its own."""
+    """A JSON API at ``url``, live or from a table of stored ``responses``.
+
+    Each stored pull is a delivery of its own, while the live ``pulls``, one per set of query parameters, together make
+    up one extraction. A ``response_path`` of "." means that the body itself is the array.
+    """
     settings = spec.source
     endpoint = from_settings(Endpoint, settings, url="", timeout_secs=settings.get("timeout"))
     pagination = settings.get("pagination") or {"type": "none"}
-    path = pagination.get("response_path") or settings.get("response_path")
-    paging = None
-    if pagination.get("type") != "none":
-        require(path, "Pagination response_path cannot be empty")
-        paging = from_settings(
-            Paging, {**pagination, "response_path": path.strip(".")}, kind=pagination.get("type") or ""
-        )
+    kind, path = pagination.get("type") or "", pagination.get("response_path") or settings.get("response_path")
+    require(kind == "none" or path, "Pagination response_path cannot be empty")
+    path = "" if path == "." else path
+    paging = None if kind == "none" else from_settings(Paging, {**pagination, "kind": kind, "response_path": path})
+    responses = settings.get("responses")
+    latest_only = None if responses is None else _if_full(spec)
 
     def read(spark: SparkSession) -> Extract:
-        if settings.get("responses") is not None:
-            api = StoredResponses(_table(spark, settings["responses"]))
-        else:
-            queries = settings.get("pulls") or [{}]
-            rows = [(number, spec.job_id, query) for number, query in enumerate(queries, start=1)]
-            pulls = spark.createDataFrame(rows, "pull_id bigint, job_id string, query map<string,string>")
-            api = from_settings(LiveApi, {**settings, "pulls": pulls})
-        # Several live pulls are parts of one extraction, not newer and older ones.
-        latest_only = _if_full(spec) if isinstance(api, StoredResponses) else None
+        api = _live_api(spark, spec) if responses is None else StoredResponses(_table(spark, responses))
         if paging:
-            records = extract_paged(api, endpoint, paging).records_and_failures()
-            return Extract(records, ["pull_id", "pull_index"], True, latest_only)
-        pages = api.fetch(endpoint, None)
-        located = (
-            locate_by_path(pages.withColumn("response_path", F.lit(path.strip("."))))
-            if path
-            else locate_by_default(pages)
-        )
-        records = Records(page_records(located, ["job_id", "fetch_id"]).frame.drop("object_index"))
-        return Extract(records, ["fetch_id", "element_index"], True, latest_only)
+            records, order = extract_paged(api, endpoint, paging).records_and_failures(), ["pull_id", "pull_index"]
+        else:
+            records, order = extract_unpaged(api, endpoint, path), ["fetch_id", "element_index"]
+        return Extract(records, order, parsed=True, latest_only=latest_only)
 
     return read
 
@@ -202,6 +192,13 @@ def _table(spark: SparkSession, location: DataFrame | str, file_format: str = "p
     return location if isinstance(location, DataFrame) else spark.read.load(location, file_format)
 
 
+def _live_api(spark: SparkSession, spec: JobSpec) -> LiveApi:
+    queries = enumerate(spec.source.get("pulls") or [{}], start=1)
+    rows = [(number, spec.job_id, {name: str(value) for name, value in query.items()}) for number, query in queries]
+    pulls = spark.createDataFrame(rows, "pull_id bigint, job_id string, query map<string,string>")
+    return from_settings(LiveApi, {**spec.source, "pulls": pulls})
+
+
 def _if_full(spec: JobSpec) -> str | None:
     return "true" if spec.sync.mode == "full" else None
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
@@ -15,12 +14,11 @@ from recordlift.errors import SpecError, require
 from recordlift.operators.batching import DEFAULT_BATCH_SIZE
 from recordlift.operators.records import Transformer
 from recordlift.operators.sync import SyncStrategy
+from recordlift.placeholders import PLACEHOLDER, fill_placeholders
 from recordlift.sinks.responses import RetryPolicy
 
 T = TypeVar("T")
 
-_PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
-
 
 @dataclass(frozen=True)
 class AuditSettings:
@@ -151,6 +149,6 @@ def _fill(value: object, variables: Mapping[str, str]) -> object:
         return [_fill(item, variables) for item in value]
     if not isinstance(value, str):
         return value
-    for name in _PLACEHOLDER.findall(value):
+    for name in PLACEHOLDER.findall(value):
         require(name in variables, f"Variable {name} is not set")
-    return _PLACEHOLDER.sub(lambda found: variables[found[1]], value)
+    return fill_placeholders(value, variables)

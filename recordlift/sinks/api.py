@@ -46,13 +46,12 @@ class ApiSink(Sink):
 
 def attach_answers(records: Records, answers: DataFrame) -> Records:
     """The records of the answered batches, failed where the target refused the batch or named the record."""
-    # Batches are of bounded size, so these joins have no hot keys, and the records are shuffled only once.
     named = reported_failures(answers, BATCH).groupBy(*BATCH, "batch_index").agg(
         F.expr("min_by(error, item_position) AS error")
     )
     named = named.groupBy(*BATCH).agg(F.expr("map_from_entries(collect_list(struct(batch_index, error))) AS _named"))
     verdicts = answers.selectExpr(*BATCH, "outcome AS _outcome", "string(http_status) AS _status")
-    joined = records.frame.join(verdicts.join(named, list(BATCH), "left"), list(BATCH))
+    joined = lookup(records.frame, verdicts.join(named, list(BATCH), "left"), BATCH, "inner")
     halted = "IF(_outcome = 'auth', concat('Authentication failed with status ', _status), NULL)"
     gave_up = "coalesce(concat('API request failed with status ', _status), 'Network error')"
     refused = f"IF(_outcome = 'failed', {gave_up}, _named[batch_index])"

@@ -11,8 +11,7 @@ import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import count
-from string import Template
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,13 +19,13 @@ from pyspark.sql import functions as F
 
 from recordlift.errors import require
 from recordlift.operators.batching import BATCH
-from recordlift.operators.keyed import lookup, map_groups
+from recordlift.operators.keyed import lookup, map_groups, spread_lanes
+from recordlift.placeholders import fill_placeholders
 from recordlift.sinks.pacing import DEFAULT_RATE_LIMIT, AdaptiveRate, Pacer, VirtualClock, WallClock
 from recordlift.sinks.responses import RETRYABLE, RetryPolicy, classify
 from recordlift.storage import materialize
-from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request, Transport, send_http
+from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request, Response, Transport, send_http
 
-_LANE = ("job_id", "lane")
 _OUTCOMES = {"success": "accepted", "auth": "auth"}
 _ANSWERS = """job_id string, batch_number bigint, record_count bigint, tries int, http_status int, outcome string,
               body string, sent_ms array<double>, rate_after int"""
@@ -59,6 +58,19 @@ class ApiTarget:
         require(self.rate_limit >= 1, "Rate limit must be > 0")
         require(self.first_wave >= 1 and self.wave_growth >= 1, "Waves need at least one batch and cannot shrink")
 
+    def for_job(self, settings: Mapping) -> ApiTarget:
+        """This target with a job's own ``url``, ``token``, ``rate_limit`` and ``retry``, as far as they are set."""
+        own = {name: settings[name] for name in ("url", "token", "rate_limit") if settings.get(name) is not None}
+        own["token"] = fill_placeholders(own.get("token", self.token), self.secrets)
+        retry = {name: value for name, value in (settings.get("retry") or {}).items() if value is not None}
+        if retry.get("strategy") not in (None, "fixed"):
+            retry["strategy"] = "exponential"
+        return replace(self, **own, retry=replace(self.retry, **retry))
+
+    def without_token(self, body: str | None) -> str | None:
+        """A body that is safe to store, even if the target quotes the request in it."""
+        return body.replace(self.token, "***") if body and self.token else body
+
 
 class Wave(NamedTuple):
     """``answers`` has one row per batch up to and including each job's first 'auth' outcome. ``batches`` is a SQL
@@ -81,42 +93,33 @@ def send_batches(
     spark = payloads.sparkSession
     speculative = spark.conf.get("spark.speculation", "false") == "true"
     require(not (speculative and target.real_time), "Turn spark.speculation off: copied tasks would double the rate")
-    workers = spark.sparkContext.defaultParallelism
-    started = time.time()
-
     payloads = materialize(payloads.select(*BATCH, "record_count", "payload"), "payloads")
-    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first_batch"), F.count("*").alias("batches"))
-    longest, lowest, highest = jobs.agg(F.max("batches"), F.min("first_batch"), F.max("first_batch")).fillna(0).first()
-    jobs = jobs.selectExpr("job_id", "first_batch", "int(NULL) AS rate", "0D AS ready_ms")
-
-    done, size, lanes = 0, target.first_wave, 1
+    jobs = payloads.groupBy("job_id").agg(
+        F.min("batch_number").alias("next_batch"),
+        F.max("batch_number").alias("last_batch"),
+        F.expr("int(NULL) AS rate"),
+        F.expr("0D AS ready_ms"),
+    )
+    size, sender = target.first_wave, LaneSender(target, lanes=1, started=time.time())
     while True:
-        batches = f"batch_number BETWEEN {lowest + done} AND {highest + done + size - 1}"
+        span = jobs.selectExpr("min(next_batch)", "max(next_batch)", "max(last_batch - next_batch + 1)")
+        lowest, highest, most_left = (value or 0 for value in span.first())
+        batches = f"batch_number BETWEEN {lowest} AND {highest + size - 1}"
         settings = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
-        place = f"batch_number - job.first_batch - {done}"
-        due = _with_context(payloads.where(batches), context)
-        due = lookup(due, settings.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
-        due = due.where(f"{place} BETWEEN 0 AND {size - 1}").selectExpr(
-            "job_id", f"({place}) % {lanes} AS lane", "batch_number", "record_count", "payload", "context", "job"
-        )
-        sender = _LaneSender(target, lanes, started)
-        sent = materialize(
-            map_groups(due.repartition(workers, *_LANE), _LANE, sender, _ANSWERS, ["batch_number"]), "answers"
-        )
+        sent = _send_wave(_with_context(payloads.where(batches), context), settings, size, sender)
 
         progress = sent.groupBy("job_id").agg(
             F.expr("min(IF(outcome = 'auth', batch_number, NULL)) AS halted_at"),
             F.min("rate_after").alias("rate"),
             F.expr("max(array_max(sent_ms)) + 1000 / min(rate_after) AS ready_ms"),
         )
-        done += size
-        yield Wave(sent if lanes == 1 else _up_to_halt(sent, progress), batches, done >= longest)
-        if done >= longest:
+        yield Wave(sent if sender.lanes == 1 else _up_to_halt(sent, progress), batches, is_last=most_left <= size)
+        if most_left <= size:
             return
-        going = progress.where("halted_at IS NULL").drop("halted_at")
-        jobs = materialize(jobs.select("job_id", "first_batch").join(going, "job_id"), "sending-jobs")
+        left = jobs.selectExpr("job_id", f"next_batch + {size} AS next_batch", "last_batch").join(progress, "job_id")
+        jobs = materialize(left.where("next_batch <= last_batch AND halted_at IS NULL"), "sending-jobs")
         size *= target.wave_growth
-        lanes = min(target.max_lanes or workers, size)
+        sender = replace(sender, lanes=min(target.max_lanes or spark.sparkContext.defaultParallelism, size))
 
 
 def send_all(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None = None) -> DataFrame:
@@ -124,6 +127,15 @@ def send_all(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | N
     return reduce(DataFrame.unionByName, [wave.answers for wave in send_batches(payloads, target, job_settings)])
 
 
+def _send_wave(payloads: DataFrame, jobs: DataFrame, size: int, sender: LaneSender) -> DataFrame:
+    """Deal each job's next ``size`` batches out to its lanes, send them, and store the answers."""
+    due = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
+    place = "batch_number - job.next_batch"
+    due = due.where(f"{place} BETWEEN 0 AND {size - 1}")
+    lanes = spread_lanes(due.selectExpr("job_id", f"({place}) % {sender.lanes} AS lane", *_Batch._fields), "job_id")
+    return materialize(map_groups(lanes, ["job_id", "lane"], sender, _ANSWERS, ["batch_number"]), "answers")
+
+
 def _with_context(payloads: DataFrame, context: DataFrame | None) -> DataFrame:
     if context is None:
         return payloads.withColumn("context", F.expr("string(NULL)"))
@@ -136,53 +148,52 @@ def _up_to_halt(sent: DataFrame, progress: DataFrame) -> DataFrame:
     return marked.where("halted_at IS NULL OR batch_number <= halted_at").drop("halted_at")
 
 
+class _Batch(NamedTuple):
+    batch_number: int
+    record_count: int
+    payload: str
+    context: object
+    job: dict
+
+
 @dataclass(frozen=True)
-class _LaneSender:
+class LaneSender:
     """Sends the batches of one lane of one job in order, on an executor."""
 
     target: ApiTarget
     lanes: int
     started: float
 
-    def __call__(self, key: tuple[str, int], batches: Iterator[tuple]) -> Iterator[tuple]:
+    def __call__(self, key: tuple[str, int], rows: Iterator[tuple]) -> Iterator[tuple]:
         job_id, lane = key
-        pacer = None
-        for batch_number, record_count, payload, context, job in batches:
-            if pacer is None:
-                target = self._target_of(job)
-                clock = WallClock(self.started) if target.real_time else VirtualClock()
-                rate = AdaptiveRate(target.rate_limit, job["rate"] or target.rate_limit)
-                pacer = Pacer(clock, rate, lane, self.lanes, job["ready_ms"])
-            headers = {
-                "Authorization": f"Bearer {target.token}",
-                "Content-Type": "application/json",
-                "Idempotency-Key": hashlib.sha256(f"{job_id}\n{batch_number}\n{payload}".encode()).hexdigest(),
-            }
-            times = []
-            for attempt in count(1):
-                times.append(pacer.wait())
-                response = target.transport(
-                    Request("POST", target.url, headers, {}, payload, target.timeout_secs, attempt, context)
-                )
-                rate.observe(response.status, attempt)
-                kind = classify(response.status)
-                if kind not in RETRYABLE or attempt >= target.retry.max_attempts:
-                    break
-                clock.wait_until(clock.now() + target.retry.delay_ms(attempt, response))
-            body = response.body
-            if body and target.token:
-                body = body.replace(target.token, "***")
-            outcome = _OUTCOMES.get(kind, "failed")
-            yield job_id, batch_number, record_count, attempt, response.status, outcome, body, times, rate.rate
+        batches = map(_Batch._make, rows)
+        first = next(batches)
+        target = self.target.for_job(first.job)
+        clock = WallClock(self.started) if target.real_time else VirtualClock()
+        rate = AdaptiveRate(target.rate_limit, first.job["rate"] or target.rate_limit)
+        pacer = Pacer(clock, rate, lane, self.lanes, first.job["ready_ms"])
+        for batch in chain([first], batches):
+            response, times = _post(target, pacer, job_id, batch)
+            outcome = _OUTCOMES.get(classify(response.status), "failed")
+            answer = len(times), response.status, outcome, target.without_token(response.body)
+            yield job_id, batch.batch_number, batch.record_count, *answer, times, rate.rate
             if outcome == "auth":
                 return
 
-    def _target_of(self, job: dict) -> ApiTarget:
-        own = {name: job[name] for name in ("url", "token", "rate_limit") if job.get(name) is not None}
-        retry = {name: value for name, value in (job.get("retry") or {}).items() if value is not None}
-        if retry.get("strategy") not in (None, "fixed"):
-            retry["strategy"] = "exponential"
-        target = replace(self.target, **own, retry=replace(self.target.retry, **retry))
-        return (
-            replace(target, token=Template(target.token).safe_substitute(target.secrets)) if target.secrets else target
-        )
+
+def _post(target: ApiTarget, pacer: Pacer, job_id: str, batch: _Batch) -> tuple[Response, list[float]]:
+    """Try a batch until its answer is final. Returns that answer and the time of each try."""
+    headers = {
+        "Authorization": f"Bearer {target.token}",
+        "Content-Type": "application/json",
+        "Idempotency-Key": hashlib.sha256(f"{job_id}\n{batch.batch_number}\n{batch.payload}".encode()).hexdigest(),
+    }
+    times = []
+    for attempt in count(1):
+        times.append(pacer.wait())
+        request = Request("POST", target.url, headers, {}, batch.payload, target.timeout_secs, attempt, batch.context)
+        response = target.transport(request)
+        pacer.rate.observe(response.status, attempt)
+        if classify(response.status) not in RETRYABLE or attempt >= target.retry.max_attempts:
+            return response, times
+        pacer.clock.wait_until(pacer.clock.now() + target.retry.delay_ms(attempt, response))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.times import utc_now
-from recordlift.operators.keyed import map_groups
+from recordlift.operators.keyed import map_groups, spread_lanes
 from recordlift.sources.paging import Endpoint, Paging
 from recordlift.storage import materialize
 from recordlift.transport import Response, Transport, send_http
@@ -51,7 +51,7 @@ class LiveApi:
                 yield pull_id, job_id, None if position is None else str(position), response.status, response.body
 
         work = self.pulls.selectExpr("pull_id", f"explode(sequence(0, {lanes - 1})) AS lane", "job_id", "query")
-        spread = work.repartitionByRange(work.sparkSession.sparkContext.defaultParallelism, "pull_id", "lane")
+        spread = spread_lanes(work, "pull_id")
         responses = map_groups(spread, ["pull_id", "lane"], fetch_lane, _RESPONSES, rows_per_batch=16)
         pages = responses.withColumns(
             {

@@ -17,9 +17,15 @@ from pyspark.sql.types import MapType, StringType
 
 from recordlift.errors import require
 from recordlift.operators.chains import LINKS_PER_TASK, follow_chains
-from recordlift.operators.keyed import latest, lookup
+from recordlift.operators.keyed import latest
 from recordlift.operators.records import REJECTED_INPUT, Records, Value, string_array
-from recordlift.sources.pages import locate_by_path, page_records, with_element_counts, with_next_cursor
+from recordlift.sources.pages import (
+    locate_by_default,
+    locate_by_path,
+    page_records,
+    with_element_counts,
+    with_next_cursor,
+)
 from recordlift.storage import materialize
 from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request
 
@@ -117,8 +123,8 @@ class Pulls:
     def records(self) -> Records:
         """The records of the complete pulls, with ``pull_index``, their place in the pull from 0, ``page_number``
         and the ``source_offset``, ``source_page`` or ``source_cursor`` they came from."""
-        complete = lookup(self.requested, self.report.where("error IS NULL").select(*_PULL), _PULL, "semi")
-        pages = self.pages.join(complete.select("fetch_id", "step", "weight_before"), "fetch_id")
+        complete = self.requested.where("is_complete").select("fetch_id", "step", "weight_before")
+        pages = self.pages.join(complete, "fetch_id")
         carried = ["pull_id", "job_id", "step", "weight_before", "req_offset", "req_page", "req_cursor"]
         return Records(
             page_records(locate_by_path(pages), carried).frame.selectExpr(
@@ -146,6 +152,16 @@ def extract_paged(api: Api, endpoint: Endpoint, paging: Paging) -> Pulls:
     return trace_pulls(api.fetch(endpoint, paging))
 
 
+def extract_unpaged(api: Api, endpoint: Endpoint, response_path: str | None = None) -> Records:
+    """The records of an API that answers with all of them at once, at ``response_path`` or else in a usual place."""
+    pages = api.fetch(endpoint, None)
+    if response_path is None:
+        located = locate_by_default(pages)
+    else:
+        located = locate_by_path(pages.withColumn("response_path", F.lit(response_path)))
+    return Records(page_records(located, ["job_id", "fetch_id"]).frame.drop("object_index"))
+
+
 def with_last_request(pulls: DataFrame, endpoint: Endpoint, paging: Paging) -> DataFrame:
     """Spell out each reported pull's ``last_request`` as ``method``, ``url``, ``query``, ``body`` and ``header_names``,
     so that a failed one can be sent again. Header values are left out, since they may be credentials."""
@@ -172,27 +188,23 @@ def trace_pulls(pages: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Pulls
     Bodies are parsed wherever they lie. Only one small link per page is shuffled to follow the chains.
     """
     links = materialize(latest(_links(pages), [*_PULL, "node"], ["fetch_id"]), "page-links")
-    requested = materialize(follow_chains(links, _PULL, links_per_task).join(links, [*_PULL, "node"]), "requested")
-    stored = links.selectExpr(*_PULL, "node AS next_node", "true AS already_requested")
-    last_pages = latest(requested, _PULL, ["step"]).join(stored, [*_PULL, "next_node"], "left")
-    pulls = links.groupBy(*_PULL).agg(F.min("job_id").alias("job_id"))
-    ends = pulls.join(last_pages.drop("job_id"), list(_PULL), "left").selectExpr(
-        "*",
-        f"coalesce(next_node, node, {_FIRST_REQUEST}) AS last_request",
-        """CASE WHEN error IS NOT NULL THEN 'bad_page'
-                WHEN node IS NULL OR (next_node IS NOT NULL AND already_requested IS NULL) THEN 'missing_page'
-                ELSE 'complete' END AS outcome""",
-    )
-    report = ends.selectExpr(
+    requested = materialize(follow_chains(links, _PULL, links_per_task), "requested")
+    begun = requested.where("is_last").selectExpr(
         *_PULL,
         "job_id",
-        "outcome",
-        "last_request",
-        "coalesce(step + IF(error IS NULL, 1, 0), 0) AS good_pages",
-        "IF(outcome = 'complete', weight_before + weight, 0) AS record_count",
-        """IF(outcome = 'missing_page', concat('No response for ', paging, " '", last_request, "'"), error) AS error""",
+        "CASE WHEN is_complete THEN 'complete' WHEN is_broken THEN 'bad_page' ELSE 'missing_page' END AS outcome",
+        "coalesce(next_node, node) AS last_request",
+        "IF(is_broken, step, step + 1) AS good_pages",
+        "IF(is_complete, weight_before + weight, 0) AS record_count",
+        "error",
+    )
+    pulls = links.groupBy(*_PULL).agg(F.min("job_id").alias("job_id"), F.bool_or("is_start").alias("has_start"))
+    never_begun = pulls.where("NOT has_start").selectExpr(
+        *_PULL, "job_id", "'missing_page'", _FIRST_REQUEST, "0", "0", "NULL"
     )
-    return Pulls(pages, requested, report)
+    no_response = F.format_string("No response for %s '%s'", "paging", "last_request")
+    error = F.when(F.col("outcome") == "missing_page", no_response).otherwise(F.col("error"))
+    return Pulls(pages, requested, begun.union(never_begun).withColumn("error", error))
 
 
 def _links(pages: DataFrame) -> DataFrame:
@@ -203,6 +215,7 @@ def _links(pages: DataFrame) -> DataFrame:
         "fetch_id",
         "job_id",
         "error",
+        "error IS NOT NULL AS is_broken",
         "coalesce(record_count, 0) AS weight",
         """CASE paging WHEN 'offset' THEN string(req_offset) WHEN 'page' THEN string(req_page)
                        ELSE IF(req_cursor IS NULL, '', nullif(req_cursor, '')) END AS node""",
