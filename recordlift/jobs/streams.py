@@ -13,6 +13,7 @@ from recordlift.jobs.files import landed_files
 from recordlift.jobs.mapping import NAME_AND_EMAIL
 from recordlift.jobs.migrations import CONTACT_BATCH_SIZE, EMPLOYEE_CSV_STEPS
 from recordlift.jobs.syncing import from_source, from_target
+from recordlift.operators.keyed import without_repeats
 from recordlift.operators.records import Records
 from recordlift.operators.transforms import FieldMapper, apply_chain, build_chain, fields_as_text
 from recordlift.sources.delimited import read_files
@@ -40,7 +41,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def stream_batch_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Deliver each contact of the stream exactly once, in batches of bounded size; returns what the target holds."""
-    contacts = Records.from_json(stream_table(spark, data_dir, "contact_records").dropDuplicates(["record_id"]))
+    contacts = Records.from_json(without_repeats(stream_table(spark, data_dir, "contact_records"), "record_id"))
     mapped = fields_as_text(FieldMapper(NAME_AND_EMAIL)(contacts))
     records = mapped.with_fields(mapped.fields.set({"record_id": F.col("record_id")}))
     target = flows.deliver_batches(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,16 @@ from pyspark.sql.types import StructType
 def without_repeats(rows: DataFrame, row_id: str) -> DataFrame:
     """Count rows that were delivered again once. Rows that are equal in ``row_id`` must be copies.
 
-    For a table, a rank filter is cheaper than ``dropDuplicates``. Spark applies it within each task before the shuffle
-    as well, so a row with very many copies burdens no task.
+    Copies are thinned out within each task before the shuffle, so a row with very many of them burdens no task. For a
+    table Spark does that with a rank filter. A stream's state store has no such step, so it gets one per Arrow batch.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
     if rows.isStreaming:
-        return rows.dropDuplicates([row_id])
+        return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([row_id])
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {row_id} ORDER BY {row_id}) AS _copy")
     return ranked.where("_copy = 1").drop("_copy")
 

@@ -84,14 +84,10 @@ class Sync:
         return self.keyless().union(conflicts.select("job_id", *self.order, F.lit(CONFLICT)))
 
     def counts(self) -> DataFrame:
-        """Per job, how many records are inserted, updated, skipped or failed, and how many target rows deleted."""
-        effects = (
-            self.decisions.selectExpr("job_id", "IF(sync_outcome = 'conflict', 'failed', sync_outcome) AS effect")
-            .union(self.keyless().selectExpr("job_id", "'failed'"))
-            .union(self.incoming.where("sync_strategy = 'full'").selectExpr("job_id", "'inserted'"))
-            .union(self.existing.where("sync_strategy = 'full'").selectExpr("job_id", "'deleted'"))
-        )
-        names = ("inserted", "updated", "skipped", "failed", "deleted")
+        """Per job with an incremental sync, how many records are inserted, updated, skipped or failed."""
+        decided = self.decisions.selectExpr("job_id", "IF(sync_outcome = 'conflict', 'failed', sync_outcome) AS effect")
+        effects = decided.union(self.keyless().selectExpr("job_id", "'failed'"))
+        names = ("inserted", "updated", "skipped", "failed")
         return effects.groupBy("job_id").agg(*[F.expr(f"count_if(effect = '{name}') AS {name}") for name in names])
 
     def outcomes(self) -> DataFrame:
