@@ -7,9 +7,9 @@ from pyspark import cloudpickle
 from recordlift.errors import SpecError
 from recordlift.operators.records import Records
 from recordlift.operators.sync import SyncStrategy, sync
-from recordlift.operators.transforms import FieldFilter, FieldMap, FieldMapper, register_transformer
+from recordlift.operators.transforms import FieldFilter, FieldMap, FieldMapper, per_record, register_transformer
 from recordlift.plans.connectors import Extract, register_loader, register_source
-from recordlift.plans.migration import migrate, validate
+from recordlift.plans.migration import migrate, read_records, validate
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
 from recordlift.sinks.loader import BatchLoader, BatchResult
@@ -28,6 +28,8 @@ __all__ = [
     "build_session",
     "load_spec",
     "migrate",
+    "per_record",
+    "read_records",
     "register_loader",
     "register_source",
     "register_transformer",

@@ -149,5 +149,5 @@ def _placed(records: Records, source_types: Sequence[str], *place: str) -> Recor
 
 def _require_keys(records: Records) -> Records:
     """Name each record by its sync key, and fail those that an incremental sync could never match."""
-    named = Records(records.frame.withColumn("record_id", F.expr("fields[key_field]")).drop("key_field"))
+    named = records.with_metadata(record_id=F.expr("fields[key_field]")).drop("key_field")
     return named.reject(F.when(F.expr("strategy != 'full' AND coalesce(record_id, '') = ''"), NO_KEY))

@@ -97,7 +97,7 @@ def live_api_load(
     def require_target(records: Records) -> Records:
         marked = lookup(records.frame, addressed.selectExpr("job_id", "true AS addressed"), ["job_id"])
         error = F.expr("IF(addressed, NULL, 'The job has no spec with a target and a token')")
-        return Records(Records(marked).reject(error).frame.drop("addressed"))
+        return Records(marked).reject(error).drop("addressed")
 
     client = {"transport": transport} if base_url else {"transport": stand_ins.accept_all, "real_time": False}
     # One batch tries a job's credentials before its other batches are spread over the workers.

@@ -105,7 +105,7 @@ def map_unmapped_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(read_distinct(spark, data_dir, "contact_records"), warning, ["job_id"], "inner")
     )
     unmapped = F.array_except(F.map_keys("fields"), "mapped")
-    return unmapped_warnings(Records(contacts.frame.withColumn("unmapped", unmapped)), "record_id")
+    return unmapped_warnings(contacts.with_metadata(unmapped=unmapped), "record_id")
 
 
 def map_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +118,13 @@ def map_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     mapped = fields_as_text(mapper(read_contacts(spark, data_dir).passing()))
-    return _blank_failed(mapped).select("record_id", "fields.*", "error")
+    return blank_failed(mapped).select("record_id", "fields.*", "error")
 
 
 def keep_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each contact down to ``ALLOWED_FIELDS``."""
     contacts = read_contacts(spark, data_dir).passing()
-    kept = FieldFilter("keep", ALLOWED_FIELDS)(Records(contacts.frame.withColumn("field_count", F.size("fields"))))
+    kept = FieldFilter("keep", ALLOWED_FIELDS)(contacts.with_metadata(field_count=F.size("fields")))
     return kept.frame.select(
         "record_id",
         "job_id",
@@ -146,7 +146,7 @@ def privacy_export(spark: SparkSession, data_dir: str, out: str | None = None) -
     Documents that cannot be read cannot be cleaned, so the output ``unreadable`` names them by id only.
     """
     contacts = read_contacts(spark, data_dir)
-    noted = Records(contacts.frame.withColumn("removed_fields", contacts.fields.keep(PRIVATE_FIELDS).names()))
+    noted = contacts.with_metadata(removed_fields=contacts.fields.keep(PRIVATE_FIELDS).names())
     cleaned = FieldFilter("remove", PRIVATE_FIELDS)(noted)
     rendered = cleaned.frame.withColumns({"kept_fields": cleaned.fields.names(), "clean_doc": cleaned.fields.json()})
     stored = materialize(rendered.drop("fields"), "cleaned")
@@ -166,9 +166,7 @@ def record_field_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each contact as migrated: set ``status`` and ``source_job``, remove ``role``, and leave the rest alone."""
     contacts = read_contacts(spark, data_dir).passing()
     fields = contacts.fields
-    before = Records(
-        contacts.frame.withColumns({"had_phone": fields.has("phone"), "old_role": fields.get("role").text()})
-    )
+    before = contacts.with_metadata(had_phone=fields.has("phone"), old_role=fields.get("role").text())
     edited = before.with_fields(
         fields.remove(["role"]).set({"status": F.lit("migrated"), "source_job": F.col("job_id")})
     )
@@ -192,7 +190,7 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     done = fields_as_text(apply_chain(read_contacts(spark, data_dir).passing(), chain, step_column="failed_stage"))
     field_names = F.when(F.isnull("stage"), done.fields.names()).alias("field_names")
-    return _blank_failed(done).select("record_id", "failed_stage", "error", field_names, "fields.*")
+    return blank_failed(done).select("record_id", "failed_stage", "error", field_names, "fields.*")
 
 
 def transform_batch_atomic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -211,5 +209,6 @@ def transform_batch_atomic(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
-def _blank_failed(records: Records) -> DataFrame:
+def blank_failed(records: Records) -> DataFrame:
+    """All records, with null in place of the failed ones' fields."""
     return records.frame.withColumn("fields", F.expr("IF(stage IS NULL, fields, NULL)"))

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlift.errors import require
+from recordlift.jobs.mapping import blank_failed
 from recordlift.operators.records import Records
 from recordlift.operators.transforms import invalid_value, register_transformer
 from recordlift.plans.connectors import Extract, register_loader, register_source
-from recordlift.plans.migration import migrate
+from recordlift.plans.migration import migrate, read_records
 from recordlift.sinks.loader import BatchLoader, BatchResult
-from recordlift.storage import Output, OutputFolder
+from recordlift.storage import Output, OutputFolder, materialize
 from recordlift.tables import read_distinct, read_table
 
 RANGE_SIZE = 10_000
 
+_EMAIL = r"\A[^@ ]+@[^@ ]+\z"
+_DAY = r"\A(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+
 
 def read_orders(spark: SparkSession, settings: Mapping) -> Extract:
     """A source: the ``orders`` table in the folder at ``path``, by ascending order key."""
@@ -58,22 +62,23 @@ def clean_employee(records: Records) -> Records:
 
     The metadata column ``invalid_field`` names the field at fault.
     """
-    email = f"translate(trim(fields.email), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    day = "string(fields.start_date)"
-    date = rf"IF({day} RLIKE r'\A(19|[2-9][0-9])[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\z', try_cast({day} AS date), NULL)"
-    invalid_field = rf"""CASE WHEN ({email} RLIKE r'\A[^@ ]+@[^@ ]+\z') IS NOT TRUE THEN 'email'
-                              WHEN {day} != '' AND {date} IS NULL THEN 'start_date' END"""
-    error = F.when(F.col("invalid_field") == "email", invalid_value("email", "not an address")).when(
-        F.col("invalid_field") == "start_date", invalid_value("start_date", "not a day in the form YYYY-MM-DD")
+    text = "string(fields.start_date)"
+    cleaned = records.with_metadata(
+        _email=F.translate(F.trim("fields.email"), string.ascii_uppercase, string.ascii_lowercase),
+        _day=F.expr(f"IF({text} RLIKE r'{_DAY}', try_cast({text} AS date), NULL)"),
     )
-    checked = Records(records.frame.withColumn("invalid_field", F.expr(invalid_field))).reject(error)
-    return checked.with_fields(checked.fields.set({"email": F.expr(email), "start_date": F.expr(date)}))
+    invalid_field = f"""CASE WHEN (_email RLIKE r'{_EMAIL}') IS NOT TRUE THEN 'email'
+                             WHEN {text} != '' AND _day IS NULL THEN 'start_date' END"""
+    error = F.when(F.col("invalid_field") == "email", invalid_value("email", "not an address"))
+    error = error.when(F.col("invalid_field") == "start_date", invalid_value("start_date", "not a day as YYYY-MM-DD"))
+    checked = cleaned.with_metadata(invalid_field=F.expr(invalid_field)).reject(error)
+    fields = checked.fields.set({"email": F.col("_email"), "start_date": F.col("_day")})
+    return checked.with_fields(fields).drop("_email", "_day")
 
 
 def custom_transformer(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Clean all employees with a transformer that the spec calls by name. Rejected ones go to ``quarantine``."""
+    """Clean all employees with a transformer that the spec calls by name. Rejected ones go to ``failures``."""
     register_transformer("clean_employee", clean_employee)
-    outputs = OutputFolder(spark, "clean-employees", out)
     employees = read_distinct(spark, data_dir, "employee_rows")
     provenance = ["source_file", "source_line"]
     spec = {
@@ -81,13 +86,10 @@ def custom_transformer(spark: SparkSession, data_dir: str, out: str | None = Non
         "source": {"type": "table", "table": employees, "order_by": "row_id", "metadata": ["row_id", *provenance]},
         "mapping": {"fields": [{"source": name, "target": name} for name in ("email", "start_date")]},
         "transform": [{"type": "clean_employee"}],
-        "target": {"type": "table", "path": outputs("target").path},
-        "audit": {"enabled": False},
-        "checkpoint": {"enabled": False},
-        "state_dir": outputs.path,
     }
-    records = migrate(spark, spec).records.frame.withColumn("fields", F.expr("IF(stage IS NULL, fields, NULL)"))
-    return records.select("row_id", "fields.email", "fields.start_date", "invalid_field", *provenance)
+    cleaned = Records(materialize(read_records(spark, spec).frame, "cleaned"))
+    OutputFolder(spark, "clean-employees", out)("failures").commit(cleaned.failures())
+    return blank_failed(cleaned).select("row_id", "fields.email", "fields.start_date", "invalid_field", *provenance)
 
 
 class CatalogLoader(BatchLoader):

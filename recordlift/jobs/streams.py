@@ -48,7 +48,7 @@ def stream_batch_delivery(spark: SparkSession, data_dir: str, out: str | None =
         records, "record_id", CONTACT_BATCH_SIZE, OutputFolder(spark, "delivery-stream", out)
     )
     record = records.fields.data_type.simpleString()
-    batches = target.read_all(f"job_id string, batch_key string, payload struct<records array<{record}>>")
+    batches = target.read_all(f"{flows.DELIVERED_BATCH}, payload struct<records array<{record}>>")
     delivered = batches.selectExpr("job_id", "batch_key", "posexplode(payload.records) AS (batch_index, record)")
     return delivered.select(
         "record.record_id", "job_id", "record.full_name", "record.email", "batch_key", "batch_index"

@@ -48,7 +48,7 @@ def fail_whole_batches(records: Records) -> Records:
     ``batch_index`` of the batch's first failure.
     """
     first_failure = F.min(F.expr("IF(stage IS NULL, NULL, batch_index)")).over(Window.partitionBy(*BATCH))
-    marked = Records(records.frame.withColumn("failed_index", first_failure))
+    marked = records.with_metadata(failed_index=first_failure)
     return marked.reject(F.expr("concat('Record ', string(failed_index), ' of the same batch failed')"))
 
 

@@ -71,7 +71,7 @@ def with_digests(records: Records, key_field: str) -> Records:
     """Add the metadata ``record_key`` and ``record_digest``, which is equal for records with equal fields."""
     fields = records.fields
     digest = F.unhex(F.sha2(fields.text(), 256))
-    return Records(records.frame.withColumns({"record_key": fields.get(key_field).text(), "record_digest": digest}))
+    return records.with_metadata(record_key=fields.get(key_field).text(), record_digest=digest)
 
 
 def skip_unchanged(records: Records, key_field: str, order: Sequence[str], loaded: DataFrame) -> Records:

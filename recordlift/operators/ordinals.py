@@ -19,6 +19,8 @@ from recordlift.storage import materialize
 BLOCK_BITS = 16
 SECTION_BITS = 24
 
+_LEAST_ID = -(2**63)
+
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], attach: DataFrame | None = None, **amounts: str
@@ -26,15 +28,16 @@ def running_totals(
     """Add, for each named SQL expression, its sum over the earlier rows of the same group.
 
     ``record_index="1"`` numbers each group's rows from 0. The last ``order`` column must be an integer, such as
-    an id or a line number, and the columns before it name what it counts within, such as a file. None of these
-    columns may be null. The result does not depend on how ``rows`` is partitioned.
+    an id or a line number, and the columns before it name what it counts within, such as a file. Only the last
+    may be null, which sorts first. The result does not depend on how ``rows`` is partitioned.
 
     ``rows`` is read twice: once in full, and once for just the columns that the totals need. ``attach`` is a table
     with one row per group whose columns are to be added too. They travel with the totals, which saves a join.
     """
     *outer, inner = order
     block = [*outer, "_block"]
-    blocked = rows.selectExpr("*", f"shiftright(bigint({inner}), {BLOCK_BITS}) AS _block", *_amount_columns(amounts))
+    block_number = f"shiftright(coalesce({inner}, {_LEAST_ID}L), {BLOCK_BITS}) AS _block"
+    blocked = rows.selectExpr("*", block_number, *_amount_columns(amounts))
     numeric = not outer or isinstance(rows.schema[outer[0]].dataType, IntegralType)
     section = f"shiftright({block[0]}, {SECTION_BITS})" if numeric else block[0]
 

@@ -153,6 +153,12 @@ class Records:
     def with_fields(self, fields: Column) -> Records:
         return Records(self.frame.withColumn("fields", fields))
 
+    def with_metadata(self, **columns: Column) -> Records:
+        return Records(self.frame.withColumns(columns))
+
+    def drop(self, *metadata: str) -> Records:
+        return Records(self.frame.drop(*metadata))
+
     def reject(self, error: Column, stage: str = TRANSFORM) -> Records:
         """Fail the passing records for which ``error`` is not null."""
         judged = self.frame.withColumn("error", F.coalesce("error", error))

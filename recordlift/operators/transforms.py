@@ -6,23 +6,27 @@ chain runs inside the stage that reads the source.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlift.errors import require
-from recordlift.functions.json_values import as_string
+from recordlift.functions.json_values import as_string, with_object
 from recordlift.functions.values import as_text, member_texts, variant_texts
 from recordlift.operators.records import Records, Transformer, Value, string_array
 from recordlift.operators.sync import NO_KEY
 from recordlift.registry import Registry
 
+# How the errors of failed records begin.
 MISSING_FIELD = "Missing required field: "
+TRANSFORM_FAILED = "Transformation failed: "
 UNMAPPED_FIELDS = "Transformation failed: Unmapped source fields: "
 
 
@@ -93,12 +97,12 @@ class FieldMapper:
         if self.unmapped_fields != "ignore":
             unmapped = F.array_except(fields.names(), string_array([mapping.keys[0] for mapping in self.mappings]))
             if self.unmapped_fields == "warn":
-                records = Records(records.frame.withColumn("unmapped", unmapped))
+                records = records.with_metadata(unmapped=unmapped)
             else:
                 errors.insert(0, unmapped_error(unmapped))
         if "defaulted" in records.metadata:
             used = [mapping.value(fields).is_empty() for mapping in winners if mapping.default is not None]
-            records = Records(records.frame.withColumn("defaulted", reduce(or_, used, F.col("defaulted"))))
+            records = records.with_metadata(defaulted=reduce(or_, used, F.col("defaulted")))
         if errors:
             records = records.reject(F.coalesce(*errors))
         return records.with_fields(F.struct(*[self._target(mapping, fields) for mapping in winners]))
@@ -179,15 +183,38 @@ def fields_as_text(records: Records) -> Records:
     return Records(frame.withColumn("fields", F.struct(*texts)).drop("_texts"))
 
 
+def per_record(function: Callable[[dict], dict]) -> Transformer:
+    """A transformer from plain Python: ``function`` takes a record's fields and returns the new ones, or raises a
+    ``ValueError`` to fail that record. It runs in Python workers, so prefer column expressions where they will do."""
+
+    def call(text: str | None) -> tuple[str | None, str | None]:
+        try:
+            return text and json.dumps(dict(function(json.loads(text))), allow_nan=False), None
+        except ValueError as error:
+            return None, f"{TRANSFORM_FAILED}{error}"
+
+    def call_batch(texts: pa.Array) -> pa.Array:
+        result_type = pa.struct({"fields": pa.string(), "error": pa.string()})
+        return pa.array(map(call, texts.to_pylist()), result_type)
+
+    def transform(records: Records) -> Records:
+        udf = F.arrow_udf(call_batch, "fields string, error string").asNondeterministic()
+        called = records.frame.withColumn("_result", udf(F.when(F.isnull("stage"), records.fields.json())))
+        parsed = Records(with_object(called.drop("fields"), "_result.fields", "fields"))
+        return parsed.reject(F.col("_result.error")).drop("_result")
+
+    return transform
+
+
 def apply_chain(records: Records, transformers: Sequence[Transformer], step_column: str | None = None) -> Records:
     """Run transformers in order. ``step_column`` receives the number, from 1, of the one that failed a record."""
     if step_column:
-        records = Records(records.frame.withColumn(step_column, F.expr("IF(stage IS NULL, NULL, 0)")))
+        records = records.with_metadata(**{step_column: F.expr("IF(stage IS NULL, NULL, 0)")})
     for number, transformer in enumerate(transformers, start=1):
         records = transformer(records)
         if step_column:
             step = F.expr(f"coalesce({step_column}, IF(stage IS NULL, NULL, {number}))")
-            records = Records(records.frame.withColumn(step_column, step))
+            records = records.with_metadata(**{step_column: step})
     return records
 
 

@@ -118,8 +118,9 @@ class Migration:
         return Result(summary, pending, self.sink, log.state)
 
     def _transform(self, extract: Extract, **metadata: Column) -> DataFrame:
-        job = {} if "job_id" in extract.records.metadata else {"job_id": F.lit(self.spec.job_id)}
-        return apply_chain(Records(extract.records.frame.withColumns(job | metadata)), self.transformers).frame
+        own_job = F.lit(self.spec.job_id)
+        job_id = F.coalesce("job_id", own_job) if "job_id" in extract.records.metadata else own_job
+        return apply_chain(extract.records.with_metadata(job_id=job_id, **metadata), self.transformers).frame
 
     def _number(self, spark: SparkSession, state: JobState) -> tuple[DataFrame, DataFrame]:
         """The transformed records with their numbers, and the rows that stand for rejected or empty inputs."""
@@ -196,6 +197,13 @@ def validate(spec: Mapping | JobSpec) -> Migration:
     return Migration(spec, source, build_chain(spec.steps) + key_check, SINKS.create(spec.target.get("type"), spec))
 
 
+def read_records(spark: SparkSession, spec: Mapping) -> Records:
+    """Read and transform by a spec that need not have a target, for those who store the records themselves."""
+    checked = JobSpec.from_dict(spec)
+    source, transformers = SOURCES.create(checked.source.get("type"), checked), build_chain(checked.steps)
+    return apply_chain(source(configure(spark)).records, transformers)
+
+
 def migrate(
     spark: SparkSession,
     spec: Mapping | JobSpec,

@@ -56,4 +56,4 @@ def attach_answers(records: Records, answers: DataFrame) -> Records:
     gave_up = "coalesce(concat('API request failed with status ', _status), 'Network error')"
     refused = f"IF(_outcome = 'failed', {gave_up}, _named[batch_index])"
     judged = Records(joined).reject(F.expr(halted), HALT).reject(F.expr(refused), LOAD)
-    return Records(judged.frame.drop("_outcome", "_status", "_named"))
+    return judged.drop("_outcome", "_status", "_named")

@@ -74,7 +74,7 @@ class LoaderSink(Sink):
         self.results = materialize(results, "loader-results")
         rejected = self.results.selectExpr(*BATCH, "explode(rejected) AS (batch_index, _reason)")
         judged = Records(lookup(load.records.frame, rejected, [*BATCH, "batch_index"])).reject(F.col("_reason"), LOAD)
-        return Records(judged.frame.drop("_reason"))
+        return judged.drop("_reason")
 
     def finalize(self, spark: SparkSession) -> None:
         self.loader.finalize(self.results.selectExpr(*BATCH, "explode(receipts) AS receipt"))

@@ -39,7 +39,7 @@ class TableSink(Sink):
             return load.records
         refusals = planned.failures().selectExpr(*_RECORD, "error AS _refusal")
         judged = Records(load.records.frame.join(refusals, _RECORD, "left")).reject(F.col("_refusal"), LOAD)
-        return Records(judged.frame.drop("_refusal"))
+        return judged.drop("_refusal")
 
     def _plan(self, existing: DataFrame, incoming: DataFrame, load: Load) -> Sync:
         if isinstance(self.strategy, SyncStrategy):

@@ -63,7 +63,7 @@ def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(),
     records = _records(
         lines, _splits(lines, options).selectExpr("*", f"{earlier} AS start", "0 AS file_start"), options
     )
-    records = Records(records.frame.drop("source_index"))
+    records = records.drop("source_index")
     return _reject_whole_files(records) if strict else records
 
 

@@ -159,7 +159,7 @@ def extract_unpaged(api: Api, endpoint: Endpoint, response_path: str | None = No
         located = locate_by_default(pages)
     else:
         located = locate_by_path(pages.withColumn("response_path", F.lit(response_path)))
-    return Records(page_records(located, ["job_id", "fetch_id"]).frame.drop("object_index"))
+    return page_records(located, ["job_id", "fetch_id"]).drop("object_index")
 
 
 def with_last_request(pulls: DataFrame, endpoint: Endpoint, paging: Paging) -> DataFrame:

@@ -37,11 +37,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/recordlift/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives lost executors, and read that instead."""
     path = work_folder(rows.sparkSession, f"scratch/{name}")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

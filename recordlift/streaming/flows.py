@@ -1,6 +1,7 @@
 """The streaming migrations. Each keeps its checkpoint and outputs in one folder and can be stopped at any point.
 
-None uses a watermark: a late row always counts, and how the stream is divided does not change the result.
+None uses a watermark: a late row always counts, and how the stream is divided does not change the result. See
+``run_increments`` for ``every``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from recordlift.streaming.increments import MergedTable, run_increments
 from recordlift.tracking.audit import parse_lines
 from recordlift.tracking.audit_reports import add_hourly_figures, hourly_figures
 
+DELIVERED_BATCH = "job_id string, batch_key string, record_count bigint"
+
 
 def append_records(records: Records, outputs: OutputFolder, every: str | None = None) -> Output:
     """Append a stream's passing records to the output ``target``, and its failures to ``quarantine``."""
@@ -62,14 +65,14 @@ def upsert_rows(
     has_key = F.coalesce(F.col(key) != "", F.lit(False))
 
     def merge(rows: DataFrame, label: str) -> None:
-        keyless = rows.where(~has_key).select("job_id", *version, F.lit(NO_KEY).alias("error"))
+        keyless = rows.where(~has_key).select("job_id", *version, F.lit(NO_KEY).alias("error")).distinct()
         in_parallel(
             outputs.spark,
             lambda: target.merge(latest(rows.where(has_key), job_key, version), label),
             lambda: quarantine.commit_once(keyless, label),
         )
 
-    run_increments(stream, outputs, merge, every)
+    run_increments(stream, outputs, merge, every, store=False)
     return target
 
 
@@ -83,20 +86,18 @@ def deliver_batches(
     """
     target, ledger, quarantine = outputs("target", "text"), outputs("ledger"), outputs("quarantine")
 
-    def deliver(rows: DataFrame, label: str) -> None:
-        payloads = build_payloads(assign_batches(Records(rows).passing(), [row_id], batch_size))
+    def deliver(passing: Records, label: str) -> None:
+        payloads = build_payloads(assign_batches(passing, [row_id], batch_size))
         batch_key = F.concat_ws("/", F.lit(label), "batch_number", "job_id").alias("batch_key")
-        lines = target.commit_once(
-            json_lines(payloads.select("job_id", batch_key, "record_count", "payload"), "payload"), label
-        )
-        booked = lines.select(
-            F.from_json("value", "job_id string, batch_key string, record_count bigint").alias("batch")
-        )
-        ledger.commit_once(booked.select("batch.*"), label)
+        lines = json_lines(payloads.select("job_id", batch_key, "record_count", "payload"), "payload")
+        written = target.commit_once(lines, label).select(F.from_json("value", DELIVERED_BATCH).alias("batch"))
+        ledger.commit_once(written.select("batch.*"), label)
 
     def handle(rows: DataFrame, label: str) -> None:
         in_parallel(
-            outputs.spark, lambda: deliver(rows, label), lambda: quarantine.commit_once(Records(rows).failures(), label)
+            outputs.spark,
+            lambda: deliver(Records(rows).passing(), label),
+            lambda: quarantine.commit_once(Records(rows).failures(), label),
         )
 
     run_increments(records.frame, outputs, handle, every)
@@ -119,7 +120,7 @@ def ingest_pages(pages: DataFrame, outputs: OutputFolder, every: str | None = No
     def merge(rows: DataFrame, label: str) -> None:
         in_parallel(
             outputs.spark,
-            lambda: current.merge(newest(rows.where("error IS NULL")), label),
+            lambda: current.merge(rows.where("error IS NULL"), label),
             lambda: quarantine.commit_once(rows.where("error IS NOT NULL").drop("elements"), label),
         )
 

@@ -9,32 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from recordlift.storage import Commit, Output, OutputFolder
+from recordlift.storage import Commit, Output, OutputFolder, materialize
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_increments(
-    stream: DataFrame, outputs: OutputFolder, handle: Callable[[DataFrame, str], object], every: str | None = None
+    stream: DataFrame,
+    outputs: OutputFolder,
+    handle: Callable[[DataFrame, str], object],
+    every: str | None = None,
+    store: bool = True,
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each increment of ``stream``, with its checkpoint in ``outputs``.
 
     After a stop Spark replays the unfinished increment under the same label, so ``handle`` should write with
     ``commit_once``. By default this works off what has arrived and returns; with ``every``, such as "1 minute", it
-    returns the running query.
+    returns while the query goes on.
+
+    Each increment is stored first. Parsing and state updates then happen exactly once, however many outputs are
+    written or skipped, and ``handle`` runs with adaptive execution, which a stateful stream's own session lacks. A
+    stream that merely reads columns can do without: ``store=False``.
     """
 
-    def handle_cached(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            # Filling the cache first makes the source and any state update run once, not once per output.
-            if rows.count():
-                handle(rows, f"increment-{number}")
-        finally:
-            rows.unpersist()
+    def run(rows: DataFrame, number: int) -> None:
+        handle(materialize(rows, "increment", outputs.spark) if store else rows, f"increment-{number}")
 
-    writer = stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", f"{outputs.path}/stream")
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{outputs.path}/stream")
     with _state_on_disk(stream.sparkSession):
         query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     if not every:

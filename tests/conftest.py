@@ -19,7 +19,8 @@ def spark():
         # No result may depend on the session's time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,11 +1,14 @@
 """Whole runs: specs, outputs, reruns, stops and resumes. All people, hosts and tokens are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from recordlift import BatchLoader, BatchResult, SpecError, migrate, register_loader, validate
+from recordlift.jobs.plugins import CatalogLoader
 from recordlift.plans.run_log import RunLog
 from recordlift.tracking.audit import EVENT_MEMBERS
 from recordlift.tracking.status import describe_jobs
@@ -251,3 +254,16 @@ def test_a_loader_goes_through_its_lifecycle(spark, spec, out):
     assert rows(
         stored(spark, out, "quarantine").where("stage = 'load'").select("batch_number", "batch_index")
     ) == [(1, 3)]
+
+
+def test_a_task_lost_between_two_batches_stores_each_record_once(spark, spec, out):
+    class Unlucky(CatalogLoader):
+        def load_batch(self, job_id, batch_number, records):
+            if batch_number == 2 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return CatalogLoader.load_batch(self, job_id, batch_number, records)
+
+    register_loader("unlucky", Unlucky)
+    spec["target"]["type"] = "unlucky"
+    migrate(spark, spec | {"mapping": {"fields": [{"source": "name", "target": "sku"}]}, "transform": []})
+    assert rows(stored(spark, out, "target", "json").select("sku")) == [(f"n{n}",) for n in range(7)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from recordlift import FieldFilter, FieldMap, FieldMapper, Records, SpecError, register_transformer
+from recordlift import FieldFilter, FieldMap, FieldMapper, Records, SpecError, per_record, register_transformer
 from recordlift.jobs.plugins import clean_employee
 from recordlift.operators.transforms import FieldCheck, apply_chain, build_chain
 
@@ -99,6 +99,15 @@ def test_transformers_are_found_by_name(person):
         build_chain([{"type": "nope"}])
 
 
+def test_plain_python_can_transform_or_fail_a_record(person):
+    def refuse(fields):
+        raise ValueError(f"{fields['name']} is not welcome")
+
+    assert outcome(per_record(lambda fields: {"initials": [fields["name"][0]]})(person)) == {"initials": ["A"]}
+    failed_twice = apply_chain(person, [per_record(refuse), per_record(lambda fields: fields["absent"])])
+    assert outcome(failed_twice) == "Transformation failed: Ann is not welcome"
+
+
 def test_cleaning_twice_changes_nothing_more(spark):
     table = spark.createDataFrame([(7, " Ann@X.example ", "2024-02-29")], "line int, email string, start_date string")
     once = clean_employee(Records.from_table(table, ["line"]))
