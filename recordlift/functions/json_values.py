@@ -36,7 +36,7 @@ def with_json(rows: DataFrame, text: str, name: str, wanted_type: str = "variant
     """
     # Spark's parser stops after the first value and ignores what follows. Parsing "[text,hash]" and finding
     # the hash in second place proves that the text was exactly one value.
-    signed = f"IF(contains({text}, '-0.0'), {signed_zeros(text)}, {text})"
+    signed = f"IF({text} RLIKE r'-0\\.0', {signed_zeros(text)}, {text})"
     pair = f"try_parse_json(concat('[', {signed}, ',', string(xxhash64({text})), ']')) AS _pair"
     first = f"""IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}),
                    try_variant_get(_pair, '$[0]', '{wanted_type}'), NULL)"""
@@ -66,12 +66,12 @@ def as_array(value: Column | str) -> Column:
 
 def as_string(value: Column | str) -> Column:
     """The content of a JSON string; null for any other value, numbers included."""
-    return let("value", value, "IF(schema_of_variant(value) = 'STRING', string(value), NULL)")
+    return _if_of_type(value, "STRING")
 
 
 def as_integer(value: Column | str) -> Column:
     """A JSON number without fraction or exponent that fits a bigint; null for any other value."""
-    return let("value", value, "IF(schema_of_variant(value) = 'BIGINT', bigint(value), NULL)")
+    return _if_of_type(value, "BIGINT")
 
 
 def as_count(value: Column | str) -> Column:
@@ -90,3 +90,7 @@ def value_at(root: Column | str, dotted_path: Column | str) -> Column:
     """The value reached through the object keys of a path that may differ from row to row."""
     step = F.expr(f"(value, key) -> try_variant_get(value, '$', '{OBJECT}')[key]")
     return F.call_function("aggregate", F.split(dotted_path, r"\."), root, step)
+
+
+def _if_of_type(value: Column | str, type_name: str) -> Column:
+    return F.when(F.equal_null(F.schema_of_variant(value), F.lit(type_name)), F.variant_get(value, "$", type_name))

@@ -58,7 +58,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
         json = F.to_json(json_ready(value, data_type, sort_keys=True), _JSON_OPTIONS)
         if _holds(data_type, (*_FLOATS, T.MapType, T.VariantType)):
             return variant_text(let("json", json, f"parse_json({signed_zeros('json')})"))
-        return let("json", json, _lower_case_escapes("json"))
+        return lower_case_escapes(json)
     return value.cast("string")
 
 
@@ -79,7 +79,11 @@ def member_texts(members: Column | str) -> Column:
 
 def to_json(value: Column, data_type: T.DataType) -> Column:
     """Compact JSON for a struct, map or list. Nulls are written out; NaN and the infinities become null."""
-    json = F.to_json(json_ready(value, data_type), _JSON_OPTIONS)
+    return F.to_json(json_ready(value, data_type), _JSON_OPTIONS)
+
+
+def lower_case_escapes(json: Column | str) -> Column:
+    """JSON text with the hex digits of its escapes in lower case, where Spark writes them in upper case."""
     return let("json", json, _lower_case_escapes("json"))
 
 
@@ -149,4 +153,4 @@ def _keys_by_code_point(json: str) -> str:
 def _lower_case_escapes(json: str) -> str:
     pieces = rf"regexp_extract_all({json}, r'\\u.{{4}}|\\.|[^\\]++', 0)"
     lowered = rf"array_join(transform({pieces}, piece -> IF(startswith(piece, r'\u'), lower(piece), piece)), '')"
-    return rf"IF(contains({json}, r'\u00'), {lowered}, {json})"
+    return rf"IF({json} RLIKE r'\\u00', {lowered}, {json})"

@@ -35,7 +35,7 @@ def audit_write_events(spark: SparkSession, data_dir: str, out: str | None = Non
     earlier = len(trail.commits())
     migrate(spark, spec)
     lines = trail.read(trail.commits()[earlier:]).withColumnRenamed("value", "raw_line")
-    return parse_lines(lines, with_record_data=True).selectExpr(
+    return parse_lines(lines, [*MEMBERS, "record_data"]).selectExpr(
         "job_id",
         "event_type",
         "coalesce(record_index, batch_number, 0) AS event_number",

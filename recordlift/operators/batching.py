@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordlift.functions.values import lower_case_escapes
 from recordlift.operators.ordinals import running_totals
 from recordlift.operators.records import Records
 
@@ -56,8 +57,9 @@ def build_payloads(records: Records, **aggregates: Column) -> DataFrame:
     """One row per batch with ``record_count`` and ``payload``, the text ``{"records":[...]}`` in source order."""
     entries = records.passing().frame.withColumn("_json", records.fields.json())
     in_order = "sort_array(collect_list(struct(batch_index, _json)))._json"
-    return entries.groupBy(*BATCH).agg(
+    batches = entries.groupBy(*BATCH).agg(
         F.count("*").alias("record_count"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         F.expr(f"""concat('{{"records":[', array_join({in_order}, ','), ']}}') AS payload"""),
     )
+    return batches.withColumn("payload", lower_case_escapes("payload"))

@@ -32,6 +32,7 @@ def link_records(
         .groupBy(*combination)
         .agg(F.min(row_id).alias("first_record"), F.count("*").alias("records"))
     )
+    combinations = materialize(combinations, "combinations")
     named, firsts = combinations, [f"first_{name}" for name in identifiers]
     for name, first in zip(identifiers, firsts):
         values = combinations.where(f"{name} != ''").groupBy("job_id", name)

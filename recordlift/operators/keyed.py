@@ -35,11 +35,11 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregate
 
     This is an aggregation, so each task reduces a hot key to one row before anything is shuffled.
     """
+    rank = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
     others = [quoted(name) for name in rows.columns if name not in by]
-    rank = F.struct(*order) if len(order) > 1 else order[0]
-    extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    winners = rows.groupBy(*by).agg(F.max_by(F.struct(*others), rank).alias("_latest"), *extra)
-    return winners.select(*by, "_latest.*", *aggregates)
+    # One aggregate per column, rather than one for the row, lets Spark drop the columns that nobody reads.
+    winner = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in others]
+    return rows.groupBy(*by).agg(*winner, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

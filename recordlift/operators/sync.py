@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.errors import require
-from recordlift.operators.keyed import latest, lookup, quoted
+from recordlift.operators.keyed import latest, lookup, quoted, without_repeats
 from recordlift.storage import materialize
 
 NO_KEY = "Record has no sync key"
@@ -65,10 +65,14 @@ class Sync:
         overwritten = decisions.where("sync_outcome = 'updated'").select(*_KEY)
         return Sync(self.existing, self.incoming, self.order, decisions, overwritten)
 
-    def target(self) -> DataFrame:
-        """The target afterwards; ``sync_outcome`` says whether a row was 'kept', 'inserted' or 'updated'."""
+    def target(self, repeats: str | None = None) -> DataFrame:
+        """The target afterwards; ``sync_outcome`` says whether a row was 'kept', 'inserted' or 'updated'.
+
+        Repeated incoming rows matter only to a full sync. If there may be any, name their id column as ``repeats``.
+        """
         kept = lookup(self.existing.where("sync_strategy IS DISTINCT FROM 'full'"), self.overwritten_keys, _KEY, "anti")
         in_full = self.incoming.where("sync_strategy = 'full'").withColumn("sync_outcome", F.lit("inserted"))
+        in_full = without_repeats(in_full, repeats) if repeats else in_full
         by_key = self.decisions.where("sync_outcome IN ('inserted', 'updated')").drop("sync_held_by")
         kept = kept.withColumn("sync_outcome", F.lit("kept"))
         return in_full.unionByName(by_key).unionByName(kept, allowMissingColumns=True).drop(*_WORKING_COLUMNS)

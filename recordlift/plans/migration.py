@@ -152,10 +152,12 @@ class Migration:
         if extract.latest_only:
             input_id, competing = extract.order[0], f"({extract.latest_only}) AND NOT {rejected}"
             newest = rows.where(competing).groupBy("job_id").agg(F.max(input_id).alias("_newest"))
-            return lookup(rows, newest, ["job_id"]).where(f"NOT ({competing}) OR {input_id} = _newest").drop("_newest")
+            marked = lookup(rows, materialize(newest, "newest-inputs"), ["job_id"])
+            return marked.where(f"NOT ({competing}) OR {input_id} = _newest").drop("_newest")
         if self.spec.sync.mode == "full" and len(extract.order) > 1:
             stopped = rows.where(rejected).selectExpr("job_id", "true AS _stopped").distinct()
-            return lookup(rows, stopped, ["job_id"]).where(f"{rejected} OR _stopped IS NULL").drop("_stopped")
+            marked = lookup(rows, materialize(stopped, "stopped-jobs"), ["job_id"])
+            return marked.where(f"{rejected} OR _stopped IS NULL").drop("_stopped")
         return rows
 
     def _plan_parts(self, records: DataFrame, inputs: DataFrame, saved: DataFrame) -> DataFrame:
@@ -183,7 +185,8 @@ class Migration:
         part = self.spec.part
         offsets = parts.where("start != 'refused'").select(*part, "last_offset", "last_batch")
         first_left = records.selectExpr(*part, "record_index AS last_offset", "passed_before AS passed_earlier")
-        left = lookup(records, offsets.join(first_left, [*part, "last_offset"], "left"), part, "inner")
+        offsets = materialize(offsets.join(first_left, [*part, "last_offset"], "left"), "offsets")
+        left = lookup(records, offsets, part, "inner")
         place = f"last_batch * {_batch_size(self.spec)} + passed_before - coalesce(passed_earlier, 0)"
         pending = left.where("record_index >= last_offset").withColumn("passed_before", F.expr(place))
         return self._from_start(materialize(pending.select(*records.columns), "pending"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordlift.operators.records import LOAD, Records
 from recordlift.operators.sync import Sync, SyncStrategy, sync, sync_per_job
 from recordlift.sinks.base import Load, Sink
-from recordlift.storage import Output
+from recordlift.storage import Output, materialize
 
 _RECORD = ["job_id", "record_index"]
 
@@ -37,7 +37,7 @@ class TableSink(Sink):
         self.table = output.commit(planned.target())
         if not may_refuse:
             return load.records
-        refusals = planned.failures().selectExpr(*_RECORD, "error AS _refusal")
+        refusals = materialize(planned.failures().selectExpr(*_RECORD, "error AS _refusal"), "refusals")
         judged = Records(load.records.frame.join(refusals, _RECORD, "left")).reject(F.col("_refusal"), LOAD)
         return judged.drop("_refusal")
 

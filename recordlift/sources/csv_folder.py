@@ -1,7 +1,7 @@
 """Read delimited files from a path: a file, a folder or a glob. The rules are those of ``delimited``.
 
 Small files are read one per task. A large file is read in splits by many tasks, which is possible as long as no cell
-holds a line break. Its records are not shuffled to number them: a first scan counts the lines of each split, and a
+holds a line break. Its records need no shuffle to be numbered: a first scan counts the lines of each split, and a
 record's place is then the total of the splits before its own plus its place in that split.
 """
 
@@ -18,12 +18,16 @@ from recordlift.functions.binding import computed_once
 from recordlift.operators.keyed import lookup
 from recordlift.operators.ordinals import running_totals
 from recordlift.operators.records import EXTRACT, REJECTED_INPUT, Records
+from recordlift.session import byte_setting
 from recordlift.sources.delimited import FIELDS_OF_CELLS, MALFORMED, read_files
 
 # Charsets in which a line break can be found by its bytes alone.
 SPLITTABLE_CHARSETS = ("utf-8", "iso-8859-1")
 LARGEST_WHOLE_FILE = 128 * 1024 * 1024
 
+# A split is described in a few hundred bytes, and by default this many of them cover 128 TB.
+MOST_BROADCAST_SPLITS = 1_000_000
+
 _SPLIT = ["source_file", "split"]
 _IN_FILE = "OVER (PARTITION BY source_file ORDER BY split)"
 
@@ -59,11 +63,9 @@ def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(),
         return read_files(_with_options(files, options), strict)
 
     lines = _lines(spark, path, options)
-    earlier = f"sum(records) {_IN_FILE} - records - {options.skip_rows}"
-    records = _records(
-        lines, _splits(lines, options).selectExpr("*", f"{earlier} AS start", "0 AS file_start"), options
-    )
-    records = records.drop("source_index")
+    start = f"sum(records) {_IN_FILE} - records - {options.skip_rows} AS start"
+    splits = _splits(lines, options).selectExpr("*", start, "0 AS file_start")
+    records = _records(lines, _broadcast_if_few(splits, files), options).drop("source_index")
     return _reject_whole_files(records) if strict else records
 
 
@@ -76,7 +78,8 @@ def read_csv_folder(spark: SparkSession, path: str, options: CsvOptions = CsvOpt
     lines = _lines(spark, path, options)
     splits = running_totals(_splits(lines, options), [], _SPLIT, start="records")
     splits = splits.withColumn("start", F.col("start") - options.skip_rows)
-    return _records(lines, splits.selectExpr("*", f"greatest(first(start) {_IN_FILE}, 0) AS file_start"), options)
+    splits = splits.selectExpr("*", f"greatest(first(start) {_IN_FILE}, 0) AS file_start")
+    return _records(lines, _broadcast_if_few(splits, spark.read.load(path, "binaryFile")), options)
 
 
 def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> int:
@@ -91,6 +94,13 @@ def _is_split(files: DataFrame, options: CsvOptions) -> bool:
     return options.multiline is False or not files.where(F.col("length") > LARGEST_WHOLE_FILE).isEmpty()
 
 
+def _broadcast_if_few(splits: DataFrame, files: DataFrame) -> DataFrame:
+    """Spark would shuffle all lines before it learns how small ``splits`` is, but the file sizes tell in advance."""
+    split_bytes = byte_setting(files.sparkSession, "spark.sql.files.maxPartitionBytes")
+    most_splits = files.selectExpr(f"sum(length div {split_bytes} + 1)").first()[0] or 0
+    return F.broadcast(splits) if most_splits <= MOST_BROADCAST_SPLITS else splits
+
+
 def _with_options(files: DataFrame, options: CsvOptions) -> DataFrame:
     return files.select(
         F.col("_metadata.file_path").alias("source_file"),

@@ -38,7 +38,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which survives lost executors, and read that instead."""
+    """Compute ``rows`` once into a scratch table, which survives lost executors, and read that instead.
+
+    Spark knows a stored table's size, so it can broadcast a small one without first shuffling the other side of a join.
+    """
     path = work_folder(rows.sparkSession, f"scratch/{name}")
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

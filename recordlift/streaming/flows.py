@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.operators.batching import assign_batches, build_payloads
-from recordlift.operators.keyed import latest, lookup, without_repeats
+from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.records import Records
 from recordlift.operators.sync import NO_KEY
 from recordlift.sinks.folder import json_lines
 from recordlift.sources.pages import REQUEST, locate_by_path
 from recordlift.storage import Output, OutputFolder, in_parallel
 from recordlift.streaming.increments import MergedTable, run_increments
-from recordlift.tracking.audit import parse_lines
+from recordlift.tracking.audit import parse_events
 from recordlift.tracking.audit_reports import add_hourly_figures, hourly_figures
 
 DELIVERED_BATCH = "job_id string, batch_key string, record_count bigint"
@@ -130,8 +130,7 @@ def ingest_pages(pages: DataFrame, outputs: OutputFolder, every: str | None = No
 
 def follow_audit(lines: DataFrame, outputs: OutputFolder, every: str | None = None) -> MergedTable:
     """Keep ``progress``, the hourly figures of each job, current from a stream of audit lines."""
-    events = parse_lines(lines).where("is_event")
-    events = without_repeats(events.select("line_id", "job_id", "event_type", "event_time", "success_count"), "line_id")
+    events = parse_events(lines.drop("log_file"), members=["success_count"])
 
     def figures(rows: DataFrame) -> DataFrame:
         return add_hourly_figures(hourly_figures(rows))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.binding import computed_once
-from recordlift.functions.json_values import as_integer, as_string, member, with_object
+from recordlift.functions.json_values import as_integer, as_string, with_json
 from recordlift.functions.times import format_timestamp, parse_timestamp, utc_now
 from recordlift.operators.keyed import without_repeats
 
@@ -36,35 +39,37 @@ def event_lines(rows: DataFrame, event_type: str, record_data: Column | None = N
     return rows.select(line.alias("value"))
 
 
-def parse_lines(lines: DataFrame, with_record_data: bool = False) -> DataFrame:
-    """Replace ``raw_line`` by typed columns: ``event_type``, ``job_id``, ``event_time`` (UTC) and all ``MEMBERS``.
+def parse_lines(lines: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
+    """Replace ``raw_line`` by typed columns: ``event_type``, ``job_id``, ``event_time`` (UTC) and ``members``.
 
     A line is an event if it is a JSON object with the strings type and job_id and a valid timestamp; ``is_event``
     tells. Absent and mistyped members, such as numbers in quotes, are null.
     """
     metadata = [name for name in lines.columns if name != "raw_line"]
+    names = ["type", "job_id", "timestamp", *members]
+    parsed = with_json(lines, "raw_line", "line", f"struct<{', '.join(f'{name} variant' for name in names)}>")
     head = F.struct(
-        as_string(member("members", "type")).alias("event_type"),
-        as_string(member("members", "job_id")).alias("job_id"),
-        parse_timestamp(as_string(member("members", "timestamp"))).alias("event_time"),
+        as_string("line.type").alias("event_type"),
+        as_string("line.job_id").alias("job_id"),
+        parse_timestamp(as_string("line.timestamp")).alias("event_time"),
     )
-    return computed_once(with_object(lines, "raw_line", "members"), "head", head).select(
+    readers = dict.fromkeys(TEXT_MEMBERS, as_string) | {"record_data": F.to_json}
+    return computed_once(parsed, "head", head).select(
         *metadata,
         "head.*",
-        *[(as_string if name in TEXT_MEMBERS else as_integer)(member("members", name)).alias(name) for name in MEMBERS],
-        *([F.to_json(member("members", "record_data")).alias("record_data")] if with_record_data else []),
+        *[readers.get(name, as_integer)(f"line.{name}").alias(name) for name in members],
         F.expr("head.event_type IS NOT NULL AND head.job_id IS NOT NULL AND head.event_time IS NOT NULL AS is_event"),
     )
 
 
-def parse_events(lines: DataFrame, *event_types: str) -> DataFrame:
-    """The events among ``lines``, of the given types or of all, with each ``line_id`` once.
+def parse_events(lines: DataFrame, event_types: Sequence[str] = (), members: Sequence[str] = ()) -> DataFrame:
+    """The events among ``lines``, of the given types or of all, each once and with the ``members`` asked for.
 
     Lines are parsed before repeats are removed, so the shuffle carries only the columns that a report uses.
     """
     wanted = F.col("is_event")
     if event_types:
         # A line can only be of a type if it spells that type out or uses an escape, which is cheap to test.
-        lines = lines.where(" OR ".join(f"contains(raw_line, r'{text}')" for text in (*event_types, "\\u")))
+        lines = lines.where(" OR ".join(f"raw_line RLIKE r'{re.escape(text)}'" for text in (*event_types, "\\u00")))
         wanted &= F.col("event_type").isin(*event_types)
-    return without_repeats(parse_lines(lines).where(wanted).drop("is_event"), "line_id")
+    return without_repeats(parse_lines(lines, members).where(wanted).drop("is_event"), "line_id")

@@ -34,7 +34,7 @@ def counts_by_type(lines: DataFrame) -> DataFrame:
 
 def failures_since(lines: DataFrame, moment: datetime) -> DataFrame:
     """The record failures and job errors later than ``moment``, a UTC time."""
-    failures = parse_events(lines, "record_failure", "job_error")
+    failures = parse_events(lines, ["record_failure", "job_error"], ["record_index", "record_id", "error"])
     recent = failures.where(f"event_time > TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
     return recent.select(
         "line_id", "log_file", "job_id", "event_type", "event_time", "record_index", "record_id", "error"
@@ -43,7 +43,7 @@ def failures_since(lines: DataFrame, moment: datetime) -> DataFrame:
 
 def failures_by_error(lines: DataFrame) -> DataFrame:
     """Per error text: its record failures, their jobs, the first line, and its share of all failures in percent."""
-    failures = parse_events(lines, "record_failure")
+    failures = parse_events(lines, ["record_failure"], ["error"])
     errors = failures.groupBy(F.coalesce("error", F.lit(UNKNOWN_ERROR)).alias("error")).agg(
         F.count("*").alias("failure_count"),
         F.count_distinct("job_id").alias("job_count"),
@@ -55,9 +55,9 @@ def failures_by_error(lines: DataFrame) -> DataFrame:
 
 def failed_records(lines: DataFrame) -> DataFrame:
     """Per job and record id that ever failed: its failures, the last of them, and whether no success came after."""
-    outcomes = parse_events(lines, "record_failure", "record_success").where("record_id IS NOT NULL")
+    outcomes = parse_events(lines, ["record_failure", "record_success"], ["record_id", "error"])
     failure_line = "IF(event_type = 'record_failure', line_id, NULL)"
-    records = outcomes.groupBy("job_id", "record_id").agg(
+    records = outcomes.where("record_id IS NOT NULL").groupBy("job_id", "record_id").agg(
         F.expr(f"count({failure_line}) AS failure_count"),
         F.expr(f"max({failure_line}) AS last_line_id"),
         F.expr(f"max_by(error, {failure_line}) AS last_error"),
@@ -68,11 +68,9 @@ def failed_records(lines: DataFrame) -> DataFrame:
 
 def run_history(lines: DataFrame) -> DataFrame:
     """One row per run, that is a job_start and the job's events up to the next one: how it ended and what it loaded."""
-    events = parse_events(lines, "job_start", "batch_complete", "record_failure", "job_complete", "job_error")
-    counts = ("success_count", "total_success", "total_failed")
-    events = materialize(
-        events.select("line_id", "job_id", "event_type", "event_time", "source_type", *counts), "events"
-    )
+    types = ["job_start", "batch_complete", "record_failure", "job_complete", "job_error"]
+    members = ["source_type", "success_count", "total_success", "total_failed"]
+    events = materialize(parse_events(lines.drop("log_file"), types, members), "events")
     is_start = "event_type = 'job_start'"
     numbered = running_totals(events, ["job_id"], ["line_id"], earlier_starts=is_start)
     ending = "struct(event_type, event_time, total_success, total_failed)"
