@@ -6,9 +6,10 @@ import argparse
 import inspect
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recordlift.errors import SpecError, require
 from recordlift.jobs import ready_made_jobs
@@ -16,6 +17,7 @@ from recordlift.plans.migration import Migration, validate
 from recordlift.plans.run_log import JobState
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
+from recordlift.storage import scratch_scope
 from recordlift.tracking import status
 
 EXIT_OK = 0
@@ -68,13 +70,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _migrate(options: argparse.Namespace) -> int:
     migration = _checked(options.config)
-    if options.dry_run:
-        preview = migration.preview(build_session())
-        _show(options, preview.summary(), preview.failures())
-        return EXIT_OK
-    result = migration.run(build_session(), options.resume, options.only_range)
+    with _session() as spark:
+        if options.dry_run:
+            preview = migration.preview(spark)
+            _show(options, preview.summary(), preview.failures())
+            return EXIT_OK
+        result = migration.run(spark, options.resume, options.only_range)
     _show(options, result.summary.drop("resume_offset", "total_success", "total_failed", "total_processed"))
-    if result.summary.where("failed + rejected_inputs > 0 OR error IS NOT NULL").isEmpty():
+    if result.summary.where("total_failed + rejected_inputs > 0 OR error IS NOT NULL").isEmpty():
         return EXIT_OK
     print(f"Not everything was loaded; see {result.state.quarantine.path}", file=sys.stderr)
     return EXIT_INCOMPLETE
@@ -88,34 +91,38 @@ def _validate(options: argparse.Namespace) -> int:
 
 
 def _status(options: argparse.Namespace) -> int:
-    if options.config:
-        spec = JobSpec.from_dict(load_spec(options.config, os.environ))
-        checkpoints = JobState(build_session(), spec).status()
-    else:
-        files = status.read_checkpoint_files(build_session(), options.folder or options.checkpoint)
-        checkpoints = status.parse_checkpoints(status.only_json(files) if options.folder else files)
-    detailed = options.job_id or options.checkpoint
-    _show(
-        options,
-        status.describe_jobs(checkpoints, options.job_id)
-        if detailed
-        else status.list_jobs(checkpoints).orderBy("list_rank"),
-    )
+    with _session() as spark:
+        if options.config:
+            checkpoints = JobState(spark, JobSpec.from_dict(load_spec(options.config, os.environ))).status()
+        else:
+            files = status.read_checkpoint_files(spark, options.folder or options.checkpoint)
+            checkpoints = status.parse_checkpoints(status.only_json(files) if options.folder else files)
+        if options.job_id or options.checkpoint:
+            _show(options, status.describe_jobs(checkpoints, options.job_id))
+        else:
+            _show(options, status.list_jobs(checkpoints).orderBy("list_rank"))
     return EXIT_OK
 
 
 def _run(options: argparse.Namespace) -> int:
     job = ready_made_jobs()[options.job]
     require(not options.out or "out" in inspect.signature(job).parameters, f"{options.job} has no outputs; use --save")
-    spark = build_session()
-    result = job(spark, options.data, **({"out": options.out} if options.out else {}))
-    if options.save:
-        result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
-    _show(options, result)
+    with _session() as spark:
+        result = job(spark, options.data, **({"out": options.out} if options.out else {}))
+        if options.save:
+            result.write.parquet(options.save)
+            result = spark.read.parquet(options.save)
+        _show(options, result)
     return EXIT_OK
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = build_session()
+    with scratch_scope(spark):
+        yield spark
+
+
 def _checked(path: str) -> Migration:
     return validate(load_spec(path, os.environ))
 

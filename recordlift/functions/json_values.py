@@ -93,4 +93,4 @@ def value_at(root: Column | str, dotted_path: Column | str) -> Column:
 
 
 def _if_of_type(value: Column | str, type_name: str) -> Column:
-    return F.when(F.equal_null(F.schema_of_variant(value), F.lit(type_name)), F.variant_get(value, "$", type_name))
+    return F.when(F.equal_null(F.schema_of_variant(value), F.lit(type_name)), F.try_variant_get(value, "$", type_name))

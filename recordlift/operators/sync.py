@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.errors import require
+from recordlift.functions.json_values import member
 from recordlift.operators.keyed import latest, lookup, quoted, without_repeats
 from recordlift.storage import materialize
 
@@ -114,7 +115,7 @@ def sync(
     replace: DataFrame | None = None,
     existing_id: str | None = None,
 ) -> Sync:
-    """Sync with one strategy for all jobs.
+    """Sync with one strategy for all jobs. The key field is a column, or else a member of the map ``fields``.
 
     A full sync deletes the rows that match ``replace`` in all of its columns. By default these are the jobs in
     ``incoming``; name them yourself if a job that delivered no records is to be emptied too.
@@ -122,13 +123,14 @@ def sync(
     if strategy.mode == "full":
         replace = incoming.select("job_id") if replace is None else replace
         existing = lookup(existing, replace.distinct().withColumn("sync_strategy", F.lit("full")), replace.columns)
-        key = "string(NULL) AS sync_key"
+        key = F.lit(None)
     else:
-        require(strategy.key_field in incoming.columns, f"The records have no key field '{strategy.key_field}'")
+        is_column = strategy.key_field in incoming.columns
+        require(is_column or "fields" in incoming.columns, f"The records have no key field '{strategy.key_field}'")
         existing = existing.withColumn("sync_strategy", F.lit(strategy.name))
-        key = f"string({quoted(strategy.key_field)}) AS sync_key"
-    incoming = incoming.selectExpr("*", f"'{strategy.name}' AS sync_strategy", key)
-    return _plan(existing.selectExpr("*", key), incoming, order, existing_id)
+        key = F.col(quoted(strategy.key_field)) if is_column else member("fields", strategy.key_field)
+    incoming = incoming.withColumns({"sync_strategy": F.lit(strategy.name), "sync_key": key.cast("string")})
+    return _plan(existing.withColumn("sync_key", key.cast("string")), incoming, order, existing_id)
 
 
 def sync_per_job(

@@ -87,7 +87,8 @@ def api_source(spec: JobSpec) -> Source:
     kind, path = pagination.get("type") or "", pagination.get("response_path") or settings.get("response_path")
     require(kind == "none" or path, "Pagination response_path cannot be empty")
     path = "" if path == "." else path
-    paging = None if kind == "none" else from_settings(Paging, {**pagination, "kind": kind, "response_path": path})
+    pagination = {"next_cursor_path": pagination.get("cursor_path"), **pagination, "kind": kind, "response_path": path}
+    paging = None if kind == "none" else from_settings(Paging, pagination)
     responses = settings.get("responses")
     latest_only = None if responses is None else _if_full(spec)
 

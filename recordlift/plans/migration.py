@@ -45,7 +45,7 @@ class Preview:
         return assign_batches(records, self.order, self.spec.batch_size, self.spec.batch_sizes).passing()
 
     def failures(self) -> DataFrame:
-        return self.rows.failures()
+        return self.rows.failures().drop("defaulted")
 
     def payloads(self) -> DataFrame:
         return build_payloads(self.records())

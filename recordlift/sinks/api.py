@@ -46,10 +46,9 @@ class ApiSink(Sink):
 
 def attach_answers(records: Records, answers: DataFrame) -> Records:
     """The records of the answered batches, failed where the target refused the batch or named the record."""
-    named = reported_failures(answers, BATCH).groupBy(*BATCH, "batch_index").agg(
-        F.expr("min_by(error, item_position) AS error")
-    )
-    named = named.groupBy(*BATCH).agg(F.expr("map_from_entries(collect_list(struct(batch_index, error))) AS _named"))
+    reported = reported_failures(answers, BATCH).groupBy(*BATCH, "batch_index")
+    first_errors = reported.agg(F.expr("min_by(error, item_position) AS error")).groupBy(*BATCH)
+    named = first_errors.agg(F.expr("map_from_entries(collect_list(struct(batch_index, error))) AS _named"))
     verdicts = answers.selectExpr(*BATCH, "outcome AS _outcome", "string(http_status) AS _status")
     joined = lookup(records.frame, verdicts.join(named, list(BATCH), "left"), BATCH, "inner")
     halted = "IF(_outcome = 'auth', concat('Authentication failed with status ', _status), NULL)"

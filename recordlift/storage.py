@@ -1,17 +1,21 @@
 """Where jobs write: scratch tables in the cluster's shared folder, and outputs that commit atomically.
 
-Nothing here overwrites or deletes. Every write goes to a new subfolder and counts only once Spark has put
-its ``_SUCCESS`` marker there, so a run that stops midway leaves readers with the previous content.
+No output is ever overwritten or deleted. Every write goes to a new subfolder and counts only once Spark has put its
+``_SUCCESS`` marker there, so a run that stops midway leaves readers with the previous content.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ from pyspark.sql.types import StructType
 
 Schema = StructType | str | None
 
+_COMMIT_MARKER = re.compile(r"/((\d+)\.([^./]+)\.\w+)/_SUCCESS")
+_scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -44,9 +51,25 @@ def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None)
     """
     path = work_folder(rows.sparkSession, f"scratch/{name}")
     rows.write.parquet(path)
+    if (made := _scratch_made.get()) is not None:
+        made.append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that ``materialize`` made inside. Use any result that reads them before."""
+    made: list[str] = []
+    outer = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(outer)
+        for path in made:
+            file_system, folder = _locate(spark, path)
+            file_system.delete(folder, True)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
@@ -56,7 +79,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -80,14 +103,12 @@ class Output:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*.*.*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = []
-        for marker in file_system.globStatus(markers) or []:
-            folder = marker.getPath().getParent().getName()
-            number, label, _ = folder.split(".")
-            found.append(Commit(int(number), label, f"{self.path}/{folder}"))
-        return sorted(found)
+        file_system, pattern = _locate(self.spark, f"{self.path}/*/_SUCCESS")
+        java = self.spark._jvm
+        # One text for the whole listing, as a stream may have thousands of commits and each call to the JVM is slow.
+        markers = java.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        found = _COMMIT_MARKER.findall(java.org.apache.commons.lang3.ArrayUtils.toString(markers))
+        return sorted(Commit(int(number), label, f"{self.path}/{folder}") for folder, number, label in found)
 
     def commit(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Write ``rows`` as the next commit and return them as stored."""
@@ -140,3 +161,9 @@ class OutputFolder:
         """Commit several Parquet outputs side by side and return them as stored."""
         writes = [lambda name=name: self(name).commit(tables[name]) for name in tables]
         return dict(zip(tables, in_parallel(self.spark, *writes)))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which serve local folders, HDFS and object stores alike."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from recordlift.storage import Commit, Output, OutputFolder, materialize
+from recordlift.storage import Commit, Output, OutputFolder, materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,7 +34,8 @@ def run_increments(
     """
 
     def run(rows: DataFrame, number: int) -> None:
-        handle(materialize(rows, "increment", outputs.spark) if store else rows, f"increment-{number}")
+        with scratch_scope(outputs.spark):
+            handle(materialize(rows, "increment", outputs.spark) if store else rows, f"increment-{number}")
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{outputs.path}/stream")
     with _state_on_disk(stream.sparkSession):

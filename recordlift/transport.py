@@ -55,6 +55,9 @@ def send_http(request: Request) -> Response:
         except urllib.error.HTTPError as refusal:
             answer = refusal
         with answer:
+            if body is not None and answer.url != address:
+                # A redirect turns a POST into a GET without body, so a success there would have stored nothing.
+                return Response(http.client.FOUND.value)
             return Response(answer.status, answer.read().decode(errors="replace"), answer.headers.get("Retry-After"))
     except (OSError, http.client.HTTPException):
         return Response(None)

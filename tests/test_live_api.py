@@ -2,10 +2,10 @@
 
 import io
 import json
-import urllib.error
 import urllib.request
-from email.message import Message
+from email import message_from_string
 from itertools import pairwise
+from types import SimpleNamespace
 from urllib.response import addinfourl
 
 import pytest
@@ -170,24 +170,34 @@ def test_a_lane_that_fell_behind_does_not_catch_up_in_a_burst():
     assert [pacer.wait() for _ in range(3)] == [60_100, 60_300, 60_500]
 
 
-def test_http_transport_builds_the_request_and_reads_every_kind_of_answer(monkeypatch):
-    headers, calls = Message(), []
-    headers["Retry-After"] = "5"
-    answers = [
-        addinfourl(io.BytesIO("é".encode()), Message(), "", 200),
-        urllib.error.HTTPError("", 429, "", headers, io.BytesIO(b"slow down")),
-        TimeoutError(),
-    ]
+@pytest.fixture
+def network(monkeypatch):
+    """Takes the place of the socket below ``urllib``: it notes ``calls`` and gives the prepared ``answers``."""
+    fake = SimpleNamespace(calls=[], answers=[])
 
-    def open_url(call, timeout):
-        calls.append((call.get_method(), call.full_url, call.data, call.get_header("X-key"), timeout))
-        if isinstance(answer := answers.pop(0), Exception):
-            raise answer
+    def open_url(_handler, call):
+        fake.calls.append((call.get_method(), call.full_url, call.data, call.get_header("X-key"), call.timeout))
+        status, body, headers = fake.answers.pop(0)
+        if status is None:
+            raise TimeoutError
+        answer = addinfourl(io.BytesIO(body.encode()), message_from_string(headers), call.full_url, status)
+        answer.msg = ""
         return answer
 
-    monkeypatch.setattr(urllib.request, "urlopen", open_url)
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", open_url)
+    return fake
+
+
+def test_http_transport_builds_the_request_and_reads_every_kind_of_answer(network):
+    network.answers = [(200, "é", ""), (429, "slow down", "Retry-After: 5"), (None, "", "")]
     request = Request("POST", "https://api.example/p?a=1&at=0", {"X-Key": "k"}, {"at": "b c"}, "{}")
-    assert [send_http(request) for _ in range(3)] == [
-        Response(200, "é"), Response(429, "slow down", "5"), Response(None)
-    ]
-    assert calls[0] == ("POST", "https://api.example/p?a=1&at=b+c", b"{}", "k", 30)
+    expected = [Response(200, "é"), Response(429, "slow down", "5"), Response(None)]
+    assert [send_http(request) for _ in range(3)] == expected
+    assert network.calls[0] == ("POST", "https://api.example/p?a=1&at=b+c", b"{}", "k", 30)
+
+
+@pytest.mark.parametrize(("method", "body", "status"), [("GET", None, 200), ("POST", "{}", 302)])
+def test_a_redirect_gets_no_credentials_and_accepts_no_batch(network, method, body, status):
+    network.answers = [(302, "", "Location: https://elsewhere.example/"), (200, "", "")]
+    assert send_http(Request(method, "https://api.example/p", {"X-Key": "k"}, body=body)).status == status
+    assert [call[3] for call in network.calls] == ["k", None]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from recordlift import BatchLoader, BatchResult, SpecError, migrate, register_loader, validate
+from recordlift import BatchLoader, BatchResult, SpecError, migrate, per_record, register_loader, validate
 from recordlift.jobs.plugins import CatalogLoader
 from recordlift.plans.run_log import RunLog
 from recordlift.tracking.audit import EVENT_MEMBERS
@@ -135,6 +135,12 @@ def test_fields_may_have_any_name(spark, spec):
     assert [table.orderBy("record_index").first()[name] for name in names] == ["p0@x"] * 5
 
 
+def test_records_without_a_fixed_schema_sync_by_a_member(spark, spec):
+    spec |= {"transform": [per_record(lambda fields: {"email": fields["email"][0], "size": len(fields)})]}
+    table = migrate(spark, spec | {"sync": BY_EMAIL}).sink.table
+    assert rows(table.selectExpr("to_json(fields)")) == [('{"email":"b","size":2}',), ('{"email":"p","size":2}',)]
+
+
 def test_a_dry_run_shows_everything_and_writes_nothing(spark, spec, out):
     preview = migrate(spark, spec, dry_run=True)
     assert tuple(preview.summary().first()) == ("people", 7, 0, 1, 6, 0, 3, 2)

@@ -1,11 +1,13 @@
 """Outputs commit atomically, and scratch data goes to the cluster's shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
-from recordlift.storage import Output, materialize, shared_folder
+from recordlift.storage import Output, in_parallel, materialize, scratch_scope, shared_folder
 from tests.helpers import rows
 
 
@@ -37,6 +39,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside(spark, out):
+    earlier = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, lambda: materialize(earlier, "numbers"))
+        kept = Output(spark, out).commit(inside)
+        files = [Path(urlsplit(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert earlier.count() == kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from recordlift.jobs import streams
 from recordlift.operators.keyed import latest
-from recordlift.storage import Output
+from recordlift.operators.records import Records
+from recordlift.operators.transforms import fields_as_text
+from recordlift.storage import Output, OutputFolder
+from recordlift.streaming import flows
 from recordlift.streaming.increments import MergedTable
 from tests.brute_force import basics, fields, sources, syncing, tracking
 from tests.helpers import assert_same_rows, rows, stored
@@ -75,3 +78,19 @@ def test_a_merged_table_is_current_before_and_after_a_snapshot(spark, out):
         table.merge(change(version), f"change-{version}")
         assert rows(table.read()) == [(n, min(n, version)) for n in range(version + 2)]
     assert len(table.snapshots.commits()) == 2
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    records = Records.from_json(spark.readStream.text(str(landing)), "value")
+    target = flows.append_records(fields_as_text(records), OutputFolder(spark, "live", out), every="100 milliseconds")
+    (query,) = spark.streams.active
+    try:
+        for number in (1, 2):
+            (tmp_path / "next").write_text(f'{{"n": {number}}}\nnot JSON\n')
+            (tmp_path / "next").rename(landing / str(number))
+            query.processAllAvailable()
+            assert target.read_all().count() == stored(spark, out, "quarantine").count() == number
+    finally:
+        query.stop()
