@@ -18,8 +18,6 @@ from recordlift.storage import materialize
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-_EXPLODED_LEVELS = 2
-
 
 def profile_fields(records: Records) -> DataFrame:
     """Per job and top-level field of JSON records: how often it is present, absent, null or empty, and its kinds."""
@@ -47,43 +45,43 @@ def profile_fields(records: Records) -> DataFrame:
 def leaf_values(records: Records) -> DataFrame:
     """One row per leaf of each JSON record, at any depth: its JSON Pointer, its kind and its text form.
 
-    Each record is flattened where it lies. The first levels, which hold nearly all values, are exploded one by one;
-    whatever is nested deeper is opened in a loop until no container is left.
+    Each record is flattened where it lies, without a shuffle. Only fields that hold a container need more than an
+    explode.
     """
     metadata = records.metadata
-    nodes = records.passing().frame.selectExpr(*metadata, f"""inline({_member_nodes("''", "fields")})""")
-    for _ in range(_EXPLODED_LEVELS):
-        nodes = nodes.selectExpr(*metadata, f"inline({_opened('path', 'value')})")
-
-    # Three nested loops of ten cover the 1,000 levels that Spark's parser allows, and end early at little cost.
-    loop = f"flatten(transform(nodes, node -> IF(node.open, {_opened('node.path', 'node.value')}, array(node))))"
-    for start in ("nodes", "nodes", f"array({_node('path', 'value', 'open')})"):
-        while_open = f"(nodes, turn) -> IF(array_contains(nodes.open, true), {loop}, nodes)"
-        loop = f"aggregate(sequence(1, 10), {start}, {while_open})"
-    leaves = nodes.selectExpr(*metadata, f"inline(IF(open, {loop}, array({_node('path', 'value', 'open')})))")
-    return leaves.select(
+    members = records.passing().frame.selectExpr(*metadata, "explode(fields)")
+    nested = f"IF(left(schema_of_variant(value), 3) IN ('ARR', 'OBJ'), {_leaves_below('value')}, NULL)"
+    leaves = members.selectExpr("*", f"explode_outer({nested}) AS leaf").selectExpr(
         *metadata,
-        F.col("path").alias("value_path"),
-        kind_of("value").alias("value_type"),
-        variant_text("value").alias("value_text"),
+        f"concat({_pointer_step('key')}, coalesce(leaf.path, '')) AS value_path",
+        "coalesce(leaf.value, value) AS value",
     )
+    return leaves.withColumns({"value_type": kind_of("value"), "value_text": variant_text("value")}).drop("value")
 
 
-def _node(path: str, value: str, is_open: str) -> str:
-    return f"named_struct('path', {path}, 'value', {value}, 'open', {is_open})"
+def _leaves_below(value: str) -> str:
+    """SQL for a value's leaves. A list of nodes starts with the value itself; each turn replaces every node that is
+    still open by its children, or closes it if it has none."""
 
+    def node(path: str, content: str, is_open: bool = True) -> str:
+        return f"named_struct('path', {path}, 'value', {content}, 'open', {is_open})"
 
-def _member_nodes(path: str, members: str) -> str:
-    pointer = f"concat({path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
-    return f"transform(map_entries({members}), entry -> {_node(pointer, 'entry.value', 'true')})"
+    member = node(f"concat(node.path, {_pointer_step('entry.key')})", "entry.value")
+    element = node("concat(node.path, '/', string(at))", "element")
+    children = f"""coalesce(transform(map_entries(try_variant_get(node.value, '$', '{OBJECT}')), entry -> {member}),
+                            transform(try_variant_get(node.value, '$', '{ARRAY}'), (element, at) -> {element}))"""
+    closed = node("node.path", "node.value", is_open=False)
+    opened = let_sql("children", children, f"IF(size(children) > 0, children, array({closed}))")
+    loop = f"flatten(transform(nodes, node -> IF(node.open, {opened}, array(node))))"
+    # Three nested loops of ten cover the 1,000 levels that Spark's parser allows, and end early at little cost.
+    for start in ("nodes", "nodes", f"""array({node("''", value)})"""):
+        while_open = f"(nodes, turn) -> IF(array_contains(nodes.open, true), {loop}, nodes)"
+        loop = f"aggregate(sequence(1, 10), {start}, {while_open})"
+    return loop
 
 
-def _opened(path: str, value: str) -> str:
-    """SQL for a node's children, which are still to be looked at, or for the node itself, closed, if it has none."""
-    element = _node(f"concat({path}, '/', string(at))", "element", "true")
-    children = f"""coalesce({_member_nodes(path, f"try_variant_get({value}, '$', '{OBJECT}')")},
-                            transform(try_variant_get({value}, '$', '{ARRAY}'), (element, at) -> {element}))"""
-    return let_sql("children", children, f"IF(size(children) > 0, children, array({_node(path, value, 'false')}))")
+def _pointer_step(key: str) -> str:
+    return f"concat('/', replace(replace({key}, '~', '~0'), '/', '~1'))"
 
 
 def estimate_keys(rows: DataFrame, row_id: str, candidates: Sequence[str]) -> DataFrame:
