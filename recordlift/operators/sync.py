@@ -95,15 +95,16 @@ class Sync:
         names = ("inserted", "updated", "skipped", "failed")
         return effects.groupBy("job_id").agg(*[F.expr(f"count_if(effect = '{name}') AS {name}") for name in names])
 
-    def outcomes(self) -> DataFrame:
+    def outcomes(self, repeats: str | None = None) -> DataFrame:
         """Every incoming record with its ``sync_outcome``, which is its key's decision or else 'no_key' or
-        'superseded', and the ``sync_error`` if it failed."""
+        'superseded', and the ``sync_error`` if it failed. Rows that are equal in column ``repeats`` count once."""
         rank = f"struct({', '.join(self.order)})"
         decided = self.decisions.selectExpr(*_KEY, f"{rank} AS sync_winner", "sync_outcome", "sync_held_by")
         outcome = f"""CASE WHEN sync_strategy = 'full' THEN 'inserted' WHEN sync_winner IS NULL THEN 'no_key'
                            WHEN sync_winner != {rank} THEN 'superseded' ELSE sync_outcome END"""
         error = f"CASE sync_outcome WHEN 'no_key' THEN '{NO_KEY}' WHEN 'conflict' THEN '{CONFLICT}' END"
-        records = lookup(self.incoming, decided, _KEY).withColumn("sync_outcome", F.expr(outcome))
+        incoming = without_repeats(self.incoming, repeats) if repeats else self.incoming
+        records = lookup(incoming, decided, _KEY).withColumn("sync_outcome", F.expr(outcome))
         return records.withColumn("sync_error", F.expr(error)).drop(*_WORKING_COLUMNS, "sync_winner")
 
 
