@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.operators.keyed import largest_group, latest, lookup, map_groups
-from recordlift.storage import materialize
+from recordlift.storage import in_parallel, materialize, scratch_scope
 
 LINKS_PER_TASK = 250_000
 
@@ -55,8 +56,9 @@ def _walk_within_tasks(links: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _walk_by_doubling(links: DataFrame, by: Sequence[str]) -> DataFrame:
     nodes = links.selectExpr(*by, "node AS next_node", "true AS is_stored")
-    ranks = _rank(links, lookup(links, nodes, [*by, "next_node"], "semi"), by)
-    path = materialize(links.join(ranks, [*by, "node"]), "path")
+    with scratch_scope(links.sparkSession, keep_last=True):
+        ranks = _rank(links, lookup(links, nodes, [*by, "next_node"], "semi"), by)
+        path = materialize(links.join(ranks, [*by, "node"]), "path")
     # If the last link leads to a stored node, that node has been visited already.
     last = latest(path, by, ["step"]).join(nodes, [*by, "next_node"], "left")
     complete = "NOT is_broken AND (next_node IS NULL OR is_stored IS NOT NULL) AS is_complete"
@@ -68,15 +70,18 @@ def _rank(links: DataFrame, inner_links: DataFrame, by: Sequence[str]) -> DataFr
     """Before each pass, ``reached`` holds a chain's first ``stride`` nodes and ``jumps`` leads ``stride`` steps on."""
     node = [*by, "node"]
     reached = links.where("is_start").selectExpr(*node, "0L AS step", "0L AS weight_before")
-    jumps = inner_links.select(*node, "next_node", "weight")
+    jumps = materialize(inner_links.select(*node, "next_node", "weight"), "jumps")
     stride = 1
     while not reached.where(F.col("step") == stride - 1).isEmpty():
-        jumps = materialize(jumps, "jumps")
         further = reached.join(jumps, node).selectExpr(*by, "next_node", f"step + {stride}", "weight_before + weight")
         first_visit = F.min("step").alias("step"), F.min_by("weight_before", "step").alias("weight_before")
-        reached = materialize(reached.union(further).groupBy(*node).agg(*first_visit), "reached")
+        reached = reached.union(further).groupBy(*node).agg(*first_visit)
+
         onward = jumps.selectExpr(*by, "node AS next_node", "next_node AS beyond", "weight AS more_weight")
         doubled = lookup(jumps, onward, [*by, "next_node"], "inner")
         jumps = doubled.selectExpr(*node, "beyond AS next_node", "weight + more_weight AS weight")
+
+        writes = partial(materialize, reached, "reached"), partial(materialize, jumps, "jumps")
+        reached, jumps = in_parallel(links.sparkSession, *writes)
         stride *= 2
     return reached

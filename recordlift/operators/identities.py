@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.operators.keyed import largest_group, lookup, map_groups
-from recordlift.storage import materialize
+from recordlift.storage import materialize, scratch_scope
 
 EDGES_PER_TASK = 500_000
 
@@ -40,7 +40,8 @@ def link_records(
     named = materialize(named.withColumn("node", F.coalesce(*firsts)), "identifiers")
 
     edges = named.select("job_id", F.col("node").alias("a"), F.explode(F.array(*firsts)).alias("b"))
-    components = connected_components(edges.where("a != b").distinct(), edges_per_task)
+    with scratch_scope(records.sparkSession, keep_last=True):
+        components = connected_components(edges.where("a != b").distinct(), edges_per_task)
     grouped = lookup(named, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     groups = grouped.groupBy("component").agg(
         F.min("first_record").alias("group_id"),

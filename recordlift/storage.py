@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 Schema = StructType | str | None
 
 _COMMIT_MARKER = re.compile(r"/((\d+)\.([^./]+)\.\w+)/_SUCCESS")
-_scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
+_scratch_made: ContextVar[list[str]] = ContextVar("scratch_made")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,20 +51,24 @@ def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None)
     """
     path = work_folder(rows.sparkSession, f"scratch/{name}")
     rows.write.parquet(path)
-    if (made := _scratch_made.get()) is not None:
-        made.append(path)
+    _scratch_made.get([]).append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that ``materialize`` made inside. Use any result that reads them before."""
+def scratch_scope(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """On leaving, remove the scratch tables that ``materialize`` made inside. Use any result that reads them before.
+
+    ``keep_last`` spares the last one, the outcome of an iteration, and leaves it to the enclosing scope.
+    """
     made: list[str] = []
     outer = _scratch_made.set(made)
     try:
         yield
     finally:
         _scratch_made.reset(outer)
+        if keep_last and made:
+            _scratch_made.get([]).append(made.pop())
         for path in made:
             file_system, folder = _locate(spark, path)
             file_system.delete(folder, True)

@@ -50,6 +50,15 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside(spark, out):
     assert earlier.count() == kept.count() == 3
 
 
+def test_the_outcome_of_an_iteration_lasts_as_long_as_the_enclosing_scope(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark, keep_last=True):
+            step = materialize(spark.range(3), "step")
+            folders = [Path(urlsplit(table.inputFiles()[0]).path) for table in (step, materialize(step, "outcome"))]
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
