@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlift.operators.keyed import largest_group, lookup, map_groups
-from recordlift.storage import materialize, scratch_scope
-
-EDGES_PER_TASK = 500_000
+from recordlift.operators.components import EDGES_PER_TASK, connected_components
+from recordlift.operators.keyed import lookup
+from recordlift.storage import materialize
 
 
 def link_records(
@@ -40,8 +39,7 @@ def link_records(
     named = materialize(named.withColumn("node", F.coalesce(*firsts)), "identifiers")
 
     edges = named.select("job_id", F.col("node").alias("a"), F.explode(F.array(*firsts)).alias("b"))
-    with scratch_scope(records.sparkSession, keep_last=True):
-        components = connected_components(edges.where("a != b").distinct(), edges_per_task)
+    components = connected_components(edges.where("a != b").distinct(), "job_id", edges_per_task)
     grouped = lookup(named, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     groups = grouped.groupBy("component").agg(
         F.min("first_record").alias("group_id"),
@@ -56,46 +54,3 @@ def link_records(
         "coalesce(group_records, 1) AS group_records",
         *[f"coalesce(distinct_{name}, 0) AS distinct_{name}" for name in identifiers],
     )
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """A ``component`` label for each ``node`` of ``edges`` (``job_id``, ``a``, ``b``); a node has one job.
-
-    While a job has more than ``edges_per_task`` edges, the graph is contracted: every node merges into the
-    neighbour, or itself, with the least hash. Each pass removes a constant share of the nodes on average,
-    whatever the graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    What remains is finished by union-find within tasks.
-    """
-    contractions = []
-    while largest_group(edges, ["job_id"]) > edges_per_task:
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        neighbours = ends.selectExpr("node", "explode(array(a, b)) AS neighbour")
-        least = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(contractions))))
-        merged = materialize(neighbours.groupBy("node").agg(least.alias("merged")), "contraction")
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.withColumnRenamed("node", end), [end]).drop(end)
-            edges = edges.withColumnRenamed("merged", end)
-        remaining = edges.where("a != b").selectExpr("job_id", "least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(remaining.distinct(), "edges")
-        contractions.append(merged)
-
-    by_job = edges.select("job_id", "a", "b").repartition("job_id")
-    labels = materialize(map_groups(by_job, ["job_id"], _union_find, "node bigint, component bigint"), "components")
-    for merged in reversed(contractions):
-        expanded = lookup(merged, labels.withColumnRenamed("node", "merged"), ["merged"])
-        labels = materialize(expanded.selectExpr("node", "coalesce(component, merged) AS component"), "components")
-    return labels
-
-
-def _union_find(_job: tuple, edges: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return [(node, root(node)) for node in parent]
