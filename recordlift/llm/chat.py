@@ -45,9 +45,9 @@ def format_conversations(
     A result row has ``conv_id``, ``n_turns``, the ``formatted`` text, the ``loss_spans`` of the trained roles' content,
     the ``attachments`` in the order of their placeholders, and ``n_tokens`` with these expanded.
 
-    An ordinary conversation is one row. A very long one goes on in further rows, ordered by ``section`` and ``segment``,
-    so that it fills no task or row: each range of ``section_turns`` turn numbers is formatted on its own, and a row ends
-    with the turn that brings it to ``segment_chars``.
+    An ordinary conversation is one row. A very long one goes on in further rows, ordered by ``section`` and
+    ``segment``, so that it fills no task or row: each range of ``section_turns`` turn numbers is formatted on its own,
+    and a row ends with the turn that brings it to ``segment_chars``.
 
     Every row is a turn, repeated or not. Equal turn numbers go by role and parts, and null ones come last. A null role
     is empty, null parts are none, and a null ``conv_id`` is a conversation like any other.
@@ -96,8 +96,8 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate = ChatTempl
     """Read formatted conversations back, and give one row of figures for each that can be held against its source.
 
     ``turns_sha256`` covers each turn's role and restored content, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the restored text under the loss mask. A digest cannot be computed in parts, so a conversation's
-    segments stream through one task, one at a time.
+    ``loss_sha256`` cover the restored text under the loss mask. A digest cannot be computed in parts, so a
+    conversation's segments stream through one task, one at a time.
     """
 
     def digest(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -115,7 +115,8 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate = ChatTempl
             formatted_chars += len(formatted)
             n_attachments += len(attachments)
             all_tokens += n_tokens
-        yield *key, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, n_attachments, all_tokens
+        sizes = formatted_chars, n_attachments, all_tokens
+        yield *key, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), *sizes
 
     rows = segments.select("conv_id", "section", "segment", "formatted", "loss_spans", "attachments", "n_tokens")
     return map_groups(rows.repartition("conv_id"), ["conv_id"], digest, _schema(rows, _DIGEST), ["section", "segment"])

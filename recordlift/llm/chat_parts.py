@@ -13,8 +13,9 @@ from functools import cached_property
 class ChatTemplate:
     """A turn is ``turn_start``, its role, ``role_end``, its content and ``turn_end``.
 
-    These, the placeholders and the ``reserved`` strings are control strings. Where a role or text holds one, a backslash
-    is put after its first character, and one more if it already has some there. All other text stays as it is.
+    These, the placeholders and the ``reserved`` strings are control strings. Where a role or text holds one, a
+    backslash is put after its first character, and one more if it already has some there. All other text stays as it
+    is.
     """
 
     turn_start: str = "<s>"
@@ -66,7 +67,8 @@ class ChatTemplate:
 
 @dataclass(frozen=True)
 class Expansion:
-    """How many tokens a model puts in the place of an attachment. Larger images are scaled down to ``max_pixels`` a side."""
+    """How many tokens a model puts in the place of an attachment. Larger images are scaled down to ``max_pixels`` a
+    side."""
 
     patch_pixels: int = 28
     max_pixels: int = 1344
@@ -121,7 +123,8 @@ def read_part(values: Mapping | None) -> Part:
 
     A null member, or a size that is not a finite positive number, gets the type's default.
     """
-    given = {name: value for name, value in (values or {}).items() if isinstance(value, str) or 0 < (value or 0) < 2**31}
+    members = (values or {}).items()
+    given = {name: value for name, value in members if isinstance(value, str) or 0 < (value or 0) < 2**31}
     kind = {"text": Text, "image": Image, "audio": Audio}.get(given.get("type", "text"), Document)
     return kind(**{member.name: given[member.name] for member in fields(kind) if member.name in given})
 
@@ -129,7 +132,8 @@ def read_part(values: Mapping | None) -> Part:
 class Flattener:
     """Visits the parts of one turn after another, and builds their formatted text with its loss mask and attachments.
 
-    Places count code points. ``n_tokens`` counts texts by ``count_tokens``, markers as one, and attachments as expanded.
+    Places count code points. ``n_tokens`` counts texts by ``count_tokens``, markers as one, and attachments as
+    expanded.
     """
 
     def __init__(self, template: ChatTemplate, expansion: Expansion, count_tokens: Callable[[str], int]):

@@ -65,7 +65,8 @@ def formatted_chats(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def format_plain_chats(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Format turns that have a plain ``text``. Media links become attachments, except those that the assistant wrote."""
+    """Format turns that have a plain ``text``. Media links become attachments, except those that the assistant
+    wrote."""
     parts = chat.parts_of_text("text", with_links=~F.col("role").eqNullSafe("assistant"))
     turns = conversations.select("conv_id", "turn", "role", parts.alias("parts"))
     return chat.format_conversations(turns, Tokenizer(tokenizer_file(BPE_FILE, tokenizer_dir)))
@@ -97,7 +98,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens under unigram segmentation with the SentencePiece vocabulary."""
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(PIECES_FILE, tokenizer_dir))
+    vocabulary = tokenizer_file(PIECES_FILE, tokenizer_dir)
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import ahocorasick
 # English terms to start from, by weight. Lighter ones also have harmless uses. A final * stands for any ending.
 SEED_TERMS = {
     1.0: """idiot*, moron*, imbecil*, cretin*, scum, scumbag*, dimwit*, halfwit*, nitwit*, dumbass*, jackass*, asshole*,
-        arsehole*, bastard, bastards, bitch*, fuck*, motherfuck*, shithead*, dickhead*, douchebag*, wanker*, slut, sluts,
+        arsehole*, bastard, bastards, bitch*, fuck*, motherfuck*, shithead*, dickhead*, douchebag*, wanker*, slut*,
         whore, whores, kill yourself, go to hell, piece of shit, waste of oxygen, nobody likes you, hope you die""",
     0.7: """stupid, loser, losers, pathetic, worthless, disgusting, dumb, jerk, jerks, creep, vermin, lowlife*, shit,
         shitty, bullshit, shut up, screw you, hate you, drop dead""",
@@ -37,7 +37,9 @@ HOMOGLYPHS = {
     "t": "тТτΤ", "u": "υ", "v": "νѵ", "w": "ԝω", "x": "хХχΧ", "y": "уУγΥ", "z": "Ζ",
 }
 # Digits and signs that stand in for letters.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+STAND_INS = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
+}
 
 _AS_LETTERS = str.maketrans(STAND_INS)
 _STAND_IN_RUN = re.compile(r"[0-9@$!]+")

@@ -33,12 +33,13 @@ def scan_licenses(
     """Scan the whole ``text`` of each row, repeated or not. A null text is empty, and the case of A to Z is ignored.
 
     A signature is only tried on texts that have all its keywords. Of its matches, one that lies within another is
-    suppressed, so "CC BY-NC-SA" is not also "CC BY-NC". Of the rest that overlap or are equal, the earlier signature wins.
+    suppressed, so "CC BY-NC-SA" is not also "CC BY-NC". Of the rest that overlap or are equal, the earlier signature
+    wins.
 
     The result has ``doc_id`` and ``n_words``; for the base phrases their number ``n_base``, the ``first_word`` and
-    ``last_word`` at which one starts (from 0, or null) and ``base_labels``; then ``labels`` with those of the signatures
-    added, ``score`` (the best confidence, or 0) and the signatures' ``detections`` with their words. Labels are distinct,
-    sorted and joined by commas.
+    ``last_word`` at which one starts (from 0, or null) and ``base_labels``; then ``labels`` with those of the
+    signatures added, ``score`` (the best confidence, or 0) and the signatures' ``detections`` with their words. Labels
+    are distinct, sorted and joined by commas.
     """
     rules = [_rule(priority, *signature) for priority, signature in enumerate(signatures)]
     base_rules = [
@@ -56,7 +57,8 @@ def scan_licenses(
     texts = computed_once(texts, "base_rules", _gated(base_rules))
     texts = computed_once(texts, "numbered", F.when(F.size("rules") + F.size("base_rules") > 0, _numbered("text")))
     texts = computed_once(texts, "base", F.expr(_matches("base_rules")))
-    outermost = _suppress(_matches("rules"), "b.start <= a.start AND b.end >= a.end AND b.end - b.start > a.end - a.start")
+    contains = "b.start <= a.start AND b.end >= a.end AND b.end - b.start > a.end - a.start"
+    outermost = _suppress(_matches("rules"), contains)
     strongest = _suppress(outermost, "b.start <= a.end AND b.end >= a.start AND b.priority < a.priority")
     return computed_once(texts, "found", F.expr(strongest)).selectExpr(
         "doc_id",

@@ -26,7 +26,8 @@ SLACK = 1e-9
 
 
 class Index(NamedTuple):
-    """``rows`` has ``vec_id``, ``embedding``, its ``dimensions``, and ``shard``, ``position`` and ``radius`` in the trees."""
+    """``rows`` has ``vec_id``, ``embedding``, its ``dimensions``, and ``shard``, ``position`` and ``radius`` in the
+    trees."""
 
     rows: DataFrame
     shards: int
@@ -59,8 +60,8 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each usable row of ``queries`` (``vec_id``, ``embedding``).
 
-    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance in double precision. Ties go to the lesser
-    id. A query never finds its own id, nor vectors of another length.
+    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance in double precision. Ties go to the
+    lesser id. A query never finds its own id, nor vectors of another length.
 
     By the triangle inequality nothing in a branch is nearer than the query is to the branch's boundary. The branch is
     skipped if that gap times ``relaxation`` exceeds the ``k``-th distance so far. So 1 is an exact search, and more is
@@ -128,7 +129,8 @@ class _Search:
             self._visit(*child, asking[gap <= tolerated], relaxation)
 
     def _narrow(self, asking: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten the queries' reach by one matrix product, and give the pairs of query and row that may be within it."""
+        """Shorten the queries' reach by one matrix product, and give the pairs of query and row that may be within
+        it."""
         queries, vectors = self.queries[asking], self.vectors[start:end]
         norms = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
         squares = norms - 2 * queries @ vectors.T
@@ -172,7 +174,7 @@ def _grow_tree(vectors: np.ndarray, leaf_vectors: int) -> tuple[np.ndarray, np.n
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
-    usable = vectors.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    usable = vectors.select("vec_id", "embedding").dropna().where(f"{finite} AND exists(embedding, x -> x != 0)")
     unique = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     return unique.withColumn("dimensions", F.size("embedding"))
 

@@ -113,7 +113,8 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing(), shard_pieces: i
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids`` and, for attention masks, its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id`` with its ``ids`` and, for attention masks, its pieces' ``doc_ids`` and
+    ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -106,12 +106,15 @@ def count_references(
 
 
 def assess(
-    text: Column | str, language: Column | str, references: Mapping[str, Reference], rules: QualityRules = QualityRules()
+    text: Column | str,
+    language: Column | str,
+    references: Mapping[str, Reference],
+    rules: QualityRules = QualityRules(),
 ) -> Column:
     """A struct of a whole text's figures and its verdict ``kept``. A null text has no words and fails the base rules.
 
-    ``word_chars`` counts the code points in words, ``n_symbols`` the markup characters, ``n_dup_lines`` the lines with a
-    word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
+    ``word_chars`` counts the code points in words, ``n_symbols`` the markup characters, ``n_dup_lines`` the lines with
+    a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
 
     A text that passes the base rules is kept if both its histograms are within tolerance of one reference. Its own
     language's is tried first and then the others, so a wrong or missing language alone rejects nothing. The distances
@@ -230,7 +233,8 @@ def _item_counts(texts: pa.Array, languages: pa.Array, rules: QualityRules) -> p
         columns = [languages.dictionary.take(language_codes), pa.repeat(kind, len(items)), items, counts]
         return pa.table(columns, ["lang", "kind", "item", "n"])
 
-    per_text = [("total", "", profile.n_words)] + [("class", name, profile.class_count(name)) for name in CHARACTER_CLASSES]
+    per_text = [("class", name, profile.class_count(name)) for name in CHARACTER_CLASSES]
+    per_text.append(("total", "", profile.n_words))
     tables = [table(kind, language_of[sound], pa.repeat(item, len(sound)), n[sound]) for kind, item, n in per_text]
     alphabetic = pc.match_substring_regex(profile.plain_vocabulary, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
     counted = alphabetic[codes] & ~profile.base_failed[rows]

@@ -16,12 +16,14 @@ def document_key(*further: str) -> Column:
 
 
 def select_documents(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is in ``chosen`` (``key``, ``copies``), each ``copies`` times, with all their columns.
+    """The documents whose ``key`` is in ``chosen`` (``key``, ``copies``), each ``copies`` times, with all their
+    columns.
 
     Of rows with one key, one stands for all. They are thinned out before the texts' only shuffle, so a row with very
     many repeats burdens no task.
     """
     keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    distinct = keyed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("place = 1")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    distinct = keyed.withColumn("place", place).where("place = 1")
     repeated = distinct.join(chosen.where("copies > 0"), "key").selectExpr("document", "explode(sequence(1, copies))")
     return repeated.select("document.*")

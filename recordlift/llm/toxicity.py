@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -93,7 +92,7 @@ def learn_lexicon(
 
 
 def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
-    usable = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    usable = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").dropna().where("toxic IN (0, 1)")
     unique = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (unique.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1))
     return clean.limit(max_examples).union(toxic.limit(max_examples))
@@ -105,8 +104,10 @@ def _with_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep one of the examples that share a label and a MinHash band, or each word of a much copied text would count."""
-    sketched = examples.select("doc_id", "toxic", text_function(lambda: _sketches, "array<bigint>")("text").alias("bands"))
+    """Keep one of the examples that share a label and a MinHash band, or each word of a much copied text would
+    count."""
+    bands = text_function(lambda: _sketches, "array<bigint>")("text")
+    sketched = examples.select("doc_id", "toxic", bands.alias("bands"))
     for band in range(SKETCH_BANDS):
         alike = sketched.groupBy("toxic", F.col("bands")[band].alias("band"))
         sketched = alike.agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"))
@@ -135,7 +136,7 @@ def _learned_terms(examples: DataFrame, training: Training) -> DataFrame:
     words = materialize(sightings.groupBy("word").agg(*sums), "words")
     all_clean, all_toxic = words.agg(*sums).first()
 
-    stems = [F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+    stems = [F.expr(f"IF(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
     terms = terms.groupBy("term").agg(*sums, F.count_if(F.col("toxic") > 0).alias("endings"))
     attested = terms.where(f"IF(endswith(term, '*'), endings, toxic) >= {MIN_SIGHTINGS}")
@@ -146,7 +147,7 @@ def _learned_terms(examples: DataFrame, training: Training) -> DataFrame:
     share = (toxic + z * z / 2 - z * F.sqrt(toxic * clean / (toxic + clean) + z * z / 4)) / (toxic + clean + z * z)
     least_lift = share / (1 - share) * exposure
     marking = attested.where((toxic * exposure >= clean * training.full_lift) & (least_lift > training.min_lift))
-    weight = F.least(F.log(least_lift / training.min_lift) / math.log(training.full_lift / training.min_lift), F.lit(1.0))
+    weight = F.least(F.log(training.full_lift / training.min_lift, least_lift / training.min_lift), F.lit(1.0))
     return marking.orderBy(F.desc("toxic"), "term").select("term", weight.alias("weight"))
 
 

@@ -45,8 +45,8 @@ class TemplateTree:
     branches merge unless their shares of unwanted URLs differ by ``significance`` standard errors; they are compared in
     ``share_bins`` steps. Segments below ``depth`` are judged together, as the last level.
 
-    A template's purity is its share of unwanted URLs after adding ``prior_urls`` imagined ones that are like the rest of
-    its host, whose share is smoothed towards ``prior_share`` in the same way. A template is rejected from
+    A template's purity is its share of unwanted URLs after adding ``prior_urls`` imagined ones that are like the rest
+    of its host, whose share is smoothed towards ``prior_share`` in the same way. A template is rejected from
     ``reject_purity``. So a few labels cannot condemn one, unless its host is known to be bad.
     """
 
@@ -60,7 +60,8 @@ class TemplateTree:
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """The host after the first ``://``, with A to Z lowered, and the path. Both are empty for null or without ``://``."""
+    """The host after the first ``://``, with A to Z lowered, and the path. Both are empty for null or without
+    ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return lower_ascii(host), path
 
@@ -75,11 +76,13 @@ def judge_urls(
     """Allow or block the ``url`` of every row. ``unwanted`` is its label: true, false, or null where it is not known.
 
     Gives the id, ``host``, ``path``, the longest ``rule`` that fits (the first of equally long ones) or else null, the
-    ``verdict``, and the row's ``template`` with its ``purity``. A rule's verdict stands; any other row is blocked if its
-    template is rejected. A null or broken URL has the empty host and path. Repeated rows each count and get a result.
+    ``verdict``, and the row's ``template`` with its ``purity``. A rule's verdict stands; any other row is blocked if
+    its template is rejected. A null or broken URL has the empty host and path. Repeated rows each count and get a
+    result.
     """
     host, path = host_and_path("url")
-    urls = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), unwanted.alias("unwanted"))
+    columns = {"id": F.col(id_column), "host": host, "path": path, "unwanted": unwanted}
+    urls = pages.select([column.alias(name) for name, column in columns.items()])
     urls = materialize(urls.withColumn("shape", _shape(F.col("path"))), "urls")
     with scratch_scope(pages.sparkSession, keep_last=True):
         templates = materialize(grow_templates(urls, tree), "templates")
@@ -103,7 +106,8 @@ def grow_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
         growing = shapes.withColumn("segment", F.get(segments, level))
         grown = lookup(growing, _branches(growing.where("segment IS NOT NULL"), tree), [*_NODE, "segment"])
         step = F.when(F.isnotnull("segment"), F.coalesce("branch", F.lit(WILDCARD)))
-        shapes = materialize(grown.withColumn("template", F.concat_ws("/", "template", step)).select(shapes.columns), "level")
+        extended = grown.withColumn("template", F.concat_ws("/", "template", step))
+        shapes = materialize(extended.select(shapes.columns), "level")
     return lookup(shapes.drop(*_COUNTS), _purities(shapes, tree), _NODE)
 
 
@@ -138,14 +142,16 @@ def _branches(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     labelled_below, unwanted_below = F.lag(labelled).over(rising), F.lag(unwanted).over(rising)
     pooled = (unwanted + unwanted_below) / (labelled + labelled_below)
     error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / labelled_below))
-    tested = bins.withColumn("differs", unwanted / labelled - unwanted_below / labelled_below > tree.significance * error)
+    rise = unwanted / labelled - unwanted_below / labelled_below
+    tested = bins.withColumn("differs", rise > tree.significance * error)
     runs = tested.withColumn("run", F.count_if("differs").over(rising))
 
     merged = Window.partitionBy(*_NODE, "run")
     first, others = F.min("first").over(merged), F.sum("members").over(merged) - 1
     name = F.when(first["literal"] & (others > 0), F.format_string("{%s+%d}", first["segment"], others))
     named = runs.select(*_NODE, "bin", name.otherwise(first["segment"]).alias("branch"))
-    return lookup(children, named, [*_NODE, "bin"]).select(*_NODE, "segment", F.coalesce("branch", "segment").alias("branch"))
+    branch = F.coalesce("branch", "segment").alias("branch")
+    return lookup(children, named, [*_NODE, "bin"]).select(*_NODE, "segment", branch)
 
 
 def _shape(path: Column) -> Column:

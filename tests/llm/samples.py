@@ -25,7 +25,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use inside, or give to their results.
-CLASHING_NAMES = """key document copies place id fingerprint component_id size origin shard taken quota target found score
+CLASHING_NAMES = """
+    key document copies place id fingerprint component_id size origin shard taken quota target found score
     toxic assessment kept words present rules base numbered host path shape unwanted template purity length ids piece
     offset document_row dimensions position block rank section segment n_tokens col""".split()
 

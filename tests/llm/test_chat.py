@@ -15,7 +15,8 @@ from tests.llm.samples import ODD_TEXTS, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
-HOSTILE = st.lists(st.sampled_from([*TEMPLATE.controls, "<", "[", "\\", "/s>", "s>", "|image|>", "INST]", "a"])).map("".join)
+SCRAPS = [*TEMPLATE.controls, "<", "[", "\\", "/s>", "s>", "|image|>", "INST]", "a"]
+HOSTILE = st.lists(st.sampled_from(SCRAPS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,8 @@ def digests_of(turns):
     for conv_id, said in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(said))
         trained = "".join(text for *_, role, text in sorted(said) if role == "assistant")
-        digests[conv_id] = (len(said), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest())
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, trained))
+        digests[conv_id] = (len(said), of_turns, len(trained), of_loss)
     return digests
 
 
@@ -77,7 +79,8 @@ def test_typed_parts_become_placeholders_in_order(spark, tokenizer):
     turns = spark.createDataFrame(given, f"conv_id bigint, turn int, role string, parts {PARTS}")
     (found,) = format_conversations(turns, tokenizer).collect()
     assert found.formatted == (
-        "<s>user<|content|>Compare<|image|><|audio|>😀<\\|image|><|document|><|document|><|image|><|audio|><|document|></s>"
+        "<s>user<|content|>Compare<|image|><|audio|>😀<\\|image|>"
+        "<|document|><|document|><|image|><|audio|><|document|></s>"
         "<s>assistant<|content|>Done</s><s>user<|content|></s>"
     )
     assert [(part.type, part.reference, part.n_tokens) for part in found.attachments] == [
@@ -108,7 +111,8 @@ def test_odd_rows_links_and_clashing_columns(spark):
 
 
 def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark, tokenizer):
-    turns = [(1, at, ("user", "assistant")[at % 2], f"turn {at}") for at in range(2000)] + [(1, 7, "user", "again")] * 500
+    turns = [(1, at, ("user", "assistant")[at % 2], f"turn {at}") for at in range(2000)]
+    turns += [(1, 7, "user", "again")] * 500
     frame = spark.createDataFrame(turns, TURNS).withColumn("parts", parts_of_text("text"))
     segments = format_conversations(frame, tokenizer, section_turns=100, segment_chars=1000)
     assert segments.selectExpr("count(DISTINCT section) = 20 AND max(length(formatted)) < 1050").first()[0]

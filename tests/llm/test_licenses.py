@@ -68,7 +68,7 @@ def examples():
     found = []
     for signature in SIGNATURES:
 
-        @settings(max_examples=3, database=None, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+        @settings(max_examples=3, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
         @given(st.from_regex(expand(signature.pattern.replace("_", "word")), fullmatch=True))
         def note(text):
             found.append((signature, text))

@@ -16,7 +16,8 @@ def targets_of(sizes, weights, budget, max_epochs):
     targets, left = {}, budget * sum(sizes.values())
     while sharing := {source: weights[source] for source in sizes if source not in targets}:
         shares = {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
-        capped = {source: max_epochs * sizes[source] for source in shares if shares[source] > max_epochs * sizes[source]}
+        limits = {source: max_epochs * sizes[source] for source in shares}
+        capped = {source: limit for source, limit in limits.items() if shares[source] > limit}
         targets |= capped or shares
         left -= sum(capped.values())
     return targets
@@ -81,7 +82,8 @@ def test_the_mixed_corpus_has_whole_documents_in_the_planned_amounts(spark, unev
     mixed, reseeded = (mix_documents(frame, Mix(weights, budget=0.4, seed=seed)) for seed in (0, 1))
     assert mixed.columns == frame.columns and rows(mixed) != rows(reseeded)
     copies = Counter(tuple(row[:4]) for row in mixed.collect())
-    assert copies.keys() <= set(uneven) and {(row[3], count) for row, count in copies.items()} == {("hot", 1), (None, 2)}
+    assert copies.keys() <= set(uneven)
+    assert {(row[3], count) for row, count in copies.items()} == {("hot", 1), (None, 2)}
     all_words = sum(len(words_of(row[1])) for row in uneven[:600])
     assert sum(len(words_of(row[1])) for row in copies.elements()) == pytest.approx(0.4 * all_words, abs=100)
 

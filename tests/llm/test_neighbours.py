@@ -15,7 +15,8 @@ def brute_force(vectors, query_ids, k):
     nearest = []
     for query_id in query_ids:
         query = vectors[query_id]
-        others = [(math.dist(query, vector), at) for at, vector in vectors.items() if at != query_id and len(vector) == len(query)]
+        comparable = [at for at in vectors if at != query_id and len(vectors[at]) == len(query)]
+        others = [(math.dist(query, vectors[at]), at) for at in comparable]
         nearest += [(query_id, rank, at, distance) for rank, (distance, at) in enumerate(sorted(others)[:k], 1)]
     return nearest
 
@@ -46,11 +47,12 @@ def test_relaxation_trades_recall_for_pruning(spark):
 
 
 def test_recall_with_production_settings(spark, data_root):
-    vectors = {row.vec_id: row.embedding for row in spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect()}
+    vectors = dict(jobs.read_table(spark, f"{data_root}/sf0.1", "embeddings").select("vec_id", "embedding").collect())
     expected = {row[::2] for row in brute_force(vectors, [at for at in vectors if at % 100 == 0], 10)}
     found = jobs.nearest_neighbours(spark, f"{data_root}/sf0.1").collect()
     assert len(found) == len(expected) and len({row[::2] for row in found} & expected) >= 0.95 * len(expected)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-12)
 
 
 def test_odd_vectors_take_no_part(spark):

@@ -29,7 +29,8 @@ def distance(first, second):
 
 @pytest.fixture(scope="module")
 def two_languages():
-    return [(at, prose(at), "en", "") for at in range(40)] + [(at, prose(at, **GREEK), "el", "") for at in range(40, 80)]
+    english = [(at, prose(at), "en", "") for at in range(40)]
+    return english + [(at, prose(at, **GREEK), "el", "") for at in range(40, 80)]
 
 
 def test_figures_and_verdicts_of_a_labelled_corpus(spark, corpus_dir, corpus):

@@ -49,8 +49,10 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, dista
         for _ in range(draw.choice([2, 2, 3, 12])):
             values.add(centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(0, 4))))
     prints = {(value + 2**63) % 2**64 - 2**63: value for value in values}
-    links = rows(link_fingerprints(spark.createDataFrame([(value,) for value in prints], "fingerprint bigint"), distance))
-    assert len(links) == len(set(links)) and set(links) <= {tuple(sorted(pair)) for pair in close_pairs(prints, distance)}
+    frame = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
+    links = rows(link_fingerprints(frame, distance))
+    assert len(links) == len(set(links))
+    assert set(links) <= {tuple(sorted(pair)) for pair in close_pairs(prints, distance)}
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 
@@ -67,7 +69,7 @@ def test_odd_texts_and_clashing_columns(spark):
 
 def test_one_row_of_each_group_stays(spark):
     copied, other, unnamed = prose(1), prose(2), prose(3)
-    given = [(7, copied), (7, copied), (None, copied), (9, copied.upper()), (7, other), (None, unnamed), (None, unnamed)]
+    given = [(7, copied), (7, copied), (None, copied), (9, copied.upper()), (7, other), *[(None, unnamed)] * 2]
     frame = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in given], DOCUMENTS))
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -39,7 +39,7 @@ def sentencepiece_model(scores):
 # With so few different scores, most texts have several best paths of different lengths.
 @settings(max_examples=500, deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("ab▁c", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1, max_size=40),
+    st.dictionaries(st.text("ab▁c", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
     st.text("aabb cé", max_size=90),
 )
 def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, text):

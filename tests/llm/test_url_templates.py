@@ -39,7 +39,7 @@ def by_rules(url):
 
 
 def judged(spark, labelled, rules=(), tree=TemplateTree()):
-    pages = spark.createDataFrame([(url, url, label) for url, label in labelled], "page_id string, url string, bad boolean")
+    pages = spark.createDataFrame(labelled, "url string, bad boolean").withColumn("page_id", F.col("url"))
     return {row.page_id: row for row in judge_urls(pages, F.col("bad"), rules, tree).collect()}
 
 
@@ -71,7 +71,8 @@ def test_variable_segments_become_wildcards_and_labels_reach_unseen_urls(spark):
     labelled += [(f"http://b.example/tag/{at + 2**70:x}", False) for at in range(30)]
     found = judged(spark, [*labelled, ("http://a.example/tag/unseen", None)])
     assert found["http://a.example/tag/unseen"][4:] == ("block", "/tag/*", pytest.approx((29 + 2 * 2 / 32) / 32))
-    assert found["http://a.example/news/0.html"][4:] == ("allow", "/news/{n}.html", pytest.approx((1 + 2 * 30 / 32) / 32))
+    purity = pytest.approx((1 + 2 * 30 / 32) / 32)
+    assert found["http://a.example/news/0.html"][4:] == ("allow", "/news/{n}.html", purity)
     assert found[f"http://b.example/tag/{2**70:x}"][4:6] == ("allow", "/tag/{id}")
 
 
