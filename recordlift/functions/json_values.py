@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlift.functions.binding import computed_once, let
+from recordlift.functions.binding import computed_once, let, let_sql
 from recordlift.session import configure
 
 OBJECT = "map<string,variant>"
@@ -20,30 +20,78 @@ KINDS = ("array", "boolean", "null", "number", "object", "string")
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
-_ZERO_FRACTION = r"0\.0++(?![0-9eE])"
-_UP_TO_NEGATIVE_ZERO = rf'\G(?:[^"-]++|{STRING_TOKEN}|-(?!{_ZERO_FRACTION}))*+-{_ZERO_FRACTION}'
+BEYOND_LIMITS = "JSON beyond the parser's limits: "
 
+# What Spark's JSON parser takes at most: characters in a string, a key and a number, levels of nesting, bytes in all.
+LONGEST_STRING = 20_000_000
+LONGEST_KEY = 50_000
+LONGEST_NUMBER = 1_000
+DEEPEST_NESTING = 999
+LARGEST_VALUE = 128 << 20
 
-def signed_zeros(text: str) -> str:
-    """SQL for JSON text in which each -0.0 has an exponent. Without one Spark reads a decimal, which has no sign."""
-    return f"regexp_replace({text}, r'{_UP_TO_NEGATIVE_ZERO}', '$0e0')"
+_MISREAD = r"(?:-0|-?[0-9]{16,}+)\.0++(?![0-9eE])"
+_UP_TO_MISREAD = rf'\G(?:[^-"0-9]++|{STRING_TOKEN}|(?!{_MISREAD})[-0-9][-+.0-9eE]*+)*+{_MISREAD}'
+_TOKEN = rf"{STRING_TOKEN}(?:\s*+:)?|[-0-9][-+.0-9eE]*+|[\[\]{{}}]"
+# Whether a text may hold a number that would be misread, or that is too large for a double.
+_ODD_NUMBER = r"[0-9](?:(?<=-0)\.0|[0-9]{15}|[eE]\+?[0-9]{3})"
+
+
+def marked_doubles(text: str) -> str:
+    """SQL for JSON text in which -0.0, and long whole numbers with a fraction of zero, have an exponent.
+
+    Without one Spark reads a decimal, which loses the sign of the first and keeps more digits of the others than a
+    double.
+    """
+    return f"regexp_replace({text}, r'{_UP_TO_MISREAD}', '$0e0')"
 
 
 def with_json(rows: DataFrame, text: str, name: str, wanted_type: str = "variant") -> DataFrame:
     """Add column ``name``: the parsed column ``text`` if that is exactly one JSON value (RFC 8259).
 
-    The result is null for any other text, and for a value that is not of ``wanted_type``.
+    The result is null for any other text, for a value that is not of ``wanted_type``, and where ``exceeded_limit`` is
+    not.
     """
     # Spark's parser stops after the first value and ignores what follows. Parsing "[text,hash]" and finding
     # the hash in second place proves that the text was exactly one value.
-    signed = f"IF({text} RLIKE r'-0\\.0', {signed_zeros(text)}, {text})"
-    pair = f"try_parse_json(concat('[', {signed}, ',', string(xxhash64({text})), ']')) AS _pair"
+    checked = f"IF({_overflows(_tokens(text))}, NULL, {marked_doubles(text)})"
+    prepared = f"IF({text} RLIKE r'{_ODD_NUMBER}', {checked}, {text})"
+    pair = f"try_parse_json(concat('[', {prepared}, ',', string(xxhash64({text})), ']')) AS _pair"
     first = f"""IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}),
                    try_variant_get(_pair, '$[0]', '{wanted_type}'), NULL)"""
     configure(rows.sparkSession)
     return computed_once(rows.selectExpr("*", pair), name, F.expr(first)).drop("_pair")
 
 
+def exceeded_limit(text: str) -> str:
+    """SQL for the error that says which limit of the parser a JSON text exceeds, or null. Use it on texts that
+    failed."""
+    step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    depth = f"aggregate(tokens, 0, (depth, token) -> IF(depth > {DEEPEST_NESTING}, depth, depth + {step}))"
+    limits = {
+        f"a string of over {LONGEST_STRING:,} characters": (
+            f"exists(tokens, token -> length(token) - 2 > {LONGEST_STRING})"
+        ),
+        f"a key of over {LONGEST_KEY:,} characters": (
+            f"exists(tokens, token -> endswith(token, ':') AND length(token) - 3 > {LONGEST_KEY})"
+        ),
+        f"a number of over {LONGEST_NUMBER:,} characters": (
+            f"""exists(tokens, token -> NOT startswith(token, '"') AND length(token) > {LONGEST_NUMBER})"""
+        ),
+        "a number too large for a double": _overflows("tokens"),
+        f"over {DEEPEST_NESTING} levels of nesting": f"{depth} > {DEEPEST_NESTING}",
+        f"over {LARGEST_VALUE >> 20} MB in all": f"octet_length({text}) > {LARGEST_VALUE}",
+    }
+    cases = " ".join(f'WHEN {exceeded} THEN "{BEYOND_LIMITS}{limit}"' for limit, exceeded in limits.items())
+    suspect = f"octet_length({text}) > {LONGEST_NUMBER} OR {text} RLIKE r'{_ODD_NUMBER}'"
+    return f"IF({suspect}, {let_sql('tokens', _tokens(text), f'CASE {cases} END')}, NULL)"
+
+
+def beyond_limits(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose column ``text`` the parser cannot take, with the ``error`` in its place."""
+    suspects = computed_once(rows, "error", F.expr(exceeded_limit(text))).where("error IS NOT NULL")
+    return with_json(suspects, text, "_value").where("_value IS NULL").drop(text, "_value")
+
+
 def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the members of the JSON object in column ``text`` as a map, else null."""
     return with_json(rows, text, name, OBJECT)
@@ -92,5 +140,15 @@ def value_at(root: Column | str, dotted_path: Column | str) -> Column:
     return F.call_function("aggregate", F.split(dotted_path, r"\."), root, step)
 
 
+def _tokens(text: str) -> str:
+    """SQL for the strings, keys, numbers and brackets of a JSON text."""
+    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+
+
+def _overflows(tokens: str) -> str:
+    infinities = "array(double('Infinity'), double('-Infinity'))"
+    return f"arrays_overlap(try_cast({tokens} AS array<double>), {infinities})"
+
+
 def _if_of_type(value: Column | str, type_name: str) -> Column:
     return F.when(F.equal_null(F.schema_of_variant(value), F.lit(type_name)), F.try_variant_get(value, "$", type_name))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from json import dumps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlift.functions.binding import let, let_sql
-from recordlift.functions.json_values import STRING_TOKEN, signed_zeros
+from recordlift.functions.json_values import STRING_TOKEN, marked_doubles
 
 _FLOATS = (T.DoubleType, T.FloatType)
 _CONTAINERS = (T.ArrayType, T.MapType, T.StructType)
@@ -57,11 +60,18 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, _CONTAINERS):
         json = F.to_json(json_ready(value, data_type, sort_keys=True), _JSON_OPTIONS)
         if _holds(data_type, (*_FLOATS, T.MapType, T.VariantType)):
-            return variant_text(let("json", json, f"parse_json({signed_zeros('json')})"))
+            return variant_text(let("json", json, f"parse_json({marked_doubles('json')})"))
         return lower_case_escapes(json)
     return value.cast("string")
 
 
+def constant_text(value: object) -> str | None:
+    """``as_text`` for a Python value, such as a default in a spec."""
+    if isinstance(value, (bool, int, float, list, dict)):
+        return _constant_json(value)
+    return None if value is None else str(value)
+
+
 def variant_text(value: Column | str) -> Column:
     """``as_text`` for a parsed JSON value."""
     return F.get(variant_texts(F.array(value)), 0)
@@ -102,6 +112,17 @@ def json_ready(value: Column, data_type: T.DataType, sort_keys: bool = False) ->
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def _constant_json(value: object) -> str:
+    if isinstance(value, dict):
+        members = sorted((str(key), _constant_json(member)) for key, member in value.items())
+        return "{" + ",".join(f"{_constant_json(key)}:{member}" for key, member in members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_constant_json, value)) + "]"
+    if isinstance(value, float):
+        return format(Decimal(repr(value)), "f").removesuffix(".0")
+    return dumps(value, ensure_ascii=False, default=str)
+
+
 def _holds(data_type: T.DataType, kinds: tuple[type, ...]) -> bool:
     if isinstance(data_type, kinds):
         return True
@@ -146,7 +167,7 @@ def _plain_numbers(json: str) -> str:
 def _keys_by_code_point(json: str) -> str:
     # VARIANT sorts keys by UTF-16 unit. Behind a U+FFFF, characters beyond the basic plane sort last there too.
     shifted = rf"regexp_replace({json}, r'[\x{{FFFF}}-\x{{10FFFF}}]', '\uFFFF$0')"
-    resorted = rf"regexp_replace(string(parse_json({signed_zeros(shifted)})), r'\x{{FFFF}}(.)', '$1')"
+    resorted = rf"regexp_replace(string(parse_json({marked_doubles(shifted)})), r'\x{{FFFF}}(.)', '$1')"
     return rf"IF({json} RLIKE r'[\x{{E000}}-\x{{FFFF}}]', {resorted}, {json})"
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlift.functions.json_values import beyond_limits
 from recordlift.jobs.mapping import read_contacts
 from recordlift.operators.identities import link_records
 from recordlift.operators.profiling import estimate_keys, leaf_values, profile_fields, sample_per_job
+from recordlift.storage import OutputFolder
 from recordlift.tables import read_distinct, read_table
 
 SAMPLE_SIZE = 10
@@ -18,8 +20,13 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_contacts(spark, data_dir))
 
 
-def json_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf value of every contact with its path and type, to see what nested fields there are to map."""
+def json_nested_values(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every leaf value of every contact with its path and type, to see what nested fields there are to map.
+
+    Documents that are too large or deep for the JSON parser are named in the output ``unreadable``.
+    """
+    unreadable = beyond_limits(read_table(spark, data_dir, "contact_records"), "doc")
+    OutputFolder(spark, "nested-values", out)("unreadable").commit(unreadable)
     return leaf_values(read_contacts(spark, data_dir)).select("record_id", "value_path", "value_type", "value_text")
 
 

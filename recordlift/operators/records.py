@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlift.functions import values
-from recordlift.functions.json_values import as_object, member, with_object
+from recordlift.functions.json_values import as_object, exceeded_limit, member, with_object
 from recordlift.operators.keyed import quoted
+from recordlift.storage import materialize
 
 # Values of the ``stage`` column, which is null while a record is passing. The first two mark rows that stand
 # for a whole file, response or pull rather than for a record.
@@ -133,10 +134,12 @@ class Records:
 
     @classmethod
     def from_json(cls, table: DataFrame, document: str = "doc") -> Records:
-        """One record per row, parsed from column ``document``. Anything but a JSON object fails."""
-        parsed = with_object(table, quoted(document), "fields").drop(document)
+        """One record per row, parsed from column ``document``. Anything but a JSON object fails, and so does one
+        that is beyond the parser's limits, with an error of its own."""
+        parsed = with_object(table, quoted(document), "fields")
         stage = f"IF(fields IS NULL, '{EXTRACT}', NULL) AS stage"
-        return cls(parsed.selectExpr("*", stage, "IF(fields IS NULL, 'Invalid record', NULL) AS error"))
+        error = f"IF(fields IS NULL, coalesce({exceeded_limit(quoted(document))}, 'Invalid record'), NULL) AS error"
+        return cls(parsed.selectExpr(*[quoted(name) for name in parsed.columns if name != document], stage, error))
 
     def union(self, *others: Records) -> Records:
         """These records and others with the same metadata and type of fields."""
@@ -169,6 +172,10 @@ class Records:
         checked = self.frame.where(f"IF(stage != '{EMPTY_INPUT}', raise_error(error), stage IS NULL)")
         return Records(checked.withColumns(dict.fromkeys(("stage", "error"), F.expr("string(NULL)"))))
 
+    def stored(self) -> Records:
+        """The same records from a scratch table, so that several outputs do not each parse them again."""
+        return Records(materialize(self.frame, "records"))
+
     def passing(self) -> Records:
         return Records(self.frame.where("stage IS NULL"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.binding import computed_once, let, let_sql
-from recordlift.functions.json_values import OBJECT, OBJECT_ARRAY, value_at, with_json
+from recordlift.functions.json_values import OBJECT, OBJECT_ARRAY, exceeded_limit, value_at, with_json
 from recordlift.functions.values import variant_text
 from recordlift.operators.keyed import lookup
 from recordlift.operators.records import EMPTY_INPUT, REJECTED_INPUT, Records
@@ -26,13 +26,14 @@ DEFAULT_ARRAYS = {"root": "$", "data": "$.data", "results": "$.results", "items"
 
 _UNUSABLE = """CASE WHEN http_status IS NULL THEN 'HTTP request failed'
                     WHEN http_status NOT BETWEEN 200 AND 299 THEN concat('HTTP error: ', string(http_status))
-                    WHEN root IS NULL THEN 'Failed to parse JSON response' END"""
+                    WHEN root IS NULL THEN coalesce(_exceeded, 'Failed to parse JSON response') END"""
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by ``root``, its parsed value; null unless the request succeeded and the body is JSON."""
     answered = pages.withColumn("body", F.expr("IF(http_status BETWEEN 200 AND 299, body, NULL)"))
-    return with_json(answered, "body", "root").drop("body")
+    exceeded = F.expr(f"IF(root IS NULL, {exceeded_limit('body')}, NULL)")
+    return with_json(answered, "body", "root").withColumn("_exceeded", exceeded).drop("body")
 
 
 def locate_by_path(pages: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def locate_by_path(pages: DataFrame) -> DataFrame:
                        ELSE 'Response is not an array and no response_path specified' END"""
     located = computed_once(parse_pages(pages), "_found", F.expr(walk))
     error = f"coalesce({_UNUSABLE}, _found.error, {no_array}) AS error"
-    return located.selectExpr("*", "_found.elements", error).drop("_found")
+    return located.selectExpr("*", "_found.elements", error).drop("_found", "_exceeded")
 
 
 def locate_by_default(pages: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def locate_by_default(pages: DataFrame) -> DataFrame:
         WHEN try_variant_get(root, '$', '{OBJECT}') IS NULL THEN 'not_container' ELSE 'no_array' END) AS outcome"""
     error = f"coalesce({_UNUSABLE}, IF(_found IS NULL, 'Could not find an array in the response', NULL)) AS error"
     located = computed_once(parse_pages(pages), "_found", F.expr(f"coalesce({', '.join(candidates)})"))
-    return located.selectExpr("*", "_found.elements", outcome, error).drop("_found")
+    return located.selectExpr("*", "_found.elements", outcome, error).drop("_found", "_exceeded")
 
 
 def with_next_cursor(parsed: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from recordlift.functions.json_values import as_count, as_integer, as_string, kind_of, with_json
+from recordlift.functions.json_values import as_count, as_integer, as_string, beyond_limits, kind_of, with_json
 from recordlift.functions.times import epoch_micros, format_timestamp, parse_timestamp
-from recordlift.functions.values import variant_text
+from recordlift.functions.values import constant_text, variant_text
 from recordlift.operators.records import Records, Value
 from tests.awkward_tables import BROKEN
 from tests.brute_force import basics
@@ -40,6 +40,11 @@ def test_text_form_does_not_depend_on_spelling(spark):
         "2e23": "2" + "0" * 23,
         "-0.0": "-0",
         "9007199254740993": "9007199254740993",
+        "12345678901234567.0": "12345678901234568",
+        "1.2345678901234567e16": "12345678901234568",
+        '["12345678901234567.0", "1e400", 1e300, -9007199254740993.00]': (
+            f'["12345678901234567.0","1e400",1{"0" * 300},-9007199254740992]'
+        ),
         '"1.0E5"': "1.0E5",
         '{"b": [1e2, "1.0"], "a": 1, "a": null}': '{"a":null,"b":[100,"1.0"]}',
         '{"😀": -0.0, "～": "\\u001F\\\\u001F"}': '{"～":"\\u001f\\\\u001F","😀":-0}',
@@ -47,6 +52,29 @@ def test_text_form_does_not_depend_on_spelling(spark):
     assert over_json(spark, list(cases), lambda value: variant_text(value.column)) == list(cases.values())
 
 
+def test_constants_have_the_same_text_form():
+    constants = [None, "text", False, 7, 7.0, 1.5e-7, 2**60, [1.0, None], {"b": True, "a": "é"}]
+    assert [constant_text(value) for value in constants] == [basics.text(value) for value in constants]
+
+
+def test_documents_beyond_the_parsers_limits_fail_with_a_reason_of_their_own(spark):
+    # Oversized on purpose; made up for the test.
+    cases = {
+        """concat('{"a":"', repeat('x', 20000001), '"}')""": "a string of over",
+        """concat('{"', repeat('k', 60000), '":1}')""": "a key of over",
+        """concat('{"a":', repeat('[', 999), repeat(']', 999), '}')""": "levels of nesting",
+        """concat('{"a":0.', repeat('1', 1100), '}')""": "a number of over",
+        """'{"a":[-1e400]}'""": "too large for a double",
+        """concat('{"a":"', repeat('[', 2000), '"')""": "Invalid record",
+        """concat('{"a":', repeat('[', 998), repeat(']', 998), '}')""": "passes",
+    }
+    selects = [f"SELECT {document} AS doc, '{error}' AS wanted" for document, error in cases.items()]
+    table = spark.sql(" UNION ALL ".join(selects))
+    found = Records.from_json(table).frame.selectExpr("wanted", "coalesce(error, 'passes')").collect()
+    assert [(wanted, error) for wanted, error in found if wanted not in error] == []
+    assert beyond_limits(table, "doc").count() == 5
+
+
 def test_doubles_get_their_shortest_decimal(spark):
     draw = random.Random(1)
     numbers = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(5000)] + [2.0**n for n in range(-1074, 1024)]
