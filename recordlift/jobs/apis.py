@@ -26,22 +26,23 @@ BY_PAGE = Paging("page", page_param="page", response_path="data")
 BY_CURSOR = Paging("cursor", cursor_param="cursor", response_path="data", next_cursor_path="next")
 
 PAGED = "paging != 'none'"
+CONTACT_IDS = FieldMapper([FieldMap("id", "contact_id"), FieldMap("email", "email")])
 
 
 def contact_ids(records: Records) -> DataFrame:
     """The passing records' metadata with ``contact_id`` and ``email`` as text."""
-    mapper = FieldMapper([FieldMap("id", "contact_id"), FieldMap("email", "email")])
-    return fields_as_text(mapper(records.passing())).to_table()
+    return fields_as_text(CONTACT_IDS(records.passing())).to_table()
 
 
 def api_page_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The records of every paged response on its own. The output ``dropped`` counts each page's non-object elements."""
-    pages = locate_by_path(read_table(spark, data_dir, "api_pages").where(PAGED))
-    dropped = with_element_counts(pages).where("dropped_count > 0").select("fetch_id", "pull_id", "dropped_count")
-    OutputFolder(spark, "page-records", out)("dropped").commit(dropped)
-    records = page_records(pages, ["fetch_id", "pull_id"]).passing()
-    described = records.frame.withColumns({"field_names": records.fields.names(), "record_json": records.fields.json()})
-    return contact_ids(Records(described)).select(
+    pages = with_element_counts(locate_by_path(read_table(spark, data_dir, "api_pages").where(PAGED)))
+    records = page_records(pages, ["fetch_id", "pull_id", "dropped_count"])
+    described = records.with_metadata(field_names=records.fields.names(), record_json=records.fields.json())
+    contacts = fields_as_text(CONTACT_IDS(described)).stored()
+    dropped = contacts.frame.where("dropped_count > 0 AND coalesce(object_index, 0) = 0")
+    OutputFolder(spark, "page-records", out)("dropped").commit(dropped.select("fetch_id", "pull_id", "dropped_count"))
+    return contacts.to_table().select(
         "fetch_id", "element_index", "pull_id", "contact_id", "email", "field_names", "record_json"
     )
 

@@ -9,7 +9,7 @@ from recordlift.operators.records import EXTRACT
 from recordlift.operators.transforms import FieldMap, FieldMapper
 from recordlift.plans.spec_table import check_headers, current_specs
 from recordlift.sources.delimited import check_files, inspect_files, read_files
-from recordlift.storage import OutputFolder
+from recordlift.storage import OutputFolder, scratch_scope
 from recordlift.tables import read_table
 
 CATALOG_FIELDS = ("sku", "title", "price", "stock")
@@ -26,7 +26,7 @@ def csv_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 
     Unreadable files and malformed records go to the output ``quarantine``.
     """
-    records = read_files(landed_files(read_table(spark, data_dir, "csv_files"), "has_header IS NOT FALSE"))
+    records = read_files(landed_files(read_table(spark, data_dir, "csv_files"), "has_header IS NOT FALSE")).stored()
     OutputFolder(spark, "csv-scan", out)("quarantine").commit(records.failures())
     cells = "explode(fields) AS (field_name, field_value)"
     return records.to_table().selectExpr("file_id", "source_line", cells, "source_file")
@@ -49,10 +49,11 @@ def tsv_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_malformed_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Split all files into the outputs ``records`` and ``quarantine``; returns the malformed records with their
     cells."""
-    records = read_files(landed_files(read_table(spark, data_dir, "csv_files")), keep_cells=True)
-    stored = OutputFolder(spark, "csv-quarantine", out).commit(
-        records=records.to_table().drop("expected_cells", "cells"), quarantine=records.failures()
-    )
+    with scratch_scope(spark):
+        records = read_files(landed_files(read_table(spark, data_dir, "csv_files")), keep_cells=True).stored()
+        stored = OutputFolder(spark, "csv-quarantine", out).commit(
+            records=records.to_table().drop("expected_cells", "cells"), quarantine=records.failures()
+        )
     malformed = stored["quarantine"].where(F.col("stage") == EXTRACT)
     return malformed.selectExpr(
         "file_id", "source_line", "source_file", "expected_cells", "size(cells) AS found_cells", "cells"
