@@ -1,7 +1,8 @@
 """Where jobs write: scratch tables in the cluster's shared folder, and outputs that commit atomically.
 
-No output is ever overwritten or deleted. Every write goes to a new subfolder and counts only once Spark has put its
-``_SUCCESS`` marker there, so a run that stops midway leaves readers with the previous content.
+No output is ever overwritten, and a run deletes nothing but what it wrote itself. Every write goes to a new subfolder
+and counts only once Spark has put its ``_SUCCESS`` marker there, so a run that stops midway leaves readers with the
+previous content.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -44,34 +47,57 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/recordlift/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder, which the enclosing ``scratch_scope`` removes."""
+    path = work_folder(spark, f"scratch/{name}")
+    _scratch_made.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives lost executors, and read that instead.
 
     Spark knows a stored table's size, so it can broadcast a small one without first shuffling the other side of a join.
     """
-    path = work_folder(rows.sparkSession, f"scratch/{name}")
+    path = scratch_folder(rows.sparkSession, name)
     rows.write.parquet(path)
-    _scratch_made.get([]).append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, keep_last: bool = False) -> Iterator[Callable[[], AbstractContextManager]]:
     """On leaving, remove the scratch tables that ``materialize`` made inside. Use any result that reads them before.
 
-    ``keep_last`` spares the last one, the outcome of an iteration, and leaves it to the enclosing scope.
+    Some can be left to the enclosing scope instead: with ``keep_last`` the last one, the outcome of an iteration, and
+    after ``with scratch_scope(spark) as lasting`` those made inside ``with lasting()``.
     """
     made: list[str] = []
-    outer = _scratch_made.set(made)
+    enclosing = _scratch_made.get([])
     try:
-        yield
-    finally:
-        _scratch_made.reset(outer)
+        with _noting_scratch_in(made):
+            yield partial(_noting_scratch_in, enclosing)
         if keep_last and made:
-            _scratch_made.get([]).append(made.pop())
+            enclosing.append(made.pop())
+    finally:
         for path in made:
-            file_system, folder = _locate(spark, path)
-            file_system.delete(folder, True)
+            _delete(spark, path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI of a path as Spark understands it, for code that does not know the cluster's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -104,6 +130,7 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self._written: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -116,13 +143,28 @@ class Output:
 
     def commit(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Write ``rows`` as the next commit and return them as stored."""
-        return self._write(rows, label, self.commits())
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        return self._write(rows, Commit(number, label, f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"))
 
-    def commit_once(self, rows: DataFrame, label: str) -> DataFrame:
-        """Like ``commit``, but a label that is already committed is read instead of written again."""
-        commits = self.commits()
-        earlier = [commit for commit in commits if commit.label == label]
-        return self.read(earlier, rows.schema) if earlier else self._write(rows, label, commits)
+    def commit_once(self, rows: DataFrame, number: int) -> DataFrame:
+        """Like ``commit`` for a writer that numbers its own steps. A step that is already committed is only read.
+
+        Nothing is listed, so the cost does not grow with the number of earlier steps.
+        """
+        commit, is_finished = self.step(number)
+        return self.read([commit], rows.schema) if is_finished else self._write(rows, commit)
+
+    def step(self, number: int) -> tuple[Commit, bool]:
+        """Where ``commit_once`` has or would put a step, after any tries that broke off, and whether it is there."""
+        for attempt in count():
+            commit = Commit(number, "step", f"{self.path}/{number:08d}.step.{attempt}")
+            if (is_finished := exists(self.spark, f"{commit.path}/_SUCCESS")) or not exists(self.spark, commit.path):
+                return commit, is_finished
+
+    def withdraw(self, before: int) -> None:
+        """Delete the commits below a number that were written through this very object. All others stay."""
+        while self._written and self._written[0].number < before:
+            _delete(self.spark, self._written.pop(0).path)
 
     def read_all(self, schema: Schema = None) -> DataFrame:
         return self.read(self.commits(), schema)
@@ -143,11 +185,10 @@ class Output:
             return empty_table(self.spark, schema)
         return self.spark.read.load([commit.path for commit in commits], self.file_format, schema)
 
-    def _write(self, rows: DataFrame, label: str, commits: list[Commit]) -> DataFrame:
-        number = commits[-1].number + 1 if commits else 1
-        commit = Commit(number, label, f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}")
+    def _write(self, rows: DataFrame, commit: Commit) -> DataFrame:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(commit.path, self.file_format)
+        self._written.append(commit)
         return self.read([commit], rows.schema)
 
 
@@ -167,6 +208,20 @@ class OutputFolder:
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
 
+@contextmanager
+def _noting_scratch_in(made: list[str]) -> Iterator[None]:
+    before = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(before)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    file_system, folder = _locate(spark, path)
+    file_system.delete(folder, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which serve local folders, HDFS and object stores alike."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

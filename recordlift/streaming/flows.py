@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlift.operators.batching import assign_batches, build_payloads
-from recordlift.operators.keyed import latest, lookup
+from recordlift.operators.keyed import latest, lookup, quoted
 from recordlift.operators.records import Records
 from recordlift.operators.sync import NO_KEY
 from recordlift.sinks.folder import json_lines
@@ -29,11 +30,11 @@ def append_records(records: Records, outputs: OutputFolder, every: str | None =
     """Append a stream's passing records to the output ``target``, and its failures to ``quarantine``."""
     target, quarantine = outputs("target"), outputs("quarantine")
 
-    def append(rows: DataFrame, label: str) -> None:
+    def append(rows: DataFrame, number: int) -> None:
         in_parallel(
             outputs.spark,
-            lambda: target.commit_once(Records(rows).to_table(), label),
-            lambda: quarantine.commit_once(Records(rows).failures(), label),
+            lambda: target.commit_once(Records(rows).to_table(), number),
+            lambda: quarantine.commit_once(Records(rows).failures(), number),
         )
 
     run_increments(records.frame, outputs, append, every)
@@ -54,28 +55,27 @@ def upsert_rows(
     ``initial`` have null in the first ``version`` column. Streamed rows without a key go to ``quarantine``.
     """
     job_key = ["job_id", key]
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        streamed = rows.where(F.isnotnull(version[0]))
-        unmatched = lookup(rows.where(F.isnull(version[0])), streamed.select(*job_key).distinct(), job_key, "anti")
-        return latest(streamed, job_key, version).unionByName(unmatched).select(*rows.columns)
-
-    target, quarantine = MergedTable(outputs("target"), stream.schema, resolve), outputs("quarantine")
-    target.start_with(initial)
+    target, quarantine = _upserted(outputs, key, version, stream.schema), outputs("quarantine")
+    target.start_with(initial.select([F.col(quoted(field.name)).cast(field.dataType) for field in stream.schema]))
     has_key = F.coalesce(F.col(key) != "", F.lit(False))
 
-    def merge(rows: DataFrame, label: str) -> None:
+    def merge(rows: DataFrame, number: int) -> None:
         keyless = rows.where(~has_key).select("job_id", *version, F.lit(NO_KEY).alias("error")).distinct()
         in_parallel(
             outputs.spark,
-            lambda: target.merge(latest(rows.where(has_key), job_key, version), label),
-            lambda: quarantine.commit_once(keyless, label),
+            lambda: target.merge(latest(rows.where(has_key), job_key, version), number),
+            lambda: quarantine.commit_once(keyless, number),
         )
 
     run_increments(stream, outputs, merge, every, store=False)
     return target
 
 
+def read_upserted(outputs: OutputFolder, key: str, version: Sequence[str]) -> DataFrame:
+    """The table that ``upsert_rows`` keeps, as it is now. The stream need not be running."""
+    return _upserted(outputs, key, version).read()
+
+
 def deliver_batches(
     records: Records, row_id: str, batch_size: int, outputs: OutputFolder, every: str | None = None
 ) -> Output:
@@ -86,18 +86,18 @@ def deliver_batches(
     """
     target, ledger, quarantine = outputs("target", "text"), outputs("ledger"), outputs("quarantine")
 
-    def deliver(passing: Records, label: str) -> None:
+    def deliver(passing: Records, number: int) -> None:
         payloads = build_payloads(assign_batches(passing, [row_id], batch_size))
-        batch_key = F.concat_ws("/", F.lit(label), "batch_number", "job_id").alias("batch_key")
+        batch_key = F.concat_ws("/", F.lit(f"increment-{number}"), "batch_number", "job_id").alias("batch_key")
         lines = json_lines(payloads.select("job_id", batch_key, "record_count", "payload"), "payload")
-        written = target.commit_once(lines, label).select(F.from_json("value", DELIVERED_BATCH).alias("batch"))
-        ledger.commit_once(written.select("batch.*"), label)
+        written = target.commit_once(lines, number).select(F.from_json("value", DELIVERED_BATCH).alias("batch"))
+        ledger.commit_once(written.select("batch.*"), number)
 
-    def handle(rows: DataFrame, label: str) -> None:
+    def handle(rows: DataFrame, number: int) -> None:
         in_parallel(
             outputs.spark,
-            lambda: deliver(Records(rows).passing(), label),
-            lambda: quarantine.commit_once(Records(rows).failures(), label),
+            lambda: deliver(Records(rows).passing(), number),
+            lambda: quarantine.commit_once(Records(rows).failures(), number),
         )
 
     run_increments(records.frame, outputs, handle, every)
@@ -111,23 +111,24 @@ def ingest_pages(pages: DataFrame, outputs: OutputFolder, every: str | None = No
     ``quarantine`` and replace nothing.
     """
     located = locate_by_path(pages).select(*REQUEST, "fetch_id", "job_id", "elements", "error")
+    current, quarantine = MergedTable(outputs("records"), located.schema, _newest_pages), outputs("quarantine")
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest(rows, REQUEST, ["fetch_id"])
-
-    current, quarantine = MergedTable(outputs("records"), located.schema, newest), outputs("quarantine")
-
-    def merge(rows: DataFrame, label: str) -> None:
+    def merge(rows: DataFrame, number: int) -> None:
         in_parallel(
             outputs.spark,
-            lambda: current.merge(rows.where("error IS NULL"), label),
-            lambda: quarantine.commit_once(rows.where("error IS NOT NULL").drop("elements"), label),
+            lambda: current.merge(rows.where("error IS NULL"), number),
+            lambda: quarantine.commit_once(rows.where("error IS NOT NULL").drop("elements"), number),
         )
 
     run_increments(located, outputs, merge, every)
     return current
 
 
+def read_current_pages(outputs: OutputFolder) -> DataFrame:
+    """The table that ``ingest_pages`` keeps, as it is now. The stream need not be running."""
+    return MergedTable(outputs("records"), None, _newest_pages).read()
+
+
 def follow_audit(lines: DataFrame, outputs: OutputFolder, every: str | None = None) -> MergedTable:
     """Keep ``progress``, the hourly figures of each job, current from a stream of audit lines."""
     events = parse_events(lines.drop("log_file"), members=["success_count"])
@@ -136,5 +137,25 @@ def follow_audit(lines: DataFrame, outputs: OutputFolder, every: str | None = No
         return add_hourly_figures(hourly_figures(rows))
 
     progress = MergedTable(outputs("progress"), figures(events).schema, add_hourly_figures)
-    run_increments(events, outputs, lambda rows, label: progress.merge(figures(rows), label), every)
+    run_increments(events, outputs, lambda rows, number: progress.merge(figures(rows), number), every)
     return progress
+
+
+def read_hourly_progress(outputs: OutputFolder) -> DataFrame:
+    """The table that ``follow_audit`` keeps, as it is now. The stream need not be running."""
+    return MergedTable(outputs("progress"), None, add_hourly_figures).read()
+
+
+def _upserted(outputs: OutputFolder, key: str, version: Sequence[str], schema: StructType | None = None) -> MergedTable:
+    job_key = ["job_id", key]
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        streamed = rows.where(F.isnotnull(version[0]))
+        unmatched = lookup(rows.where(F.isnull(version[0])), streamed.select(*job_key).distinct(), job_key, "anti")
+        return latest(streamed, job_key, version).unionByName(unmatched).select(*rows.columns)
+
+    return MergedTable(outputs("target"), schema, resolve)
+
+
+def _newest_pages(pages: DataFrame) -> DataFrame:
+    return latest(pages, REQUEST, ["fetch_id"])

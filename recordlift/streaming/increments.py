@@ -18,13 +18,13 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 def run_increments(
     stream: DataFrame,
     outputs: OutputFolder,
-    handle: Callable[[DataFrame, str], object],
+    handle: Callable[[DataFrame, int], object],
     every: str | None = None,
     store: bool = True,
 ) -> StreamingQuery:
-    """Call ``handle(rows, label)`` for each increment of ``stream``, with its checkpoint in ``outputs``.
+    """Call ``handle(rows, number)`` for each increment of ``stream``, from 1, with its checkpoint in ``outputs``.
 
-    After a stop Spark replays the unfinished increment under the same label, so ``handle`` should write with
+    After a stop Spark replays the unfinished increment under the same number, so ``handle`` should write with
     ``commit_once``. By default this works off what has arrived and returns; with ``every``, such as "1 minute", it
     returns while the query goes on.
 
@@ -35,7 +35,7 @@ def run_increments(
 
     def run(rows: DataFrame, number: int) -> None:
         with scratch_scope(outputs.spark):
-            handle(materialize(rows, "increment", outputs.spark) if store else rows, f"increment-{number}")
+            handle(materialize(rows, "increment", outputs.spark) if store else rows, number + 1)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{outputs.path}/stream")
     with _state_on_disk(stream.sparkSession):
@@ -59,14 +59,20 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 class MergedTable:
-    """A stored table into which increments are merged, at a cost that follows the increment and not the table.
+    """A stored table into which increments are merged, at a cost that follows the increment and not the table's
+    history.
 
     ``resolve`` reduces any mix of earlier rows and changes to the current rows. A merge stores only the changes, and
     ``read`` resolves them against the last snapshot; every ``snapshot_every`` merges the result becomes a new snapshot.
+    What this object wrote before the snapshot ahead of that one is then deleted, which gives readers time to finish.
     """
 
     def __init__(
-        self, output: Output, schema: StructType, resolve: Callable[[DataFrame], DataFrame], snapshot_every: int = 16
+        self,
+        output: Output,
+        schema: StructType | None,
+        resolve: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 16,
     ):
         self.snapshots = Output(output.spark, f"{output.path}/snapshots")
         self.changes = Output(output.spark, f"{output.path}/changes")
@@ -75,21 +81,24 @@ class MergedTable:
     def start_with(self, rows: DataFrame) -> None:
         """Give a new table its first content. A table that has content already keeps it."""
         if not self.snapshots.commits():
-            self.snapshots.commit(rows, "through-0")
-
-    def merge(self, changes: DataFrame, label: str) -> None:
-        self.changes.commit_once(changes, label)
-        _, pending = self._current()
-        if len(pending) >= self.snapshot_every:
-            self.snapshots.commit(self.read(), f"through-{pending[-1].number}")
+            self.snapshots.commit_once(rows, 0)
+
+    def merge(self, changes: DataFrame, number: int) -> None:
+        """Merge increment ``number``; they count from 1, and one that comes again changes nothing."""
+        self.changes.commit_once(changes, number)
+        if number % self.snapshot_every:
+            return
+        earlier, is_there = self.snapshots.step(number - self.snapshot_every)
+        since = [commit for commit, found in map(self.changes.step, range(earlier.number + 1, number + 1)) if found]
+        self.snapshots.commit_once(self._resolved([earlier], since) if is_there else self.read(), number)
+        self.snapshots.withdraw(before=earlier.number)
+        self.changes.withdraw(before=earlier.number + 1)
 
     def read(self) -> DataFrame:
-        snapshot, pending = self._current()
-        rows = self.snapshots.read(snapshot, self.schema)
-        return self.resolve(rows.unionByName(self.changes.read(pending, self.schema))) if pending else rows
-
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
-        """The last snapshot, if any, and the changes that came after it."""
         snapshot = self.snapshots.commits()[-1:]
-        through = int(snapshot[0].label.removeprefix("through-")) if snapshot else 0
-        return snapshot, [commit for commit in self.changes.commits() if commit.number > through]
+        through = snapshot[0].number if snapshot else 0
+        return self._resolved(snapshot, [commit for commit in self.changes.commits() if commit.number > through])
+
+    def _resolved(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
+        rows = self.changes.read(snapshot + changes, self.schema)
+        return self.resolve(rows) if changes else rows

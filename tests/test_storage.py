@@ -21,10 +21,12 @@ def test_a_write_that_fails_midway_leaves_the_old_content(spark, out):
     assert (rows(table.read_latest()), table.read_all().count()) == ([(5,)], 3)
 
 
-def test_a_label_is_committed_once(spark, out):
+def test_a_step_is_committed_once_even_after_a_failed_try(spark, out):
     log = Output(spark, out)
-    for size, label in ((1, "a"), (5, "a"), (2, "b")):
-        log.commit_once(spark.range(size), label)
+    with pytest.raises(PySparkException):
+        log.commit_once(spark.range(9).where("IF(id = 8, raise_error('lost'), true)"), 1)
+    for size, number in ((1, 1), (5, 1), (2, 2)):
+        log.commit_once(spark.range(size), number)
     assert log.read_all().count() == 3
 
 

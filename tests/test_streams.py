@@ -75,11 +75,34 @@ def test_a_merged_table_is_current_before_and_after_a_snapshot(spark, out):
     table = MergedTable(Output(spark, out), change(0).schema, lambda rows: latest(rows, ["id"], ["version"]), 2)
     table.start_with(change(0))
     for version in (1, 2, 2, 3):
-        table.merge(change(version), f"change-{version}")
+        table.merge(change(version), version)
         assert rows(table.read()) == [(n, min(n, version)) for n in range(version + 2)]
     assert len(table.snapshots.commits()) == 2
 
 
+def test_merging_lists_no_history_and_prunes_what_snapshots_cover(spark, out, monkeypatch):
+    table = MergedTable(Output(spark, out), spark.range(0).schema, lambda rows: rows.distinct(), snapshot_every=2)
+    table.start_with(spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.delattr(Output, "commits")
+        for number in range(1, 10):
+            table.merge(spark.range(number + 1), number)
+    assert table.read().count() == 10
+    assert [commit.number for commit in table.snapshots.commits()] == [6, 8]
+    assert [commit.number for commit in table.changes.commits()] == [7, 8, 9]
+
+
+def test_merged_tables_can_be_read_without_their_stream(spark, awkward_dir, tmp_path):
+    upserts, pages, audit = (OutputFolder(spark, name, str(tmp_path / name)) for name in ("upserts", "pages", "audit"))
+    target = streams.stream_upsert(spark, awkward_dir, upserts.path)
+    read = flows.read_upserted(upserts, "email", ["exported_at", "origin_id"])
+    assert rows(read.select(target.columns)) == rows(target)
+    progress = streams.stream_audit_progress(spark, awkward_dir, audit.path)
+    assert rows(flows.read_hourly_progress(audit)) == rows(progress)
+    records = streams.stream_page_ingest(spark, awkward_dir, pages.path).count()
+    assert flows.read_current_pages(pages).selectExpr("sum(size(array_compact(elements)))").first()[0] == records
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
