@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,12 +34,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def byte_setting(spark: SparkSession, key: str) -> int:
-    """A size setting, such as "128m", in bytes."""
-    number, unit = re.fullmatch(r"(\d+)\s*([kmgt]?)b?", spark.conf.get(key).strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
-
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("recordlift").config(map={**DEFAULT_SETTINGS, **(settings or {})})

@@ -1,104 +1,87 @@
-"""Read delimited files from a path: a file, a folder or a glob. The rules are those of ``delimited``.
+"""Read delimited files from a path: a file, a folder or a glob. The rules are those of ``delimited`` at every size.
 
-Small files are read one per task. A large file is read in splits by many tasks, which is possible as long as no cell
-holds a line break. Its records need no shuffle to be numbered: a first scan counts the lines of each split, and a
-record's place is then the total of the splits before its own plus its place in that split.
+Files are read in splits by many tasks. Their records need no shuffle to be numbered: a record's place is the number of
+records in the splits before its own plus its place in that split.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlift.errors import require
-from recordlift.functions.binding import computed_once
+from recordlift.errors import SpecError, require
 from recordlift.operators.keyed import lookup
 from recordlift.operators.ordinals import running_totals
-from recordlift.operators.records import EXTRACT, REJECTED_INPUT, Records
-from recordlift.session import byte_setting
+from recordlift.operators.records import EMPTY_INPUT, EXTRACT, REJECTED_INPUT, Records
+from recordlift.sources.csv_splits import IN_FILE, SPLIT, WHOLE_FILE, Dialect, tokenise
 from recordlift.sources.delimited import FIELDS_OF_CELLS, MALFORMED, read_files
+from recordlift.storage import materialize
 
-# Charsets in which a line break can be found by its bytes alone.
-SPLITTABLE_CHARSETS = ("utf-8", "iso-8859-1")
-LARGEST_WHOLE_FILE = 128 * 1024 * 1024
-
-# A split is described in a few hundred bytes, and by default this many of them cover 128 TB.
-MOST_BROADCAST_SPLITS = 1_000_000
-
-_SPLIT = ["source_file", "split"]
-_IN_FILE = "OVER (PARTITION BY source_file ORDER BY split)"
+# The charsets, by Python's names for them, in which a line feed can be found by its byte alone.
+_SPLITTABLE = re.compile(r"utf-8|ascii|iso8859-\d+|cp125\d")
 
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How files are read. Of ``delimiter`` and ``quote_char`` the first character counts.
-
-    ``multiline`` says whether cells may hold line breaks, and so whether each file, then of up to 2 GB, is read by
-    one task. If it is not set they may, unless some file is larger than ``LARGEST_WHOLE_FILE``.
-    """
+    """How files are read. Of ``delimiter`` and ``quote_char`` the first character counts."""
 
     delimiter: str = ","
     quote_char: str = '"'
     has_header: bool = True
     skip_rows: int = 0
     encoding: str = "utf-8"
-    multiline: bool | None = None
 
     def __post_init__(self) -> None:
         require(self.delimiter and self.quote_char, "delimiter and quote_char cannot be empty")
-        require(self.delimiter[0] != self.quote_char[0], "delimiter and quote_char must differ")
+        marks = {self.delimiter[0], self.quote_char[0]} - {"\r", "\n"}
+        require(len(marks) == 2, "delimiter and quote_char must differ, and neither may be a line break")
         require(self.skip_rows >= 0, "skip_rows cannot be negative")
+        try:
+            codecs.lookup(self.encoding)
+        except LookupError:
+            raise SpecError(f"Unknown charset {self.encoding}") from None
+
+    @property
+    def is_splittable(self) -> bool:
+        return _SPLITTABLE.fullmatch(codecs.lookup(self.encoding).name) is not None
 
 
 def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), strict: bool = False) -> Records:
     """The records of each file, with ``source_file`` and ``source_line``. Header and ``skip_rows`` apply per file.
 
-    A malformed record fails alone or, if ``strict``, rejects its whole file.
+    A malformed record fails alone or, if ``strict``, rejects its whole file. A rejected file, or one without records,
+    leaves one row that says so; Spark does not list files of no bytes. In a charset such as UTF-16 each file, then of
+    up to 2 GB, is read by one task.
     """
-    files = spark.read.load(path, "binaryFile")
-    if not _is_split(files, options):
-        return read_files(_with_options(files, options), strict)
-
-    lines = _lines(spark, path, options)
-    start = f"sum(records) {_IN_FILE} - records - {options.skip_rows} AS start"
-    splits = _splits(lines, options).selectExpr("*", start, "0 AS file_start")
-    records = _records(lines, _broadcast_if_few(splits, files), options).drop("source_index")
-    return _reject_whole_files(records) if strict else records
+    if not options.is_splittable:
+        return read_files(_with_options(spark.read.load(path, "binaryFile"), options), strict)
+    rows, files = _numbered_rows(spark, path, options)
+    files = files.withColumns({"skipped": F.lit(options.skip_rows), "start": F.lit(0)})
+    return _records(rows, files, options, strict).drop("source_index")
 
 
 def read_csv_folder(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> Records:
-    """Read files without line breaks in their cells as one ordered source: by file name, then by place in the file.
+    """Read files as one ordered source: by file name, then by place in the file.
 
     Every record also gets ``source_index``, its place in that source from 0. ``skip_rows`` drops the first records of
     the source, and all numbers count from there.
     """
-    lines = _lines(spark, path, options)
-    splits = running_totals(_splits(lines, options), [], _SPLIT, start="records")
-    splits = splits.withColumn("start", F.col("start") - options.skip_rows)
-    splits = splits.selectExpr("*", f"greatest(first(start) {_IN_FILE}, 0) AS file_start")
-    return _records(lines, _broadcast_if_few(splits, spark.read.load(path, "binaryFile")), options)
+    require(options.is_splittable, f"Files in {options.encoding} cannot be read as one source")
+    rows, files = _numbered_rows(spark, path, options)
+    files = running_totals(files.withColumn("only", F.lit(0)), [], ["source_file", "only"], before="data_records")
+    skipped, start = F.expr(f"greatest({options.skip_rows} - before, 0)"), F.col("before") - options.skip_rows
+    files = materialize(files.withColumns({"skipped": skipped, "start": start}), "csv-order")
+    return _records(rows, files, options, strict=False)
 
 
-def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> int:
-    """The number of lines at ``path``, less the headers."""
-    lines = spark.read.text(path).groupBy(F.col("_metadata.file_path")).count()
-    return lines.agg(F.sum(F.col("count") - int(options.has_header))).first()[0] or 0
-
-
-def _is_split(files: DataFrame, options: CsvOptions) -> bool:
-    if options.multiline or options.encoding.lower() not in SPLITTABLE_CHARSETS:
-        return False
-    return options.multiline is False or not files.where(F.col("length") > LARGEST_WHOLE_FILE).isEmpty()
-
-
-def _broadcast_if_few(splits: DataFrame, files: DataFrame) -> DataFrame:
-    """Spark would shuffle all lines before it learns how small ``splits`` is, but the file sizes tell in advance."""
-    split_bytes = byte_setting(files.sparkSession, "spark.sql.files.maxPartitionBytes")
-    most_splits = files.selectExpr(f"sum(length div {split_bytes} + 1)").first()[0] or 0
-    return F.broadcast(splits) if most_splits <= MOST_BROADCAST_SPLITS else splits
+def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """Per ``source_file`` at ``path`` its ``estimated_records``: its lines, less the header."""
+    files = spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias("source_file"))
+    return files.agg((F.count("*") - int(options.has_header)).alias("estimated_records"))
 
 
 def _with_options(files: DataFrame, options: CsvOptions) -> DataFrame:
@@ -113,97 +96,66 @@ def _with_options(files: DataFrame, options: CsvOptions) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
-    """The lines that are not empty; null if invalid. Within a split, ``place`` rises by one from line to line."""
-    charset = options.encoding.lower()
-    require(charset in SPLITTABLE_CHARSETS, f"Files in {charset} cannot be read in splits")
-    line = "try_validate_utf8(value)" if charset == "utf-8" else f"decode(binary(value), '{charset}')"
-    lines = spark.read.text(path).where("value != ''")
-    return lines.selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        f"{line} AS line",
-    )
+def _numbered_rows(spark: SparkSession, path: str, options: CsvOptions) -> tuple[DataFrame, DataFrame]:
+    """Each record's ``raw`` cells with its ``number`` in its file from 0, and each file's size and field layout."""
+    splits, cells = tokenise(spark, path, Dialect(options.encoding, options.delimiter[0], options.quote_char[0]))
+    counted = splits.join(cells.groupBy(*SPLIT).agg(F.expr("max(place) + 1 AS begun")), SPLIT, "left").fillna(0)
+    data_records = f"IF(is_valid, greatest(sum(begun) {WHOLE_FILE} - {int(options.has_header)}, 0), 0) AS data_records"
+    splits = materialize(counted.selectExpr("*", f"sum(begun) {IN_FILE} - begun AS first", data_records), "csv-starts")
 
+    numbered = cells.join(splits, SPLIT).withColumn("number", F.expr("first + place"))
+    whole = numbered.where("NOT (continues OR is_open)").select("source_file", "number", "raw")
+    rows = whole.union(_stitched(numbered.where("continues OR is_open")))
 
-def _splits(lines: DataFrame, options: CsvOptions) -> DataFrame:
-    """Per split: its number of ``records``, the place of the first of them, and the field layout of its file."""
-    counted = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("first_line")
-    )
-    headers = f"IF(row_number() {_IN_FILE} = 1, {int(options.has_header)}, 0)"
-    splits = counted.selectExpr(
-        *_SPLIT,
-        f"lines - {headers} AS records",
-        f"first_place + {headers} AS first_record",
-        f"first(first_line) {_IN_FILE} AS line",
-    )
-    header = "cells" if options.has_header else "transform(cells, (cell, at) -> concat('col_', string(at)))"
-    return splits.withColumn("cells", _Dialect(options).cells()).selectExpr(
-        *_SPLIT,
-        "records",
-        "first_record",
-        "array_size(cells) AS expected_cells",
+    header = "raw" if options.has_header else "transform(raw, (cell, at) -> concat('col_', string(at)))"
+    files = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS source_file")
+    files = files.join(splits.where("split = 0"), "source_file", "left")
+    layouts = files.join(rows.where("number = 0"), "source_file", "left").selectExpr(
+        "source_file",
+        "coalesce(is_valid, true) AS is_valid",
+        "coalesce(data_records, 0) AS data_records",
+        "array_size(raw) AS expected_cells",
         f"array_distinct({header}) AS names",
         f"transform(names, name -> int(expected_cells - array_position(reverse({header}), name))) AS positions",
     )
-
-
-def _records(lines: DataFrame, splits: DataFrame, options: CsvOptions) -> Records:
-    """A split's first record has the index ``start``, and its file's first remaining record ``file_start``."""
-    dialect = _Dialect(options)
-    placed = lines.join(splits, _SPLIT).selectExpr("*", "place - first_record + start AS source_index")
-    parsed = computed_once(placed.where("place >= first_record AND source_index >= 0"), "raw", dialect.cells())
-    error = (
-        F.when(F.expr("line IS NULL OR names IS NULL"), f"File is not valid {options.encoding}")
-        .when(dialect.ends_in_quotes(), "A quoted cell runs past the end of its line; read the file with multiline")
-        .otherwise(F.expr(MALFORMED))
-    )
-    records = parsed.withColumn("error", error).selectExpr(
+    return rows, materialize(layouts, "csv-files")
+
+
+def _stitched(fragments: DataFrame) -> DataFrame:
+    """Join the fragments of each record: the last cell of one goes on in the first cell of the next."""
+    in_order = "sort_array(collect_list(struct(split, block, raw, is_open))) AS parts"
+    records = fragments.groupBy("source_file", "number", "ends_in_line_feed").agg(F.expr(in_order))
+    seam = "array(concat(element_at(front, -1), next[0]))"
+    glued = f"concat(slice(front, 1, size(front) - 1), {seam}, slice(next, 2, size(next)))"
+    joined = records.withColumn("raw", F.expr(f"aggregate(parts.raw, array(''), (front, next) -> {glued})"))
+    # A cell that is never closed runs to the end of the file, and must not gain a line feed there.
+    gained = "element_at(parts, -1).is_open AND NOT ends_in_line_feed AND at = size(raw) - 1"
+    trimmed = f"transform(raw, (cell, at) -> left(cell, length(cell) - int({gained}))) AS raw"
+    return joined.selectExpr("source_file", "number", trimmed)
+
+
+def _records(rows: DataFrame, files: DataFrame, options: CsvOptions, strict: bool) -> Records:
+    """Each file's first data record has the source index ``start``, and its first ``skipped`` ones are dropped."""
+    placed = lookup(rows, files.where("is_valid"), ["source_file"], "inner")
+    records = placed.where(f"number >= skipped + {int(options.has_header)}").selectExpr(
         "source_file",
-        f"source_index - file_start + {2 if options.has_header else 1} AS source_line",
-        "source_index",
+        "number - skipped + 1 AS source_line",
+        f"start + number - {int(options.has_header)} AS source_index",
         f"{FIELDS_OF_CELLS} AS fields",
-        f"IF(error IS NULL, NULL, '{EXTRACT}') AS stage",
-        "error",
+        f"IF(size(raw) = expected_cells, NULL, '{EXTRACT}') AS stage",
+        f"{MALFORMED} AS error",
     )
-    return Records(records)
-
-
-def _reject_whole_files(records: Records) -> Records:
-    first_failures = records.failures().groupBy("source_file")
-    rejected = first_failures.agg(
-        F.min("source_line").alias("source_line"),
-        F.lit(REJECTED_INPUT).alias("stage"),
-        F.min_by("error", "source_line").alias("error"),
+    malformed = records.where(f"{strict} AND stage IS NOT NULL").groupBy("source_file")
+    rejected = malformed.agg(F.min("source_line").alias("source_line"))
+    rejected = materialize(rejected, "csv-rejected") if strict else rejected
+    fault = F.when(~F.col("is_valid"), f"File is not valid {options.encoding}").otherwise(
+        F.expr("concat('Malformed record at line ', string(source_line))")
+    )
+    unused = files.join(rejected, "source_file", "left").withColumn("fault", fault)
+    notes = unused.where("fault IS NOT NULL OR data_records <= skipped").selectExpr(
+        "source_file",
+        "source_line",
+        f"IF(fault IS NULL, '{EMPTY_INPUT}', '{REJECTED_INPUT}') AS stage",
+        "coalesce(fault, 'No records') AS error",
     )
-    sound = lookup(records.frame, rejected, ["source_file"], "anti")
-    return Records(sound.unionByName(rejected, allowMissingColumns=True))
-
-
-class _Dialect:
-    """Regular expressions that take column ``line`` apart. A line without a quote is simply split."""
-
-    def __init__(self, options: CsvOptions):
-        self.sep, self.quote = options.delimiter[0], options.quote_char[0]
-        sep, quote = (rf"\x{{{ord(char):X}}}" for char in (self.sep, self.quote))
-        inside = f"(?:[^{quote}]++|{quote}{quote})*+"
-        cell = f"(?:{quote}{inside}{quote}?)?+[^{sep}]*+"
-        self._separated_cell = f"{sep}({cell})"
-        self._quoted_cell = f"(?s)^{quote}({inside}){quote}?(.*)"
-        self._open_end = rf"^(?:{cell}{sep})*+{quote}{inside}\z"
-        self._has_quote = F.contains("line", F.lit(self.quote))
-
-    def cells(self) -> Column:
-        raw_cells = F.regexp_extract_all(F.concat(F.lit(self.sep), "line"), F.lit(self._separated_cell))
-        unquoted = F.transform(raw_cells, lambda cell: self._unquote(cell))
-        return F.when(self._has_quote, unquoted).otherwise(F.split("line", re.escape(self.sep)))
-
-    def ends_in_quotes(self) -> Column:
-        return self._has_quote & F.col("line").rlike(self._open_end)
-
-    def _unquote(self, cell: Column) -> Column:
-        inside, after = (F.regexp_extract(cell, self._quoted_cell, group) for group in (1, 2))
-        content = F.concat(F.replace(inside, F.lit(self.quote * 2), F.lit(self.quote)), after)
-        return F.when(cell.startswith(self.quote), content).otherwise(cell)
+    return Records(lookup(records, rejected, ["source_file"], "anti").unionByName(notes, allowMissingColumns=True))
