@@ -9,6 +9,7 @@ from recordlift.operators.records import Records
 from recordlift.operators.sync import SyncStrategy, sync
 from recordlift.operators.transforms import FieldFilter, FieldMap, FieldMapper, per_record, register_transformer
 from recordlift.plans.connectors import Extract, register_loader, register_source
+from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import migrate, read_records, validate
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
@@ -22,6 +23,7 @@ __all__ = [
     "FieldMap",
     "FieldMapper",
     "JobSpec",
+    "JobState",
     "Records",
     "SpecError",
     "SyncStrategy",

@@ -6,15 +6,17 @@ import argparse
 import inspect
 import os
 import sys
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlift.errors import SpecError, require
 from recordlift.jobs import ready_made_jobs
+from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import Migration, validate
-from recordlift.plans.run_log import JobState
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
 from recordlift.storage import scratch_scope
@@ -43,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("migrate", help="run a job spec")
     command.add_argument("-c", "--config", required=True, help="the job spec, YAML or JSON")
     command.add_argument("-r", "--resume", action="store_true", help="go on from the job's checkpoint")
+    command.add_argument("--retry-failed", action="store_true", help="resume, and send the failed records again too")
+    command.add_argument("--progress", type=float, default=30, help="seconds between progress reports (default: 30)")
     command.add_argument("--dry-run", action="store_true", help="show what would be loaded, and load nothing")
     command.add_argument("--only-range", type=int, help="run one range of a ranged job alone")
     command.set_defaults(command=_migrate)
@@ -52,8 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(command=_validate)
 
     command = commands.add_parser("status", help="list checkpoints, or show one job's progress")
-    place = command.add_mutually_exclusive_group(required=True)
-    place.add_argument("-c", "--config", help="the job spec whose checkpoints to read")
+    place = command.add_mutually_exclusive_group()
+    place.add_argument("-c", "--config", help="the job spec to look at (default: all without a state_dir)")
     place.add_argument("--folder", help="a folder of JSON checkpoint files")
     place.add_argument("--checkpoint", help="a single JSON checkpoint file")
     command.add_argument("-j", "--job-id", help="show this job in detail")
@@ -75,7 +79,11 @@ def _migrate(options: argparse.Namespace) -> int:
             preview = migration.preview(spark)
             _show(options, preview.summary(), preview.failures())
             return EXIT_OK
-        result = migration.run(spark, options.resume, options.only_range)
+        with _reporting_progress(JobState.of(spark, migration.spec), options):
+            result = migration.run(spark, options.resume, options.only_range, options.retry_failed)
+    if "unmapped" in result.records.metadata and not (unmapped := result.state.unmapped.read_latest()).isEmpty():
+        print("warning: these source fields are not mapped", file=sys.stderr)
+        _show(options, unmapped)
     _show(options, result.summary.drop("resume_offset", "total_success", "total_failed", "total_processed"))
     if result.summary.where("total_failed + rejected_inputs > 0 OR error IS NOT NULL").isEmpty():
         return EXIT_OK
@@ -92,15 +100,19 @@ def _validate(options: argparse.Namespace) -> int:
 
 def _status(options: argparse.Namespace) -> int:
     with _session() as spark:
-        if options.config:
-            checkpoints = JobState(spark, JobSpec.from_dict(load_spec(options.config, os.environ))).status()
-        else:
+        if options.folder or options.checkpoint:
             files = status.read_checkpoint_files(spark, options.folder or options.checkpoint)
-            checkpoints = status.parse_checkpoints(status.only_json(files) if options.folder else files)
+            states, checkpoints = [], status.parse_checkpoints(status.only_json(files) if options.folder else files)
+        elif states := _states(spark, options.config):
+            checkpoints = reduce(DataFrame.unionByName, [state.status() for state in states])
+        else:
+            print("No job has saved a checkpoint")
+            return EXIT_OK
         if options.job_id or options.checkpoint:
             _show(options, status.describe_jobs(checkpoints, options.job_id))
         else:
             _show(options, status.list_jobs(checkpoints).orderBy("list_rank"))
+        _show(options, *[state.progress() for state in states if state.open_run()])
     return EXIT_OK
 
 
@@ -123,6 +135,28 @@ def _session() -> Iterator[SparkSession]:
         yield spark
 
 
+@contextmanager
+def _reporting_progress(state: JobState, options: argparse.Namespace) -> Iterator[None]:
+    def report() -> None:
+        while not ended.wait(options.progress):
+            if state.open_run():
+                _show(options, state.progress())
+
+    ended, reporter = threading.Event(), threading.Thread(target=report)
+    reporter.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        reporter.join()
+
+
+def _states(spark: SparkSession, config: str | None) -> list[JobState]:
+    if config is None:
+        return JobState.in_default_place(spark)
+    return [JobState.of(spark, JobSpec.from_dict(load_spec(config, os.environ)))]
+
+
 def _checked(path: str) -> Migration:
     return validate(load_spec(path, os.environ))
 

@@ -33,6 +33,11 @@ def format_timestamp(time: Column) -> Column:
     return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("Z"))
 
 
+def from_epoch_micros(micros: str) -> Column:
+    """The UTC time that the SQL expression ``micros`` counts from 1970."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {micros} * INTERVAL 1 MICROSECOND")
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds since 1970 of the SQL expression ``time``."""
     return F.expr(f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20, 6)) * 1000000)")

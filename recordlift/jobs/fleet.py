@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +11,31 @@ from pyspark.sql.types import StructType
 
 from recordlift.jobs.apis import PAGED
 from recordlift.jobs.files import landed_files
-from recordlift.jobs.mapping import read_contacts
+from recordlift.jobs.mapping import contact_source
 from recordlift.jobs.syncing import PROFILE
-from recordlift.jobs.values import read_products
-from recordlift.operators.keyed import latest, lookup
+from recordlift.operators.keyed import latest, lookup, without_repeats
 from recordlift.operators.records import Records, string_array
 from recordlift.operators.sync import NO_KEY
-from recordlift.operators.transforms import fields_as_text, unmapped_warnings
+from recordlift.operators.transforms import fields_as_text
 from recordlift.plans.connectors import Extract, register_source
+from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import migrate
-from recordlift.plans.run_log import JobState
 from recordlift.plans.spec import JobSpec
 from recordlift.plans.spec_table import check_specs, current_specs, map_by_spec, sync_strategies
 from recordlift.sources.delimited import read_files
 from recordlift.sources.pages import locate_by_default, page_records
 from recordlift.sources.paging import trace_pulls
 from recordlift.storage import OutputFolder, materialize
-from recordlift.tables import read_distinct, read_table
+from recordlift.tables import REPEATABLE, read_distinct, read_table
 
-FILE_TYPES = ("csv", "tsv")
-API_TYPES = ("restapi", "rest_api")
-TABLE_TYPES = ("table",)
+# The types of source whose inputs each table holds.
+SOURCE_TABLES = {
+    "csv_files": ("csv", "tsv"),
+    "api_pages": ("restapi", "rest_api"),
+    "contact_records": ("restapi", "rest_api"),
+    "employee_rows": ("table",),
+    "product_rows": ("table",),
+}
 
 _BEFORE_ALL_DELIVERIES = -(2**63)
 
@@ -43,17 +48,15 @@ def migrate_by_spec(spark: SparkSession, data_dir: str, out: str | None = None)
     outputs = OutputFolder(spark, "contacts-by-spec", out)
     settings = ("mappings", "unmapped_fields", "filter_mode", "filter_fields")
     specs = current_specs(read_table(spark, data_dir, "job_specs"), *settings)
-    contacts = read_distinct(spark, data_dir, "contact_records")
     spec = {
         "job": {"id": "contacts-by-spec", "name": "Migrate contacts by each job's spec"},
-        "source": {"type": "table", "table": contacts, "order_by": "record_id", "document": "doc"},
+        "source": contact_source(spark, data_dir),
         "transform": [lambda records: map_by_spec(records, specs), fields_as_text],
         "target": {"type": "table", "path": outputs("target").path},
         "state_dir": outputs.path,
     }
-    result = migrate(spark, spec)
-    outputs("unmapped").commit(unmapped_warnings(result.records, "record_id"))
-    fields = result.sink.table.selectExpr("record_id", "job_id", "explode(fields) AS (field_name, field_value)")
+    target = migrate(spark, spec).sink.table
+    fields = target.selectExpr("record_id", "job_id", "explode(fields) AS (field_name, field_value)")
     return fields.select("record_id", "field_name", "job_id", "field_value")
 
 
@@ -63,6 +66,9 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
     With ``resume``, jobs that ``batch_ledger`` shows as begun go on from there. Returns one row per job, whose
     ``outcome`` is 'invalid' (its spec fails a check), 'no_input', 'refused' (its checkpoint does not fit its source),
     'completed' or 'completed_with_failures'.
+
+    Inputs whose job cannot run, or reads another type of source, are never parsed. The output ``left_out`` counts them
+    by job, table and reason, also for jobs without a spec, and ``left_out_inputs`` is their sum.
     """
     outputs = OutputFolder(spark, "all-jobs", out)
     checked = check_specs(current_specs(read_table(spark, data_dir, "job_specs"))).drop("auth_token")
@@ -83,14 +89,15 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
         batch_sizes=runnable.select("job_id", "batch_size"),
         state_dir=outputs.path,
     )
-    JobState(spark, spec).adopt_ledger(
+    JobState.of(spark, spec).adopt_ledger(
         lookup(read_table(spark, data_dir, "batch_ledger"), runnable, ["job_id"], "semi")
     )
     result = migrate(spark, spec, resume=resume)
-    outputs("unmapped").commit(unmapped_warnings(result.records, "record_index"))
+    left_out = outputs("left_out").commit(_left_out(spark, data_dir, specs))
 
-    figures = ("source_records", "rejected_inputs", "resume_offset", "batches", "success", "failed")
-    return specs.join(result.summary, "job_id", "left").selectExpr(
+    figures = ("source_records", "rejected_inputs", "resume_offset", "batches", "success", "failed", "left_out_inputs")
+    unread = left_out.groupBy("job_id").agg(F.sum("inputs").alias("left_out_inputs"))
+    return specs.join(result.summary, "job_id", "left").join(unread, "job_id", "left").selectExpr(
         "job_id",
         "source_type",
         "strategy",
@@ -109,42 +116,59 @@ def _read_and_map(spark: SparkSession, settings: Mapping) -> Extract:
     that a job has in a table of records always count, and come first.
     """
     data_dir, specs = settings["path"], settings["specs"]
-    pages = read_table(spark, data_dir, "api_pages")
+
+    def wanted(name: str) -> DataFrame:
+        jobs = specs.where(F.col("source_type").isin(*SOURCE_TABLES[name])).select("job_id")
+        rows = lookup(read_table(spark, data_dir, name), jobs, ["job_id"], "semi")
+        return without_repeats(rows, REPEATABLE[name]) if name in REPEATABLE else rows
+
+    pages = wanted("api_pages")
     unpaged = locate_by_default(latest(pages.where("paging = 'none'"), ["pull_id"], ["fetch_id"]))
-    files = read_files(landed_files(read_table(spark, data_dir, "csv_files")), strict=True)
-    employees = read_distinct(spark, data_dir, "employee_rows").drop("exported_at", "source_file", "source_line")
+    employees = wanted("employee_rows").drop("exported_at", "source_file", "source_line")
     with_text_fields = Records.union(
-        _delivered(files, FILE_TYPES, "file_id", "source_line"),
-        _listed(Records.from_table(employees, ["job_id", "row_id"]), TABLE_TYPES, 1, "row_id"),
+        _delivered(read_files(landed_files(wanted("csv_files")), strict=True), "file_id", "source_line"),
+        _listed(Records.from_table(employees, ["job_id", "row_id"]), 1, "row_id"),
     )
     with_json_fields = Records.union(
-        _delivered(trace_pulls(pages.where(PAGED)).records_and_failures(), API_TYPES, "pull_id", "pull_index"),
-        _delivered(page_records(unpaged, ["job_id", "pull_id"]), API_TYPES, "pull_id", "element_index"),
-        _listed(read_products(spark, data_dir), TABLE_TYPES, 2, "product_id"),
-        _listed(read_contacts(spark, data_dir), API_TYPES, 3, "record_id"),
+        _delivered(trace_pulls(pages.where(PAGED)).records_and_failures(), "pull_id", "pull_index"),
+        _delivered(page_records(unpaged, ["job_id", "pull_id"]), "pull_id", "element_index"),
+        _listed(Records.from_table(wanted("product_rows"), ["job_id", "product_id"]), 2, "product_id"),
+        _listed(Records.from_json(wanted("contact_records")), 3, "record_id"),
     )
     carry = ["source_type", "strategy", "key_field"]
     mapped = [fields_as_text(map_by_spec(records, specs, carry)) for records in (with_text_fields, with_json_fields)]
-    wanted = Records.union(*mapped).frame.where("array_contains(read_for, source_type)").drop("read_for")
-    return Extract(Records(wanted), ["input_id", "position"], parsed=True, latest_only="strategy = 'full' AND delivery")
+    return Extract(Records.union(*mapped), ["input_id", "position"], True, latest_only="strategy = 'full' AND delivery")
+
+
+def _left_out(spark: SparkSession, data_dir: str, specs: DataFrame) -> DataFrame:
+    """Per job and table, the number of ``inputs`` (files, responses or records) that no job reads, and the
+    ``reason``."""
+    tables = []
+    for name, types in SOURCE_TABLES.items():
+        rows = (read_distinct if name in REPEATABLE else read_table)(spark, data_dir, name)
+        tables.append(rows.select("job_id", F.lit(name).alias("table"), string_array(types).alias("types")))
+    counted = reduce(DataFrame.union, tables).groupBy("job_id", "table", "types").agg(F.count("*").alias("inputs"))
+    reason = """CASE WHEN strategy IS NULL THEN 'The job has no spec' WHEN problem IS NOT NULL THEN problem
+                     WHEN NOT array_contains(types, source_type) THEN 'The job reads another type of source' END"""
+    judged = counted.join(specs, "job_id", "left").selectExpr("job_id", "table", "inputs", f"{reason} AS reason")
+    return judged.where("reason IS NOT NULL")
 
 
-def _delivered(records: Records, source_types: Sequence[str], input_id: str, position: str) -> Records:
+def _delivered(records: Records, input_id: str, position: str) -> Records:
     """Records from files, responses or pulls, with the metadata that all sources share."""
-    return _placed(records, source_types, f"{input_id} AS input_id", f"{position} AS position", "true AS delivery")
+    return _placed(records, f"{input_id} AS input_id", f"{position} AS position", "true AS delivery")
 
 
-def _listed(records: Records, source_types: Sequence[str], table_number: int, row_id: str) -> Records:
+def _listed(records: Records, table_number: int, row_id: str) -> Records:
     """Records from a table, with the metadata that all sources share."""
     if isinstance(records.fields.data_type, StructType):
         records = records.with_fields(records.fields.schemaless())
     input_id = f"{_BEFORE_ALL_DELIVERIES + table_number}L AS input_id"
-    return _placed(records, source_types, input_id, f"{row_id} AS position", "false AS delivery")
+    return _placed(records, input_id, f"{row_id} AS position", "false AS delivery")
 
 
-def _placed(records: Records, source_types: Sequence[str], *place: str) -> Records:
-    uniform = records.frame.selectExpr("job_id", *place, "fields", "stage", "error")
-    return Records(uniform.withColumn("read_for", string_array(source_types)))
+def _placed(records: Records, *place: str) -> Records:
+    return Records(records.frame.selectExpr("job_id", *place, "fields", "stage", "error"))
 
 
 def _require_keys(records: Records) -> Records:

@@ -1,25 +1,27 @@
-"""Jobs that cut ``employee_rows`` into batches and send them."""
+"""Jobs that cut records into batches and send them."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlift.jobs.files import landed_files
 from recordlift.operators import batching
 from recordlift.operators.batching import BATCH
 from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.records import Records
 from recordlift.operators.transforms import KeyCheck
+from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import migrate
-from recordlift.plans.run_log import JobState
 from recordlift.plans.spec import JobSpec
-from recordlift.plans.spec_table import load_limits
+from recordlift.plans.spec_table import load_limits, map_by_spec, with_mappings
 from recordlift.sinks import stand_ins
 from recordlift.sinks.folder import json_lines
 from recordlift.sinks.responses import RetryPolicy
-from recordlift.sinks.sender import ApiTarget, send_all
+from recordlift.sinks.sender import ApiTarget, send_batches
 from recordlift.storage import OutputFolder, in_parallel, materialize
 from recordlift.tables import read_distinct, read_table
 from recordlift.tracking import ledger
@@ -54,7 +56,7 @@ def throttled_send(spark: SparkSession, data_dir: str, target: ApiTarget | None
     limits = load_limits(read_table(spark, data_dir, "job_specs"))
     batched = batching.assign_batches(_employee_records(spark, data_dir), ["row_id"], sizes=limits)
     target = target or ApiTarget(REHEARSAL_URL, REHEARSAL_TOKEN, transport=stand_ins.accept_all, real_time=False)
-    answers = send_all(batching.build_payloads(batched), target, limits)
+    answers = send_batches(batching.build_payloads(batched), target, limits)
     return with_rate_limit(answers, limits).selectExpr(
         *BATCH,
         "record_count",
@@ -68,13 +70,66 @@ def migrate_with_retries(spark: SparkSession, data_dir: str, out: str | None = N
 
     Failed tries are repeated, a job halts at refused credentials, and every outcome is booked.
     """
-    limits = load_limits(read_table(spark, data_dir, "job_specs"))
-    recorded = stand_ins.recorded_answers(read_table(spark, data_dir, "load_attempts"), RetryPolicy.max_attempts)
-    target = _api_target(limits, transport=stand_ins.replay, real_time=False) | {"context": recorded}
-    result = migrate(spark, _employee_spec(OutputFolder(spark, "load-with-retries", out), data_dir, target))
+    spec = _employee_spec(spark, data_dir, _replaying_target(spark, data_dir))
+    result = migrate(spark, spec | {"state_dir": OutputFolder(spark, "load-with-retries", out).path})
     return result.sink.answers().selectExpr(*BATCH, "record_count", "tries", "http_status AS last_status", "outcome")
 
 
+def migrate_recover_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the load of ``migrate_with_retries``, and then finish it against a stand-in that accepts everything.
+
+    The second run knows only the saved state and the source, and sends exactly what the first did not load. Returns per
+    employee its ``first_outcome`` ('loaded', 'rejected' with the ``error``, 'batch_failed' or 'unsent') and the
+    ``resume_batch`` in which it went out again. Without ``out`` the state lies in the default place, under a name that
+    follows from ``data_dir``, where a later process finds it.
+    """
+    job = {"id": f"recover-employees-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}", "name": "Recover a load"}
+    spec = _employee_spec(spark, data_dir, _replaying_target(spark, data_dir)) | {"job": job, "state_dir": out}
+    first = migrate(spark, spec)
+    errors = first.state.quarantine.read_latest().select("row_id", "error")
+    limits = load_limits(read_table(spark, data_dir, "job_specs"))
+    healthy = _api_target(limits, transport=stand_ins.accept_all, real_time=False)
+    second = migrate(spark, spec | {"target": healthy}, retry_failed=True)
+
+    starts = second.sink.answers().groupBy("job_id").agg(F.min("batch_number").alias("first_batch"))
+    resent = lookup(second.records.frame, starts, ["job_id"])
+    resent = resent.selectExpr("row_id", "batch_number - first_batch + 1 AS resume_batch")
+    answered = first.records.frame.select("row_id", *BATCH).join(first.sink.answers(), list(BATCH), "left")
+    return answered.join(errors, "row_id", "left").join(resent, "row_id", "left").selectExpr(
+        "row_id",
+        "job_id",
+        """CASE WHEN outcome IS NULL THEN 'unsent' WHEN outcome != 'accepted' THEN 'batch_failed'
+                WHEN error IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS first_outcome""",
+        "IF(outcome = 'accepted', error, NULL) AS error",
+        "resume_batch",
+    )
+
+
+def migrate_with_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Import all sound ``csv_files`` of each job with a mapping into a stand-in API, and return its progress reports.
+
+    There is one for each full batch and a closing one. While the load is running, ``JobState.progress`` gives the same
+    figures from ``out``. The fields that the 'warn' policy drops are listed in the output ``unmapped``.
+    """
+    settings = ("mappings", "unmapped_fields", "filter_mode", "filter_fields")
+    specs = materialize(with_mappings(load_limits(read_table(spark, data_dir, "job_specs"), *settings)), "specs")
+    files = lookup(landed_files(read_table(spark, data_dir, "csv_files")), specs, ["job_id"], "semi")
+    spec = {
+        "job": {"id": "watched-imports", "name": "Import files and report progress"},
+        "source": {"type": "csv", "files": files, "all_files": True, "estimate": True},
+        "transform": [lambda records: map_by_spec(records, specs)],
+        "target": _api_target(specs.drop(*settings), transport=stand_ins.accept_all, real_time=False),
+        "state_dir": OutputFolder(spark, "watched-imports", out).path,
+    }
+    state, sizes = migrate(spark, spec).state, specs.select("job_id", "batch_size")
+    closing = state.progress()
+    figures = closing.drop("job_id").columns
+    full = lookup(state.progress_by_batch(), sizes, ["job_id"]).where("sent_records = batch_size")
+    last_number = "success div batch_size + 1 AS report_number"
+    closing = closing.join(sizes, "job_id").selectExpr("job_id", last_number, *figures)
+    return full.selectExpr("job_id", "batch_number AS report_number", *figures).union(closing)
+
+
 def live_api_load(
     spark: SparkSession,
     data_dir: str,
@@ -82,8 +137,9 @@ def live_api_load(
     base_url: str | None = None,
     secrets: Mapping[str, str] | None = None,
     transport: Transport = send_http,
+    lanes: int = 4,
 ) -> DataFrame:
-    """Post each job's employees to the API at ``base_url`` from many workers; returns the summary per job.
+    """Post each job's employees to the API at ``base_url`` over ``lanes`` workers; returns the summary per job.
 
     App, entity, bearer token, batch size, rate limit and retry policy come from each job's spec, and ``secrets`` fills
     the tokens' placeholders. The records of a job that lacks any of the first three fail without being sent. Without
@@ -100,9 +156,9 @@ def live_api_load(
         return Records(marked).reject(error).drop("addressed")
 
     client = {"transport": transport} if base_url else {"transport": stand_ins.accept_all, "real_time": False}
-    # One batch tries a job's credentials before its other batches are spread over the workers.
-    target = _api_target(settings, secrets=secrets, first_wave=1, wave_growth=1000, **client)
-    spec = _employee_spec(OutputFolder(spark, "api-load", out), data_dir, target) | {"transform": [require_target]}
+    target = _api_target(settings, secrets=secrets, lanes=lanes, **client)
+    spec = _employee_spec(spark, data_dir, target)
+    spec |= {"transform": [require_target], "state_dir": OutputFolder(spark, "api-load", out).path}
     return migrate(spark, spec).summary.select(
         "job_id", "batches", "processed", "success", "failed", "success_pct", "error"
     )
@@ -116,8 +172,9 @@ def migrate_resume(spark: SparkSession, data_dir: str, out: str | None = None) -
     """
     outputs = OutputFolder(spark, "resume", out)
     target = {"type": "folder", "path": outputs("target").path}
-    spec = JobSpec.from_dict(_employee_spec(outputs, data_dir, target) | {"checkpoint": {"keep": True}})
-    JobState(spark, spec).adopt_ledger(read_table(spark, data_dir, "batch_ledger"))
+    kept_state = {"checkpoint": {"keep": True}, "state_dir": outputs.path}
+    spec = JobSpec.from_dict(_employee_spec(spark, data_dir, target) | kept_state)
+    JobState.of(spark, spec).adopt_ledger(read_table(spark, data_dir, "batch_ledger"))
     result = migrate(spark, spec, resume=True)
     first_sent = result.records.frame.groupBy("job_id").agg(F.min("row_id").alias("first_row_id"))
     return result.summary.join(first_sent, "job_id", "left").selectExpr(
@@ -161,22 +218,29 @@ def _employee_records(spark: SparkSession, data_dir: str) -> Records:
     return Records.from_table(employees, ["row_id", "job_id"])
 
 
-def _employee_spec(outputs: OutputFolder, data_dir: str, target: dict) -> dict:
+def _employee_spec(spark: SparkSession, data_dir: str, target: dict) -> dict:
     return {
         "job": {"id": "load-employees", "name": "Load employees"},
         "source": {
             "type": "table",
-            "table": read_distinct(outputs.spark, data_dir, "employee_rows"),
+            "table": read_distinct(spark, data_dir, "employee_rows"),
+            "job_column": "job_id",
             "order_by": "row_id",
             "metadata": ["row_id", "source_file", "source_line"],
         },
         "mapping": {"fields": [{"source": name, "target": name} for name in EMPLOYEE_FIELDS]},
         "target": target,
         "audit": {"id_field": "email"},
-        "state_dir": outputs.path,
     }
 
 
+def _replaying_target(spark: SparkSession, data_dir: str) -> dict:
+    """A stand-in that answers each try as ``load_attempts`` recorded it."""
+    limits = load_limits(read_table(spark, data_dir, "job_specs"))
+    recorded = stand_ins.recorded_answers(read_table(spark, data_dir, "load_attempts"), RetryPolicy.max_attempts)
+    return _api_target(limits, transport=stand_ins.replay, real_time=False) | {"context": recorded}
+
+
 def _api_target(job_settings: DataFrame, **options: object) -> dict:
     """A target that leads nowhere, except for jobs whose settings give them a ``url`` and a ``token``."""
     return {

@@ -29,6 +29,12 @@ ALLOWED_FIELDS = ("name", "email", "phone", "company", "fax")
 ATOMIC_BATCH_SIZE = 10
 
 
+def contact_source(spark: SparkSession, data_dir: str) -> dict:
+    """The ``source`` of a job spec that reads every job's ``contact_records``."""
+    contacts = read_distinct(spark, data_dir, "contact_records")
+    return {"type": "table", "table": contacts, "job_column": "job_id", "order_by": "record_id", "document": "doc"}
+
+
 def read_contacts(spark: SparkSession, data_dir: str) -> Records:
     """``contact_records`` as schemaless records, each once."""
     return Records.from_json(read_distinct(spark, data_dir, "contact_records"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import VariantType
 from recordlift.functions.json_values import as_string
 from recordlift.jobs.apis import CONTACTS_ENDPOINT
 from recordlift.jobs.files import landed_files
-from recordlift.jobs.mapping import read_contacts
+from recordlift.jobs.mapping import contact_source, read_contacts
 from recordlift.jobs.syncing import DEFAULT_DEPARTMENT, PROFILE
 from recordlift.operators.changes import with_digests
 from recordlift.operators.consolidation import consolidate, stack_sources
@@ -20,8 +20,8 @@ from recordlift.operators.keyed import latest
 from recordlift.operators.records import Records
 from recordlift.operators.sync import NO_KEY
 from recordlift.operators.transforms import apply_chain
+from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import migrate, validate
-from recordlift.plans.run_log import JobState
 from recordlift.sources.delimited import read_files
 from recordlift.storage import OutputFolder, materialize
 from recordlift.tables import read_distinct, read_table
@@ -131,10 +131,9 @@ def migrate_paged_api(spark: SparkSession, data_dir: str, out: str | None = None
 def migrate_dry_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Preview the contact import: per job, the records that would pass, fail or get a default, and the batches."""
     outputs = OutputFolder(spark, "contacts-preview", out)
-    contacts = read_distinct(spark, data_dir, "contact_records")
     spec = {
         "job": {"id": "import-contacts", "name": "Import stored contacts"},
-        "source": {"type": "table", "table": contacts, "order_by": "record_id", "document": "doc"},
+        "source": contact_source(spark, data_dir),
         "mapping": {"fields": CONTACT_MAPPING},
         "target": {"type": "table", "path": outputs("target").path, "options": {"batch_size": CONTACT_BATCH_SIZE}},
         "state_dir": outputs.path,
@@ -148,12 +147,11 @@ def migrate_changed_contacts(spark: SparkSession, data_dir: str, out: str | None
     The first run takes what was last sent from ``sync_state``. A change in a field that is not mapped sends nothing.
     """
     outputs = OutputFolder(spark, "changed-contacts", out)
-    contacts = read_distinct(spark, data_dir, "contact_records")
     incremental = {"key_field": "contact_id", "conflict": "update", "state_file": outputs("sync_state").path}
     migration = validate(
         {
             "job": {"id": "send-changes", "name": "Send new and changed contacts"},
-            "source": {"type": "table", "table": contacts, "order_by": "record_id", "document": "doc"},
+            "source": contact_source(spark, data_dir),
             "mapping": {"fields": CONTACT_MAPPING},
             "transform": [{"type": "as_text"}],
             "target": {"type": "folder", "path": outputs("target").path, "options": {"batch_size": CONTACT_BATCH_SIZE}},
@@ -167,7 +165,7 @@ def migrate_changed_contacts(spark: SparkSession, data_dir: str, out: str | None
             Records.from_json(saved.withColumnRenamed("record_key", "saved_key")), migration.transformers
         )
         digests = with_digests(sent.passing(), "contact_id").frame.where("record_key = saved_key")
-        JobState(spark, migration.spec).note_loaded(digests)
+        JobState.of(spark, migration.spec).note_loaded(digests)
     return migration.run(spark).records.passing().frame.select("job_id", "record_id", "fields.*", "batch_number")
 
 

@@ -85,19 +85,26 @@ def map_groups(
     width = len(by)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         outgoing = (
             result
-            for key, group in groupby(incoming, key=lambda row: row[:width])
+            for key, group in groupby(plain_rows(batches), key=lambda row: row[:width])
             for result in function(key, (row[width:] for row in group))
         )
-        while chunk := list(islice(outgoing, rows_per_batch)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+        return arrow_batches(outgoing, arrow_schema, rows_per_batch)
 
     others = [name for name in rows.columns if name not in by]
     return rows.select(*by, *others).sortWithinPartitions(*by, *order).mapInArrow(run, schema)
 
 
+def plain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def arrow_batches(rows: Iterator[tuple], schema: pa.Schema, rows_per_batch: int = 4096) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, rows_per_batch)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, whatever dots or spaces it holds."""
     return "`" + name.replace("`", "``") + "`"

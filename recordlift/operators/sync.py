@@ -20,10 +20,12 @@ from recordlift.storage import materialize
 NO_KEY = "Record has no sync key"
 CONFLICT = "Duplicate key: the target already holds this record"
 
+# The columns that a sync adds and removes again.
+WORKING_COLUMNS = ("sync_strategy", "sync_key", "sync_held_by", "sync_winner")
+
 _KEY = ["job_id", "sync_key"]
 _HAS_KEY = "sync_key != ''"
 _INCREMENTAL = "sync_strategy IN ('skip', 'update', 'error')"
-_WORKING_COLUMNS = ("sync_strategy", "sync_key")
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class Sync:
         in_full = without_repeats(in_full, repeats) if repeats else in_full
         by_key = self.decisions.where("sync_outcome IN ('inserted', 'updated')").drop("sync_held_by")
         kept = kept.withColumn("sync_outcome", F.lit("kept"))
-        return in_full.unionByName(by_key).unionByName(kept, allowMissingColumns=True).drop(*_WORKING_COLUMNS)
+        return in_full.unionByName(by_key).unionByName(kept, allowMissingColumns=True).drop(*WORKING_COLUMNS)
 
     def keyless(self) -> DataFrame:
         """The incoming records that an incremental sync cannot load: ``job_id``, the order columns and ``error``."""
@@ -105,7 +107,7 @@ class Sync:
         error = f"CASE sync_outcome WHEN 'no_key' THEN '{NO_KEY}' WHEN 'conflict' THEN '{CONFLICT}' END"
         incoming = without_repeats(self.incoming, repeats) if repeats else self.incoming
         records = lookup(incoming, decided, _KEY).withColumn("sync_outcome", F.expr(outcome))
-        return records.withColumn("sync_error", F.expr(error)).drop(*_WORKING_COLUMNS, "sync_winner")
+        return records.withColumn("sync_error", F.expr(error)).drop("sync_strategy", "sync_key", "sync_winner")
 
 
 def sync(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from recordlift.errors import require
 from recordlift.functions.json_values import as_string, with_object
-from recordlift.functions.values import as_text, member_texts, variant_texts
+from recordlift.functions.values import as_text, constant_text, member_texts, variant_texts
 from recordlift.operators.records import Records, Transformer, Value, string_array
 from recordlift.operators.sync import NO_KEY
 from recordlift.registry import Registry
@@ -82,7 +82,7 @@ class FieldMapper:
         for item in settings.get("fields") or []:
             source, target, default = item.get("source"), item.get("target"), item.get("default")
             require(source is not None and target is not None, "Each field mapping needs a source and a target")
-            default = None if default is None else str(default)
+            default = constant_text(default)
             mappings.append(FieldMap(source, target, bool(item.get("required")), default, bool(item.get("path"))))
         return cls(mappings, settings.get("unmapped_fields") or "ignore")
 
@@ -105,12 +105,17 @@ class FieldMapper:
             records = records.with_metadata(defaulted=reduce(or_, used, F.col("defaulted")))
         if errors:
             records = records.reject(F.coalesce(*errors))
-        return records.with_fields(F.struct(*[self._target(mapping, fields) for mapping in winners]))
+        names, values = [mapping.target for mapping in winners], [self._target(mapping, fields) for mapping in winners]
+        if len({name.lower() for name in names}) == len(names):
+            return records.with_fields(F.struct(*[value.alias(name) for name, value in zip(names, values)]))
+        # Spark cannot tell apart struct members that differ only in case, but it can map keys.
+        by_place = records.with_fields(F.struct(*[value.alias(f"{place:09d}") for place, value in enumerate(values)]))
+        return by_place.with_fields(F.map_from_arrays(string_array(names), F.map_values(by_place.fields.schemaless())))
 
     @staticmethod
     def _target(mapping: FieldMap, fields: Value) -> Column:
         value = mapping.value(fields)
-        return (value.column if mapping.default is None else value.or_default(mapping.default)).alias(mapping.target)
+        return value.column if mapping.default is None else value.or_default(mapping.default)
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,8 @@ from recordlift.sinks.folder import FolderSink
 from recordlift.sinks.loader import BatchLoader, LoaderSink
 from recordlift.sinks.sender import ApiTarget
 from recordlift.sinks.table import TableSink
-from recordlift.sources.csv_folder import CsvOptions, read_csv
-from recordlift.sources.delimited import read_files
+from recordlift.sources.csv_folder import CsvOptions, estimate_records, read_csv
+from recordlift.sources.delimited import inspect_files, read_files
 from recordlift.sources.live import LiveApi
 from recordlift.sources.paging import Endpoint, Paging, StoredResponses, extract_paged, extract_unpaged
 
@@ -39,12 +39,16 @@ class Extract:
     ``order`` names the metadata that gives the source order within a job, as ``running_totals`` takes it. Records that
     are ``parsed`` out of something are stored before they are used twice. ``latest_only`` is a SQL condition for jobs
     of which only the newest usable input counts, an input being named by the first ``order`` column.
+
+    Progress is measured against the number of records read, or against the sum of ``estimated_records`` in
+    ``estimates``, which may have a ``job_id``.
     """
 
     records: Records
     order: Sequence[str]
     parsed: bool = False
     latest_only: str | None = None
+    estimates: DataFrame | None = None
 
 
 Source = Callable[[SparkSession], Extract]
@@ -53,8 +57,9 @@ Source = Callable[[SparkSession], Extract]
 def csv_source(spec: JobSpec) -> Source:
     """Files at ``path``, or landed ``files`` in a table with a ``file_id`` and read options per file.
 
-    Each landed file is a delivery of its own, so a full sync loads only a job's newest usable one. A malformed record
-    rejects its whole file, unless ``on_malformed`` is 'quarantine'.
+    Each landed file is a delivery of its own, so a full sync loads only a job's newest usable one, unless ``all_files``
+    is set. A malformed record rejects its whole file, unless ``on_malformed`` is 'quarantine'. With ``estimate``,
+    progress is measured against the lines of all files, also those of rejected ones.
     """
     settings = spec.source
     options = {**(settings.get("options") or {}), **(settings.get("csv") or {})}
@@ -63,8 +68,14 @@ def csv_source(spec: JobSpec) -> Source:
     strict = on_malformed == "fail"
 
     def read_landed(spark: SparkSession) -> Extract:
-        records = read_files(_table(spark, settings["files"]), strict)
-        return Extract(records, ["file_id", "source_line"], parsed=True, latest_only=_if_full(spec))
+        files = _table(spark, settings["files"])
+        latest_only = "false" if settings.get("all_files") else _if_full(spec)
+        estimates = inspect_files(files) if settings.get("estimate") else None
+        return Extract(read_files(files, strict), ["file_id", "source_line"], True, latest_only, estimates)
+
+    def read_path(spark: SparkSession) -> Extract:
+        estimates = estimate_records(spark, path, dialect) if settings.get("estimate") else None
+        return Extract(read_csv(spark, path, dialect, strict), ["source_file", "source_line"], True, None, estimates)
 
     if settings.get("files") is not None:
         return read_landed
@@ -72,7 +83,7 @@ def csv_source(spec: JobSpec) -> Source:
     require(path, "CSV file path cannot be empty")
     delimiter = "\t" if settings["type"] == "tsv" else None
     dialect = from_settings(CsvOptions, options, delimiter=delimiter, has_header=options.get("has_headers"))
-    return lambda spark: Extract(read_csv(spark, path, dialect, strict), ["source_file", "source_line"], parsed=True)
+    return read_path
 
 
 def api_source(spec: JobSpec) -> Source:
@@ -106,26 +117,32 @@ def api_source(spec: JobSpec) -> Source:
 def table_source(spec: JobSpec) -> Source:
     """A ``table``, or one at ``path`` in ``format``, in the order of column ``order_by``.
 
-    Its columns are the fields, but for ``job_id`` and those listed as ``metadata``. If ``document`` names a column of
-    JSON text, the fields come from there and all other columns are metadata.
+    Its columns are the fields, but for those listed as ``metadata`` and for ``job_column``, which names each row's job
+    where the table holds many. If ``document`` names a column of JSON text, the fields come from there and all other
+    columns are metadata.
     """
     settings = spec.source
     location = settings.get("path") if settings.get("table") is None else settings["table"]
-    order_by = settings.get("order_by")
+    order_by, listed = settings.get("order_by"), settings.get("metadata") or ()
     require(isinstance(location, DataFrame) or location, "Table path cannot be empty")
     require(order_by, "A table source needs order_by, since a table has no order of its own")
 
     def read(spark: SparkSession) -> Extract:
         table = _table(spark, location, settings.get("format") or "parquet")
-        metadata = [name for name in table.columns if name == "job_id" or name in settings.get("metadata", ())]
-        order = order_by
-        if not isinstance(table.schema[order_by].dataType, IntegralType):
-            table, order = number_sorted(table, [quoted(order_by)], "source_index"), "source_index"
-        elif order_by not in metadata and not settings.get("document"):
-            table, order = table.withColumn("source_index", F.col(quoted(order_by))), "source_index"
+        job_column = settings.get("job_column")
         if settings.get("document"):
-            return Extract(Records.from_json(table, settings["document"]), [order], parsed=True)
-        return Extract(Records.from_table(table, list(dict.fromkeys([*metadata, order]))), [order])
+            records = Records.from_json(table, settings["document"])
+        else:
+            records = Records.from_table(table, [name for name in table.columns if name in (job_column, *listed)])
+        order = order_by if order_by in records.metadata and order_by != "job_id" else "source_index"
+        key = F.col(quoted(order_by)) if order_by in records.metadata else records.fields.get(order_by).column
+        if isinstance(table.schema[order_by].dataType, IntegralType):
+            records = records.with_metadata(**{order: key})
+        else:
+            records, order = Records(number_sorted(records.frame, [key], "source_index")), "source_index"
+        job_id = F.col(quoted(job_column)) if job_column else F.lit(None)
+        records = records.with_metadata(job_id=job_id.cast("string"))
+        return Extract(records, [order], parsed=bool(settings.get("document")))
 
     return read
 
@@ -150,8 +167,7 @@ def api_sink(spec: JobSpec) -> Sink:
         token=token,
         timeout_secs=options.get("timeout"),
         retry=spec.retry,
-        first_wave=math.ceil(interval / spec.batch_size) if interval else None,
-        wave_growth=1 if interval else None,
+        save_every=math.ceil(interval / spec.batch_size) if interval else None,
     )
     return ApiSink(target, settings.get("job_settings"), settings.get("context"))
 

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlift.errors import require
 from recordlift.operators.batching import assign_batches, batch_columns, build_payloads, number_records
 from recordlift.operators.changes import skip_unchanged
-from recordlift.operators.keyed import lookup
+from recordlift.operators.keyed import lookup, quoted
+from recordlift.operators.ordinals import running_totals
 from recordlift.operators.records import EXTRACT, IS_RECORD, REJECTED_INPUT, Records, Transformer
 from recordlift.operators.transforms import FieldFilter, FieldMapper, KeyCheck, apply_chain, build_chain
 from recordlift.plans.connectors import SINKS, SOURCES, Extract, Source
-from recordlift.plans.run_log import JobState, RunLog
+from recordlift.plans.job_state import JobState
+from recordlift.plans.run_log import RunLog
 from recordlift.plans.spec import JobSpec
 from recordlift.session import configure
 from recordlift.sinks.base import Load, Sink
-from recordlift.storage import in_parallel, materialize
+from recordlift.storage import in_parallel, materialize, scratch_scope
+
+# A range that has used up its batch numbers goes through them again this much higher, clear of all other ranges.
+_NEXT_LAP = 10**12
 
 
 @dataclass(frozen=True)
@@ -86,45 +93,77 @@ class Migration:
         rows = self._transform(extract, defaulted=F.lit(False))
         return Preview(Records(self._usable(rows, extract)), extract.order, self.spec)
 
-    def run(self, spark: SparkSession, resume: bool = False, only_range: int | None = None) -> Result:
+    def run(
+        self, spark: SparkSession, resume: bool = False, only_range: int | None = None, retry_failed: bool = False
+    ) -> Result:
+        """See ``migrate``. Of the scratch tables only those that the result reads outlast the run."""
+        resume = resume or retry_failed
         require(only_range is None or self.spec.checkpoint.range_size, "only_range needs checkpoint.range_size")
         require(not resume or self.spec.checkpoint.enabled, "Cannot resume a job whose checkpoints are disabled")
-        log = RunLog(configure(spark), self.spec)
-        try:
-            # A sync state already tells which records are left, so such a job has no use for offsets.
-            return self._run(spark, log, resume and not self.spec.sync_state, only_range)
-        except Exception as error:
-            log.abort(error)
-            raise
-
-    def _run(self, spark: SparkSession, log: RunLog, resume: bool, only_range: int | None) -> Result:
+        # A sync state tells which records are left. Such a job always goes on from there, and has no use for offsets.
+        log = RunLog(configure(spark), self.spec, take_over=resume or bool(self.spec.sync_state))
+        with scratch_scope(spark) as lasting:
+            try:
+                return self._run(log, resume and not self.spec.sync_state, retry_failed, only_range, lasting)
+            except Exception as error:
+                log.abort(error)
+                raise
+
+    def _run(
+        self,
+        log: RunLog,
+        resume: bool,
+        retry_failed: bool,
+        only_range: int | None,
+        lasting: Callable[[], AbstractContextManager],
+    ) -> Result:
+        spark, state = log.spark, log.state
         self.sink.initialize(spark)
-        records, inputs = self._number(spark, log.state)
-        saved = log.state.saved_checkpoints() if resume else log.state.saved_checkpoints().limit(0)
+        extract = self.source(spark)
+        narrowed = self._number_one_range(extract, state, only_range) if only_range is not None else None
+        records, inputs = narrowed or self._number(extract, state)
+        saved = state.saved_checkpoints() if resume else state.saved_checkpoints().limit(0)
         if only_range is not None:
             records, inputs, saved = (
                 rows.where(F.col("range_number") == only_range) for rows in (records, inputs, saved)
             )
-        records = materialize(records, "records")
-        parts = materialize(self._plan_parts(records, inputs, saved), "parts")
-        pending = self._after_checkpoints(records, parts) if resume else self._from_start(records)
-
         scope = self.spec.part if resume or only_range is not None else ["job_id"]
-        log.plan(parts, scope, resume)
-        load = Load(pending, parts.where("start = 'fresh' AND delivered").select(*scope).distinct(), log.book)
-        _, outcomes = in_parallel(spark, log.log_start, lambda: self.sink.load(load))
+        if resume:
+            records, unsettled = in_parallel(
+                spark,
+                lambda: materialize(records, "records"),
+                lambda: materialize(state.unsettled(saved, retry_failed), "unsettled"),
+            )
+            saved = self._without_retried(saved, unsettled) if retry_failed else saved
+            parts = log.plan(self._plan_parts(records, inputs, saved, extract), scope, resume)
+            records = self._left_to_do(records, parts, unsettled)
+        with lasting():
+            records = materialize(records, "pending")
+        if not resume:
+            parts = log.plan(self._plan_parts(records, inputs, saved, extract), scope, resume)
+
+        batched = records.withColumns(batch_columns("passed_before", _batch_size(self.spec)))
+        pending = Records(batched.drop("passed_before", "batch_size"))
+        restarted = parts.where("start = 'fresh' AND delivered").select(*scope).distinct()
+        load = Load(pending, restarted, log.run.id, state.journal(log.run), lasting)
+        steps = log.log_start, lambda: log.report_unmapped(pending), lambda: self.sink.load(load)
+        *_, outcomes = in_parallel(spark, *steps)
         self.sink.finalize(spark)
         summary = log.finish(log.settle(outcomes, store=outcomes is not pending), Records(inputs).failures())
-        return Result(summary, pending, self.sink, log.state)
+        return Result(summary, pending, self.sink, state)
 
     def _transform(self, extract: Extract, **metadata: Column) -> DataFrame:
-        own_job = F.lit(self.spec.job_id)
-        job_id = F.coalesce("job_id", own_job) if "job_id" in extract.records.metadata else own_job
-        return apply_chain(extract.records.with_metadata(job_id=job_id, **metadata), self.transformers).frame
+        records = extract.records.with_metadata(job_id=self._job_id(extract.records.frame), **metadata)
+        records = apply_chain(records, self.transformers)
+        # Parquet cannot store a struct without members.
+        has_no_fields = records.fields.data_type == StructType()
+        return (records.with_fields(F.create_map().cast("map<string,string>")) if has_no_fields else records).frame
+
+    def _job_id(self, rows: DataFrame) -> Column:
+        return F.coalesce(*(["job_id"] if "job_id" in rows.columns else []), F.lit(self.spec.job_id))
 
-    def _number(self, spark: SparkSession, state: JobState) -> tuple[DataFrame, DataFrame]:
+    def _number(self, extract: Extract, state: JobState) -> tuple[DataFrame, DataFrame]:
         """The transformed records with their numbers, and the rows that stand for rejected or empty inputs."""
-        extract = self.source(spark)
         rows = self._transform(extract)
         # Numbering reads its input twice. That is harmless only where a table's columns are merely picked.
         only_picks = all(isinstance(step, (FieldMapper, FieldFilter, KeyCheck)) for step in self.transformers)
@@ -142,6 +181,30 @@ class Migration:
             inputs = inputs.withColumn("range_number", F.expr("1L"))
         return records, inputs
 
+    def _number_one_range(self, extract: Extract, state: JobState, number: int) -> tuple[DataFrame, DataFrame] | None:
+        """Like ``_number``, but reading only the keys from that range's first up to the next one's, as the checkpoints
+        have them. None if they do not tell."""
+        if len(extract.order) > 1 or self.spec.sync_state:
+            return None
+        bounds = state.saved_checkpoints().groupBy("job_id").agg(
+            F.expr(f"max(IF(range_number = {number}, first_key, NULL)) AS _from"),
+            F.expr(f"coalesce(max(IF(range_number = {number + 1}, first_key - 1, NULL)), {2**63 - 1}) AS _through"),
+            F.expr(f"max(IF(range_number = {number}, first_offset, NULL)) AS _offset"),
+        )
+        lowest, highest = bounds.where("_from IS NOT NULL").agg(F.min("_from"), F.max("_through")).first()
+        if lowest is None:
+            return None
+        key, rows = F.col(quoted(extract.order[0])), extract.records.frame
+        scanned = rows.where(key.between(lowest, highest)).withColumn("job_id", self._job_id(rows))
+        inside = lookup(scanned, bounds, ["job_id"], "inner").where(key.between(F.col("_from"), F.col("_through")))
+        records, inputs = self._number(replace(extract, records=Records(inside.drop("_from", "_through"))), state)
+        placed = {
+            "record_index": F.expr("record_index + _offset"),
+            "passed_before": F.col("passed_before") + (number - 1) * self.spec.checkpoint.range_size,
+            "range_number": F.expr(f"{number}L"),
+        }
+        return records.withColumns(placed).drop("_offset"), inputs.drop("_offset")
+
     def _usable(self, rows: DataFrame, extract: Extract) -> DataFrame:
         """Leave out what a full sync must not load. Rejected inputs stay, to be reported.
 
@@ -160,13 +223,15 @@ class Migration:
             return marked.where(f"{rejected} OR _stopped IS NULL").drop("_stopped")
         return rows
 
-    def _plan_parts(self, records: DataFrame, inputs: DataFrame, saved: DataFrame) -> DataFrame:
+    def _plan_parts(self, records: DataFrame, inputs: DataFrame, saved: DataFrame, extract: Extract) -> DataFrame:
         """Per job or range: its size, its checkpoint, and whether its ``start`` is 'fresh', 'resumed' or 'refused'."""
         rows = records.unionByName(inputs, allowMissingColumns=True)
         source_type = F.min("source_type") if "source_type" in rows.columns else F.lit(self.spec.source["type"])
         sizes = rows.groupBy(*self.spec.part).agg(
             source_type.alias("source_type"),
             F.expr("count(record_index) AS source_records"),
+            F.min(quoted(extract.order[-1])).cast("bigint").alias("first_key"),
+            F.expr("min(record_index) AS first_offset"),
             F.expr("max(record_index) + 1 AS end_offset"),
             F.expr(f"count_if(stage = '{REJECTED_INPUT}') AS rejected_inputs"),
             F.expr(f"bool_or(stage IS DISTINCT FROM '{REJECTED_INPUT}') AS delivered"),
@@ -174,22 +239,33 @@ class Migration:
         start = """CASE WHEN last_offset IS NULL THEN 'fresh'
                         WHEN last_offset BETWEEN 0 AND coalesce(end_offset, 0) THEN 'resumed'
                         ELSE 'refused' END AS start"""
-        return sizes.join(saved, self.spec.part, "full").selectExpr("*", start).fillna(0)
-
-    def _from_start(self, records: DataFrame) -> Records:
-        batched = records.withColumns(batch_columns("passed_before", _batch_size(self.spec)))
-        return Records(batched.drop("passed_before", "batch_size"))
-
-    def _after_checkpoints(self, records: DataFrame, parts: DataFrame) -> Records:
-        """The records that are left, cut into new batches that are numbered on from each checkpoint's last."""
-        part = self.spec.part
+        parts = sizes.join(saved.drop("first_key", "first_offset"), self.spec.part, "full").selectExpr("*", start)
+        parts = parts.fillna(0, [name for name in parts.columns if name != "first_run"])
+        if (estimates := extract.estimates) is None:
+            return parts
+        jobs = estimates.groupBy(self._job_id(estimates).alias("job_id"))
+        return parts.join(jobs.agg(F.sum("estimated_records").alias("estimated_total")), "job_id", "left")
+
+    def _without_retried(self, saved: DataFrame, unsettled: DataFrame) -> DataFrame:
+        """The checkpoints without the failures that this run tries again, and answers for from now on."""
+        retried = unsettled.where("has_failed").groupBy(*self.spec.part).count()
+        remaining = {"failed_count": F.expr("failed_count - coalesce(count, 0)"), "first_run": F.expr("bigint(NULL)")}
+        return saved.join(retried, self.spec.part, "left").withColumns(remaining).drop("count")
+
+    def _left_to_do(self, records: DataFrame, parts: DataFrame, unsettled: DataFrame) -> DataFrame:
+        """The unsettled records and those after each checkpoint, placed in new batches that follow its last one."""
+        part, size = self.spec.part, _batch_size(self.spec)
         offsets = parts.where("start != 'refused'").select(*part, "last_offset", "last_batch")
-        first_left = records.selectExpr(*part, "record_index AS last_offset", "passed_before AS passed_earlier")
-        offsets = materialize(offsets.join(first_left, [*part, "last_offset"], "left"), "offsets")
-        left = lookup(records, offsets, part, "inner")
-        place = f"last_batch * {_batch_size(self.spec)} + passed_before - coalesce(passed_earlier, 0)"
-        pending = left.where("record_index >= last_offset").withColumn("passed_before", F.expr(place))
-        return self._from_start(materialize(pending.select(*records.columns), "pending"))
+        again = unsettled.selectExpr("job_id", "record_index", "true AS _again")
+        left = lookup(records, offsets, part, "inner").join(again, ["job_id", "record_index"], "left")
+        left = left.where("record_index >= last_offset OR _again").drop("passed_before")
+        placed = running_totals(left, part, ["record_index"], _place="stage IS NULL")
+        place = f"last_batch * {size} + _place"
+        if range_size := self.spec.checkpoint.range_size:
+            lap = f"{_NEXT_LAP} * {size}"
+            place = f"greatest(last_batch * {size}, (range_number - 1) * {range_size}) + _place"
+            place = f"{place} + IF(({place}) % ({lap}) >= range_number * {range_size}, {lap} - {range_size}, 0)"
+        return placed.withColumn("passed_before", F.expr(place)).select(*map(quoted, records.columns))
 
 
 def validate(spec: Mapping | JobSpec) -> Migration:
@@ -213,14 +289,17 @@ def migrate(
     resume: bool = False,
     dry_run: bool = False,
     only_range: int | None = None,
+    retry_failed: bool = False,
 ) -> Result | Preview:
     """Check a spec and run it.
 
     ``resume`` goes on after each job's checkpoint, and refuses a job whose checkpoint does not fit its source.
+    ``retry_failed`` resumes too, and also takes the records that have failed so far through the transformers and to the
+    target again. Both know records by their place, so the source may be mended or appended to but not reordered.
     ``dry_run`` returns a ``Preview`` instead of loading. ``only_range`` runs one range of a ranged job alone.
     """
     migration = validate(spec)
-    return migration.preview(spark) if dry_run else migration.run(spark, resume, only_range)
+    return migration.preview(spark) if dry_run else migration.run(spark, resume, only_range, retry_failed)
 
 
 def _batch_size(spec: JobSpec) -> str:

@@ -4,118 +4,59 @@ from __future__ import annotations
 
 import time
 from functools import reduce
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlift.functions.times import format_timestamp, utc_now
-from recordlift.operators.keyed import latest, lookup
+from recordlift.functions.times import utc_now
+from recordlift.operators.keyed import lookup
 from recordlift.operators.records import Records
+from recordlift.operators.transforms import unmapped_warnings
+from recordlift.plans.job_state import JobState, Run
 from recordlift.plans.spec import JobSpec
-from recordlift.storage import Output, empty_table, in_parallel, materialize, shared_folder
+from recordlift.storage import in_parallel, materialize
 from recordlift.tracking import ledger
 from recordlift.tracking.audit import event_lines
-from recordlift.tracking.status import SHOWN_IDS
 
 REFUSED_CHECKPOINT = "Checkpoint does not fit the source: its offset lies outside the records"
 
 
-class JobState:
-    """The outputs in a spec's ``state_dir``, which by default lies in the shared folder and is named after the job."""
-
-    def __init__(self, spark: SparkSession, spec: JobSpec):
-        self.spark, self.spec = spark, spec
-        folder = spec.state_dir or f"{shared_folder(spark)}/recordlift/state/job-{quote(spec.job_id, safe='')}"
-        self.ledger = Output(spark, f"{folder}/ledger")
-        self.quarantine = Output(spark, f"{folder}/quarantine")
-        self.summary = Output(spark, f"{folder}/summary")
-        self.audit = Output(spark, spec.audit.path or f"{folder}/audit", "text")
-        self.checkpoints = Output(spark, spec.checkpoint.path or f"{folder}/checkpoints")
-
-    def saved_checkpoints(self) -> DataFrame:
-        return self.checkpoints.read_latest(
-            f"{_part_columns(self.spec)}, {ledger.CHECKPOINT_COLUMNS}, finished boolean"
-        )
-
-    def loaded_digests(self) -> DataFrame:
-        """The sync state: per job and ``record_key``, the ``record_digest`` of what was last loaded."""
-        schema = "job_id string, record_key string, record_digest binary, synced_at timestamp_ntz"
-        noted = Output(self.spark, self.spec.sync_state).read_all(schema)
-        return latest(noted, ["job_id", "record_key"], ["synced_at"])
-
-    def note_loaded(self, records: DataFrame) -> None:
-        """Add records, at most one per key and marked by ``with_digests``, to the sync state if the spec keeps one."""
-        if self.spec.sync_state:
-            digests = records.select("job_id", "record_key", "record_digest", utc_now().alias("synced_at"))
-            Output(self.spark, self.spec.sync_state).commit(digests)
-
-    def adopt_ledger(self, entries: DataFrame) -> None:
-        """Take over jobs that were begun elsewhere: unless there are checkpoints already, fold them from a ledger."""
-        if not self.checkpoints.commits():
-            self.checkpoints.commit(ledger.fold_ledger(entries).withColumn("finished", F.lit(False)))
-
-    def status(self) -> DataFrame:
-        """The saved checkpoints, one row per job, as ``list_jobs`` and ``describe_jobs`` take them."""
-        sums = [F.sum(name).alias(name) for name in ("total_processed", "success_count", "failed_count")]
-        jobs = self.saved_checkpoints().groupBy("job_id").agg(
-            *sums,
-            F.max("last_offset").alias("last_offset"),
-            F.max("last_batch").alias("last_batch"),
-            F.bool_and("finished").alias("finished"),
-            format_timestamp(F.max("updated_at")).alias("timestamp"),
-        )
-        booked = self.ledger.read_all(f"job_id string, {ledger.ENTRY_COLUMNS}")
-        entries = lookup(
-            ledger.counting_entries(booked, "failed_record_ids"),
-            jobs.select("job_id", "last_batch"),
-            ["job_id"],
-            "inner",
-        )
-        ids = ledger.failed_ids(entries.where("batch_number <= last_batch"))
-        rank = "row_number() OVER (PARTITION BY job_id ORDER BY batch_number, position) AS rank"
-        first = ids.selectExpr("*", rank).where(f"rank <= {SHOWN_IDS}").groupBy("job_id")
-        shown = first.agg(F.expr("sort_array(collect_list(struct(rank, failed_id))).failed_id AS shown_ids"))
-        listed = jobs.join(shown, "job_id", "left").join(ids.groupBy("job_id").count(), "job_id", "left")
-        return listed.withColumns(
-            {
-                "file_path": F.concat(F.lit(f"{self.checkpoints.path}#"), "job_id"),
-                "shown_ids": F.expr("coalesce(shown_ids, array())"),
-                "id_count": F.expr("coalesce(count, 0)"),
-            }
-        )
-
-
 class RunLog:
-    """The books of one run. The ledger is always written before the checkpoints that follow from it."""
+    """The books of one run. The ledger is always written before the checkpoints that follow from it.
+
+    With ``take_over``, a run that broke off is continued under its id, so that its sink finds what it had done.
+    """
 
-    def __init__(self, spark: SparkSession, spec: JobSpec):
+    def __init__(self, spark: SparkSession, spec: JobSpec, take_over: bool = False):
         self.spark, self.spec = spark, spec
-        self.state = JobState(spark, spec)
-        self._started = time.monotonic()
+        self.state = JobState.of(spark, spec)
+        last, unfinished = self.state.last_run(), self.state.open_run() if take_over else None
+        self.run = unfinished or Run.new(last.number + 1 if last else 1, spec.checkpoint.enabled)
+        self._started, self._started_at = time.monotonic(), utc_now()
         self._parts: DataFrame | None = None
         self._untouched: DataFrame | None = None
-        self._entries = [empty_table(spark, f"{_part_columns(spec)}, {ledger.ENTRY_COLUMNS}")]
 
-    def plan(self, parts: DataFrame, scope: list[str], resume: bool) -> None:
-        """Note the jobs or ranges of this run. Their checkpoints replace the saved ones that match in ``scope``."""
-        self._parts = parts
-        running = parts.where("start != 'refused'").select(*scope)
-        self._untouched = self.state.saved_checkpoints().join(running, scope, "anti")
+    def plan(self, parts: DataFrame, scope: list[str], resume: bool) -> DataFrame:
+        """Store the jobs or ranges of this run. Their checkpoints replace the saved ones that match in ``scope``."""
+        saved = self.state.saved_checkpoints()
         if not resume and self.state.checkpoints.commits():
             # Should this run stop before it books anything, a resume must not go on from where an earlier one was.
-            self._save(self._checkpoints())
+            self._save(saved.join(parts, scope, "anti"), "restart")
+        timed = parts.withColumns({"started_at": self._started_at, "planned_at": utc_now()})
+        self._parts = self.state.runs.commit(timed, self.run.id)
+        self._untouched = saved.join(self._parts.where("start != 'refused'"), scope, "anti")
+        return self._parts
+
+    def report_unmapped(self, records: Records) -> None:
+        """Under the 'warn' policy, list each job's dropped fields by name."""
+        if "unmapped" in records.metadata:
+            self.state.unmapped.commit(unmapped_warnings(records, "record_index"), self.run.id)
 
     def log_start(self) -> None:
         source_type = "IF(bool_or(start = 'resumed'), 'resume', min(source_type)) AS source_type"
         jobs = self._parts.where("start != 'refused'").groupBy("job_id").agg(F.expr(source_type))
         self._log(event_lines(jobs.withColumn("target_type", F.lit(self.spec.target["type"])), "job_start"))
 
-    def book(self, outcomes: Records) -> None:
-        """Book a step of a load that is still going on."""
-        entries = self._book(self.settle(outcomes))
-        in_parallel(self.spark, lambda: self._log(_batch_lines(entries)), lambda: self._save(self._checkpoints()))
-
     def settle(self, outcomes: Records, store: bool = True) -> DataFrame:
         """What the books need of each record. Storing it keeps the sink's joins from running once per book."""
         logged = {"_id": self._record_id(outcomes)}
@@ -125,22 +66,22 @@ class RunLog:
         return materialize(settled, "outcomes") if store else settled
 
     def finish(self, settled: DataFrame, rejected_inputs: DataFrame) -> DataFrame:
-        """Book the last step and the end of each job. Returns the summary, one row per job."""
+        """Book every record and the end of each job. Returns the summary, one row per job."""
         entries = self._book(settled.unionByName(rejected_inputs, allowMissingColumns=True))
-        summary = self._summary()
-        ends = summary.selectExpr("job_id", "error IS NULL AS finished", "total_failed + rejected_inputs > 0 AS flawed")
-        checkpoints = lookup(self._checkpoints().drop("finished"), ends, ["job_id"])
+        summary = self._summary(entries)
+        ends = summary.selectExpr("job_id", "error IS NULL AS finished")
+        checkpoints = lookup(self._checkpoints(entries), ends, ["job_id"])
         if not self.spec.checkpoint.keep:
-            # While some job is halted all checkpoints stay, or resuming it would start the finished jobs anew.
-            any_halted = self.entries().agg(F.count("halt_error") > 0).scalar()
-            checkpoints = checkpoints.where(F.col("flawed") | any_halted)
+            # While some job has work left all checkpoints stay, or resuming it would start the finished jobs anew.
+            work_left = summary.selectExpr("bool_or(error IS NOT NULL OR total_failed + rejected_inputs > 0)")
+            checkpoints = checkpoints.where(work_left.scalar())
         completions = event_lines(summary.where("error IS NULL"), "job_complete")
         errors = event_lines(summary.where("error IS NOT NULL"), "job_error")
         stored, *_ = in_parallel(
             self.spark,
-            lambda: self.state.summary.commit(summary),
+            lambda: self.state.summary.commit(summary, self.run.id),
             lambda: self._log(_batch_lines(entries), completions, errors),
-            lambda: self._save(checkpoints.drop("flawed")),
+            lambda: self._save(self._untouched.unionByName(checkpoints), self.run.id),
         )
         return stored
 
@@ -151,14 +92,11 @@ class RunLog:
         aborted = jobs.select("job_id", F.lit(f"Run aborted by {type(error).__name__}").alias("error")).distinct()
         self._log(event_lines(aborted, "job_error"))
 
-    def entries(self) -> DataFrame:
-        """The ledger entries of this run."""
-        return reduce(DataFrame.unionByName, self._entries)
-
     def _book(self, settled: DataFrame) -> DataFrame:
-        """Write a step's ledger entries, which are returned, its failures and its records' events."""
+        """Write the ledger entries, which are returned, the failures and the records' events."""
+        run_number = {"run_number": F.lit(self.run.number).cast("bigint")}
         entries = ledger.ledger_entries(settled.where("record_index IS NOT NULL"), "_id", self.spec.part)
-        failures = settled.where("stage IS NOT NULL")
+        failures = settled.where("stage IS NOT NULL").drop("_id", "_data", "answered_at")
         named = settled.withColumn("record_id", F.col("_id"))
         record_data = F.col("_data") if self.spec.audit.include_record_data else None
         lines = [
@@ -167,12 +105,11 @@ class RunLog:
         ]
         booked, *_ = in_parallel(
             self.spark,
-            lambda: self.state.ledger.commit(entries),
-            lambda: self.state.quarantine.commit(failures.drop("_id", "_data")),
+            lambda: self.state.ledger.commit(entries.withColumns(run_number), self.run.id),
+            lambda: self.state.quarantine.commit(failures.withColumns(run_number), self.run.id),
             lambda: self.state.note_loaded(settled.where("stage IS NULL")),
             lambda: self._log(*lines),
         )
-        self._entries.append(booked)
         return booked
 
     def _record_id(self, records: Records) -> Column:
@@ -181,13 +118,14 @@ class RunLog:
             return records.fields.get(id_field).text()
         return F.expr("string(record_id)" if "record_id" in records.metadata else "string(NULL)")
 
-    def _checkpoints(self) -> DataFrame:
-        # The batch at which a job halted is left out, so that a resume sends it again.
-        committed = self.entries().where("halt_error IS NULL")
+    def _checkpoints(self, entries: DataFrame) -> DataFrame:
+        # The batches that a halt kept from the target are left out, so that a resume sends them.
         earlier = self._parts.where("start != 'refused'").withColumn("updated_at", utc_now())
-        return ledger.fold_entries(committed, self.spec.part, earlier).withColumn("finished", F.lit(False))
+        folded = ledger.fold_entries(entries.where("halt_error IS NULL"), self.spec.part, earlier)
+        runs = f"coalesce(first_run, {self.run.number}) AS first_run", f"{self.run.number}L AS last_run"
+        return folded.join(earlier.selectExpr(*self.spec.part, "first_key", "first_offset", *runs), self.spec.part)
 
-    def _summary(self) -> DataFrame:
+    def _summary(self, entries: DataFrame) -> DataFrame:
         planned = self._parts.groupBy("job_id").agg(
             F.expr("IF(bool_or(start = 'refused'), 'refused', max(start)) AS start"),
             F.sum("source_records").alias("source_records"),
@@ -196,7 +134,7 @@ class RunLog:
             F.sum("success_count").alias("earlier_success"),
             F.sum("failed_count").alias("earlier_failed"),
         )
-        done = self.entries().groupBy("job_id").agg(
+        done = entries.groupBy("job_id").agg(
             F.expr("count_if(success_count + failed_count > rejected_count) AS batches"),
             F.sum("success_count").alias("success"),
             F.sum("failed_count").alias("failed"),
@@ -224,13 +162,9 @@ class RunLog:
         if self.spec.audit.enabled:
             self.state.audit.commit(reduce(DataFrame.union, lines))
 
-    def _save(self, checkpoints: DataFrame) -> None:
+    def _save(self, checkpoints: DataFrame, label: str) -> None:
         if self.spec.checkpoint.enabled:
-            self.state.checkpoints.commit(self._untouched.unionByName(checkpoints))
-
-
-def _part_columns(spec: JobSpec) -> str:
-    return "job_id string, range_number bigint" if spec.checkpoint.range_size else "job_id string"
+            self.state.checkpoints.commit(checkpoints, label)
 
 
 def _batch_lines(entries: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ class AuditSettings:
 
 @dataclass(frozen=True)
 class CheckpointSettings:
-    """``interval`` is the number of records per job between two checkpoints of an API load. ``range_size`` splits each
-    job into ranges with a checkpoint each. A checkpoint goes once its job has no failures, unless ``keep`` is set."""
+    """An API load saves its progress after every batch, or after ``interval`` records. ``range_size`` splits each job
+    into ranges with a checkpoint each. Checkpoints go once no job has work left, unless ``keep`` is set."""
 
     enabled: bool = True
     path: str | None = None

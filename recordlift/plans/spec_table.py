@@ -20,6 +20,8 @@ from recordlift.sources.paging import PAGING_NEEDS
 
 SOURCE_TYPES = ("csv", "tsv", "excel", "table", "restapi", "rest_api")
 
+_USABLE_MAPPINGS = "filter(mappings, mapping -> mapping.source_field IS NOT NULL AND mapping.target_field IS NOT NULL)"
+
 # In the order in which they are checked: the column at fault, what must hold, and the message if it does not. The
 # messages are constants, so that none can reveal a token.
 _CHECKS = [
@@ -77,6 +79,11 @@ def load_limits(specs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def with_mappings(specs: DataFrame) -> DataFrame:
+    """The specs that have at least one mapping with both a source and a target."""
+    return specs.where(f"array_size({_USABLE_MAPPINGS}) > 0")
+
+
 def sync_strategies(specs: DataFrame, key_fields: Column) -> DataFrame:
     """The ``strategy`` of each current spec, as ``sync_per_job`` takes it. An incremental sync whose ``key_field`` is
     not among ``key_fields`` is 'refused', with a ``reason``."""
@@ -155,5 +162,4 @@ def _mapping_plans(specs: DataFrame, carry: Sequence[str]) -> DataFrame:
         'sources', usable.source_field,
         'required', filter(usable, mapping -> mapping.required AND mapping.default_value IS NULL).source_field,
         'outputs', filter(usable, (mapping, at) -> {last_for_target} AND {passes_filter})) AS _plan"""
-    usable = "filter(mappings, mapping -> mapping.source_field IS NOT NULL AND mapping.target_field IS NOT NULL)"
-    return specs.withColumn("usable", F.expr(usable)).selectExpr("job_id", *carry, plan)
+    return specs.withColumn("usable", F.expr(_USABLE_MAPPINGS)).selectExpr("job_id", *carry, plan)

@@ -3,56 +3,82 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlift.functions.times import from_epoch_micros
 from recordlift.operators.batching import BATCH, build_payloads
-from recordlift.operators.keyed import lookup
+from recordlift.operators.keyed import latest, lookup
 from recordlift.operators.records import HALT, LOAD, Records
 from recordlift.sinks.base import Load, Sink
+from recordlift.sinks.journal import read_journal
 from recordlift.sinks.responses import reported_failures
-from recordlift.sinks.sender import ApiTarget, send_batches
+from recordlift.sinks.sender import ANSWERS, IS_SETTLED, ApiTarget, send_batches
+from recordlift.tracking.ledger import warned_count
 
 
 @dataclass
 class ApiSink(Sink):
-    """See ``send_batches`` for the arguments. After a run, ``answers()`` has one row per batch that was sent."""
+    """See ``send_batches`` for the arguments. ``context`` is a table that gives some batches their ``context``."""
 
     target: ApiTarget
     job_settings: DataFrame | None = None
     context: DataFrame | None = None
-    _waves: list[DataFrame] = field(default_factory=list, init=False, repr=False)
+    _answers: DataFrame | None = field(default=None, init=False, repr=False)
 
     def load(self, load: Load) -> Records:
-        self._waves = []
-        for wave in send_batches(build_payloads(load.records), self.target, self.job_settings, self.context):
-            self._waves.append(wave.answers)
-            outcome = attach_answers(Records(load.records.frame.where(wave.batches)), wave.answers)
-            if not wave.is_last:
-                load.book(outcome)
-        return Records(outcome.frame.unionByName(self._trailing_failures(load.records)))
+        records = load.records.frame
+        figures = F.struct(F.expr("max(record_index) + 1 AS last_offset"), F.expr("count(stage) AS rejected_count"))
+        batches = records.groupBy(*BATCH).agg(figures.withField("warned_count", warned_count(records)).alias("figures"))
+        payloads = build_payloads(load.records).join(batches, list(BATCH))
+        payloads = payloads if self.context is None else payloads.join(self.context, list(BATCH), "left")
+        with load.lasting():
+            self._answers = send_batches(payloads, self.target, self.job_settings, load.journal, load.run_id)
+        return attach_answers(load.records, self._answers)
 
     def answers(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._waves)
-
-    def _trailing_failures(self, records: Records) -> DataFrame:
-        """Records that failed after a job's last passing one belong to no sent batch, but are done with too."""
-        answers = self.answers()
-        unsent = lookup(records.frame.where("stage IS NOT NULL"), answers.select(*BATCH), BATCH, "anti")
-        return lookup(unsent, answers.where("outcome = 'auth'").select("job_id"), ["job_id"], "anti")
+        """After a run, one row per batch that was sent."""
+        return self._answers
 
 
 def attach_answers(records: Records, answers: DataFrame) -> Records:
-    """The records of the answered batches, failed where the target refused the batch or named the record."""
+    """The records that the answers deal with, failed where the target refused the batch or named the record.
+
+    Of a halted job these are the records up to its last answered batch. Those among them that no lane got to are marked
+    like the refused batch itself, so that a resume sends them. Adds ``answered_at``.
+    """
+    halts = answers.groupBy("job_id").agg(
+        F.expr("min(IF(outcome = 'auth', http_status, NULL)) AS _refusal"), F.max("batch_number").alias("_reached")
+    )
+    reached = lookup(records.frame, halts.where("_refusal IS NOT NULL"), ["job_id"])
+    reached = reached.where("_refusal IS NULL OR batch_number <= _reached")
+    verdicts = _with_named_failures(answers).selectExpr(
+        *BATCH, f"IF({IS_SETTLED}, outcome, NULL) AS _outcome", "http_status AS _status", "_named", "answered_at"
+    )
+    halted = "IF(_outcome IS NULL, concat('Authentication failed with status ', string(_refusal)), NULL)"
+    gave_up = "coalesce(concat('API request failed with status ', string(_status)), 'Network error')"
+    refused = f"IF(_outcome = 'failed', {gave_up}, _named[batch_index])"
+    judged = Records(lookup(reached, verdicts, BATCH)).reject(F.expr(halted), HALT).reject(F.expr(refused), LOAD)
+    return judged.drop("_refusal", "_reached", "_outcome", "_status", "_named")
+
+
+def journal_entries(spark: SparkSession, journal: str) -> DataFrame:
+    """The batches that an unfinished load has settled so far, with the figures that their ledger entries will have."""
+    answers = latest(read_journal(spark, journal, ANSWERS).where(IS_SETTLED), BATCH, ["answered_micros"])
+    named = "coalesce(array_size(filter(map_keys(_named), index -> index < record_count)), 0)"
+    return _with_named_failures(answers).selectExpr(
+        *BATCH,
+        "figures.*",
+        f"IF(outcome = 'accepted', record_count - {named}, 0) AS success_count",
+        "figures.rejected_count + record_count - success_count AS failed_count",
+        "answered_at AS saved_at",
+    )
+
+
+def _with_named_failures(answers: DataFrame) -> DataFrame:
+    """Add ``answered_at``, and ``_named``: the first error that a batch's answer gives for each index."""
     reported = reported_failures(answers, BATCH).groupBy(*BATCH, "batch_index")
     first_errors = reported.agg(F.expr("min_by(error, item_position) AS error")).groupBy(*BATCH)
     named = first_errors.agg(F.expr("map_from_entries(collect_list(struct(batch_index, error))) AS _named"))
-    verdicts = answers.selectExpr(*BATCH, "outcome AS _outcome", "string(http_status) AS _status")
-    joined = lookup(records.frame, verdicts.join(named, list(BATCH), "left"), BATCH, "inner")
-    halted = "IF(_outcome = 'auth', concat('Authentication failed with status ', _status), NULL)"
-    gave_up = "coalesce(concat('API request failed with status ', _status), 'Network error')"
-    refused = f"IF(_outcome = 'failed', {gave_up}, _named[batch_index])"
-    judged = Records(joined).reject(F.expr(halted), HALT).reject(F.expr(refused), LOAD)
-    return judged.drop("_outcome", "_status", "_named")
+    return answers.join(named, list(BATCH), "left").withColumn("answered_at", from_epoch_micros("answered_micros"))

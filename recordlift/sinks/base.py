@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,17 @@ class Load:
 
     ``records`` are stored, so reading them again is cheap. They have ``record_index``, ``batch_number`` and
     ``batch_index``, and include those that already failed, which a sink must pass over. ``restarted`` names the jobs,
-    or ranges of jobs, that this run loads from their first record; a full sync replaces exactly these. A sink that
-    works in steps calls ``book`` with the outcome of each step but the last, so that a stopped run can resume there.
+    or ranges of jobs, that this run loads from their first record; a full sync replaces exactly these.
+
+    A run that broke off comes again with the same ``run_id`` and ``journal``, a folder in which the sink may note what
+    it has done. Scratch tables go when the run ends, except those made inside ``with lasting()``.
     """
 
     records: Records
     restarted: DataFrame
-    book: Callable[[Records], None]
+    run_id: str
+    journal: str
+    lasting: Callable[[], AbstractContextManager]
 
 
 class Sink(ABC):
@@ -34,7 +39,7 @@ class Sink(ABC):
 
     @abstractmethod
     def load(self, load: Load) -> Records:
-        """Load the passing records. Return the records dealt with and not yet booked, with the refused ones failed."""
+        """Load the passing records. Return the records dealt with, with the refused ones failed."""
 
     def finalize(self, spark: SparkSession) -> None:
         """Called once, after the last batch."""

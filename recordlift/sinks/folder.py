@@ -16,8 +16,8 @@ from recordlift.storage import Output
 class FolderSink(Sink):
     """Accepts every record and writes one line for it: its job, index, batch and digest, and the ``record``.
 
-    A record that the folder already holds, at the same index with the same content, is not written again. So a run
-    that stopped between writing and booking can simply be repeated.
+    Every run is a delivery of its own. Only a run that stopped between writing and booking, and is resumed, leaves out
+    the records that it had already written at the same index with the same content.
     """
 
     path: str
@@ -26,8 +26,11 @@ class FolderSink(Sink):
         spark = load.records.frame.sparkSession
         records = load.records.passing().frame.withColumn("record", load.records.fields.json())
         entries = records.selectExpr("job_id", "record_index", "batch_number", "xxhash64(record) AS digest", "record")
-        held = Output(spark, self.path, "json").read_all("job_id string, record_index bigint, digest bigint")
-        Output(spark, self.path, "text").commit(json_lines(entries.join(held, held.columns, "anti"), "record"))
+        deliveries = Output(spark, self.path, "json")
+        own = [commit for commit in deliveries.commits() if commit.label == load.run_id]
+        held = deliveries.read(own, "job_id string, record_index bigint, digest bigint")
+        lines = json_lines(entries.join(held, held.columns, "anti"), "record")
+        Output(spark, self.path, "text").commit(lines, load.run_id)
         return load.records
 
 

@@ -71,7 +71,8 @@ class LoaderSink(Sink):
                 yield *batch, total, list(result.rejected.items()), list(result.receipts)
 
         results = map_groups(build_payloads(load.records), BATCH, load_batch, _RESULTS, rows_per_batch=256)
-        self.results = materialize(results, "loader-results")
+        with load.lasting():
+            self.results = materialize(results, "loader-results")
         rejected = self.results.selectExpr(*BATCH, "explode(rejected) AS (batch_index, _reason)")
         judged = Records(lookup(load.records.frame, rejected, [*BATCH, "batch_index"])).reject(F.col("_reason"), LOAD)
         return judged.drop("_reason")

@@ -39,6 +39,11 @@ class AdaptiveRate:
                 return self.change(RECOVERY)
         return None
 
+    def adopt(self, rate: int) -> None:
+        """Go on at a rate that another lane of the job has come to."""
+        self.streak = 0 if rate < self.rate else self.streak
+        self.rate = rate
+
     def change(self, percent: int) -> int:
         self.rate = min(max(self.rate * percent // 100, 1), self.limit)
         return percent
@@ -79,9 +84,9 @@ class Pacer:
     a reduced rate a lane lets some of its slots pass.
     """
 
-    def __init__(self, clock: WallClock | VirtualClock, rate: AdaptiveRate, lane: int, lanes: int, ready_ms: float):
+    def __init__(self, clock: WallClock | VirtualClock, rate: AdaptiveRate, lane: int, lanes: int):
         self.clock, self.rate, self.lane, self.lanes = clock, rate, lane, lanes
-        self.due_ms = ready_ms
+        self.due_ms = 0.0
         self._turn = -1
 
     def wait(self) -> float:

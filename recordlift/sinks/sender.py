@@ -1,43 +1,59 @@
 """Post batches to an API from many workers, with retries, a job-wide rate limit and a halt on refused credentials.
 
-Delivery is at least once, since Spark runs a lost task again. Every batch carries an ``Idempotency-Key`` header that
-stays the same across tries, tasks and runs, by which the target can drop what it has already stored.
+All batches go out in one Spark stage, whose tasks note each answer in a journal as it comes. Delivery is at least once:
+a lost task or a resumed run repeats the batches whose answer was not yet noted. They carry the same ``Idempotency-Key``
+header as before, by which the target can drop what it has already stored.
 """
 
 from __future__ import annotations
 
-import hashlib
 import time
+import uuid
+from collections import deque
 from collections.abc import Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from itertools import chain, count
+from itertools import count
+from math import inf
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from recordlift.errors import require
 from recordlift.operators.batching import BATCH
-from recordlift.operators.keyed import lookup, map_groups, spread_lanes
+from recordlift.operators.keyed import arrow_batches, lookup, plain_rows, spread_lanes, without_repeats
 from recordlift.placeholders import fill_placeholders
+from recordlift.sinks.journal import JobSignals, SharedFolder, TaskJournal, read_journal
 from recordlift.sinks.pacing import DEFAULT_RATE_LIMIT, AdaptiveRate, Pacer, VirtualClock, WallClock
 from recordlift.sinks.responses import RETRYABLE, RetryPolicy, classify
-from recordlift.storage import materialize
-from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request, Response, Transport, send_http
+from recordlift.storage import full_uri, materialize, scratch_folder, scratch_scope
+from recordlift.transport import DEFAULT_TIMEOUT_SECS, Request, Transport, send_http
+
+FIGURES = "struct<last_offset bigint, rejected_count bigint, warned_count bigint>"
+ANSWERS = f"""job_id string, batch_number bigint, lane int, batch_key string, record_count bigint, figures {FIGURES},
+              tries int, http_status int, outcome string, body string, sent_ms array<double>, rate_after int,
+              answered_micros bigint"""
+IS_SETTLED = "outcome IN ('accepted', 'failed')"
+
+LANES_AT_ONCE = 64
+WAITING_CHARS = 64 << 20
 
 _OUTCOMES = {"success": "accepted", "auth": "auth"}
-_ANSWERS = """job_id string, batch_number bigint, record_count bigint, tries int, http_status int, outcome string,
-              body string, sent_ms array<double>, rate_after int"""
 
 
 @dataclass(frozen=True)
 class ApiTarget:
     """Where and how batches are sent.
 
-    A job's batches go out in waves. The first, of ``first_wave`` batches, goes in order through one worker; each later
-    one is ``wave_growth`` times as large and is spread over up to ``max_lanes`` workers (default: all cores). Between
-    waves a job's workers agree on its adapted rate, halted jobs drop out, and progress can be booked.
+    Each job's batches are dealt to its ``lanes``, and each lane sends one request at a time, in order. With one lane a
+    job therefore halts exactly at the refused batch. More lanes serve a slow target from several workers; they share
+    the job's rate, and each makes at most one more request after another is refused. A task saves its answers whenever
+    it has ``save_every`` new ones.
 
     ``secrets`` fills in ``${NAME}`` placeholders in tokens. Without ``real_time`` nothing waits, for rehearsals.
     """
@@ -50,13 +66,12 @@ class ApiTarget:
     transport: Transport = send_http
     real_time: bool = True
     secrets: Mapping[str, str] = field(default_factory=dict, repr=False)
-    first_wave: int = 1000
-    wave_growth: int = 32
-    max_lanes: int | None = None
+    lanes: int = 1
+    save_every: int = 1
 
     def __post_init__(self) -> None:
         require(self.rate_limit >= 1, "Rate limit must be > 0")
-        require(self.first_wave >= 1 and self.wave_growth >= 1, "Waves need at least one batch and cannot shrink")
+        require(self.lanes >= 1, "A job needs at least one lane")
 
     def for_job(self, settings: Mapping) -> ApiTarget:
         """This target with a job's own ``url``, ``token``, ``rate_limit`` and ``retry``, as far as they are set."""
@@ -72,128 +87,193 @@ class ApiTarget:
         return body.replace(self.token, "***") if body and self.token else body
 
 
-class Wave(NamedTuple):
-    """``answers`` has one row per batch up to and including each job's first 'auth' outcome. ``batches`` is a SQL
-    condition on ``batch_number`` that all of them meet, by which a scan can skip most of the other waves."""
-
-    answers: DataFrame
-    batches: str
-    is_last: bool
-
-
 def send_batches(
-    payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None = None, context: DataFrame | None = None
-) -> Iterator[Wave]:
-    """Send ``payloads``, whose batch numbers are consecutive within each job, and yield each wave as it ends.
-
-    An answer's ``outcome`` is 'accepted', 'failed' once the tries are used up, or 'auth'. A job goes on after 'failed'
-    and halts after 'auth'. ``job_settings`` may give jobs their own ``url``, ``token``, ``rate_limit`` or ``retry``;
-    these are joined in while sending and never stored. ``context`` may give batches a value for ``Request.context``.
+    payloads: DataFrame,
+    target: ApiTarget,
+    job_settings: DataFrame | None = None,
+    journal: str | None = None,
+    run_id: str = "",
+) -> DataFrame:
+    """Send ``payloads`` and return a stored table of ``ANSWERS``, with one row for every batch that was sent.
+
+    An ``outcome`` is 'accepted', 'failed' once the tries are used up, 'auth', or 'halted' if another lane was refused
+    between two tries. A job goes on after 'failed' and halts after 'auth'. ``job_settings`` may give jobs their own
+    ``url``, ``token``, ``rate_limit`` or ``retry``; these are joined in while sending and never stored. A column
+    ``context`` of the payloads becomes ``Request.context``, and one named ``figures`` is noted with the answer.
+
+    Batches that the folder ``journal`` has as accepted or failed, with the same ``run_id`` and content, are not sent
+    again. Their noted answers are returned with the others.
     """
     spark = payloads.sparkSession
     speculative = spark.conf.get("spark.speculation", "false") == "true"
     require(not (speculative and target.real_time), "Turn spark.speculation off: copied tasks would double the rate")
-    payloads = materialize(payloads.select(*BATCH, "record_count", "payload"), "payloads")
-    jobs = payloads.groupBy("job_id").agg(
-        F.min("batch_number").alias("next_batch"),
-        F.max("batch_number").alias("last_batch"),
-        F.expr("int(NULL) AS rate"),
-        F.expr("0D AS ready_ms"),
-    )
-    size, sender = target.first_wave, LaneSender(target, lanes=1, started=time.time())
-    while True:
-        span = jobs.selectExpr("min(next_batch)", "max(next_batch)", "max(last_batch - next_batch + 1)")
-        lowest, highest, most_left = (value or 0 for value in span.first())
-        batches = f"batch_number BETWEEN {lowest} AND {highest + size - 1}"
-        settings = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
-        sent = _send_wave(_with_context(payloads.where(batches), context), settings, size, sender)
-
-        progress = sent.groupBy("job_id").agg(
-            F.expr("min(IF(outcome = 'auth', batch_number, NULL)) AS halted_at"),
-            F.min("rate_after").alias("rate"),
-            F.expr("max(array_max(sent_ms)) + 1000 / min(rate_after) AS ready_ms"),
-        )
-        yield Wave(sent if sender.lanes == 1 else _up_to_halt(sent, progress), batches, is_last=most_left <= size)
-        if most_left <= size:
-            return
-        left = jobs.selectExpr("job_id", f"next_batch + {size} AS next_batch", "last_batch").join(progress, "job_id")
-        jobs = materialize(left.where("next_batch <= last_batch AND halted_at IS NULL"), "sending-jobs")
-        size *= target.wave_growth
-        sender = replace(sender, lanes=min(target.max_lanes or spark.sparkContext.defaultParallelism, size))
-
-
-def send_all(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None = None) -> DataFrame:
-    """The answers of all waves of ``send_batches``."""
-    return reduce(DataFrame.unionByName, [wave.answers for wave in send_batches(payloads, target, job_settings)])
-
-
-def _send_wave(payloads: DataFrame, jobs: DataFrame, size: int, sender: LaneSender) -> DataFrame:
-    """Deal each job's next ``size`` batches out to its lanes, send them, and store the answers."""
-    due = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
-    place = "batch_number - job.next_batch"
-    due = due.where(f"{place} BETWEEN 0 AND {size - 1}")
-    lanes = spread_lanes(due.selectExpr("job_id", f"({place}) % {sender.lanes} AS lane", *_Batch._fields), "job_id")
-    return materialize(map_groups(lanes, ["job_id", "lane"], sender, _ANSWERS, ["batch_number"]), "answers")
-
-
-def _with_context(payloads: DataFrame, context: DataFrame | None) -> DataFrame:
-    if context is None:
-        return payloads.withColumn("context", F.expr("string(NULL)"))
-    return payloads.join(context, list(BATCH), "left")
-
-
-def _up_to_halt(sent: DataFrame, progress: DataFrame) -> DataFrame:
-    """Other lanes may have got ahead of a refused batch. Their batches are not booked, so a resume leaves no hole."""
-    marked = lookup(sent, progress.select("job_id", "halted_at"), ["job_id"])
-    return marked.where("halted_at IS NULL OR batch_number <= halted_at").drop("halted_at")
+    optional = {"context": "string", "figures": FIGURES}
+    unset = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in payloads.columns}
+    batch_key = F.sha2(F.concat_ws("\n", F.lit(run_id), *BATCH, "payload"), 256)
+    keyed = payloads.withColumns(unset | {"batch_key": batch_key})
+    with scratch_scope(spark, keep_last=True):
+        journal = journal or scratch_folder(spark, "journal")
+        keyed = materialize(keyed, "payloads")
+        noted = read_journal(spark, journal, ANSWERS).where(IS_SETTLED)
+        due = _in_lanes(keyed.join(noted, "batch_key", "anti"), target, job_settings)
+        schema = StructType.fromDDL(ANSWERS)
+        task = _SendTask(target, full_uri(spark, journal), uuid.uuid4().hex, time.time(), to_arrow_schema(schema))
+        earlier = without_repeats(noted, "batch_key").join(keyed, "batch_key", "semi")
+        return materialize(due.mapInArrow(task.run, schema).unionByName(earlier), "answers")
+
+
+def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
+    """Deal batches to lanes and lanes to tasks. A task gets its batches as they fall due, so its jobs advance
+    together."""
+    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first"), F.max("batch_number").alias("last"))
+    jobs = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
+    rate = F.coalesce(*(["job.rate_limit"] if "rate_limit" in jobs.columns else []), F.lit(target.rate_limit))
+    place = F.expr("batch_number - job.first")
+    batches = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
+    dealt = batches.withColumn("lane", (place % target.lanes).cast("int")).select(*_Batch._fields)
+    return spread_lanes(dealt, "job_id").sortWithinPartitions(place / rate, "batch_number")
 
 
 class _Batch(NamedTuple):
+    job_id: str
     batch_number: int
+    lane: int
+    batch_key: str
     record_count: int
+    figures: dict | None
     payload: str
     context: object
     job: dict
 
 
+class _Lane:
+    """One lane of one job, with the batches that are ``waiting`` in it. The first of them is the one being sent."""
+
+    def __init__(self, first: _Batch, target: ApiTarget, started: float, signals: JobSignals | None):
+        self.waiting: deque[_Batch] = deque()
+        self._target, self._signals, self._halted = target.for_job(first.job), signals, False
+        self._rate = AdaptiveRate(self._target.rate_limit, self._target.rate_limit)
+        clock = WallClock(started) if target.real_time else VirtualClock()
+        self._pacer = Pacer(clock, self._rate, first.lane, target.lanes)
+
+    def send(self, batch: _Batch) -> dict | None:
+        """Try a batch until its answer is final. Gives None if the job halted before the first try."""
+        target, times = self._target, []
+        headers = {
+            "Authorization": f"Bearer {target.token}",
+            "Content-Type": "application/json",
+            "Idempotency-Key": batch.batch_key,
+        }
+        for attempt in count(1):
+            if not self._take_turn():
+                outcome = "halted"
+                break
+            times.append(self._pacer.clock.now())
+            request = Request(
+                "POST", target.url, headers, {}, batch.payload, target.timeout_secs, attempt, batch.context
+            )
+            response = target.transport(request)
+            self._observe(response.status, attempt)
+            if classify(response.status) not in RETRYABLE or attempt >= target.retry.max_attempts:
+                outcome = _OUTCOMES.get(classify(response.status), "failed")
+                break
+            self._pacer.clock.wait_until(self._pacer.clock.now() + target.retry.delay_ms(attempt, response))
+        if not times:
+            return None
+        return {name: getattr(batch, name) for name in (*BATCH, "lane", "batch_key", "record_count", "figures")} | {
+            "tries": len(times),
+            "http_status": response.status,
+            "outcome": outcome,
+            "body": target.without_token(response.body),
+            "sent_ms": times,
+            "rate_after": self._rate.rate,
+            "answered_micros": time.time_ns() // 1000,
+        }
+
+    def _take_turn(self) -> bool:
+        """Wait for the lane's next slot, and tell whether the job is still going."""
+        if not self._halted:
+            self._pacer.wait()
+            self._halted = self._signals is not None and self._signals.is_halted()
+        return not self._halted
+
+    def _observe(self, status: int | None, attempt: int) -> None:
+        self._halted = classify(status) == "auth"
+        if self._signals is None:
+            self._rate.observe(status, attempt)
+        elif self._halted:
+            self._signals.halt()
+        else:
+            self._signals.follow(self._rate)
+            before = self._rate.rate
+            if self._rate.observe(status, attempt) and self._rate.rate != before:
+                self._signals.announce(self._rate)
+
+
 @dataclass(frozen=True)
-class LaneSender:
-    """Sends the batches of one lane of one job in order, on an executor."""
+class _SendTask:
+    """Runs the lanes of one partition side by side, on an executor. ``sending`` names the stage within the journal."""
 
     target: ApiTarget
-    lanes: int
+    journal_uri: str
+    sending: str
     started: float
-
-    def __call__(self, key: tuple[str, int], rows: Iterator[tuple]) -> Iterator[tuple]:
-        job_id, lane = key
-        batches = map(_Batch._make, rows)
-        first = next(batches)
-        target = self.target.for_job(first.job)
-        clock = WallClock(self.started) if target.real_time else VirtualClock()
-        rate = AdaptiveRate(target.rate_limit, first.job["rate"] or target.rate_limit)
-        pacer = Pacer(clock, rate, lane, self.lanes, first.job["ready_ms"])
-        for batch in chain([first], batches):
-            response, times = _post(target, pacer, job_id, batch)
-            outcome = _OUTCOMES.get(classify(response.status), "failed")
-            answer = len(times), response.status, outcome, target.without_token(response.body)
-            yield job_id, batch.batch_number, batch.record_count, *answer, times, rate.rate
-            if outcome == "auth":
-                return
-
-
-def _post(target: ApiTarget, pacer: Pacer, job_id: str, batch: _Batch) -> tuple[Response, list[float]]:
-    """Try a batch until its answer is final. Returns that answer and the time of each try."""
-    headers = {
-        "Authorization": f"Bearer {target.token}",
-        "Content-Type": "application/json",
-        "Idempotency-Key": hashlib.sha256(f"{job_id}\n{batch.batch_number}\n{batch.payload}".encode()).hexdigest(),
-    }
-    times = []
-    for attempt in count(1):
-        times.append(pacer.wait())
-        request = Request("POST", target.url, headers, {}, batch.payload, target.timeout_secs, attempt, batch.context)
-        response = target.transport(request)
-        pacer.rate.observe(response.status, attempt)
-        if classify(response.status) not in RETRYABLE or attempt >= target.retry.max_attempts:
-            return response, times
-        pacer.clock.wait_until(pacer.clock.now() + target.retry.delay_ms(attempt, response))
+    schema: pa.Schema
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = self._answers(map(_Batch._make, plain_rows(batches)))
+        return arrow_batches((tuple(answer[name] for name in self.schema.names) for answer in answers), self.schema)
+
+    def _answers(self, batches: Iterator[_Batch]) -> Iterator[dict]:
+        """Go on after whatever a lost try of this task had noted."""
+        folder = SharedFolder(self.journal_uri)
+        journal = TaskJournal(folder, f"{self.sending}/{TaskContext.get().partitionId()}", self.target.save_every)
+        reached = {}
+        for answer in journal.inherited():
+            halted = answer["outcome"] in ("auth", "halted")
+            reached[answer["job_id"], answer["lane"]] = inf if halted else answer["batch_number"]
+            yield answer
+        left = (batch for batch in batches if batch.batch_number > reached.get((batch.job_id, batch.lane), -inf))
+        try:
+            for answers in self._side_by_side(left, folder):
+                journal.note(answers)
+                yield from answers
+        finally:
+            journal.save()
+
+    def _side_by_side(self, batches: Iterator[_Batch], folder: SharedFolder) -> Iterator[list[dict]]:
+        """Yield answers as they come. No lane goes on before its last answer has been taken."""
+        lanes: dict[tuple[str, int], _Lane] = {}
+        ready: deque[_Lane] = deque()
+        running: dict[Future, _Lane] = {}
+        waiting_chars = 0
+        with ThreadPoolExecutor(LANES_AT_ONCE) as pool:
+            while True:
+                while waiting_chars < WAITING_CHARS and (batch := next(batches, None)):
+                    if (lane := lanes.get((batch.job_id, batch.lane))) is None:
+                        signals = JobSignals(folder, self.sending, batch.job_id) if self.target.lanes > 1 else None
+                        lane = lanes[batch.job_id, batch.lane] = _Lane(batch, self.target, self.started, signals)
+                    if batch.batch_number + self.target.lanes > batch.job["last"]:
+                        del lanes[batch.job_id, batch.lane]
+                    if not lane.waiting:
+                        ready.append(lane)
+                    lane.waiting.append(batch)
+                    waiting_chars += _room_for(batch)
+                while ready and len(running) < LANES_AT_ONCE:
+                    lane = ready.popleft()
+                    running[pool.submit(lane.send, lane.waiting[0])] = lane
+                if not running:
+                    return
+                done = wait(running, return_when=FIRST_COMPLETED).done
+                yield [future.result() for future in done if not future.exception() and future.result()]
+                for future in done:
+                    future.result()
+                    lane = running.pop(future)
+                    waiting_chars -= _room_for(lane.waiting.popleft())
+                    if lane.waiting:
+                        ready.append(lane)
+
+
+def _room_for(batch: _Batch) -> int:
+    """Roughly what a waiting batch takes, its settings included."""
+    return len(batch.payload) + 1024

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from recordlift.operators.keyed import quoted
 from recordlift.operators.records import LOAD, Records
-from recordlift.operators.sync import Sync, SyncStrategy, sync, sync_per_job
+from recordlift.operators.sync import WORKING_COLUMNS, Sync, SyncStrategy, sync, sync_per_job
 from recordlift.sinks.base import Load, Sink
 from recordlift.storage import Output, materialize
 
+RESERVED_PREFIX = "_recordlift_"
+
 _RECORD = ["job_id", "record_index"]
 
 
@@ -20,6 +24,9 @@ class TableSink(Sink):
     """The table at ``path``, which starts as ``initial`` or empty. After a run, ``table`` is what it holds.
 
     ``strategy`` is one for all jobs or, for records whose fields are a map, a table as ``sync_per_job`` takes it.
+
+    A row has a record's fields, its metadata and ``sync_outcome``. A field always keeps its name. Where one of the
+    other columns, such as ``job_id``, would have the same, that one gets ``RESERVED_PREFIX``.
     """
 
     path: str
@@ -29,12 +36,13 @@ class TableSink(Sink):
 
     def load(self, load: Load) -> Records:
         output = Output(load.records.frame.sparkSession, self.path)
-        incoming = load.records.to_table().drop("batch_index")
-        existing = output.latest_or(incoming.limit(0) if self.initial is None else self.initial).drop("sync_outcome")
+        incoming = _with_fields_aside(load.records.drop("batch_index", "unmapped"))
+        held = output.latest_or(_swap_names(incoming.limit(0)) if self.initial is None else self.initial)
+        existing = _swap_names(held).drop("sync_outcome")
         planned = self._plan(existing.unionByName(incoming.limit(0), allowMissingColumns=True), incoming, load)
         may_refuse = not isinstance(self.strategy, SyncStrategy) or self.strategy.name == "error"
         planned = planned.stored() if may_refuse else planned
-        self.table = output.commit(planned.target())
+        self.table = output.commit(_swap_names(planned.target()))
         if not may_refuse:
             return load.records
         refusals = materialize(planned.failures().selectExpr(*_RECORD, "error AS _refusal"), "refusals")
@@ -43,9 +51,30 @@ class TableSink(Sink):
 
     def _plan(self, existing: DataFrame, incoming: DataFrame, load: Load) -> Sync:
         if isinstance(self.strategy, SyncStrategy):
-            return sync(existing, incoming, self.strategy, ["record_index"], load.restarted)
+            aside = f"{RESERVED_PREFIX}{self.strategy.key_field}"
+            strategy = replace(self.strategy, key_field=aside) if aside in incoming.columns else self.strategy
+            return sync(existing, incoming, strategy, ["record_index"], load.restarted)
         restarted = load.restarted.selectExpr("job_id", "true AS restarted")
         strategies = self.strategy.join(restarted, "job_id", "left").withColumn(
             "strategy", F.expr("IF(strategy = 'full' AND restarted IS NULL, 'append', strategy)")
         )
         return sync_per_job(existing, incoming, strategies, F.expr("fields[key_field]"), ["record_index"])
+
+
+def _with_fields_aside(records: Records) -> DataFrame:
+    """The passing records as a table for the sync, in which the prefix is on the fields whose name is taken."""
+    if not isinstance(records.fields.data_type, StructType):
+        return records.to_table()
+    taken = {name.lower() for name in (*records.metadata, *WORKING_COLUMNS, "sync_outcome")}
+    names = [RESERVED_PREFIX + name if name.lower() in taken else name for name in records.fields.data_type.names]
+    return records.passing().frame.select(*map(quoted, records.metadata), "fields.*").toDF(*records.metadata, *names)
+
+
+def _swap_names(table: DataFrame) -> DataFrame:
+    """Turn a stored table's names into those for the sync, or back: of two namesakes, the other gets the prefix."""
+    plain = [name.removeprefix(RESERVED_PREFIX) for name in table.columns]
+    contested = {bare.lower() for bare, name in zip(plain, table.columns) if bare != name}
+    contested.update(WORKING_COLUMNS)
+    return table.toDF(
+        *[RESERVED_PREFIX + name if name.lower() in contested else bare for bare, name in zip(plain, table.columns)]
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.functions.times import epoch_micros, utc_now
@@ -15,7 +15,7 @@ from recordlift.operators.records import EXTRACT, HALT, TRANSFORM
 from recordlift.storage import materialize
 
 ENTRY_COLUMNS = """batch_number bigint, last_offset bigint, success_count bigint, failed_count bigint,
-                   rejected_count bigint, failed_record_ids array<string>, halt_error string,
+                   rejected_count bigint, warned_count bigint, failed_record_ids array<string>, halt_error string,
                    saved_at timestamp_ntz, entry_id bigint"""
 CHECKPOINT_COLUMNS = """last_offset bigint, last_batch bigint, batch_count bigint, total_processed bigint,
                         success_count bigint, failed_count bigint, updated_at timestamp_ntz"""
@@ -27,7 +27,8 @@ def ledger_entries(outcomes: DataFrame, record_id: str, part: Sequence[str] = ("
     """One entry per batch of records whose outcome is known.
 
     ``failed_count`` includes the ``rejected_count`` records that failed before they could be sent, so the entries of a
-    job cover its records without gaps. ``halt_error`` is set on the batch at which a job halted.
+    job cover its records without gaps. ``halt_error`` is set on the batches that a halt kept from the target.
+    ``saved_at`` is when the records were ``answered_at``, if they have that, and else now.
     """
     # Ids are listed only for records that were sent, of which a batch has a bounded number.
     rejected = f"stage IN ('{EXTRACT}', '{TRANSFORM}')"
@@ -37,10 +38,17 @@ def ledger_entries(outcomes: DataFrame, record_id: str, part: Sequence[str] = ("
         F.expr("count_if(stage IS NULL) AS success_count"),
         F.expr("count(stage) AS failed_count"),
         F.expr(f"count_if({rejected}) AS rejected_count"),
+        warned_count(outcomes).alias("warned_count"),
         F.expr(f"sort_array(collect_list({sent_and_failed})).id AS failed_record_ids"),
         F.expr(f"max(IF(stage = '{HALT}', error, NULL)) AS halt_error"),
+        F.coalesce(*([F.max("answered_at")] if "answered_at" in outcomes.columns else []), utc_now()).alias("saved_at"),
     )
-    return entries.withColumn("saved_at", utc_now()).withColumn("entry_id", epoch_micros("saved_at"))
+    return entries.withColumn("entry_id", epoch_micros("saved_at"))
+
+
+def warned_count(records: DataFrame) -> Column:
+    """The aggregate that counts the records with a field that the 'warn' policy reports."""
+    return F.count_if(F.expr("array_size(unmapped) > 0" if "unmapped" in records.columns else "false"))
 
 
 def counting_entries(ledger: DataFrame, *columns: str) -> DataFrame:

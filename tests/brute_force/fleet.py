@@ -1,6 +1,7 @@
 """Expected rows of the run over all specs, one job after the other."""
 
 import math
+from collections import Counter
 
 from tests.brute_force import basics as b
 from tests.brute_force.fields import PRODUCT_FIELDS, apply_spec
@@ -50,16 +51,23 @@ def _strategy(spec):
 def migrate_all_jobs(tables):
     kinds = {"csv": "file", "tsv": "file", "table": "table", "restapi": "api", "rest_api": "api"}
     (rows, deliveries), ledger, targets = _inputs(tables), b.counting_entries(tables), b.by_job(tables.target_employees)
+    held_by_kind = {
+        "file": Counter(row.job_id for row in tables.csv_files),
+        "api": Counter(row.job_id for row in [*tables.api_pages, *tables.contact_records]),
+        "table": Counter(row.job_id for row in [*tables.employee_rows, *tables.product_rows]),
+    }
     for job_id, spec in b.current_specs(tables).items():
         strategy, source = _strategy(spec), (kinds.get(spec.source_type), job_id)
         job, entries = (job_id, spec.source_type, strategy), ledger.get(job_id, [])
         if job_id is None:
             continue
         if failed_check(spec) or strategy == "refused" or spec.source_type == "excel":
-            yield *job, "invalid", 0, 0, 0, 0, 0, 0, b.SOME_TEXT
+            left_out = sum(inputs[job_id] for inputs in held_by_kind.values())
+            yield *job, "invalid", 0, 0, 0, 0, 0, 0, left_out, b.SOME_TEXT
             continue
+        left_out = sum(inputs[job_id] for kind, inputs in held_by_kind.items() if kind != source[0])
         if source not in rows and source not in deliveries and not entries:
-            yield *job, "no_input", 0, 0, 0, 0, 0, 0, None
+            yield *job, "no_input", 0, 0, 0, 0, 0, 0, left_out, None
             continue
 
         usable = [item[3] for item in deliveries.get(source, []) if item[3] is not None]
@@ -67,7 +75,7 @@ def migrate_all_jobs(tables):
         records = [item[2] for item in rows.get(source, [])] + sum(usable[-1:] if strategy == "full" else usable, [])
         offset = max((entry.last_offset for entry in entries), default=0)
         if not 0 <= offset <= len(records):
-            yield *job, "refused", len(records), rejected, offset, 0, 0, 0, b.SOME_TEXT
+            yield *job, "refused", len(records), rejected, offset, 0, 0, 0, left_out, b.SOME_TEXT
             continue
 
         sent = [fields for record in records[offset:] if (fields := apply_spec(spec, record)) is not None]
@@ -81,4 +89,4 @@ def migrate_all_jobs(tables):
         failed = len(records) - offset - success
         flawed = failed + rejected + sum(entry.failed_count for entry in entries)
         figures = len(records), rejected, offset, len(b.chunks(sent, spec.batch_size or 100)), success, failed
-        yield *job, "completed_with_failures" if flawed else "completed", *figures, None
+        yield *job, "completed_with_failures" if flawed else "completed", *figures, left_out, None

@@ -5,9 +5,12 @@ import math
 import re
 from datetime import timedelta
 from decimal import Decimal
+from itertools import count
 from statistics import fmean
 
 from tests.brute_force import basics as b
+from tests.brute_force.fields import apply_spec
+from tests.brute_force.sources import csv_row_estimate
 
 
 def assign_batches(tables):
@@ -56,6 +59,43 @@ def migrate_with_retries(tables):
                 break
 
 
+def migrate_recover_load(tables):
+    recorded = {(row.job_id, row.batch_number, row.attempt): row for row in tables.load_attempts}
+    answers = {row[:2]: (row[3], row[5]) for row in migrate_with_retries(tables)}
+    specs = b.current_specs(tables)
+    for job_id, _, batches in _spec_batches(tables):
+        size, resent = b.setting(specs, job_id, "batch_size", 100), count()
+        for number, batch in batches:
+            tries, outcome = answers.get((job_id, number), (None, "unsent"))
+            answer = recorded.get((job_id, number, tries))
+            errors = {index: error for _, index, _, error in reversed(list(_reported(answer)))} if answer else {}
+            for index, row in enumerate(batch):
+                named = {"unsent": "unsent", "accepted": "rejected" if index in errors else "loaded"}
+                first = named.get(outcome, "batch_failed")
+                resume_batch = None if first == "loaded" else next(resent) // size + 1
+                yield row.row_id, job_id, first, errors.get(index), resume_batch
+
+
+def migrate_with_progress(tables):
+    specs, estimates = b.current_specs(tables), {row[0]: row[3] for row in csv_row_estimate(tables)}
+    for job_id, files in b.by_job(tables.csv_files).items():
+        mappings = filter(None, getattr(specs.get(job_id), "mappings", None) or [])
+        sources = {item["source_field"] for item in mappings if item["target_field"] is not None} - {None}
+        if not sources:
+            continue
+        size, reports, success, failed, warned = b.setting(specs, job_id, "batch_size", 100), [], 0, 0, 0
+        for _, record in (item for read in map(b.read_file, files) if read and not read.bad for item in read.good):
+            passes = apply_spec(specs[job_id], record) is not None
+            success, failed = success + passes, failed + (not passes)
+            warned += specs[job_id].unmapped_fields == "warn" and bool(record.keys() - sources)
+            reports += [(success, failed, warned)] * (passes and success % size == 0)
+        for number, (success, failed, warned) in enumerate([*reports, (success, failed, warned)], 1):
+            success_pct = 100 * success / max(success + failed, 1)
+            counts = estimates[job_id], success + failed, success, failed, warned, success_pct
+            timed = [b.Where(lambda value: value >= 0)] * 2 if success + failed else [0.0, None]
+            yield job_id, number, *counts, b.Where(lambda elapsed: elapsed > 0), *timed
+
+
 def live_api_load(tables):
     specs = b.current_specs(tables)
     for job_id, _, batches in _spec_batches(tables):

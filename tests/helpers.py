@@ -1,11 +1,32 @@
 import io
+import json
 import math
+import time
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
 
 from recordlift.storage import Output
 
 
+class Recorded:
+    """A transport that answers by ``answer(request)`` and notes every request in a file, whichever worker makes it."""
+
+    def __init__(self, file, answer):
+        self.file, self.answer = Path(file), answer
+        self.file.write_text("")
+
+    def __call__(self, request):
+        noted = {"at": time.time(), "url": request.url, "body": request.body, "timeout": request.timeout_secs}
+        with self.file.open("ab", buffering=0) as log:
+            log.write(f"{json.dumps(noted | {'headers': request.headers})}\n".encode())
+        return self.answer(request)
+
+    @property
+    def requests(self):
+        return [SimpleNamespace(**json.loads(line)) for line in self.file.read_text().splitlines()]
+
+
 def rows(frame):
     """A DataFrame's rows as tuples, in a repeatable order."""
     return sorted(map(tuple, frame.collect()), key=repr)

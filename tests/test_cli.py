@@ -61,6 +61,19 @@ def test_a_bad_spec_file_is_reported_without_its_content(tmp_path, capsys, text,
     assert message in error and "made-up-token" not in error
 
 
+def test_a_minimal_spec_is_found_by_a_bare_status_and_finished_by_a_retry(config, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("recordlift.plans.job_state.default_state_root", lambda spark: str(tmp_path / "default"))
+    Path(config).write_text(SPEC.replace("state_dir: ${FOLDER}/state", "checkpoint: {keep: true}"))
+    assert cli.main(["status"]) == cli.EXIT_OK and "No job" in capsys.readouterr().out
+    assert cli.main(["migrate", "-c", config, "--progress", "0.1"]) == cli.EXIT_INCOMPLETE
+    assert "eta_secs" in capsys.readouterr().out
+    assert cli.main(["status"]) == cli.EXIT_OK and "staff" in capsys.readouterr().out
+
+    (tmp_path / "staff.tsv").write_text("Full Name\tEmail\nAnn\tann@x.example\nBo\tbo@x.example\n")
+    assert cli.main(["migrate", "-c", config, "--retry-failed"]) == cli.main(["status", "-j", "staff"]) == cli.EXIT_OK
+    assert "done" in capsys.readouterr().out
+
+
 def test_json_and_yaml_specs_are_the_same(config, tmp_path):
     (tmp_path / "job.json").write_text(json.dumps(load_spec(config)))
     assert load_spec(str(tmp_path / "job.json"), {"FOLDER": "x"}) == load_spec(config, {"FOLDER": "x"})

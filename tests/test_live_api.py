@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import urllib.request
 from email import message_from_string
 from itertools import pairwise
@@ -9,15 +10,17 @@ from types import SimpleNamespace
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from recordlift import SpecError
 from recordlift.sinks.pacing import AdaptiveRate, Pacer, VirtualClock
 from recordlift.sinks.responses import RetryPolicy, classify, requested_wait, response_class, retry_after_secs
-from recordlift.sinks.sender import ApiTarget, send_all
+from recordlift.sinks.sender import ApiTarget, send_batches
 from recordlift.sinks.stand_ins import accept_all
 from recordlift.sources.live import LiveApi
 from recordlift.sources.paging import Endpoint, Paging, extract_paged, with_last_request
 from recordlift.transport import Request, Response, send_http
+from tests.helpers import Recorded
 
 ENDPOINT = Endpoint("https://api.example/people", "post", {"X-Key": "made-up"}, {"limit": "999", "sort": "id"}, "{}")
 PAGINGS = {
@@ -82,14 +85,12 @@ def send(spark, batches, settings=None, **options):
     table = [(job, number, 1, f"{job} {number}") for job, count in batches.items() for number in range(1, count + 1)]
     payloads = spark.createDataFrame(table, "job_id string, batch_number bigint, record_count bigint, payload string")
     target = ApiTarget("https://target.example", "made-up-token", **{"real_time": False, **options})
-    return send_all(payloads, target, settings).orderBy("job_id", "batch_number").collect()
+    return send_batches(payloads, target, settings).orderBy("job_id", "batch_number").collect()
 
 
-def test_a_job_keeps_to_its_limit_across_lanes_and_waves(spark):
+def test_a_job_keeps_to_its_limit_across_lanes(spark):
     limits = spark.createDataFrame([("slow", 2)], "job_id string, rate_limit int")
-    answers = send(
-        spark, {"slow": 90, "usual": 90}, limits, transport=accept_all, first_wave=5, wave_growth=4, max_lanes=6
-    )
+    answers = send(spark, {"slow": 90, "usual": 90}, limits, transport=accept_all, lanes=6)
     for job, gap in (("slow", 500), ("usual", 100)):
         times = sorted(row.sent_ms[0] for row in answers if row.job_id == job)
         assert len(times) == 90 and times[-1] < 110 * gap
@@ -117,25 +118,58 @@ def test_tries_back_off_and_give_up(spark):
     assert (first.rate_after, second.rate_after) == (1000, 500)
 
 
-def test_a_cut_rate_carries_over_to_all_lanes_of_the_next_wave(spark):
+def test_a_429_on_one_lane_slows_them_all(spark):
     def target(request):
-        return Response(429 if (request.body, request.attempt) == ("job 1", 1) else 200)
+        return Response(429 if (request.body, request.attempt) == ("job 2", 1) else 200, retry_after="0")
 
-    answers = send(spark, {"job": 41}, transport=target, first_wave=1, wave_growth=40, max_lanes=4)
-    times = sorted(row.sent_ms[0] for row in answers[1:])
-    assert {row.rate_after for row in answers} == {5}
-    assert times[-1] - times[0] >= (40 - 4) * 200
+    answers = send(spark, {"job": 32}, transport=target, real_time=True, lanes=4)
+    cut_at = answers[1].sent_ms[1]
+    for lane in range(4):
+        later = [row for row in answers if row.lane == lane and row.sent_ms[0] > cut_at]
+        assert {row.rate_after for row in later} == {5}
+        assert later[-1].sent_ms[0] - later[-2].sent_ms[0] >= 700
 
 
-def test_refused_credentials_halt_only_their_job(spark):
-    def target(request):
-        return Response(401 if request.body in ("early 2", "late 9") else 200)
+def test_jobs_are_sent_side_by_side(spark, tmp_path):
+    target = Recorded(tmp_path / "requests", accept_all)
+    send(spark, {f"job-{number}": 31 for number in range(40)}, transport=target, real_time=True)
+    times = [request.at for request in target.requests]
+    assert len(times) == 40 * 31 and 2.9 <= max(times) - min(times) <= 2 * 3
 
-    answers = send(
-        spark, {"early": 30, "late": 30, "sound": 30}, transport=target, first_wave=4, wave_growth=3, max_lanes=3
-    )
-    outcomes = {job: [row.outcome for row in answers if row.job_id == job] for job in ("early", "late", "sound")}
-    assert outcomes == {"early": ["accepted", "auth"], "late": ["accepted"] * 8 + ["auth"], "sound": ["accepted"] * 30}
+
+def test_refused_credentials_halt_their_job_alike_wherever_they_come(spark, tmp_path):
+    """Each job is named after the batch at which it is refused."""
+
+    def refusing(request):
+        job, number = request.body.split()
+        return Response(401 if job == number else 200)
+
+    target = Recorded(tmp_path / "requests", refusing)
+    answers = send(spark, {"5": 2000, "1001": 5000, "40000": 41_000, "never": 30}, transport=target)
+    sent = {"5": 5, "1001": 1001, "40000": 40_000, "never": 30}
+    expected = sorted(f"{job} {number}" for job, last in sent.items() for number in range(1, last + 1))
+    assert sorted(request.body for request in target.requests) == expected
+    assert sorted(f"{row.job_id} {row.batch_number}" for row in answers) == expected
+    assert sorted(row.batch_number for row in answers if row.outcome == "auth") == [5, 1001, 40_000]
+
+
+def test_all_lanes_stop_at_a_refusal_and_report_what_they_sent(spark, tmp_path):
+    target = Recorded(tmp_path / "requests", lambda request: Response(401 if request.body == "job 9" else 200))
+    answers = send(spark, {"job": 400}, transport=target, real_time=True, lanes=3)
+    bodies = [request.body for request in target.requests]
+    assert len(bodies[bodies.index("job 9") + 1 :]) <= 2
+    assert sorted(bodies) == sorted(f"job {row.batch_number}" for row in answers)
+
+
+def test_a_lost_task_repeats_only_the_batch_in_flight(spark, tmp_path):
+    def unlucky(request):
+        if request.body == "job 1500" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Response(200)
+
+    target = Recorded(tmp_path / "requests", unlucky)
+    assert [row.batch_number for row in send(spark, {"job": 2000}, transport=target)] == list(range(1, 2001))
+    assert [request.body for request in target.requests] == [f"job {n}" for n in sorted([*range(1, 2001), 1500])]
 
 
 def test_requests_are_signed_and_keyed_and_the_token_is_never_stored(spark):
@@ -165,7 +199,7 @@ def test_backoff_is_capped_or_fixed():
 
 
 def test_a_lane_that_fell_behind_does_not_catch_up_in_a_burst():
-    pacer = Pacer(VirtualClock(), AdaptiveRate(10, 10), lane=1, lanes=2, ready_ms=0)
+    pacer = Pacer(VirtualClock(), AdaptiveRate(10, 10), lane=1, lanes=2)
     pacer.clock.wait_until(60_000)
     assert [pacer.wait() for _ in range(3)] == [60_100, 60_300, 60_500]
 

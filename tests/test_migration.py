@@ -13,7 +13,7 @@ from recordlift.plans.run_log import RunLog
 from recordlift.tracking.audit import EVENT_MEMBERS
 from recordlift.tracking.status import describe_jobs
 from recordlift.transport import Response
-from tests.helpers import newest, rows, stored
+from tests.helpers import newest, plan_of, rows, stored
 
 BY_EMAIL = {"mode": "incremental", "incremental": {"key_field": "email"}}
 
@@ -119,7 +119,7 @@ def test_a_full_sync_never_loads_a_part_of_a_folder(spark, spec, tmp_path):
 
 def test_resuming_a_halted_job_does_not_send_the_finished_ones_again(spark, spec):
     table = spark.createDataFrame([("a", 1, "a", "a@x"), ("b", 2, "b", "b@x")], ["job_id", "id", "name", "email"])
-    spec["source"] = {"type": "table", "table": table, "order_by": "id"}
+    spec["source"] = {"type": "table", "table": table, "job_column": "job_id", "order_by": "id"}
     migrate(spark, spec | {"target": api_target(lambda request: Response(403 if "b@x" in request.body else 200))})
     resumed = migrate(spark, spec | {"target": api_target(lambda _: Response(200))}, resume=True)
     assert rows(resumed.sink.answers().select("job_id")) == [("b",)]
@@ -135,6 +135,71 @@ def test_fields_may_have_any_name(spark, spec):
     assert [table.orderBy("record_index").first()[name] for name in names] == ["p0@x"] * 5
 
 
+@pytest.mark.parametrize("sync", [{}, {"mode": "incremental", "key_field": "job_id", "conflict": "update"}])
+def test_fields_may_be_named_like_the_columns_beside_them(spark, spec, sync):
+    names = ["job_id", "record_index", "Batch_Number", "batch_index", "sync_outcome", "sync_key", "source_line"]
+    mapping = {"fields": [{"source": "name", "target": name} for name in names]}
+    spec |= {"mapping": mapping, "transform": [], "sync": sync}
+    for _ in range(2):
+        table = migrate(spark, spec).sink.table
+        assert rows(table.select(*names, "_recordlift_job_id")) == [(*[f"n{n}"] * 7, "people") for n in range(7)]
+
+
+def test_a_source_column_named_job_id_is_a_field_like_any_other(spark, spec):
+    table = spark.createDataFrame([(2, "welder", 70), (1, "clerk", 80)], ["id", "job_id", "source_index"])
+    mapping = {"fields": [{"source": name, "target": name} for name in table.columns]}
+    source = {"type": "table", "table": table, "order_by": "id"}
+    result = migrate(spark, spec | {"source": source, "mapping": mapping, "transform": []})
+    assert rows(result.sink.table.select(table.columns)) == rows(table)
+    assert rows(result.summary.select("job_id", "success")) == [("people", 2)]
+
+
+@pytest.mark.parametrize(
+    ("steps", "record"),
+    [([], {"email": "n0", "Email": "p0@x", "active": "false"}), ([{"type": "field_filter", "mode": "keep"}], {})],
+)
+def test_names_that_differ_only_in_case_reach_the_target(spark, spec, out, steps, record):
+    fields = [{"source": "name", "target": "email"}, {"source": "email", "target": "Email"}]
+    fields.append({"source": "active", "target": "active", "default": False})
+    spec["target"]["type"] = "folder"
+    migrate(spark, spec | {"mapping": {"fields": fields}, "transform": steps})
+    lines = [json.loads(row.value) for row in stored(spark, out, "target", "text").collect()]
+    assert len(lines) == 7 and min(lines, key=lambda line: line["record_index"])["record"] == record
+
+
+def test_records_without_any_field_reach_an_api(spark, spec):
+    echo = api_target(lambda request: Response(200, request.body))
+    keep_none = {"type": "field_filter", "mode": "keep", "fields": []}
+    result = migrate(spark, spec | {"transform": [keep_none], "target": echo})
+    assert result.sink.answers().where("batch_number = 1").first().body == '{"records":[{},{}]}'
+
+
+def test_unmapped_fields_are_reported_beside_the_target(spark, spec, out):
+    spec["mapping"] = {"fields": [{"source": "email", "target": "email"}], "unmapped_fields": "warn"}
+    result = migrate(spark, spec)
+    assert "unmapped" not in result.sink.table.columns
+    assert rows(newest(spark, out, "unmapped")) == [("people", "name", 7, 0)]
+    assert rows(result.state.progress().select("estimated_total", "processed", "warned", "eta_secs")) == [(7, 7, 7, 0)]
+
+
+def test_a_change_that_is_undone_is_delivered_again(spark, spec, out):
+    spec |= {"sync": {**BY_EMAIL, "conflict": "update", "state_file": f"{out}/sync"}}
+    spec["target"]["type"] = "folder"
+    for name in ("A", "B", "A", "A"):
+        Path(spec["source"]["path"]).write_text(f"name,email\n{name},one@x\n")
+        migrate(spark, spec)
+    assert rows(stored(spark, out, "target", "json").select("record.full_name")) == [("A",), ("A",), ("B",)]
+
+
+@pytest.mark.parametrize("to_api", [False, True])
+def test_a_run_leaves_only_the_scratch_tables_that_its_result_reads(spark, spec, tmp_path, monkeypatch, to_api):
+    monkeypatch.setattr("recordlift.storage.shared_folder", lambda spark: str(tmp_path / "shared"))
+    spec |= {"target": api_target(lambda _: Response(200))} if to_api else {"sync": {**BY_EMAIL, "conflict": "error"}}
+    result = migrate(spark, spec, resume=True)
+    read = result.records.frame.inputFiles() + (result.sink.answers().inputFiles() if to_api else [])
+    assert {folder.name for folder in tmp_path.glob("shared/*/scratch/*")} == {file.split("/")[-2] for file in read}
+
+
 def test_records_without_a_fixed_schema_sync_by_a_member(spark, spec):
     spec |= {"transform": [per_record(lambda fields: {"email": fields["email"][0], "size": len(fields)})]}
     table = migrate(spark, spec | {"sync": BY_EMAIL}).sink.table
@@ -214,6 +279,19 @@ def test_one_range_can_be_rerun_alone(spark, spec, out):
     assert rows(newest(spark, out, "checkpoints").select("range_number", "last_offset")) == [(1, 4), (2, 8), (3, 10)]
 
 
+def test_a_rerun_of_one_range_reads_only_its_keys(spark, spec, tmp_path):
+    path, plans = str(tmp_path / "table"), []
+    table = spark.range(10).selectExpr("id * 10 AS key", "string(id) AS name", "IF(id = 1, '', 'a@x') AS email")
+    table.write.parquet(path)
+    spec["source"] = {"type": "table", "path": path, "order_by": "key"}
+    spec["checkpoint"] = {"range_size": 4, "keep": True}
+    spec["transform"].append(lambda records: plans.append(plan_of(records.frame, "formatted")) or records)
+    whole = rows(migrate(spark, spec).sink.table.drop("sync_outcome"))
+    for number in (2, 3):
+        assert rows(migrate(spark, spec, only_range=number).sink.table.drop("sync_outcome")) == whole
+    assert "GreaterThanOrEqual(key,50), LessThanOrEqual(key,89)" in plans[1]
+
+
 def test_a_sync_state_lets_only_changes_through(spark, spec, out):
     spec |= {"sync": {**BY_EMAIL, "conflict": "update", "state_file": f"{out}/sync"}}
     assert migrate(spark, spec).summary.first().success == 6
