@@ -211,13 +211,16 @@ class _Profile:
         return np.bincount(rows * width + bins, minlength=len(self.texts) * width).reshape(-1, width)
 
     def _count_repeated_words(self) -> np.ndarray:
-        """Hashes single out the few windows that may recur, and those are compared word by word."""
+        """Hashes single out the few windows that may recur, and those are then numbered by their exact words."""
         _, codes, rows = self.words
         starts, hashes = window_hashes(codes + (rows << 32), rows, REPEAT_WINDOW)
-        spans = starts[_recurs(hashes), None] + np.arange(REPEAT_WINDOW)
-        contents = np.column_stack([rows[spans[:, 0]], codes[spans]])
-        covered = np.zeros(len(codes), bool)
-        covered[spans[_recurs(contents.view(f"V{8 * (REPEAT_WINDOW + 1)}").ravel())]] = True
+        starts = starts[_recurs(hashes)]
+        windows = rows[starts]
+        for step in range(REPEAT_WINDOW):
+            windows = np.unique((windows << 32) + codes[starts + step], return_inverse=True)[1]
+        covered, starts = np.zeros(len(codes), bool), starts[_recurs(windows)]
+        for step in range(REPEAT_WINDOW):
+            covered[starts + step] = True
         return np.bincount(rows[covered], minlength=len(self.texts))
 
 

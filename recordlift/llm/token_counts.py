@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Callable, Mapping
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -84,8 +86,8 @@ class UnigramCounter:
         # Matches come by their end, the longest first, so that replacing only worse paths is the rule for ties.
         matches = self._matcher.iter(text)
         if not self._characters.issuperset(text):
-            unknown = [(at, (1, None)) for at, character in enumerate(text) if character not in self._characters]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
+            unknown = ((at, (1, None)) for at, character in enumerate(text) if character not in self._characters)
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
         for end, (length, score) in matches:
             if score is not None:
                 if (total := best[end - length] + score) > best[end]:
