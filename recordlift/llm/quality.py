@@ -74,7 +74,8 @@ def count_references(
     """The reference of each ``lang``, counted over every ``text`` that passes the base rules. Null is the language "".
 
     A language needs ``min_language_words`` to have one. Only the references come to the driver, and only those of the
-    ``max_languages`` largest; ``assess`` measures the texts of any other language against these.
+    ``max_languages`` largest. Every row counts, so where junk or copies make up most of a language, count a cleaned
+    corpus instead and give its references to ``assess``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,15 +118,15 @@ def assess(
     a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
 
     A text that passes the base rules is kept if both its histograms are within tolerance of one reference. Its own
-    language's is tried first and then the others, so a wrong or missing language alone rejects nothing. The distances
-    are those to the reference that fits, or else to the first tried. Without any reference they are null and only the
-    base rules apply.
+    language's is tried first and then the others, so a wrong or null language alone rejects nothing. The distances are
+    those to the reference that fits, or else to the first tried. A language too rare to have a reference cannot be held
+    to another's; its texts have null distances, and only the base rules apply.
     """
 
     def assess_slice(texts: pa.Array, languages: pa.Array) -> pa.Array:
         profile = _Profile(texts, rules)
         languages = languages.to_numpy(zero_copy_only=False)
-        fits = np.full(len(texts), not references)
+        fits = np.array([name not in references if name else not references for name in languages], bool)
         distances = np.full((2, len(texts)), np.nan)
         own = [(references[name], languages == name) for name in set(languages) if name in references]
         for reference, eligible in own + [(reference, ~profile.base_failed) for reference in references.values()]:

@@ -71,7 +71,7 @@ def test_junk_goes_while_short_or_mislabelled_prose_stays(spark, two_languages):
         "too few characters to judge": (prose(103, 11).upper(), "en", True),
         "wrong language": (prose(104, **GREEK), "en", True),
         "no language": (prose(105), None, True),
-        "unknown language": (prose(106), "xx", True),
+        "rare language": (prose(106, common=("ו", "של", "את"), letters="אבגדהלמ"), "he", True),
         "junk without a language": (prose(107).upper(), None, False),
     }
     given = [(100 + at, text, lang, name) for at, (name, (text, lang, _)) in enumerate(cases.items())]
