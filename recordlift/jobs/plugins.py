@@ -83,7 +83,13 @@ def custom_transformer(spark: SparkSession, data_dir: str, out: str | None = Non
     provenance = ["source_file", "source_line"]
     spec = {
         "job": {"id": "clean-employees", "name": "Clean emails and start dates"},
-        "source": {"type": "table", "table": employees, "order_by": "row_id", "metadata": ["row_id", *provenance]},
+        "source": {
+            "type": "table",
+            "table": employees,
+            "job_column": "job_id",
+            "order_by": "row_id",
+            "metadata": ["row_id", *provenance],
+        },
         "mapping": {"fields": [{"source": name, "target": name} for name in ("email", "start_date")]},
         "transform": [{"type": "clean_employee"}],
     }
@@ -120,7 +126,13 @@ def custom_sink_lifecycle(spark: SparkSession, data_dir: str, out: str | None =
     products = read_table(spark, data_dir, "product_rows")
     spec = {
         "job": {"id": "load-catalog", "name": "Load the product catalog"},
-        "source": {"type": "table", "table": products, "order_by": "product_id", "metadata": ["product_id"]},
+        "source": {
+            "type": "table",
+            "table": products,
+            "job_column": "job_id",
+            "order_by": "product_id",
+            "metadata": ["product_id"],
+        },
         "mapping": {"fields": [{"source": name, "target": name} for name in products.columns[2:]]},
         "target": {"type": "catalog", "path": outputs("target").path},
         "audit": {"enabled": False, "id_field": "sku"},
