@@ -17,6 +17,7 @@ from recordlift.errors import SpecError, require
 from recordlift.jobs import ready_made_jobs
 from recordlift.plans.job_state import JobState
 from recordlift.plans.migration import Migration, validate
+from recordlift.plans.run_log import WORK_LEFT
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
 from recordlift.storage import scratch_scope
@@ -85,7 +86,7 @@ def _migrate(options: argparse.Namespace) -> int:
         print("warning: these source fields are not mapped", file=sys.stderr)
         _show(options, unmapped)
     _show(options, result.summary.drop("resume_offset", "total_success", "total_failed", "total_processed"))
-    if result.summary.where("total_failed + rejected_inputs > 0 OR error IS NOT NULL").isEmpty():
+    if result.summary.where(WORK_LEFT).isEmpty():
         return EXIT_OK
     print(f"Not everything was loaded; see {result.state.quarantine.path}", file=sys.stderr)
     return EXIT_INCOMPLETE

@@ -25,28 +25,31 @@ LOCAL_STATE = ".recordlift"
 
 # Beside its totals, a checkpoint says where its part of the source begins and names the runs whose failures still
 # stand.
-_CHECKPOINT = f"""{ledger.CHECKPOINT_COLUMNS}, finished boolean,
+_CHECKPOINT = f"""{ledger.CHECKPOINT_COLUMNS}, finished boolean, retired boolean,
                   first_key bigint, first_offset bigint, first_run bigint, last_run bigint"""
 _PLAN = f"""job_id string, {ledger.CHECKPOINT_COLUMNS}, source_records bigint, estimated_total bigint,
             started_at timestamp_ntz, planned_at timestamp_ntz"""
 
 
 class Run(NamedTuple):
-    """One run of a job. A run that broke off keeps its id when it is resumed."""
+    """One run of a job. A run that broke off keeps its id, and with it its kind, when it is resumed.
+
+    The ``kind`` is 'load', 'retry' if failed records are sent again, or 'once' if there are no checkpoints.
+    """
 
     id: str
 
     @classmethod
-    def new(cls, number: int, with_checkpoints: bool) -> Run:
-        return cls(f"{'run' if with_checkpoints else 'once'}-{number}-{uuid.uuid4().hex[:12]}")
+    def new(cls, kind: str, number: int) -> Run:
+        return cls(f"{kind}-{number}-{uuid.uuid4().hex[:12]}")
 
     @property
-    def number(self) -> int:
-        return int(self.id.split("-")[1])
+    def kind(self) -> str:
+        return self.id.split("-")[0]
 
     @property
-    def has_checkpoints(self) -> bool:
-        return self.id.startswith("run")
+    def number(self) -> int:
+        return int(self.id.split("-")[1])
 
 
 def default_state_root(spark: SparkSession) -> str:
@@ -100,11 +103,14 @@ class JobState:
     def open_run(self) -> Run | None:
         """The last run if it is still going on or broke off."""
         run = self.last_run()
-        closing = self.checkpoints if run and run.has_checkpoints else self.summary
+        closing = self.checkpoints if run and run.kind != "once" else self.summary
         return None if run is None or any(commit.label == run.id for commit in closing.commits()) else run
 
-    def saved_checkpoints(self) -> DataFrame:
-        return self.checkpoints.read_latest(f"{self._part_columns}, {_CHECKPOINT}")
+    def saved_checkpoints(self, with_retired: bool = False) -> DataFrame:
+        """The checkpoints to resume from. Those of a run that left no work are retired, so that the next one starts
+        anew."""
+        saved = self.checkpoints.read_latest(f"{self._part_columns}, {_CHECKPOINT}")
+        return saved if with_retired else saved.where("retired IS NOT TRUE")
 
     def unsettled(self, checkpoints: DataFrame, with_failed: bool) -> DataFrame:
         """The records behind ``checkpoints`` that are not loaded: those that a halt left unsent and, ``with_failed``,
@@ -149,7 +155,7 @@ class JobState:
     def status(self) -> DataFrame:
         """The checkpoints, one row per job, as ``list_jobs`` and ``describe_jobs`` take them. Those of an open run
         include the batches that it has settled so far."""
-        checkpoints = self.saved_checkpoints()
+        checkpoints = self.saved_checkpoints(with_retired=True)
         if self.open_run():
             plan = self._plan().withColumn("updated_at", F.col("planned_at"))
             running = ledger.fold_entries(self._entries(), earlier=plan).withColumn("finished", F.lit(False))

@@ -19,7 +19,7 @@ from recordlift.operators.records import EXTRACT, IS_RECORD, REJECTED_INPUT, Rec
 from recordlift.operators.transforms import FieldFilter, FieldMapper, KeyCheck, apply_chain, build_chain
 from recordlift.plans.connectors import SINKS, SOURCES, Extract, Source
 from recordlift.plans.job_state import JobState
-from recordlift.plans.run_log import RunLog
+from recordlift.plans.run_log import WORK_LEFT, RunLog
 from recordlift.plans.spec import JobSpec
 from recordlift.session import configure
 from recordlift.sinks.base import Load, Sink
@@ -101,28 +101,27 @@ class Migration:
         require(only_range is None or self.spec.checkpoint.range_size, "only_range needs checkpoint.range_size")
         require(not resume or self.spec.checkpoint.enabled, "Cannot resume a job whose checkpoints are disabled")
         # A sync state tells which records are left. Such a job always goes on from there, and has no use for offsets.
-        log = RunLog(configure(spark), self.spec, take_over=resume or bool(self.spec.sync_state))
+        log = RunLog(configure(spark), self.spec, resume or bool(self.spec.sync_state), retry_failed)
         with scratch_scope(spark) as lasting:
             try:
-                return self._run(log, resume and not self.spec.sync_state, retry_failed, only_range, lasting)
+                result = self._run(log, resume and not self.spec.sync_state, only_range, lasting)
             except Exception as error:
                 log.abort(error)
                 raise
+        # A run that broke off is first finished with the batches that it had cut. Only then are its failures known.
+        if retry_failed and log.took_over and not result.summary.where(WORK_LEFT).isEmpty():
+            return self.run(spark, only_range=only_range, retry_failed=True)
+        return result
 
     def _run(
-        self,
-        log: RunLog,
-        resume: bool,
-        retry_failed: bool,
-        only_range: int | None,
-        lasting: Callable[[], AbstractContextManager],
+        self, log: RunLog, resume: bool, only_range: int | None, lasting: Callable[[], AbstractContextManager]
     ) -> Result:
-        spark, state = log.spark, log.state
+        spark, state, retry_failed = log.spark, log.state, log.run.kind == "retry"
         self.sink.initialize(spark)
         extract = self.source(spark)
         narrowed = self._number_one_range(extract, state, only_range) if only_range is not None else None
         records, inputs = narrowed or self._number(extract, state)
-        saved = state.saved_checkpoints() if resume else state.saved_checkpoints().limit(0)
+        saved = state.saved_checkpoints(with_retired=retry_failed) if resume else state.saved_checkpoints().limit(0)
         if only_range is not None:
             records, inputs, saved = (
                 rows.where(F.col("range_number") == only_range) for rows in (records, inputs, saved)
@@ -186,7 +185,7 @@ class Migration:
         have them. None if they do not tell."""
         if len(extract.order) > 1 or self.spec.sync_state:
             return None
-        bounds = state.saved_checkpoints().groupBy("job_id").agg(
+        bounds = state.saved_checkpoints(with_retired=True).groupBy("job_id").agg(
             F.expr(f"max(IF(range_number = {number}, first_key, NULL)) AS _from"),
             F.expr(f"coalesce(max(IF(range_number = {number + 1}, first_key - 1, NULL)), {2**63 - 1}) AS _through"),
             F.expr(f"max(IF(range_number = {number}, first_offset, NULL)) AS _offset"),

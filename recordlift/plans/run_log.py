@@ -20,6 +20,9 @@ from recordlift.tracking.audit import event_lines
 
 REFUSED_CHECKPOINT = "Checkpoint does not fit the source: its offset lies outside the records"
 
+# Whether a job's row in a summary shows that not everything was loaded.
+WORK_LEFT = "total_failed + rejected_inputs > 0 OR error IS NOT NULL"
+
 
 class RunLog:
     """The books of one run. The ledger is always written before the checkpoints that follow from it.
@@ -27,18 +30,20 @@ class RunLog:
     With ``take_over``, a run that broke off is continued under its id, so that its sink finds what it had done.
     """
 
-    def __init__(self, spark: SparkSession, spec: JobSpec, take_over: bool = False):
+    def __init__(self, spark: SparkSession, spec: JobSpec, take_over: bool, retry_failed: bool):
         self.spark, self.spec = spark, spec
         self.state = JobState.of(spark, spec)
         last, unfinished = self.state.last_run(), self.state.open_run() if take_over else None
-        self.run = unfinished or Run.new(last.number + 1 if last else 1, spec.checkpoint.enabled)
+        kind = "retry" if retry_failed else "load" if spec.checkpoint.enabled else "once"
+        self.run = unfinished or Run.new(kind, last.number + 1 if last else 1)
+        self.took_over = unfinished is not None
         self._started, self._started_at = time.monotonic(), utc_now()
         self._parts: DataFrame | None = None
         self._untouched: DataFrame | None = None
 
     def plan(self, parts: DataFrame, scope: list[str], resume: bool) -> DataFrame:
         """Store the jobs or ranges of this run. Their checkpoints replace the saved ones that match in ``scope``."""
-        saved = self.state.saved_checkpoints()
+        saved = self.state.saved_checkpoints(with_retired=True)
         if not resume and self.state.checkpoints.commits():
             # Should this run stop before it books anything, a resume must not go on from where an earlier one was.
             self._save(saved.join(parts, scope, "anti"), "restart")
@@ -70,11 +75,10 @@ class RunLog:
         entries = self._book(settled.unionByName(rejected_inputs, allowMissingColumns=True))
         summary = self._summary(entries)
         ends = summary.selectExpr("job_id", "error IS NULL AS finished")
-        checkpoints = lookup(self._checkpoints(entries), ends, ["job_id"])
-        if not self.spec.checkpoint.keep:
-            # While some job has work left all checkpoints stay, or resuming it would start the finished jobs anew.
-            work_left = summary.selectExpr("bool_or(error IS NOT NULL OR total_failed + rejected_inputs > 0)")
-            checkpoints = checkpoints.where(work_left.scalar())
+        # While some job has work left no checkpoint retires, or resuming it would start the finished jobs anew.
+        work_left = summary.selectExpr(f"bool_or({WORK_LEFT})").scalar()
+        retired = F.lit(False) if self.spec.checkpoint.keep else ~work_left
+        checkpoints = lookup(self._checkpoints(entries), ends, ["job_id"]).withColumn("retired", retired)
         completions = event_lines(summary.where("error IS NULL"), "job_complete")
         errors = event_lines(summary.where("error IS NOT NULL"), "job_error")
         stored, *_ = in_parallel(

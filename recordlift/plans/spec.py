@@ -33,7 +33,7 @@ class AuditSettings:
 @dataclass(frozen=True)
 class CheckpointSettings:
     """An API load saves its progress after every batch, or after ``interval`` records. ``range_size`` splits each job
-    into ranges with a checkpoint each. Checkpoints go once no job has work left, unless ``keep`` is set."""
+    into ranges with a checkpoint each. Once no job has work left a resume starts anew, unless ``keep`` is set."""
 
     enabled: bool = True
     path: str | None = None

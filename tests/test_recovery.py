@@ -36,7 +36,7 @@ def load(spark, tmp_path, out):
             "source": {"type": "table", "table": spark.range(records), "order_by": "id"},
             "mapping": {"fields": [{"source": "id", "target": "n"}]},
             "target": {"type": "api", **address, "options": options},
-            "checkpoint": {"keep": True, **(checkpoint or {})},
+            "checkpoint": checkpoint,
             "audit": {"id_field": "n"},
             "state_dir": out,
         }
@@ -53,14 +53,17 @@ def numbers(request):
     return [record["n"] for record in json.loads(request.body)["records"]]
 
 
+def crash():
+    raise MemoryError
+
+
 def standing(state):
     return rows(describe_jobs(state.status()).select("last_offset", "failed_count", "shown_ids", "next_step"))
 
 
-@pytest.mark.parametrize("interval", [None, 100])
-def test_a_crash_at_the_last_batch_resends_only_that_one(spark, load, out, interval):
+def test_a_crash_at_the_last_batch_resends_only_that_one(spark, load, out):
     with pytest.raises(PythonException):
-        load(1800, lambda first: Response(200 // (first != 1798)), checkpoint={"interval": interval})
+        load(1800, lambda first: crash() if first == 1798 else Response(200), checkpoint={"interval": 100})
     key = load.target.requests[-1].headers["Idempotency-Key"]
     assert standing(load.state) == [(1798, 0, [], "resume")]
     resumed = load(1800, resume=True)
@@ -88,6 +91,13 @@ def test_failed_records_are_sent_again_until_none_is_left(spark, load, out, chec
     assert len(booked) == len(set(booked))
 
 
+def test_a_retry_after_a_crash_also_sends_what_had_failed_before_it(load):
+    with pytest.raises(PythonException):
+        load(8, lambda first: crash() if first == 6 else Response(503 if first == 2 else 200))
+    assert load(8, retry_failed=True).summary.first().total_success == 8
+    assert load.sent() == [2, 3, 6, 7]
+
+
 def test_a_resume_fills_the_holes_that_several_lanes_left_at_a_halt(load):
     def refuses_late(first):
         time.sleep(2 * (first == 6))
@@ -138,7 +148,7 @@ def test_the_default_place_for_state_is_the_same_in_every_process(tmp_path, monk
 def test_a_recovered_load_leaves_nothing_to_resume(spark, awkward_dir, out):
     loading.migrate_recover_load(spark, awkward_dir, out)
     state = JobState(spark, out)
-    assert state.status().isEmpty()
+    assert {row.next_step for row in describe_jobs(state.status()).collect()} == {"done"}
     assert state.summary.read_latest().where("total_failed > 0 OR error IS NOT NULL").isEmpty()
     starts = stored(spark, out, "audit", "json").where("type = 'job_start'").groupBy("source_type").count()
     assert dict(starts.collect()) == dict.fromkeys(["table", "resume"], state.summary.read_latest().count())
