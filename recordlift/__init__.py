@@ -14,6 +14,7 @@ from recordlift.plans.migration import migrate, read_records, validate
 from recordlift.plans.spec import JobSpec, load_spec
 from recordlift.session import build_session
 from recordlift.sinks.loader import BatchLoader, BatchResult
+from recordlift.sinks.table import read_target
 
 __all__ = [
     "BatchLoader",
@@ -32,6 +33,7 @@ __all__ = [
     "migrate",
     "per_record",
     "read_records",
+    "read_target",
     "register_loader",
     "register_source",
     "register_transformer",

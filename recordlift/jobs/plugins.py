@@ -34,7 +34,10 @@ def read_orders(spark: SparkSession, settings: Mapping) -> Extract:
 def migrate_table_source(
     spark: SparkSession, data_dir: str, out: str | None = None, only_range: int | None = None
 ) -> DataFrame:
-    """Migrate the typed ``orders`` table in ranges that each keep a checkpoint; ``only_range`` reruns one alone."""
+    """Migrate the typed ``orders`` table in ranges that each keep a checkpoint.
+
+    ``only_range`` reruns one alone, reading only its keys and writing only its rows; ``read_target`` gives the table.
+    """
     register_source("order_table", read_orders)
     outputs = OutputFolder(spark, "orders", out)
     mapping = [
@@ -48,7 +51,7 @@ def migrate_table_source(
         "job": {"id": "migrate-orders", "name": "Migrate the order history"},
         "source": {"type": "order_table", "path": data_dir},
         "mapping": {"fields": mapping},
-        "target": {"type": "table", "path": outputs("target").path},
+        "target": {"type": "table", "path": outputs("target").path, "changes_only": True},
         "checkpoint": {"range_size": RANGE_SIZE, "keep": True},
         "audit": {"enabled": False, "id_field": "order_id"},
         "state_dir": outputs.path,

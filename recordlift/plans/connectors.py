@@ -174,7 +174,9 @@ def api_sink(spec: JobSpec) -> Sink:
 
 def table_sink(spec: JobSpec) -> Sink:
     """A table at ``path`` that starts as ``initial`` and is synced by the spec's strategy or by ``strategies``."""
-    return TableSink(_target_path(spec), spec.target.get("strategies", spec.sync), spec.target.get("initial"))
+    settings = spec.target
+    strategy, changes_only = settings.get("strategies", spec.sync), bool(settings.get("changes_only"))
+    return TableSink(_target_path(spec), strategy, settings.get("initial"), changes_only)
 
 
 def folder_sink(spec: JobSpec) -> Sink:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordlift.operators.keyed import quoted
+from recordlift.operators.keyed import lookup, quoted
 from recordlift.operators.records import LOAD, Records
 from recordlift.operators.sync import WORKING_COLUMNS, Sync, SyncStrategy, sync, sync_per_job
 from recordlift.sinks.base import Load, Sink
-from recordlift.storage import Output, materialize
+from recordlift.storage import Commit, Output, materialize
 
 RESERVED_PREFIX = "_recordlift_"
+MOST_CHANGES_IN_A_ROW = 15
 
+# The label of a commit that holds only changes, and the mark on the columns by which its rows replace earlier ones.
+_CHANGES = "changes"
 _RECORD = ["job_id", "record_index"]
 
 
@@ -27,22 +30,33 @@ class TableSink(Sink):
 
     A row has a record's fields, its metadata and ``sync_outcome``. A field always keeps its name. Where one of the
     other columns, such as ``job_id``, would have the same, that one gets ``RESERVED_PREFIX``.
+
+    A commit is normally the whole table, which any Parquet reader can use. With ``changes_only``, a sync by a key
+    column or of a single range writes just its own rows, and the table is read with ``read_target``.
     """
 
     path: str
     strategy: SyncStrategy | DataFrame = SyncStrategy()
     initial: DataFrame | None = None
+    changes_only: bool = False
     table: DataFrame | None = field(default=None, init=False)
 
     def load(self, load: Load) -> Records:
         output = Output(load.records.frame.sparkSession, self.path)
         incoming = _with_fields_aside(load.records.drop("batch_index", "unmapped"))
-        held = output.latest_or(_swap_names(incoming.limit(0)) if self.initial is None else self.initial)
-        existing = _swap_names(held).drop("sync_outcome")
+        # A run that broke off after writing starts again from the table as it found it.
+        commits = [commit for commit in output.commits() if commit.label != load.run_id]
+        initial = incoming.limit(0) if self.initial is None else _swap_names(self.initial)
+        existing = (_merged(output, commits) if commits else initial).drop("sync_outcome")
         planned = self._plan(existing.unionByName(incoming.limit(0), allowMissingColumns=True), incoming, load)
         may_refuse = not isinstance(self.strategy, SyncStrategy) or self.strategy.name == "error"
         planned = planned.stored() if may_refuse else planned
-        self.table = output.commit(_swap_names(planned.target()))
+        unit = self._replaced_unit(incoming, load) if self.changes_only else []
+        if unit and any(commit.label != _CHANGES for commit in commits[-MOST_CHANGES_IN_A_ROW:]):
+            output.commit(_swap_names(_changes(planned.target(), unit, load.restarted)), _CHANGES)
+            self.table = read_target(output.spark, self.path)
+        else:
+            self.table = output.commit(_swap_names(planned.target()), load.run_id)
         if not may_refuse:
             return load.records
         refusals = materialize(planned.failures().selectExpr(*_RECORD, "error AS _refusal"), "refusals")
@@ -51,8 +65,7 @@ class TableSink(Sink):
 
     def _plan(self, existing: DataFrame, incoming: DataFrame, load: Load) -> Sync:
         if isinstance(self.strategy, SyncStrategy):
-            aside = f"{RESERVED_PREFIX}{self.strategy.key_field}"
-            strategy = replace(self.strategy, key_field=aside) if aside in incoming.columns else self.strategy
+            strategy = replace(self.strategy, key_field=self._key_column(incoming))
             return sync(existing, incoming, strategy, ["record_index"], load.restarted)
         restarted = load.restarted.selectExpr("job_id", "true AS restarted")
         strategies = self.strategy.join(restarted, "job_id", "left").withColumn(
@@ -60,6 +73,44 @@ class TableSink(Sink):
         )
         return sync_per_job(existing, incoming, strategies, F.expr("fields[key_field]"), ["record_index"])
 
+    def _key_column(self, incoming: DataFrame) -> str | None:
+        aside = f"{RESERVED_PREFIX}{self.strategy.key_field}"
+        return aside if aside in incoming.columns else self.strategy.key_field
+
+    def _replaced_unit(self, incoming: DataFrame, load: Load) -> list[str]:
+        """The columns in which this run's rows equal exactly the rows that they replace, if there are such."""
+        if not isinstance(self.strategy, SyncStrategy):
+            return []
+        if self.strategy.mode == "incremental":
+            return ["job_id", key] if (key := self._key_column(incoming)) in incoming.columns else []
+        unit = load.restarted.columns
+        return unit if "range_number" in unit and lookup(incoming, load.restarted, unit, "anti").isEmpty() else []
+
+
+def read_target(spark: SparkSession, path: str) -> DataFrame:
+    """What the table at ``path`` holds now, whether its runs wrote all of it or only their changes."""
+    output = Output(spark, path)
+    return _swap_names(_merged(output, output.commits()))
+
+
+def _merged(output: Output, commits: list[Commit]) -> DataFrame:
+    """The newest whole table with the changes after it, under the names for the sync."""
+    newest = _swap_names(output.read(commits[-1:]))
+    if commits[-1].label != _CHANGES:
+        return newest
+    unit = [column.name for column in newest.schema if column.metadata.get(_CHANGES)]
+    kept = lookup(_merged(output, commits[:-1]), newest.select(*map(quoted, unit)).distinct(), unit, "anti")
+    changed = newest.where("sync_outcome IS NOT NULL")
+    return changed.unionByName(kept.withColumn("sync_outcome", F.lit("kept")), allowMissingColumns=True)
+
+
+def _changes(target: DataFrame, unit: list[str], restarted: DataFrame) -> DataFrame:
+    """The new rows of a target. A replaced range also gets a row without ``sync_outcome``, as it may now be empty."""
+    changes = target.where("sync_outcome != 'kept'")
+    changes = changes.unionByName(restarted, allowMissingColumns=True) if unit == restarted.columns else changes
+    marked = [F.col(quoted(name)).alias(name, metadata={_CHANGES: name in unit}) for name in target.columns]
+    return changes.select(marked)
+
 
 def _with_fields_aside(records: Records) -> DataFrame:
     """The passing records as a table for the sync, in which the prefix is on the fields whose name is taken."""

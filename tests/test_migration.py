@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from recordlift import BatchLoader, BatchResult, SpecError, migrate, per_record, register_loader, validate
+from recordlift import BatchLoader, BatchResult, SpecError, migrate, per_record, read_target, register_loader, validate
 from recordlift.jobs.plugins import CatalogLoader
 from recordlift.plans.run_log import RunLog
 from recordlift.tracking.audit import EVENT_MEMBERS
@@ -279,27 +279,32 @@ def test_one_range_can_be_rerun_alone(spark, spec, out):
     assert rows(newest(spark, out, "checkpoints").select("range_number", "last_offset")) == [(1, 4), (2, 8), (3, 10)]
 
 
-def test_a_rerun_of_one_range_reads_only_its_keys(spark, spec, tmp_path):
+def test_a_rerun_of_one_range_reads_only_its_keys_and_writes_only_its_rows(spark, spec, tmp_path, out):
     path, plans = str(tmp_path / "table"), []
     table = spark.range(10).selectExpr("id * 10 AS key", "string(id) AS name", "IF(id = 1, '', 'a@x') AS email")
     table.write.parquet(path)
     spec["source"] = {"type": "table", "path": path, "order_by": "key"}
-    spec["checkpoint"] = {"range_size": 4, "keep": True}
+    spec["checkpoint"], spec["target"]["changes_only"] = {"range_size": 4}, True
     spec["transform"].append(lambda records: plans.append(plan_of(records.frame, "formatted")) or records)
     whole = rows(migrate(spark, spec).sink.table.drop("sync_outcome"))
     for number in (2, 3):
         assert rows(migrate(spark, spec, only_range=number).sink.table.drop("sync_outcome")) == whole
     assert "GreaterThanOrEqual(key,50), LessThanOrEqual(key,89)" in plans[1]
+    assert rows(newest(spark, out, "target").select("full_name")) == [("9",), (None,)]
 
 
-def test_a_sync_state_lets_only_changes_through(spark, spec, out):
+@pytest.mark.parametrize(("changes_only", "written"), [(False, 6), (True, 1)])
+def test_a_sync_state_lets_only_changes_through(spark, spec, out, changes_only, written):
+    spec["target"]["changes_only"] = changes_only
     spec |= {"sync": {**BY_EMAIL, "conflict": "update", "state_file": f"{out}/sync"}}
     assert migrate(spark, spec).summary.first().success == 6
     source = Path(spec["source"]["path"])
     source.write_text(source.read_text().replace("n4", "renamed"))
     result = migrate(spark, spec)
     assert rows(result.records.to_table().select("full_name")) == [("renamed",)]
-    assert result.sink.table.count() == 6
+    assert (result.sink.table.count(), newest(spark, out, "target").count()) == (6, written)
+    held = dict(read_target(spark, f"{out}/target").select("full_name", "sync_outcome").collect())
+    assert held == {"renamed": "updated"} | dict.fromkeys(["n0", "n1", "n3", "n5", "n6"], "kept")
 
 
 def test_json_values_keep_their_types_from_api_to_api(spark, spec):
