@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 import ahocorasick
 
@@ -49,14 +51,16 @@ _STAND_IN_RUN = re.compile(r"[0-9@$!]+")
 class Lexicon:
     """Terms with their weights, and the density of weight from which a text is toxic.
 
-    A term is a word or a phrase. The density is the weight found divided by the text's words plus ``length_prior``,
-    which keeps a very short text from standing out by one mild term.
+    A term is a word or a phrase. The density is the weight found divided by the words plus ``length_prior``, which
+    keeps a very short text from standing out by one mild term. A text longer than ``passage_words`` has the density of
+    its heaviest passage of that length, so that harmless padding cannot dilute abuse.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: SEED_WEIGHTS)
     exceptions: Sequence[str] = EXCEPTIONS
     threshold: float = 0.006
     length_prior: int = 100
+    passage_words: int = 300
 
 
 class Folder:
@@ -79,7 +83,7 @@ class Matcher:
     """One Aho-Corasick automaton over all of a lexicon's terms and exceptions, which reads each text once."""
 
     def __init__(self, lexicon: Lexicon):
-        self._fold = Folder()
+        self._fold, self._passage_words = Folder(), lexicon.passage_words
         self._automaton = ahocorasick.Automaton()
         lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
         for term, weight in [*lightest_first, *dict.fromkeys(lexicon.exceptions).items()]:
@@ -89,7 +93,10 @@ class Matcher:
         self._automaton.make_automaton()
 
     def weigh(self, text: str) -> tuple[float, int, int]:
-        """A text's weight, matches and words. Of terms that start at one word the heaviest counts, unless excepted."""
+        """The weight of a text's heaviest passage, all its matches, and the words of that passage.
+
+        Of terms that start at one word the heaviest counts, unless that word lies in an exception.
+        """
         folded = self._fold(text)
         found: dict[int, float] = {}
         excepted: set[int] = set()
@@ -98,8 +105,12 @@ class Matcher:
                 excepted.update(range(end - reach, end))
             elif weight > found.get(end - reach, 0):
                 found[end - reach] = weight
-        weights = [weight for start, weight in found.items() if start not in excepted]
-        return sum(weights, 0.0), len(weights), folded.count(" ") + bool(folded)
+        starts = sorted(found.keys() - excepted)
+        places = list(accumulate(folded.count(" ", before, start) for before, start in pairwise([0, *starts])))
+        sums = [0.0, *accumulate(found[start] for start in starts)]
+        ends = [bisect_left(places, place + self._passage_words) for place in places]
+        heaviest = max((sums[end] - sums[first] for first, end in enumerate(ends)), default=0.0)
+        return heaviest, len(starts), min(folded.count(" ") + bool(folded), self._passage_words)
 
 
 class _FoldTable(dict):

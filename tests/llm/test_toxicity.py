@@ -88,6 +88,11 @@ def test_the_same_insult_weighs_less_in_a_longer_text(spark):
     assert scores[0] > 0.5 > scores[1] > scores[2] > scores[3] == 0
 
 
+def test_padding_does_not_hide_an_abusive_passage():
+    padding, matcher = prose(1, 1000), Matcher(Lexicon({"rotten": 1}, passage_words=50))
+    assert matcher.weigh(f"{padding} rotten {prose(2, 47)} rotten rotten rotten {padding} rotten") == (3, 5, 50)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(3, 0), (3, 0), (4, None), (None, 1), (5, 7), (500, 1)]])
 def test_odd_texts_odd_labels_and_clashing_columns(spark, labels):
     frame = with_clashing_columns(documents(spark, [*ODD_TEXTS, "what a m0r0n"]))
