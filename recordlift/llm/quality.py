@@ -248,7 +248,7 @@ def _item_counts(texts: pa.Array, languages: pa.Array, rules: QualityRules) -> p
 
 
 def _language(language: Column | str) -> Column:
-    return F.coalesce(language, F.lit("")).cast("string")
+    return F.concat_ws("", language)
 
 
 def _character_class(character: str) -> str:

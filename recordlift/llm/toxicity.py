@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recordlift.llm.lexicon import Folder, Lexicon, Matcher
 from recordlift.llm.texts import scramble, split_words, text_function, whole_text, window_hashes
+from recordlift.operators.keyed import without_repeats
 from recordlift.storage import materialize, scratch_scope
 
 STEM_LENGTHS = range(3, 9)
@@ -77,12 +78,12 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add to ``start`` the words and stems that mark the documents whose label is ``toxic`` = 1, and set its threshold.
 
-    Labels with a null, or a value other than 0 and 1, are ignored, and a document labelled both ways is toxic. Without
-    examples of both labels nothing is learned. Texts are never shuffled.
+    Labels with a null, or a value other than 0 and 1, are ignored, a document labelled both ways is toxic, and a
+    repeated row counts once. Without examples of both labels nothing is learned. ``documents`` is read once.
     """
     with scratch_scope(documents.sparkSession):
-        sample = _without_copies(_with_texts(documents, _sample(labels, training.max_examples)))
-        examples = _with_texts(documents, materialize(sample, "examples"))
+        sample = materialize(_sample(documents, labels, training.max_examples), "sample")
+        examples = sample.join(F.broadcast(materialize(_originals(sample), "originals")), "doc_id", "semi")
         weights = dict(start.weights)
         for term, weight in _learned_terms(examples, training).take(training.max_terms):
             weights[term] = max(weight, weights.get(term, 0.0))
@@ -91,27 +92,23 @@ def learn_lexicon(
     return replace(lexicon, threshold=typical * training.threshold_share) if typical else lexicon
 
 
-def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id``, ``toxic`` and ``text`` of at most ``max_examples`` documents per label."""
     usable = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").dropna().where("toxic IN (0, 1)")
     unique = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (unique.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1))
-    return clean.limit(max_examples).union(toxic.limit(max_examples))
+    drawn = F.broadcast(clean.limit(max_examples).union(toxic.limit(max_examples)))
+    return without_repeats(documents.select("doc_id", "text").join(drawn, "doc_id"), "doc_id")
 
 
-def _with_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
-    """Join texts to a sample, which has at most twice ``max_examples`` short rows."""
-    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-
-
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep one of the examples that share a label and a MinHash band, or each word of a much copied text would
-    count."""
+def _originals(examples: DataFrame) -> DataFrame:
+    """The least id of the examples that share a label and a MinHash band, so that a much copied text counts once."""
     bands = text_function(lambda: _sketches, "array<bigint>")("text")
     sketched = examples.select("doc_id", "toxic", bands.alias("bands"))
     for band in range(SKETCH_BANDS):
         alike = sketched.groupBy("toxic", F.col("bands")[band].alias("band"))
         sketched = alike.agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"))
-    return sketched.select("doc_id", "toxic")
+    return sketched.select("doc_id")
 
 
 def _sketches(texts: pa.Array) -> pa.Array:

@@ -77,7 +77,9 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     toxic = [f"{prose(at)} zugg{ending} zugg{ending}" for at, ending in enumerate("abcdefghjkmnopqr", 200)]
     copies = [f"{prose(300)} zuggs bystander {at}" for at in range(100)]
     labels = spark.createDataFrame([(at, int(at >= 200)) for at in range(316)], LABELS)
-    lexicon = learn_lexicon(documents(spark, clean + toxic + copies), labels, Lexicon({}), Training(max_examples=150))
+    examples = documents(spark, clean + toxic + copies)
+    repeated_row = examples.where("doc_id = 216").withColumn("lang", F.explode(F.array_repeat("lang", 100)))
+    lexicon = learn_lexicon(examples.union(repeated_row), labels, Lexicon({}), Training(max_examples=150))
     unseen = documents(spark, [f"{prose(400)} zuggz ZUGGY", f"{prose(401)} bystander bystander", prose(300)])
     assert rows(score_documents(unseen, lexicon).select("doc_id", "predicted")) == [(0, 1), (1, 0), (2, 0)]
 
