@@ -1,7 +1,7 @@
 """Read delimited files from a path: a file, a folder or a glob. The rules are those of ``delimited`` at every size.
 
-Files are read in splits by many tasks. Their records need no shuffle to be numbered: a record's place is the number of
-records in the splits before its own plus its place in that split.
+Large files are read in splits by many tasks. Their records need no shuffle to be numbered: a record's place is the
+number of records in the splits before its own plus its place in that split.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from recordlift.storage import materialize
 
 # The charsets, by Python's names for them, in which a line feed can be found by its byte alone.
 _SPLITTABLE = re.compile(r"utf-8|ascii|iso8859-\d+|cp125\d")
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+
+# Up to this size, finding the splits costs more than it gains. The records are the same either way.
+LARGEST_WHOLE_FILE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,9 @@ def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(),
     leaves one row that says so; Spark does not list files of no bytes. In a charset such as UTF-16 each file, then of
     up to 2 GB, is read by one task.
     """
-    if not options.is_splittable:
-        return read_files(_with_options(spark.read.load(path, "binaryFile"), options), strict)
+    whole_files = spark.read.load(path, "binaryFile")
+    if not _is_split(whole_files, options):
+        return read_files(_with_options(whole_files, options), strict)
     rows, files = _numbered_rows(spark, path, options)
     files = files.withColumns({"skipped": F.lit(options.skip_rows), "start": F.lit(0)})
     return _records(rows, files, options, strict).drop("source_index")
@@ -84,6 +89,14 @@ def estimate_records(spark: SparkSession, path: str, options: CsvOptions = CsvOp
     return files.agg((F.count("*") - int(options.has_header)).alias("estimated_records"))
 
 
+def _is_split(files: DataFrame, options: CsvOptions) -> bool:
+    """Spark's line reader also unpacks files and drops a UTF-8 byte order mark in any charset. Where that could matter,
+    it reads files of every size."""
+    if codecs.lookup(options.encoding).name != "utf-8":
+        return options.is_splittable
+    return not files.where((F.col("length") > LARGEST_WHOLE_FILE) | F.col("path").rlike(_COMPRESSED)).isEmpty()
+
+
 def _with_options(files: DataFrame, options: CsvOptions) -> DataFrame:
     return files.select(
         F.col("_metadata.file_path").alias("source_file"),
