@@ -29,11 +29,12 @@ LONGEST_NUMBER = 1_000
 DEEPEST_NESTING = 999
 LARGEST_VALUE = 128 << 20
 
+_NUMBER = r"[-0-9][-+.0-9eE]*+"
 _MISREAD = r"(?:-0|-?[0-9]{16,}+)\.0++(?![0-9eE])"
-_UP_TO_MISREAD = rf'\G(?:[^-"0-9]++|{STRING_TOKEN}|(?!{_MISREAD})[-0-9][-+.0-9eE]*+)*+{_MISREAD}'
-_TOKEN = rf"{STRING_TOKEN}(?:\s*+:)?|[-0-9][-+.0-9eE]*+|[\[\]{{}}]"
+_UP_TO_MISREAD = rf'\G(?:[^-"0-9]++|{STRING_TOKEN}|(?!{_MISREAD}){_NUMBER})*+{_MISREAD}'
+_TOKEN = rf"{STRING_TOKEN}(?:\s*+:)?|{_NUMBER}|[\[\]{{}}]"
 # Whether a text may hold a number that would be misread, or that is too large for a double.
-_ODD_NUMBER = r"[0-9](?:(?<=-0)\.0|[0-9]{15}|[eE]\+?[0-9]{3})"
+_ODD_NUMBER = r"[0-9](?:\.0(?<=-0\.0|[0-9]{16}\.0)|[eE]\+?[0-9]{3}|[0-9]{199})"
 
 
 def marked_doubles(text: str) -> str:
@@ -53,7 +54,7 @@ def with_json(rows: DataFrame, text: str, name: str, wanted_type: str = "variant
     """
     # Spark's parser stops after the first value and ignores what follows. Parsing "[text,hash]" and finding
     # the hash in second place proves that the text was exactly one value.
-    checked = f"IF({_overflows(_tokens(text))}, NULL, {marked_doubles(text)})"
+    checked = f"IF({_overflows(text)}, NULL, {marked_doubles(text)})"
     prepared = f"IF({text} RLIKE r'{_ODD_NUMBER}', {checked}, {text})"
     pair = f"try_parse_json(concat('[', {prepared}, ',', string(xxhash64({text})), ']')) AS _pair"
     first = f"""IF(try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text}),
@@ -77,13 +78,14 @@ def exceeded_limit(text: str) -> str:
         f"a number of over {LONGEST_NUMBER:,} characters": (
             f"""exists(tokens, token -> NOT startswith(token, '"') AND length(token) > {LONGEST_NUMBER})"""
         ),
-        "a number too large for a double": _overflows("tokens"),
+        "a number too large for a double": _overflows(text),
         f"over {DEEPEST_NESTING} levels of nesting": f"{depth} > {DEEPEST_NESTING}",
         f"over {LARGEST_VALUE >> 20} MB in all": f"octet_length({text}) > {LARGEST_VALUE}",
     }
     cases = " ".join(f'WHEN {exceeded} THEN "{BEYOND_LIMITS}{limit}"' for limit, exceeded in limits.items())
     suspect = f"octet_length({text}) > {LONGEST_NUMBER} OR {text} RLIKE r'{_ODD_NUMBER}'"
-    return f"IF({suspect}, {let_sql('tokens', _tokens(text), f'CASE {cases} END')}, NULL)"
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    return f"IF({suspect}, {let_sql('tokens', tokens, f'CASE {cases} END')}, NULL)"
 
 
 def beyond_limits(rows: DataFrame, text: str) -> DataFrame:
@@ -140,14 +142,10 @@ def value_at(root: Column | str, dotted_path: Column | str) -> Column:
     return F.call_function("aggregate", F.split(dotted_path, r"\."), root, step)
 
 
-def _tokens(text: str) -> str:
-    """SQL for the strings, keys, numbers and brackets of a JSON text."""
-    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
-
-
-def _overflows(tokens: str) -> str:
-    infinities = "array(double('Infinity'), double('-Infinity'))"
-    return f"arrays_overlap(try_cast({tokens} AS array<double>), {infinities})"
+def _overflows(text: str) -> str:
+    """SQL for whether a JSON text has a number, outside its strings, that is too large for a double."""
+    numbers = f"array_remove(regexp_extract_all({text}, r'{STRING_TOKEN}|({_NUMBER})', 1), '')"
+    return f"arrays_overlap(try_cast({numbers} AS array<double>), array(double('Infinity'), double('-Infinity')))"
 
 
 def _if_of_type(value: Column | str, type_name: str) -> Column:

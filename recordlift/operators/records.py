@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlift.functions import values
+from recordlift.functions.binding import computed_once
 from recordlift.functions.json_values import as_object, exceeded_limit, member, with_object
 from recordlift.operators.keyed import quoted
 from recordlift.storage import materialize
@@ -137,9 +138,9 @@ class Records:
         """One record per row, parsed from column ``document``. Anything but a JSON object fails, and so does one
         that is beyond the parser's limits, with an error of its own."""
         parsed = with_object(table, quoted(document), "fields")
-        stage = f"IF(fields IS NULL, '{EXTRACT}', NULL) AS stage"
-        error = f"IF(fields IS NULL, coalesce({exceeded_limit(quoted(document))}, 'Invalid record'), NULL) AS error"
-        return cls(parsed.selectExpr(*[quoted(name) for name in parsed.columns if name != document], stage, error))
+        error = f"IF(fields IS NULL, coalesce({exceeded_limit(quoted(document))}, 'Invalid record'), NULL)"
+        staged = parsed.selectExpr("*", f"IF(fields IS NULL, '{EXTRACT}', NULL) AS stage")
+        return cls(computed_once(staged, "error", F.expr(error)).drop(document))
 
     def union(self, *others: Records) -> Records:
         """These records and others with the same metadata and type of fields."""
