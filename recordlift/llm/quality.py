@@ -73,7 +73,7 @@ def count_references(
 ) -> dict[str, Reference]:
     """The reference of each ``lang``, counted over every ``text`` that passes the base rules. Null is the language "".
 
-    A language needs ``min_language_words`` to have one. Only the references come to the driver, and only those of the
+    A language needs ``min_language_words`` to have one. Only the references are collected, and only those of the
     ``max_languages`` largest. Every row counts, so where junk or copies make up most of a language, count a cleaned
     corpus instead and give its references to ``assess``.
     """

@@ -27,7 +27,7 @@ class Training:
     """How a lexicon is learned.
 
     At most ``max_examples`` documents of each label are used, drawn by a hash of their id, and at most ``max_terms``
-    terms are learned. These bound all that is broadcast or comes to the driver.
+    terms are learned. These bound all that is broadcast or collected.
 
     A term's lift is how many times more frequent it is in toxic texts. It is learned if its lift is at least
     ``full_lift``. Its weight rises from 0 to 1 as the lift's lower bound, at ``caution`` standard errors, goes from

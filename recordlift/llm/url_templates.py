@@ -81,7 +81,7 @@ def judge_urls(
     result.
     """
     host, path = host_and_path("url")
-    columns = {"id": F.col(id_column), "host": host, "path": path, "unwanted": unwanted}
+    columns = {"id": F.col(id_column), "host": host, "path": path, "unwanted": unwanted.cast("boolean")}
     urls = pages.select([column.alias(name) for name, column in columns.items()])
     urls = materialize(urls.withColumn("shape", _shape(F.col("path"))), "urls")
     with scratch_scope(pages.sparkSession, keep_last=True):

@@ -1,3 +1,5 @@
+"""The notices here are made up for the tests."""
+
 import random
 import re
 

@@ -1,3 +1,5 @@
+"""The prose and the junk here are made up for the tests."""
+
 import math
 from collections import Counter
 

@@ -60,7 +60,7 @@ def test_rules_stand_and_spam_sites_are_blocked(spark, data_root):
 
 def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     pages = with_clashing_columns(spark.createDataFrame([*enumerate(ODD_URLS)] * 2, "page_id bigint, url string"))
-    found = judge_urls(pages, F.lit(None).cast("boolean"), jobs.URL_RULES).drop("template", "purity")
+    found = judge_urls(pages, F.lit(None), jobs.URL_RULES).drop("template", "purity")
     expected = [(at, *by_rules(url)[:3], by_rules(url)[3] or "allow") for at, url in enumerate(ODD_URLS)]
     assert rows(found) == sorted(expected * 2, key=repr)
 
