@@ -24,7 +24,14 @@ class Recorded:
 
     @property
     def requests(self):
-        return [SimpleNamespace(**json.loads(line)) for line in self.file.read_text().splitlines()]
+        return [SimpleNamespace(**json.loads(line)) for line in self.file.read_text().split("\n")[:-1]]
+
+
+def wait_for(condition, seconds=60):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.02)
 
 
 def rows(frame):

@@ -20,7 +20,7 @@ from recordlift.sinks.stand_ins import accept_all
 from recordlift.sources.live import LiveApi
 from recordlift.sources.paging import Endpoint, Paging, extract_paged, with_last_request
 from recordlift.transport import Request, Response, send_http
-from tests.helpers import Recorded
+from tests.helpers import Recorded, wait_for
 
 ENDPOINT = Endpoint("https://api.example/people", "post", {"X-Key": "made-up"}, {"limit": "999", "sort": "id"}, "{}")
 PAGINGS = {
@@ -118,8 +118,10 @@ def test_tries_back_off_and_give_up(spark):
     assert (first.rate_after, second.rate_after) == (1000, 500)
 
 
-def test_a_429_on_one_lane_slows_them_all(spark):
+def test_a_429_on_one_lane_slows_them_all(spark, tmp_path):
     def target(request):
+        (tmp_path / request.body).touch()
+        wait_for(lambda: all((tmp_path / f"job {first_of_lane}").exists() for first_of_lane in range(1, 5)))
         return Response(429 if (request.body, request.attempt) == ("job 2", 1) else 200, retry_after="0")
 
     answers = send(spark, {"job": 32}, transport=target, real_time=True, lanes=4)

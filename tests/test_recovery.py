@@ -4,7 +4,6 @@ All people, hosts and tokens are made up.
 """
 
 import json
-import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
@@ -20,7 +19,7 @@ from recordlift.tables import SCHEMAS
 from recordlift.tracking.status import describe_jobs
 from recordlift.transport import Response
 from tests.brute_force import basics
-from tests.helpers import Recorded, rows, stored
+from tests.helpers import Recorded, rows, stored, wait_for
 
 
 @pytest.fixture
@@ -98,9 +97,10 @@ def test_a_retry_after_a_crash_also_sends_what_had_failed_before_it(load):
     assert load.sent() == [2, 3, 6, 7]
 
 
-def test_a_resume_fills_the_holes_that_several_lanes_left_at_a_halt(load):
+def test_a_resume_fills_the_holes_that_several_lanes_left_at_a_halt(load, tmp_path):
     def refuses_late(first):
-        time.sleep(2 * (first == 6))
+        (tmp_path / str(first)).touch()
+        wait_for(lambda: first != 6 or (tmp_path / "58").exists())
         return Response(401 if first == 6 else 200)
 
     load(60, refuses_late, lanes=3)
@@ -117,15 +117,13 @@ def test_progress_can_be_read_while_a_load_is_running(load, tmp_path):
     gate = tmp_path / "gate"
 
     def held_up(first):
-        while first == 30 and not gate.exists():
-            time.sleep(0.05)
+        wait_for(lambda: first != 30 or gate.exists())
         return Response(207, '{"errors":[{"index":0}]}' if first == 0 else "")
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(load, 100, held_up)
         try:
-            while 30 not in load.sent() and not running.done():
-                time.sleep(0.1)
+            wait_for(lambda: 30 in load.sent())
             report = load.state.progress().first()
         finally:
             gate.touch()
