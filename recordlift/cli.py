@@ -69,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--data", required=True, help="the folder with the job's tables")
     command.add_argument("--out", help="the folder for the job's outputs and state")
     command.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
+    command.add_argument("--base-url", help="the API that a live load posts to")
+    command.add_argument("--secret", action="append", default=[], help="an environment variable that tokens may name")
     command.set_defaults(command=_run)
     return parser
 
@@ -119,9 +121,15 @@ def _status(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     job = ready_made_jobs()[options.job]
-    require(not options.out or "out" in inspect.signature(job).parameters, f"{options.job} has no outputs; use --save")
+    for name in options.secret:
+        require(name in os.environ, f"Variable {name} is not set")
+    secrets = {name: os.environ[name] for name in options.secret}
+    offered = {"out": options.out, "base_url": options.base_url, "secrets": secrets}
+    given = {name: value for name, value in offered.items() if value}
+    for name in given:
+        require(name in inspect.signature(job).parameters, f"{options.job} takes no {name}")
     with _session() as spark:
-        result = job(spark, options.data, **({"out": options.out} if options.out else {}))
+        result = job(spark, options.data, **given)
         if options.save:
             result.write.parquet(options.save)
             result = spark.read.parquet(options.save)

@@ -95,6 +95,17 @@ def test_running_a_ready_made_job(spark, awkward_dir, out):
     assert spark.read.parquet(out).count() == 400
 
 
+def test_a_live_load_gets_its_address_and_only_the_named_secrets(spark, monkeypatch, capsys):
+    def live_api_load(spark, data_dir, base_url, secrets):
+        return spark.createDataFrame([(base_url, list(secrets))])
+
+    monkeypatch.setattr(cli, "ready_made_jobs", lambda: {"live_api_load": live_api_load})
+    monkeypatch.setenv("KEY", "made-up")
+    command = ["run", "live_api_load", "--data", "tables", "--base-url", "https://hr.example", "--secret", "KEY"]
+    assert cli.main(command) == cli.EXIT_OK and "https://hr.example|[KEY]" in capsys.readouterr().out
+    assert cli.main([*command, "--secret", "UNSET_NAME"]) == cli.main([*command, "--out", "x"]) == cli.EXIT_BAD_SPEC
+
+
 @pytest.mark.parametrize(
     "example", sorted(Path(__file__).parents[1].glob("examples/*.yaml")), ids=lambda path: path.name
 )
