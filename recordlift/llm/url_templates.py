@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlift.llm.texts import lower_ascii
+from recordlift.llm.texts import lower_ascii, whole_text
 from recordlift.operators.keyed import lookup
 from recordlift.storage import materialize, scratch_scope
 
@@ -62,7 +62,7 @@ class TemplateTree:
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
     """The host after the first ``://``, with A to Z lowered, and the path. Both are empty for null or without
     ``://``."""
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))
+    host, path = (F.regexp_extract(whole_text(url), r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return lower_ascii(host), path
 
 
