@@ -1,7 +1,7 @@
 """Quality rules by divergence: how far a text's characters and common words are from what its language usually has.
 
 Menus, symbol soup, shouting and word lists differ from prose in these two histograms, whatever the language. The
-references are counted from a corpus, so no word list is needed. Texts are read twice and never shuffled.
+references are counted from a corpus, so no word list is needed. Texts are read three times and never shuffled.
 """
 
 from __future__ import annotations
@@ -18,13 +18,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlift.llm.texts import WHITE_SPACE, split_words, text_function, text_slices, whole_text, window_hashes
+from recordlift.llm.texts import (
+    WHITE_SPACE,
+    Words,
+    min_hashes,
+    split_words,
+    text_function,
+    text_slices,
+    whole_text,
+    window_hashes,
+)
 
 CHARACTER_CLASSES = ("space", "line break", "lower", "upper", "caseless", "digit", "punctuation", "markup", "other")
 MARKUP = "#*$%&|<>"
 # Stripped from both ends of a word before it is looked up among the common words.
 WORD_PUNCTUATION = ".,;:!?\"'()[]«»“”„‘’¿¡…"
 REPEAT_WINDOW = 5
+COPY_WINDOW = 5
+# The weight that a text shares with its copies. Weights are integers, so that no sum depends on the order of rows.
+FULL_WEIGHT = 1024
 
 ASSESSMENT = """struct<
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -70,23 +82,28 @@ def count_references(
     common_words: int = 16,
     min_language_words: int = 2000,
     max_languages: int = 1000,
+    copy_groups: int = 100,
 ) -> dict[str, Reference]:
     """The reference of each ``lang``, counted over every ``text`` that passes the base rules. Null is the language "".
 
-    A language needs ``min_language_words`` to have one. Only the references are collected, and only those of the
-    ``max_languages`` largest. Every row counts, so where junk or copies make up most of a language, count a cleaned
-    corpus instead and give its references to ``assess``.
+    A much copied text must not become the measure of its language. So in each of a language's ``copy_groups`` largest
+    groups of exact and near copies, the texts share the weight of one. Any other group is too small to matter.
+
+    A language needs ``min_language_words`` to have a reference. Only the references and the sizes of those groups are
+    collected, and only for ``max_languages``. Where varied junk makes up most of a language, count a cleaned corpus
+    instead and give its references to ``assess``.
     """
+    texts = documents.select(whole_text("text").alias("text"), _language("lang").alias("lang"))
+    copies = _largest_copy_groups(texts, copy_groups, max_languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tables = [_item_counts(*batch[part].columns, rules) for part in text_slices(batch["text"])]
+            tables = [_item_counts(*batch[part].columns, rules, copies) for part in text_slices(batch["text"])]
             summed = pa.concat_tables(tables).group_by(["lang", "kind", "item"], use_threads=False)
             yield from summed.aggregate([("n", "sum")]).select(["lang", "kind", "item", "n_sum"]).to_batches(1 << 16)
 
-    texts = documents.select(whole_text("text").alias("text"), _language("lang").alias("lang"))
     partial = texts.mapInArrow(count, "lang string, kind string, item string, n_sum bigint")
-    counts = partial.groupBy("lang", "kind", "item").agg(F.sum("n_sum").alias("n"))
+    counts = partial.groupBy("lang", "kind", "item").agg(F.expr(f"sum(n_sum) div {FULL_WEIGHT} AS n"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
     leading = counts.withColumn("place", place).where(F.col("place") <= max(common_words, len(CHARACTER_CLASSES)))
     languages = leading.groupBy("lang").agg(
@@ -225,10 +242,29 @@ class _Profile:
         return np.bincount(rows[covered], minlength=len(self.texts))
 
 
-def _item_counts(texts: pa.Array, languages: pa.Array, rules: QualityRules) -> pa.Table:
-    """Rows of ``lang``, ``kind``, ``item`` and ``n``: words in all, characters by class, and each alphabetic word."""
+def _largest_copy_groups(texts: DataFrame, per_language: int, max_languages: int) -> dict[tuple[str, int], int]:
+    """By ``lang`` and sketch, the number of rows in the groups of copies that hold the most text."""
+    sketch = text_function(lambda: lambda part: pa.array(_sketches(split_words(part), len(part))), "bigint")
+    sketched = texts.select("lang", sketch("text").alias("sketch"), F.octet_length("text").alias("size"))
+    groups = sketched.groupBy("lang", "sketch").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("size"), "sketch"))
+    leading = groups.where("copies > 1").withColumn("place", place).where(F.col("place") <= per_language)
+    largest = leading.orderBy(F.desc("size"), "lang", "sketch").take(per_language * max_languages)
+    return {(group.lang, group.sketch): group.copies for group in largest}
+
+
+def _sketches(words: Words, n_texts: int) -> np.ndarray:
+    return min_hashes(words, n_texts, COPY_WINDOW, 1)[0]
+
+
+def _item_counts(
+    texts: pa.Array, languages: pa.Array, rules: QualityRules, copies: Mapping[tuple[str, int], int]
+) -> pa.Table:
+    """Rows of ``lang``, ``kind``, ``item`` and a weighted ``n``: all words, characters by class, and single words."""
     profile = _Profile(texts, rules)
     _, codes, rows = profile.words
+    groups = zip(languages.to_pylist(), _sketches(profile.words, len(texts)).tolist())
+    weights = np.array([max(FULL_WEIGHT // copies.get(group, 1), 1) for group in groups], np.int64)
     languages = languages.dictionary_encode()
     language_of = languages.indices.to_numpy().astype(np.int64)
     sound = np.flatnonzero(~profile.base_failed)
@@ -237,12 +273,13 @@ def _item_counts(texts: pa.Array, languages: pa.Array, rules: QualityRules) -> p
         columns = [languages.dictionary.take(language_codes), pa.repeat(kind, len(items)), items, counts]
         return pa.table(columns, ["lang", "kind", "item", "n"])
 
-    per_text = [("class", name, profile.class_count(name)) for name in CHARACTER_CLASSES]
-    per_text.append(("total", "", profile.n_words))
+    per_text = [("class", name, profile.class_count(name) * weights) for name in CHARACTER_CLASSES]
+    per_text.append(("total", "", profile.n_words * weights))
     tables = [table(kind, language_of[sound], pa.repeat(item, len(sound)), n[sound]) for kind, item, n in per_text]
     alphabetic = pc.match_substring_regex(profile.plain_vocabulary, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
     counted = alphabetic[codes] & ~profile.base_failed[rows]
-    pairs, counts = np.unique((language_of[rows[counted]] << 32) + codes[counted], return_counts=True)
+    pairs, which = np.unique((language_of[rows[counted]] << 32) + codes[counted], return_inverse=True)
+    counts = np.bincount(which, weights[rows[counted]]).astype(np.int64)
     words = profile.plain_vocabulary.take(pairs & 0xFFFFFFFF).cast(pa.string())
     return pa.concat_tables([*tables, table("word", pairs >> 32, words, counts)])
 

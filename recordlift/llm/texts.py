@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,6 +82,23 @@ def window_hashes(values: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
     return starts, hashes[starts]
 
 
+def min_hashes(words: Words, n_texts: int, width: int, count: int) -> np.ndarray:
+    """For each of ``count`` hash functions, every text's least hash of a run of ``width`` words.
+
+    A shorter text goes by its single words. Copies share these values, and near copies most of them.
+    """
+    vocabulary, codes, rows = words
+    single = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64)[codes]
+    starts, runs = window_hashes(single, rows, width)
+    short = np.bincount(rows, minlength=n_texts)[rows] < width
+    owners, hashes = np.concatenate([rows[starts], rows[short]]), np.concatenate([runs, single[short]])
+    least = np.full((count, n_texts), np.iinfo(np.uint64).max, np.uint64)
+    for minima in least:
+        hashes = scramble(hashes)
+        np.minimum.at(minima, owners, hashes)
+    return least.view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit integers, by multiplication with the golden ratio."""
     spread = values * np.uint64(0x9E3779B97F4A7C15)

@@ -8,12 +8,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlift.llm.lexicon import Folder, Lexicon, Matcher
-from recordlift.llm.texts import scramble, split_words, text_function, whole_text, window_hashes
+from recordlift.llm.texts import min_hashes, split_words, text_function, whole_text
 from recordlift.operators.keyed import without_repeats
 from recordlift.storage import materialize, scratch_scope
 
@@ -113,16 +112,8 @@ def _originals(examples: DataFrame) -> DataFrame:
 
 def _sketches(texts: pa.Array) -> pa.Array:
     """Per text, bands of two least hashes each of its three-word shingles. A shorter text goes by its words."""
-    vocabulary, codes, rows = split_words(texts)
-    words = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64)[codes]
-    starts, shingles = window_hashes(words, rows, 3)
-    short = np.bincount(rows, minlength=len(texts))[rows] < 3
-    owners, hashes = np.concatenate([rows[starts], rows[short]]), np.concatenate([shingles, words[short]])
-    least = np.full((2 * SKETCH_BANDS, len(texts)), np.iinfo(np.uint64).max, np.uint64)
-    for minima in least:
-        hashes = scramble(hashes)
-        np.minimum.at(minima, owners, hashes)
-    return pa.array((least[::2] ^ least[1::2]).view(np.int64).T.tolist(), pa.list_(pa.int64()))
+    least = min_hashes(split_words(texts), len(texts), 3, 2 * SKETCH_BANDS)
+    return pa.array((least[::2] ^ least[1::2]).T.tolist(), pa.list_(pa.int64()))
 
 
 def _learned_terms(examples: DataFrame, training: Training) -> DataFrame:

@@ -83,6 +83,19 @@ def test_junk_goes_while_short_or_mislabelled_prose_stays(spark, two_languages):
     assert Counter(row.source for row in kept.collect()) == {"": 80} | {name: 2 for name in cases if cases[name][2]}
 
 
+@pytest.mark.parametrize("ending", ["", " PAGE{}"], ids=["exact", "near"])
+def test_a_much_copied_text_does_not_become_the_reference(spark, two_languages, ending):
+    junk = [(100 + at, prose(100, 400).upper() + ending.format(at), "en", "junk") for at in range(300)]
+    frame = spark.createDataFrame(two_languages + junk, DOCUMENTS).repartition(5)
+    assert Counter(row.source for row in drop_low_quality(frame).collect()) == {"": 80}
+
+
+def test_copies_count_as_one_text_in_the_references(spark, two_languages):
+    once = count_references(spark.createDataFrame(two_languages, DOCUMENTS))["en"]
+    copied = count_references(spark.createDataFrame(two_languages + two_languages[:3] * 63, DOCUMENTS))["en"]
+    assert [list(counts) for counts in copied] == [list(counts) for counts in once]
+
+
 @pytest.mark.parametrize("ordinary", [0, 40])
 def test_odd_texts_with_and_without_a_reference(spark, ordinary):
     texts = [*ODD_TEXTS, "a b c d e f a b c d e g h i j k l m n o p", prose(0), *map(prose, range(ordinary))]
