@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordlift.llm.chat_parts import ChatTemplate, Expansion, Flattener, read_part
 from recordlift.llm.texts import whole_text
 from recordlift.llm.tokenizer import Tokenizer
-from recordlift.operators.keyed import map_groups
+from recordlift.operators.keyed import arrow_batches, map_groups, plain_rows
 
 PARTS = "array<struct<type string, text string, reference string, width int, height int, seconds double, pages int>>"
 
@@ -24,7 +27,8 @@ SEGMENT_CHARS = 1 << 20
 SEGMENTS_PER_BATCH = 128
 
 _SEGMENT = """
-    section bigint, segment int, n_turns bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>,
+    section bigint, segment int, whole boolean, n_turns bigint, formatted string,
+    loss_spans array<struct<start bigint, end bigint>>,
     attachments array<struct<type string, reference string, position bigint, n_tokens bigint>>, n_tokens bigint"""
 _DIGEST = """
     n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
@@ -47,15 +51,19 @@ def format_conversations(
 
     An ordinary conversation is one row. A very long one goes on in further rows, ordered by ``section`` and
     ``segment``, so that it fills no task or row: each range of ``section_turns`` turn numbers is formatted on its own,
-    and a row ends with the turn that brings it to ``segment_chars``.
+    and a row ends with the turn that brings it to ``segment_chars``. ``whole`` marks the conversations that stay within
+    the first range and below that length, so that a reader need not look for further rows of theirs.
 
     Every row is a turn, repeated or not. Equal turn numbers go by role and parts, and null ones come last. A null role
     is empty, null parts are none, and a null ``conv_id`` is a conversation like any other.
     """
 
     def flatten(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        for segment, flat in enumerate(segments(rows)):
-            yield *key, segment, flat.n_turns, flat.formatted, flat.loss_spans, flat.attachments, flat.n_tokens
+        first = next(rows)
+        has_notice = first[0] is None
+        for segment, flat in enumerate(segments(rows if has_notice else chain([first], rows))):
+            whole = key[1] == segment == 0 and not has_notice and flat.length < segment_chars
+            yield *key, segment, whole, flat.n_turns, flat.formatted, flat.loss_spans, flat.attachments, flat.n_tokens
 
     def segments(rows: Iterator[tuple]) -> Iterator[Flattener]:
         flat = None
@@ -70,7 +78,10 @@ def format_conversations(
 
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
     rows = turns.select("conv_id", turn, whole_text("role").alias("role"), "parts")
-    sections = rows.withColumn("section", F.expr(f"turn div {section_turns}")).repartition("conv_id", "section")
+    rows = rows.withColumn("section", F.expr(f"turn div {section_turns}"))
+    # A row without a turn, which sorts first, tells section 0 that its conversation has other sections.
+    notices = rows.where("section != 0").selectExpr("conv_id", "0L AS section").distinct()
+    sections = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
     order = ["turn", "role", "parts"]
     return map_groups(sections, ["conv_id", "section"], flatten, _schema(turns, _SEGMENT), order, SEGMENTS_PER_BATCH)
 
@@ -96,30 +107,51 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate = ChatTempl
     """Read formatted conversations back, and give one row of figures for each that can be held against its source.
 
     ``turns_sha256`` covers each turn's role and restored content, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the restored text under the loss mask. A digest cannot be computed in parts, so a
-    conversation's segments stream through one task, one at a time.
-    """
+    ``loss_sha256`` cover the restored text under the loss mask.
 
-    def digest(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = n_attachments = all_tokens = 0
-        for _section, _segment, formatted, loss_spans, attachments, n_tokens in rows:
-            for role, content in template.read_turns(formatted, (found["reference"] for found in attachments)):
-                of_turns.update(f"{role}\n{content}\n".encode())
-                n_turns += 1
-            for start, end in (span.values() for span in loss_spans):
-                within = (found["reference"] for found in attachments if start <= found["position"] < end)
-                trained = template.restore(formatted[start:end], within)
-                of_loss.update(trained.encode())
-                loss_chars += len(trained)
-            formatted_chars += len(formatted)
-            n_attachments += len(attachments)
-            all_tokens += n_tokens
-        sizes = formatted_chars, n_attachments, all_tokens
-        yield *key, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), *sizes
-
-    rows = segments.select("conv_id", "section", "segment", "formatted", "loss_spans", "attachments", "n_tokens")
-    return map_groups(rows.repartition("conv_id"), ["conv_id"], digest, _schema(rows, _DIGEST), ["section", "segment"])
+    A ``whole`` conversation is read where it lies, so its text is not shuffled. A digest cannot be computed in parts,
+    so the segments of any other stream through one task, one at a time.
+    """
+    read = "formatted", "loss_spans", "attachments", "n_tokens"
+    rows = segments.select("conv_id", "section", "segment", *read, "whole")
+    shortened = rows.drop("whole").schema.add("digest", StructType.fromDDL(_DIGEST))
+    arrow_schema = to_arrow_schema(shortened)
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrow_batches(map(shorten, plain_rows(batches)), arrow_schema, SEGMENTS_PER_BATCH)
+
+    def shorten(row: tuple) -> tuple:
+        conv_id, section, segment, *content, whole = row
+        if whole:
+            return conv_id, section, segment, *[None] * len(content), _digest([content], template)
+        return conv_id, section, segment, *content, None
+
+    def digest_others(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(rows)
+        contents = (content for _section, _segment, *content, _ in chain([first], rows))
+        yield *key, *(first[-1].values() if first[-1] else _digest(contents, template))
+
+    together = rows.mapInArrow(digest_whole, shortened).repartition("conv_id")
+    return map_groups(together, ["conv_id"], digest_others, _schema(rows, _DIGEST), ["section", "segment"])
+
+
+def _digest(segments: Iterable[list], template: ChatTemplate) -> tuple:
+    """The figures of ``_DIGEST`` for one conversation's segments in order."""
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_attachments = all_tokens = 0
+    for formatted, loss_spans, attachments, n_tokens in segments:
+        for role, content in template.read_turns(formatted, (found["reference"] for found in attachments)):
+            of_turns.update(f"{role}\n{content}\n".encode())
+            n_turns += 1
+        for start, end in (span.values() for span in loss_spans):
+            within = (found["reference"] for found in attachments if start <= found["position"] < end)
+            trained = template.restore(formatted[start:end], within)
+            of_loss.update(trained.encode())
+            loss_chars += len(trained)
+        formatted_chars += len(formatted)
+        n_attachments += len(attachments)
+        all_tokens += n_tokens
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, n_attachments, all_tokens
 
 
 def _schema(rows: DataFrame, columns: str) -> StructType:

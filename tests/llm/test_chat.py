@@ -119,5 +119,15 @@ def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark, tokeni
     assert read_back(segments) == digests_of(turns)
 
 
+def test_only_a_conversation_without_further_rows_is_marked_whole(spark, tokenizer):
+    places = {1: [0, 1, 9], 2: [0, 10], 3: [-10, 0], 4: [0, None], 5: [20, 21], None: [0, 30]}
+    turns = [(conv_id, at, "assistant", f"turn {at}") for conv_id in places for at in places[conv_id]]
+    turns += [(6, 0, "user", "long " * 100), (6, 1, "assistant", "short")]
+    frame = spark.createDataFrame(turns, TURNS).withColumn("parts", parts_of_text("text"))
+    segments = format_conversations(frame, tokenizer, section_turns=10, segment_chars=200)
+    assert [row.conv_id for row in segments.where("whole").collect()] == [1]
+    assert read_back(segments) == digests_of(turns)
+
+
 def test_empty_table(spark):
     assert read_back(jobs.format_plain_chats(spark.createDataFrame([], TURNS))) == {}
