@@ -5,8 +5,10 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Callable, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -20,6 +22,8 @@ from recordlift.llm.texts import text_function
 # SentencePiece's sign for a space, and how far below its worst piece it scores an unknown character.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+# Once a path's score is this far from zero, SentencePiece goes on from zero again, to keep its precision.
+RESET_SCORE = 100_000.0
 
 REMEMBERED_WORDS = 1 << 18
 LONGEST_REMEMBERED = 64
@@ -27,27 +31,30 @@ LONGEST_REMEMBERED = 64
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
-def count_tokens(documents: DataFrame, model_path: str | Path) -> DataFrame:
+def count_tokens(documents: DataFrame, model_path: str | Path, single_precision: bool = False) -> DataFrame:
     """``doc_id`` and ``n_tokens`` for each row, repeated or not. A null or empty ``text`` has no tokens."""
-    return documents.select("doc_id", token_count("text", model_path).alias("n_tokens"))
+    return documents.select("doc_id", token_count("text", model_path, single_precision).alias("n_tokens"))
 
 
-def token_count(text: Column | str, model_path: str | Path) -> Column:
+def token_count(text: Column | str, model_path: str | Path, single_precision: bool = False) -> Column:
     """The number of pieces in the best segmentation of a whole text under a SentencePiece file's pieces and scores.
 
     This is the length of what a unigram encoder gives for that vocabulary, with the file's normalization and byte
-    fallback. Scores add up in double precision, as in ``tokenizers``. A file of another model type is read as a unigram
-    vocabulary too, and user-defined symbols are scored like other pieces. The file is read here and travels with the
-    tasks, so executors need no copy.
+    fallback. A file of another model type is read as a unigram vocabulary too, and user-defined symbols are scored like
+    other pieces. The file is read here and travels with the tasks, so executors need no copy.
+
+    Which paths tie depends on how their scores are rounded. They add up as doubles, as in ``tokenizers``, or with
+    ``single_precision`` as in SentencePiece's own encoder, which is several times slower.
     """
     model = Path(model_path).read_bytes()
+    counter_type = SinglePrecisionCounter if single_precision else UnigramCounter
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         reserved = (pieces.is_unknown, pieces.is_control, pieces.is_unused, pieces.is_byte)
         ordinary = [piece for piece in range(len(pieces)) if not any(is_kind(piece) for is_kind in reserved)]
         scores = {pieces.id_to_piece(piece): pieces.get_score(piece) for piece in ordinary}
-        counter = UnigramCounter(scores, byte_fallback=pieces.is_byte(pieces.piece_to_id("<0x00>")))
+        counter = counter_type(scores, byte_fallback=pieces.is_byte(pieces.piece_to_id("<0x00>")))
         return lambda texts: pa.array([counter.count(pieces.normalize(text)) for text in texts.to_pylist()], pa.int64())
 
     return text_function(prepare, "bigint")(text)
@@ -79,21 +86,56 @@ class UnigramCounter:
         short, long = self._remembered, self._best_count
         return sum([short(word) if len(word) <= LONGEST_REMEMBERED else long(word) for word in _WORD.findall(text)])
 
+    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float | None]]]:
+        """The last position, length and score of every piece in a text. An unknown character has no score.
+
+        Matches come by their end, the longest first, so that replacing only worse paths is the rule for ties.
+        """
+        matches = self._matcher.iter(text)
+        if self._characters.issuperset(text):
+            return matches
+        unknown = ((at, (1, None)) for at, character in enumerate(text) if character not in self._characters)
+        return heapq.merge(matches, unknown, key=itemgetter(0))
+
+    def _unknown_pieces(self, character: str, follows_unknown: bool) -> int:
+        return len(character.encode()) if self._byte_fallback else int(not follows_unknown)
+
     def _best_count(self, text: str) -> int:
         # Entry i is for the text up to and including character i. The extra last entry, at -1, is for the empty start.
         best, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
         ends_unknown = set()
-        # Matches come by their end, the longest first, so that replacing only worse paths is the rule for ties.
-        matches = self._matcher.iter(text)
-        if not self._characters.issuperset(text):
-            unknown = ((at, (1, None)) for at, character in enumerate(text) if character not in self._characters)
-            matches = heapq.merge(matches, unknown, key=itemgetter(0))
-        for end, (length, score) in matches:
+        for end, (length, score) in self._matches(text):
             if score is not None:
                 if (total := best[end - length] + score) > best[end]:
                     best[end], counts[end] = total, counts[end - length] + 1
             elif (total := best[end - 1] + self._unknown_score) > best[end]:
-                added = len(text[end].encode()) if self._byte_fallback else end - 1 not in ends_unknown
+                added = self._unknown_pieces(text[end], end - 1 in ends_unknown)
                 best[end], counts[end] = total, counts[end - 1] + added
                 ends_unknown.add(end)
         return counts[len(text) - 1]
+
+
+class SinglePrecisionCounter(UnigramCounter):
+    """Rounds every sum as SentencePiece does. A word's count then depends on all before it, so none is remembered."""
+
+    def count(self, text: str) -> int:
+        best, counts = array("f", [-math.inf] * len(text) + [0.0]), [0] * (len(text) + 1)
+        resets, total, ends_unknown = {}, array("f", [0.0]), set()
+        (unknown_score,) = array("f", [self._unknown_score])
+        for end, matches in groupby(self._matches(text), key=itemgetter(0)):
+            reached, is_unknown = end, False
+            for _, (length, score) in matches:
+                # A longer piece's path undergoes the resets that it spans before it meets a shorter one's.
+                for spanned in range(reached + 1, end - length + 1):
+                    best[end] -= resets.get(spanned, 0.0)
+                reached = end - length
+                total[0] = best[reached] + (unknown_score if score is None else score)
+                if total[0] > best[end]:
+                    is_unknown = score is None
+                    added = self._unknown_pieces(text[end], reached in ends_unknown) if is_unknown else 1
+                    best[end], counts[end] = total[0], counts[reached] + added
+            if is_unknown:
+                ends_unknown.add(end)
+            if abs(best[end]) > RESET_SCORE:
+                resets[end], best[end] = best[end], 0.0
+        return counts[len(text) - 1]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordlift.llm import jobs
-from recordlift.llm.token_counts import UnigramCounter, count_tokens
+from recordlift.llm.token_counts import SinglePrecisionCounter, UnigramCounter, count_tokens
 from recordlift.llm.tokenizer import tokenizer_file
 from tests.helpers import plan_of, rows
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
@@ -47,6 +47,28 @@ def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, text):
     assert UnigramCounter(scores, byte_fallback=False).count(model.normalize(text)) == len(model.encode(text))
 
 
+# Sums of the small scores tie on paper, so rounding decides between their paths. The large one brings on resets.
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.dictionaries(st.text("ab▁c", min_size=1, max_size=4), st.sampled_from([-0.1, -0.2, -0.3, -4e4]), min_size=1),
+    st.text("aabb cé", max_size=200),
+)
+def test_single_precision_rounds_as_sentencepiece_does(scores, text):
+    model = sentencepiece_model(scores)
+    stored = {piece: model.get_score(model.piece_to_id(piece)) for piece in scores}
+    counter = SinglePrecisionCounter(stored, byte_fallback=False)
+    assert counter.count(model.normalize(text)) == len(model.encode(text))
+
+
+def test_single_precision_equals_the_unigram_encoder_of_sentencepiece(spark, corpus):
+    path = tokenizer_file(jobs.PIECES_FILE)
+    # The appended field sets the model's type to unigram.
+    unigram = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes() + b"\x12\x02\x18\x01")
+    texts = [*ODD_TEXTS, *(row.text for row in corpus)]
+    counts = count_tokens(documents(spark, texts), path, single_precision=True)
+    assert dict(counts.collect()) == {at: len(unigram.encode(text or "")) for at, text in enumerate(texts)}
+
+
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     scores = {"abc": -2.0, "d": -1.0, "a": -1.0, "b": -1.0, "cd": -1.0}
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
