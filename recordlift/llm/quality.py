@@ -6,6 +6,7 @@ references are counted from a corpus, so no word list is needed. Texts are read
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from recordlift.llm.texts import (
     whole_text,
     window_hashes,
 )
+from recordlift.operators.keyed import lookup
+from recordlift.storage import materialize, scratch_scope
 
 CHARACTER_CLASSES = ("space", "line break", "lower", "upper", "caseless", "digit", "punctuation", "markup", "other")
 MARKUP = "#*$%&|<>"
@@ -82,19 +85,19 @@ def count_references(
     common_words: int = 16,
     min_language_words: int = 2000,
     max_languages: int = 1000,
-    copy_groups: int = 100,
+    copied_share: float = 0.01,
 ) -> dict[str, Reference]:
     """The reference of each ``lang``, counted over every ``text`` that passes the base rules. Null is the language "".
 
-    A much copied text must not become the measure of its language. So in each of a language's ``copy_groups`` largest
-    groups of exact and near copies, the texts share the weight of one. Any other group is too small to matter.
+    A much copied text must not become the measure of its language. So exact and near copies that together make up
+    ``copied_share`` of a language or more count as one text, or as a thousandth of their number if that is more.
 
     A language needs ``min_language_words`` to have a reference. Only the references and the sizes of those groups are
     collected, and only for ``max_languages``. Where varied junk makes up most of a language, count a cleaned corpus
     instead and give its references to ``assess``.
     """
     texts = documents.select(whole_text("text").alias("text"), _language("lang").alias("lang"))
-    copies = _largest_copy_groups(texts, copy_groups, max_languages)
+    copies = _large_copy_groups(texts, copied_share, max_languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,15 +245,17 @@ class _Profile:
         return np.bincount(rows[covered], minlength=len(self.texts))
 
 
-def _largest_copy_groups(texts: DataFrame, per_language: int, max_languages: int) -> dict[tuple[str, int], int]:
-    """By ``lang`` and sketch, the number of rows in the groups of copies that hold the most text."""
+def _large_copy_groups(texts: DataFrame, share: float, max_languages: int) -> dict[tuple[str, int], int]:
+    """By ``lang`` and sketch, the number of rows in each group of copies that has ``share`` of its language's text."""
     sketch = text_function(lambda: lambda part: pa.array(_sketches(split_words(part), len(part))), "bigint")
     sketched = texts.select("lang", sketch("text").alias("sketch"), F.octet_length("text").alias("size"))
     groups = sketched.groupBy("lang", "sketch").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("size"), "sketch"))
-    leading = groups.where("copies > 1").withColumn("place", place).where(F.col("place") <= per_language)
-    largest = leading.orderBy(F.desc("size"), "lang", "sketch").take(per_language * max_languages)
-    return {(group.lang, group.sketch): group.copies for group in largest}
+    with scratch_scope(texts.sparkSession):
+        groups = materialize(groups, "copy-groups")
+        totals = groups.groupBy("lang").agg(F.sum("size").alias("total"))
+        large = lookup(groups.where("copies > 1"), totals, ["lang"]).where(F.col("size") >= share * F.col("total"))
+        found = large.orderBy(F.desc("total"), "lang", "sketch").take(math.ceil(max_languages / share))
+    return {(group.lang, group.sketch): group.copies for group in found}
 
 
 def _sketches(words: Words, n_texts: int) -> np.ndarray:
@@ -263,8 +268,10 @@ def _item_counts(
     """Rows of ``lang``, ``kind``, ``item`` and a weighted ``n``: all words, characters by class, and single words."""
     profile = _Profile(texts, rules)
     _, codes, rows = profile.words
-    groups = zip(languages.to_pylist(), _sketches(profile.words, len(texts)).tolist())
-    weights = np.array([max(FULL_WEIGHT // copies.get(group, 1), 1) for group in groups], np.int64)
+    weights = np.full(len(texts), FULL_WEIGHT)
+    if copies:
+        groups = zip(languages.to_pylist(), _sketches(profile.words, len(texts)).tolist())
+        weights = np.maximum(weights // [copies.get(group, 1) for group in groups], 1)
     languages = languages.dictionary_encode()
     language_of = languages.indices.to_numpy().astype(np.int64)
     sound = np.flatnonzero(~profile.base_failed)
@@ -278,10 +285,11 @@ def _item_counts(
     tables = [table(kind, language_of[sound], pa.repeat(item, len(sound)), n[sound]) for kind, item, n in per_text]
     alphabetic = pc.match_substring_regex(profile.plain_vocabulary, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
     counted = alphabetic[codes] & ~profile.base_failed[rows]
-    pairs, which = np.unique((language_of[rows[counted]] << 32) + codes[counted], return_inverse=True)
-    counts = np.bincount(which, weights[rows[counted]]).astype(np.int64)
+    (kind_languages, kind_weights), kinds = np.unique([language_of, weights], axis=1, return_inverse=True)
+    pairs, counts = np.unique((kinds.ravel()[rows[counted]] << 32) + codes[counted], return_counts=True)
     words = profile.plain_vocabulary.take(pairs & 0xFFFFFFFF).cast(pa.string())
-    return pa.concat_tables([*tables, table("word", pairs >> 32, words, counts)])
+    tables.append(table("word", kind_languages[pairs >> 32], words, counts * kind_weights[pairs >> 32]))
+    return pa.concat_tables(tables)
 
 
 def _language(language: Column | str) -> Column:
