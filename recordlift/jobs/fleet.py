@@ -25,7 +25,7 @@ from recordlift.plans.spec_table import check_specs, current_specs, map_by_spec,
 from recordlift.sources.delimited import read_files
 from recordlift.sources.pages import locate_by_default, page_records
 from recordlift.sources.paging import trace_pulls
-from recordlift.storage import OutputFolder, materialize
+from recordlift.storage import OutputFolder, in_parallel, materialize
 from recordlift.tables import REPEATABLE, read_distinct, read_table
 
 # The types of source whose inputs each table holds.
@@ -89,11 +89,13 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
         batch_sizes=runnable.select("job_id", "batch_size"),
         state_dir=outputs.path,
     )
-    JobState.of(spark, spec).adopt_ledger(
-        lookup(read_table(spark, data_dir, "batch_ledger"), runnable, ["job_id"], "semi")
+    begun = lookup(read_table(spark, data_dir, "batch_ledger"), runnable, ["job_id"], "semi")
+    JobState.of(spark, spec).adopt_ledger(begun)
+    result, left_out = in_parallel(
+        spark,
+        lambda: migrate(spark, spec, resume=resume),
+        lambda: outputs("left_out").commit(_left_out(spark, data_dir, specs)),
     )
-    result = migrate(spark, spec, resume=resume)
-    left_out = outputs("left_out").commit(_left_out(spark, data_dir, specs))
 
     figures = ("source_records", "rejected_inputs", "resume_offset", "batches", "success", "failed", "left_out_inputs")
     unread = left_out.groupBy("job_id").agg(F.sum("inputs").alias("left_out_inputs"))
@@ -122,22 +124,31 @@ def _read_and_map(spark: SparkSession, settings: Mapping) -> Extract:
         rows = lookup(read_table(spark, data_dir, name), jobs, ["job_id"], "semi")
         return without_repeats(rows, REPEATABLE[name]) if name in REPEATABLE else rows
 
-    pages = wanted("api_pages")
-    unpaged = locate_by_default(latest(pages.where("paging = 'none'"), ["pull_id"], ["fetch_id"]))
-    employees = wanted("employee_rows").drop("exported_at", "source_file", "source_line")
-    with_text_fields = Records.union(
-        _delivered(read_files(landed_files(wanted("csv_files")), strict=True), "file_id", "source_line"),
-        _listed(Records.from_table(employees, ["job_id", "row_id"]), 1, "row_id"),
-    )
-    with_json_fields = Records.union(
-        _delivered(trace_pulls(pages.where(PAGED)).records_and_failures(), "pull_id", "pull_index"),
-        _delivered(page_records(unpaged, ["job_id", "pull_id"]), "pull_id", "element_index"),
-        _listed(Records.from_table(wanted("product_rows"), ["job_id", "product_id"]), 2, "product_id"),
-        _listed(Records.from_json(wanted("contact_records")), 3, "record_id"),
-    )
-    carry = ["source_type", "strategy", "key_field"]
-    mapped = [fields_as_text(map_by_spec(records, specs, carry)) for records in (with_text_fields, with_json_fields)]
-    return Extract(Records.union(*mapped), ["input_id", "position"], True, latest_only="strategy = 'full' AND delivery")
+    def mapped(*sources: Records) -> Records:
+        return fields_as_text(map_by_spec(Records.union(*sources), specs, ["source_type", "strategy", "key_field"]))
+
+    def paged_pulls() -> Records:
+        return _delivered(trace_pulls(wanted("api_pages").where(PAGED)).records_and_failures(), "pull_id", "pull_index")
+
+    def other_json_sources() -> list[Records]:
+        unpaged = locate_by_default(latest(wanted("api_pages").where("paging = 'none'"), ["pull_id"], ["fetch_id"]))
+        return [
+            _delivered(page_records(unpaged, ["job_id", "pull_id"]), "pull_id", "element_index"),
+            _listed(Records.from_table(wanted("product_rows"), ["job_id", "product_id"]), 2, "product_id"),
+            _listed(Records.from_json(wanted("contact_records")), 3, "record_id"),
+        ]
+
+    def mapped_text_sources() -> Records:
+        employees = wanted("employee_rows").drop("exported_at", "source_file", "source_line")
+        return mapped(
+            _delivered(read_files(landed_files(wanted("csv_files")), strict=True), "file_id", "source_line"),
+            _listed(Records.from_table(employees, ["job_id", "row_id"]), 1, "row_id"),
+        )
+
+    # Tracing the pulls runs Spark jobs of its own, and the other sources are planned meanwhile.
+    pulls, other_json, from_text = in_parallel(spark, paged_pulls, other_json_sources, mapped_text_sources)
+    records = Records.union(from_text, mapped(pulls, *other_json))
+    return Extract(records, ["input_id", "position"], True, latest_only="strategy = 'full' AND delivery")
 
 
 def _left_out(spark: SparkSession, data_dir: str, specs: DataFrame) -> DataFrame:
