@@ -1,6 +1,9 @@
 """The command line, from spec file to exit code. The token is made up for the test."""
 
 import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -74,6 +77,27 @@ def test_a_minimal_spec_is_found_by_a_bare_status_and_finished_by_a_retry(config
     assert "done" in capsys.readouterr().out
 
 
+def test_a_second_process_finds_and_finishes_a_job_without_a_state_folder(config, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("recordlift.plans.job_state.default_state_root", lambda spark: f"{shared}/recordlift/state")
+    Path(config).write_text(SPEC.replace("state_dir: ${FOLDER}/state", ""))
+    assert cli.main(["migrate", "-c", config]) == cli.EXIT_INCOMPLETE
+
+    (tmp_path / "staff.tsv").write_text("Full Name\tEmail\nAnn\tann@x.example\nBo\tbo@x.example\n")
+    script = "import sys; from recordlift.cli import main; sys.exit(main(['status']) or main(sys.argv[1:]))"
+    command = [sys.executable, "-c", script, "migrate", "-c", config, "--retry-failed"]
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"--conf 'spark.checkpoint.dir={shared}' pyspark-shell",
+    }
+    second = subprocess.run(command, env=environment, capture_output=True, text=True, timeout=300, check=False)
+    assert second.returncode == cli.EXIT_OK, second.stderr
+    lines = [line.replace(" ", "").split("|") for line in second.stdout.splitlines() if line.startswith("|")]
+    listed, summary = dict(zip(*lines[:2])), dict(zip(*lines[-2:]))
+    assert listed["job_id"] == "staff"
+    assert [summary[name] for name in ("start", "processed", "success")] == ["resumed", "1", "1"]
+
+
 def test_json_and_yaml_specs_are_the_same(config, tmp_path):
     (tmp_path / "job.json").write_text(json.dumps(load_spec(config)))
     assert load_spec(str(tmp_path / "job.json"), {"FOLDER": "x"}) == load_spec(config, {"FOLDER": "x"})
