@@ -1,7 +1,7 @@
 """Mix the sources of a corpus to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
-Everything here is DataFrame functions. Texts are read once, to count their words. Windows run over the documents of
-one bounded shard, or over totals: a few rows per source, or per shard of one source.
+Everything here is DataFrame functions. A plan reads the texts once, to count their words. Windows run over the
+documents of one bounded shard, or over totals: a few rows per source, or per shard of one source.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlift.llm.selection import document_key, select_documents
+from recordlift.llm.selection import document_key, keyed_documents
 from recordlift.llm.texts import WORD, whole_text
 from recordlift.operators.keyed import lookup
 from recordlift.storage import materialize
 
+_SHARD = ("origin", "shard")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -53,33 +55,9 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     shard's blocks) and ``taken``, and does not depend on partitioning. A null text has no words, null is a source like
     any other, and rows that agree in id, text and source count as one document.
     """
-    size = F.regexp_count(whole_text("text"), F.lit(WORD)).cast("bigint")
-    # Inside a struct, a null source equals itself in joins.
-    origin = F.struct(F.col("source").cast("string").alias("source"))
-    sized = documents.select(document_key("source").alias("key"), origin.alias("origin"), size.alias("size"))
-    sized = materialize(sized.distinct(), "sizes")
-
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    targets = _with_targets(totals, mix)
-    all_blocks = F.round(F.sum("target").over(Window.partitionBy()) / mix.block_words).cast("bigint")
-    sources = sainte_lague(targets.withColumn("blocks", all_blocks), [], "origin", "target", "blocks", "source_quota")
-    sources = materialize(sources, "sources")
-
-    draw = F.xxhash64(F.lit(mix.seed), "key")
-    sharded = lookup(sized, sources, ["origin"]).withColumn(
-        "shard", F.pmod(draw, F.ceil(F.col("documents") / mix.shard_documents))
-    )
-    shards = sharded.groupBy("origin", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
-    quotas = sainte_lague(shards, ["origin"], "shard", "shard_size", "source_quota", "quota").drop("source_quota")
-
-    shuffled = Window.partitionBy("origin", "shard").orderBy(draw, "key").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sharded.withColumn("start", F.sum("size").over(shuffled) - F.col("size"))
-    words = f"least(quota * {mix.block_words}, shard_size * {mix.max_epochs})"
-    taken = f"size * ({words} div shard_size) + least(size, greatest({words} % shard_size - start, 0))"
-    return placed.join(quotas, ["origin", "shard"]).select(
-        *("key", "key.doc_id", "origin.source", "size", "source_size", "target", "shard", "quota"),
-        F.expr(f"IF(size > 0, {taken}, 0) AS taken"),
-    )
+    sized = _sizes(documents)
+    plan = _select_blocks(sized, _source_quotas(sized, mix), mix)
+    return plan.select("key", "key.doc_id", "origin.source", "size", "source_size", "target", "shard", "quota", "taken")
 
 
 def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -87,9 +65,22 @@ def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     Documents stay whole. The one at which a shard's last block ends is included if at least half of it is taken.
     Documents without words are left out.
+
+    A shard's documents up to that cut are taken once more than those after it. So the texts are joined with one row per
+    source and one per shard, not one per document, and are not shuffled while Spark finds those few enough to
+    broadcast.
     """
-    chosen = plan_mix(documents, mix).selectExpr("key", "int(round(try_divide(taken, size))) AS copies")
-    return select_documents(documents, document_key("source"), chosen)
+    sized = _sizes(documents)
+    sources = _source_quotas(sized, mix)
+    cut = F.expr("max(struct(int(round(taken / size)) AS copies, place)) AS cut")
+    cuts = materialize(_select_blocks(sized, sources, mix).where("size > 0").groupBy(*_SHARD).agg(cut), "cuts")
+
+    keyed = keyed_documents(documents.where(whole_text("text").rlike(WORD)), document_key("source"), sized)
+    dealt = _deal(keyed.withColumn("origin", _origin("document.source")), sources, mix)
+    repeated = lookup(dealt, cuts, _SHARD).selectExpr(
+        "document", "explode(array_repeat(0, cut.copies - int(place > cut.place)))"
+    )
+    return repeated.select("document.*")
 
 
 def sainte_lague(parties: DataFrame, by: Sequence[str], party: str, votes: str, seats: str, result: str) -> DataFrame:
@@ -116,6 +107,48 @@ def sainte_lague(parties: DataFrame, by: Sequence[str], party: str, votes: str,
     return ranked.groupBy(*parties.columns).agg((F.max("_settled") + F.count_if("_wins")).alias(result))
 
 
+def _sizes(documents: DataFrame) -> DataFrame:
+    """A stored table of each ``key`` with its ``origin``, its ``size`` in words and its number of ``rows``."""
+    size = F.regexp_count(whole_text("text"), F.lit(WORD)).cast("bigint")
+    columns = document_key("source").alias("key"), _origin("source").alias("origin"), size.alias("size")
+    return materialize(documents.groupBy(*columns).agg(F.count("*").alias("rows")), "sizes")
+
+
+def _origin(source: str) -> Column:
+    """The source inside a struct, where null equals itself in joins."""
+    return F.struct(F.col(source).cast("string").alias("source"))
+
+
+def _source_quotas(sized: DataFrame, mix: Mix) -> DataFrame:
+    """A stored table of each ``origin`` with its totals, its ``target`` and its blocks, ``source_quota``."""
+    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    targets = _with_targets(totals, mix)
+    all_blocks = F.round(F.sum("target").over(Window.partitionBy()) / mix.block_words).cast("bigint")
+    sources = sainte_lague(targets.withColumn("blocks", all_blocks), [], "origin", "target", "blocks", "source_quota")
+    return materialize(sources, "sources")
+
+
+def _deal(keyed: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    """Add to rows of ``key`` and ``origin`` their source's figures, a ``shard`` and a seeded ``place`` in it."""
+    draw = F.xxhash64(F.lit(mix.seed), "key")
+    shard = F.pmod(draw, F.ceil(F.col("documents") / mix.shard_documents))
+    place = F.struct(draw.alias("draw"), "key")
+    return lookup(keyed, sources, ["origin"]).withColumns({"shard": shard, "place": place})
+
+
+def _select_blocks(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    """Deal the documents to shards, and add each shard's ``quota`` and the words ``taken`` of each document."""
+    dealt = _deal(sized, sources, mix)
+    shards = dealt.groupBy(*_SHARD, "source_quota").agg(F.sum("size").alias("shard_size"))
+    quotas = sainte_lague(shards, ["origin"], "shard", "shard_size", "source_quota", "quota").drop("source_quota")
+
+    shuffled = Window.partitionBy(*_SHARD).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("start", F.sum("size").over(shuffled) - F.col("size"))
+    words = f"least(quota * {mix.block_words}, shard_size * {mix.max_epochs})"
+    taken = f"size * ({words} div shard_size) + least(size, greatest({words} % shard_size - start, 0))"
+    return placed.join(quotas, list(_SHARD)).withColumn("taken", F.expr(f"IF(size > 0, {taken}, 0)"))
+
+
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Share the budget by weight, and what a source cannot supply among the others, until no source is above its limit.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlift.operators.keyed import without_repeats
+
 
 def document_key(*further: str) -> Column:
     """A short value that tells documents apart even where ``doc_id`` is null or given twice.
@@ -15,15 +17,11 @@ def document_key(*further: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content.alias("content"))
 
 
-def select_documents(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is in ``chosen`` (``key``, ``copies``), each ``copies`` times, with all their
-    columns.
+def keyed_documents(documents: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
+    """One row per ``key``, with all its columns in the struct ``document``. Of rows with one key, one stands for all.
 
-    Of rows with one key, one stands for all. They are thinned out before the texts' only shuffle, so a row with very
-    many repeats burdens no task.
+    ``counts`` is a stored table with the number of ``rows`` of at least those keys that have several. If there is no
+    such key, the texts stay where they are. Otherwise they are thinned out within each task and then shuffled.
     """
     keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = keyed.withColumn("place", place).where("place = 1")
-    repeated = distinct.join(chosen.where("copies > 0"), "key").selectExpr("document", "explode(sequence(1, copies))")
-    return repeated.select("document.*")
+    return keyed if counts.where("rows > 1").isEmpty() else without_repeats(keyed, "key")

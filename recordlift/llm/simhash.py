@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlift.llm.selection import document_key, select_documents
+from recordlift.llm.selection import document_key, keyed_documents
 from recordlift.llm.texts import text_function
 from recordlift.operators.components import connected_components
 from recordlift.operators.keyed import lookup
@@ -50,11 +50,18 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep exactly one row of each group, that with the least ``doc_id`` (nulls last), with all its columns."""
+    """Keep exactly one row of each group, that with the least ``doc_id`` (nulls last), with all its columns.
+
+    Only the keys that go are joined back, so the texts are not shuffled while Spark finds those few enough to
+    broadcast.
+    """
     keyed = documents.select(document_key().alias("key"), "text")
-    groups = group_near_duplicates(keyed, shingle_words, max_distance, id_column="key")
-    firsts = groups.selectExpr("component_id AS key").distinct().withColumn("copies", F.lit(1))
-    return select_documents(documents, document_key(), firsts)
+    with scratch_scope(documents.sparkSession, keep_last=True):
+        groups = group_near_duplicates(keyed, shingle_words, max_distance, id_column="key")
+        counts = groups.groupBy("key", F.expr("key != component_id AS goes")).agg(F.count("*").alias("rows"))
+        surplus = materialize(counts.where("goes OR rows > 1"), "surplus")
+    kept = keyed_documents(documents, document_key(), surplus).join(surplus.where("goes"), "key", "anti")
+    return kept.select("document.*")
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:

@@ -28,7 +28,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     key document copies place id fingerprint component_id size origin shard taken quota target found score
     toxic assessment kept words present rules base numbered host path shape unwanted template purity length ids piece
-    offset document_row dimensions position block rank section segment n_tokens col""".split()
+    offset document_row dimensions position block rank section segment n_tokens col rows goes cut documents""".split()
 
 _AS_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -7,7 +7,7 @@ import pytest
 
 from recordlift.llm import jobs
 from recordlift.llm.mixing import Mix, mix_documents, plan_mix, sainte_lague
-from tests.helpers import plan_of, rows
+from tests.helpers import plan_of, rows, session_settings
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 
@@ -88,6 +88,19 @@ def test_the_mixed_corpus_has_whole_documents_in_the_planned_amounts(spark, unev
     assert sum(len(words_of(row[1])) for row in copies.elements()) == pytest.approx(0.4 * all_words, abs=100)
 
 
+@pytest.mark.parametrize(("repeats", "broadcast_limit"), [(0, "10MB"), (50, "10MB"), (0, "-1")])
+def test_a_cut_per_shard_takes_each_document_as_often_as_planned(spark, uneven, repeats, broadcast_limit):
+    given = [row for row in uneven if len(row[1] or "") < 1000]
+    frame = with_clashing_columns(spark.createDataFrame(given + given[:repeats], DOCUMENTS))
+    mix = Mix((3, 1, 2), 0.9, block_words=4, shard_documents=25)
+    planned = {row.doc_id: int(row.taken / row.size + 0.5) for row in plan_mix(frame, mix).collect() if row.size}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        mixed = mix_documents(frame, mix)
+        assert ("Exchange hashpartitioning" in plan_of(mixed)) == (repeats > 0 or broadcast_limit == "-1")
+        assert Counter(row.doc_id for row in mixed.collect()) == Counter(planned)
+    assert set(planned.values()) == {0, 1, 2}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words(spark, texts):
     assert rows(plan_mix(documents(spark, texts), jobs.TRAINING_MIX).select("target", "taken")) == [(0, 0)] * len(texts)

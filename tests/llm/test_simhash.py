@@ -6,7 +6,7 @@ import xxhash
 
 from recordlift.llm import jobs
 from recordlift.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
-from tests.helpers import plan_of, rows
+from tests.helpers import plan_of, rows, session_settings
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words_of
 
 
@@ -77,5 +77,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.component_id or 0 for row in group_near_duplicates(frame).collect()) == [0, 0, 7, 7, 7, 7, 7]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_texts_are_shuffled_only_if_the_dropped_keys_are_too_many_to_broadcast(spark, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(documents(spark, [prose(at % 4) for at in range(10)]))
+        assert ("Exchange hashpartitioning" in plan_of(kept)) == (broadcast_limit == "-1")
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
