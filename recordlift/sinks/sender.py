@@ -28,6 +28,7 @@ from recordlift.errors import require
 from recordlift.operators.batching import BATCH
 from recordlift.operators.keyed import arrow_batches, lookup, plain_rows, spread_lanes, without_repeats
 from recordlift.placeholders import fill_placeholders
+from recordlift.session import arrow_batch_bytes
 from recordlift.sinks.journal import JobSignals, SharedFolder, TaskJournal, read_journal
 from recordlift.sinks.pacing import DEFAULT_RATE_LIMIT, AdaptiveRate, Pacer, VirtualClock, WallClock
 from recordlift.sinks.responses import RETRYABLE, RetryPolicy, classify
@@ -41,7 +42,11 @@ ANSWERS = f"""job_id string, batch_number bigint, lane int, batch_key string, re
 IS_SETTLED = "outcome IN ('accepted', 'failed')"
 
 LANES_AT_ONCE = 64
-WAITING_CHARS = 64 << 20
+
+# What a task holds at a time: the batches that wait in its lanes, those just received, and answers not yet returned.
+WAITING_BYTES = 64 << 20
+RECEIVED_BYTES = 2 << 20
+ANSWERS_AT_ONCE = 256
 
 _OUTCOMES = {"success": "accepted", "auth": "auth"}
 
@@ -119,7 +124,8 @@ def send_batches(
         schema = StructType.fromDDL(ANSWERS)
         task = _SendTask(target, full_uri(spark, journal), uuid.uuid4().hex, time.time(), to_arrow_schema(schema))
         earlier = without_repeats(noted, "batch_key").join(keyed, "batch_key", "semi")
-        return materialize(due.mapInArrow(task.run, schema).unionByName(earlier), "answers")
+        with arrow_batch_bytes(spark, RECEIVED_BYTES):
+            return materialize(due.mapInArrow(task.run, schema).unionByName(earlier), "answers")
 
 
 def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
@@ -130,7 +136,13 @@ def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame |
     rate = F.coalesce(*(["job.rate_limit"] if "rate_limit" in jobs.columns else []), F.lit(target.rate_limit))
     place = F.expr("batch_number - job.first")
     batches = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
-    dealt = batches.withColumn("lane", (place % target.lanes).cast("int")).select(*_Batch._fields)
+    for_task = {
+        "lane": (place % target.lanes).cast("int"),
+        # As Python text, a payload with a single emoji would take four bytes for each of its characters.
+        "payload": F.col("payload").cast("binary"),
+        "context_bytes": F.expr("coalesce(octet_length(string(context)), 0)"),
+    }
+    dealt = batches.withColumns(for_task).select(*_Batch._fields)
     return spread_lanes(dealt, "job_id").sortWithinPartitions(place / rate, "batch_number")
 
 
@@ -141,8 +153,9 @@ class _Batch(NamedTuple):
     batch_key: str
     record_count: int
     figures: dict | None
-    payload: str
+    payload: bytes
     context: object
+    context_bytes: int
     job: dict
 
 
@@ -170,7 +183,7 @@ class _Lane:
                 break
             times.append(self._pacer.clock.now())
             request = Request(
-                "POST", target.url, headers, {}, batch.payload, target.timeout_secs, attempt, batch.context
+                "POST", target.url, headers, {}, batch.payload.decode(), target.timeout_secs, attempt, batch.context
             )
             response = target.transport(request)
             self._observe(response.status, attempt)
@@ -222,7 +235,8 @@ class _SendTask:
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = self._answers(map(_Batch._make, plain_rows(batches)))
-        return arrow_batches((tuple(answer[name] for name in self.schema.names) for answer in answers), self.schema)
+        rows = (tuple(answer[name] for name in self.schema.names) for answer in answers)
+        return arrow_batches(rows, self.schema, ANSWERS_AT_ONCE)
 
     def _answers(self, batches: Iterator[_Batch]) -> Iterator[dict]:
         """Go on after whatever a lost try of this task had noted."""
@@ -242,14 +256,19 @@ class _SendTask:
             journal.save()
 
     def _side_by_side(self, batches: Iterator[_Batch], folder: SharedFolder) -> Iterator[list[dict]]:
-        """Yield answers as they come. No lane goes on before its last answer has been taken."""
+        """Yield answers as they come. No lane goes on before its last answer has been taken.
+
+        Batches are read ahead only to find work for an idle thread, and no further than ``WAITING_BYTES``.
+        """
         lanes: dict[tuple[str, int], _Lane] = {}
         ready: deque[_Lane] = deque()
         running: dict[Future, _Lane] = {}
-        waiting_chars = 0
+        waiting_bytes = 0
         with ThreadPoolExecutor(LANES_AT_ONCE) as pool:
             while True:
-                while waiting_chars < WAITING_CHARS and (batch := next(batches, None)):
+                while len(ready) + len(running) < LANES_AT_ONCE and waiting_bytes < WAITING_BYTES:
+                    if (batch := next(batches, None)) is None:
+                        break
                     if (lane := lanes.get((batch.job_id, batch.lane))) is None:
                         signals = JobSignals(folder, self.sending, batch.job_id) if self.target.lanes > 1 else None
                         lane = lanes[batch.job_id, batch.lane] = _Lane(batch, self.target, self.started, signals)
@@ -258,8 +277,8 @@ class _SendTask:
                     if not lane.waiting:
                         ready.append(lane)
                     lane.waiting.append(batch)
-                    waiting_chars += _room_for(batch)
-                while ready and len(running) < LANES_AT_ONCE:
+                    waiting_bytes += _room_for(batch)
+                while ready:
                     lane = ready.popleft()
                     running[pool.submit(lane.send, lane.waiting[0])] = lane
                 if not running:
@@ -269,11 +288,11 @@ class _SendTask:
                 for future in done:
                     future.result()
                     lane = running.pop(future)
-                    waiting_chars -= _room_for(lane.waiting.popleft())
+                    waiting_bytes -= _room_for(lane.waiting.popleft())
                     if lane.waiting:
                         ready.append(lane)
 
 
 def _room_for(batch: _Batch) -> int:
     """Roughly what a waiting batch takes, its settings included."""
-    return len(batch.payload) + 1024
+    return len(batch.payload) + batch.context_bytes + 1024

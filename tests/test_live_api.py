@@ -1,8 +1,10 @@
 """Fetching from and posting to an API. Transports stand in for the network; all hosts and tokens are made up."""
 
+import importlib
 import io
 import json
 import os
+import tracemalloc
 import urllib.request
 from email import message_from_string
 from itertools import pairwise
@@ -139,6 +141,29 @@ def test_jobs_are_sent_side_by_side(spark, tmp_path):
     assert len(times) == 40 * 31 and 2.9 <= max(times) - min(times) <= 2 * 3
 
 
+def test_a_task_holds_only_a_bounded_part_of_its_payloads(spark):
+    last, payload = 1500, "\N{GRINNING FACE}" + "x" * 100_000
+
+    def measuring(request):
+        if request.context == 1:
+            # Arrow loads pandas on first use, which has nothing to do with the payloads.
+            importlib.import_module("pandas")
+            tracemalloc.start()
+        peak = tracemalloc.get_traced_memory()[1]
+        if request.context == last:
+            tracemalloc.stop()
+        return Response(200 if request.body == payload else 400, str(peak))
+
+    payloads = spark.range(1, last + 1).selectExpr(
+        "'job' AS job_id", "id AS batch_number", "1L AS record_count", f"'{payload}' AS payload", "id AS context"
+    )
+    settings = spark.conf.getAll
+    answers = send_batches(payloads, ApiTarget("u", "made-up", transport=measuring, real_time=False)).collect()
+    assert [row.outcome for row in answers] == ["accepted"] * last
+    assert 0 < max(int(row.body) for row in answers) < 80 << 20
+    assert spark.conf.getAll == settings
+
+
 def test_refused_credentials_halt_their_job_alike_wherever_they_come(spark, tmp_path):
     """Each job is named after the batch at which it is refused."""
 
