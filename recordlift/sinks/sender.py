@@ -19,14 +19,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordlift.errors import require
 from recordlift.operators.batching import BATCH
-from recordlift.operators.keyed import arrow_batches, lookup, plain_rows, spread_lanes, without_repeats
+from recordlift.operators.keyed import arrow_batches, lane_partition, lookup, plain_rows, spread_lanes, without_repeats
 from recordlift.placeholders import fill_placeholders
 from recordlift.session import arrow_batch_bytes
 from recordlift.sinks.journal import JobSignals, SharedFolder, TaskJournal, read_journal
@@ -42,6 +42,7 @@ ANSWERS = f"""job_id string, batch_number bigint, lane int, batch_key string, re
 IS_SETTLED = "outcome IN ('accepted', 'failed')"
 
 LANES_AT_ONCE = 64
+LANES_PER_WAVE = 1024
 
 # What a task holds at a time: the batches that wait in its lanes, those just received, and answers not yet returned.
 WAITING_BYTES = 64 << 20
@@ -130,10 +131,17 @@ def send_batches(
 
 def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
     """Deal batches to lanes and lanes to tasks. A task gets its batches as they fall due, so its jobs advance
-    together."""
-    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first"), F.max("batch_number").alias("last"))
+    together.
+
+    It has to remember every lane that it has begun, so it takes its jobs in waves of at most ``LANES_PER_WAVE`` lanes.
+    The jobs that take longest go first, and so wait for their rate limits side by side.
+    """
+    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first"), F.count("*").alias("batches"))
     jobs = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
-    rate = F.coalesce(*(["job.rate_limit"] if "rate_limit" in jobs.columns else []), F.lit(target.rate_limit))
+    rate = F.coalesce(*(["rate_limit"] if "rate_limit" in jobs.columns else []), F.lit(target.rate_limit))
+    longest_first = Window.partitionBy(lane_partition(jobs, "job_id", 0)).orderBy(-F.col("batches") / rate, "job_id")
+    wave = F.ceil(F.row_number().over(longest_first) / max(LANES_PER_WAVE // target.lanes, 1))
+    jobs = jobs.withColumns({"rate_limit": rate, "wave": wave})
     place = F.expr("batch_number - job.first")
     batches = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
     for_task = {
@@ -143,7 +151,8 @@ def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame |
         "context_bytes": F.expr("coalesce(octet_length(string(context)), 0)"),
     }
     dealt = batches.withColumns(for_task).select(*_Batch._fields)
-    return spread_lanes(dealt, "job_id").sortWithinPartitions(place / rate, "batch_number")
+    due = place / F.col("job.rate_limit")
+    return spread_lanes(dealt, "job_id").sortWithinPartitions("job.wave", due, "batch_number")
 
 
 class _Batch(NamedTuple):
@@ -263,17 +272,17 @@ class _SendTask:
         lanes: dict[tuple[str, int], _Lane] = {}
         ready: deque[_Lane] = deque()
         running: dict[Future, _Lane] = {}
-        waiting_bytes = 0
+        waiting_bytes, wave = 0, None
         with ThreadPoolExecutor(LANES_AT_ONCE) as pool:
             while True:
                 while len(ready) + len(running) < LANES_AT_ONCE and waiting_bytes < WAITING_BYTES:
                     if (batch := next(batches, None)) is None:
                         break
+                    if batch.job["wave"] != wave:
+                        lanes, wave = {}, batch.job["wave"]
                     if (lane := lanes.get((batch.job_id, batch.lane))) is None:
                         signals = JobSignals(folder, self.sending, batch.job_id) if self.target.lanes > 1 else None
                         lane = lanes[batch.job_id, batch.lane] = _Lane(batch, self.target, self.started, signals)
-                    if batch.batch_number + self.target.lanes > batch.job["last"]:
-                        del lanes[batch.job_id, batch.lane]
                     if not lane.waiting:
                         ready.append(lane)
                     lane.waiting.append(batch)

@@ -7,7 +7,7 @@ import os
 import tracemalloc
 import urllib.request
 from email import message_from_string
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 from urllib.response import addinfourl
 
@@ -164,6 +164,18 @@ def test_a_task_holds_only_a_bounded_part_of_its_payloads(spark):
     assert spark.conf.getAll == settings
 
 
+def test_a_task_has_only_a_bounded_number_of_jobs_under_way(spark):
+    cores = spark.sparkContext.defaultParallelism
+    jobs = spark.range(3000 * cores).selectExpr("string(id) AS job_id").where(f"pmod(hash(job_id), {cores}) = 0")
+    batches = {row.job_id: 3 for row in jobs.collect()}
+    answers = send(spark, batches, transport=lambda request: Response(401 if request.body.endswith(" 2") else 200))
+    assert [(row.job_id, row.outcome) for row in answers] == [
+        (job, outcome) for job in sorted(batches) for outcome in ("accepted", "auth")
+    ]
+    in_time = sorted(answers, key=lambda row: row.answered_micros)
+    assert max(accumulate(1 if row.batch_number == 1 else -1 for row in in_time)) < 1200
+
+
 def test_refused_credentials_halt_their_job_alike_wherever_they_come(spark, tmp_path):
     """Each job is named after the batch at which it is refused."""
 
