@@ -26,7 +26,7 @@ from recordlift.sources.delimited import read_files
 from recordlift.sources.pages import locate_by_default, page_records
 from recordlift.sources.paging import trace_pulls
 from recordlift.storage import OutputFolder, in_parallel, materialize
-from recordlift.tables import REPEATABLE, read_distinct, read_table
+from recordlift.tables import REPEATABLE, read_table
 
 # The types of source whose inputs each table holds.
 SOURCE_TABLES = {
@@ -85,7 +85,13 @@ def migrate_all_jobs(spark: SparkSession, data_dir: str, out: str | None = None,
         name="Migrate all configured jobs",
         source={"type": "by_spec", "path": data_dir, "specs": runnable},
         steps=[_require_keys],
-        target={"type": "table", "path": outputs("target").path, "initial": held, "strategies": runnable},
+        target={
+            "type": "table",
+            "path": outputs("target").path,
+            "initial": held,
+            "strategies": runnable,
+            "carried": ("strategy", "record_id"),
+        },
         batch_sizes=runnable.select("job_id", "batch_size"),
         state_dir=outputs.path,
     )
@@ -156,7 +162,11 @@ def _left_out(spark: SparkSession, data_dir: str, specs: DataFrame) -> DataFrame
     ``reason``."""
     tables = []
     for name, types in SOURCE_TABLES.items():
-        rows = (read_distinct if name in REPEATABLE else read_table)(spark, data_dir, name)
+        rows = read_table(spark, data_dir, name)
+        if name in REPEATABLE:
+            # Most rows belong to a job that reads them, and need not be searched for repeats here.
+            readers = specs.where("problem IS NULL").where(F.col("source_type").isin(*types)).select("job_id")
+            rows = without_repeats(lookup(rows, readers, ["job_id"], "anti"), REPEATABLE[name])
         tables.append(rows.select("job_id", F.lit(name).alias("table"), string_array(types).alias("types")))
     counted = reduce(DataFrame.union, tables).groupBy("job_id", "table", "types").agg(F.count("*").alias("inputs"))
     reason = """CASE WHEN strategy IS NULL THEN 'The job has no spec' WHEN problem IS NOT NULL THEN problem

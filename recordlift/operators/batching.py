@@ -18,7 +18,8 @@ BATCH = ("job_id", "batch_number")
 def number_records(records: Records, order: Sequence[str], job_settings: DataFrame | None = None) -> Records:
     """Add ``record_index``, which counts all of a job's records from 0, ``passed_before``, and the job's settings."""
     counts = {"record_index": "1", "passed_before": "stage IS NULL"}
-    return Records(running_totals(records.frame, ["job_id"], order, job_settings, **counts))
+    # Of records that are equal in order the passing ones come first, so that every reading gives the same counts.
+    return Records(running_totals(records.frame, ["job_id"], order, job_settings, ["stage IS NOT NULL"], **counts))
 
 
 def batch_columns(place: str, size: int | str) -> dict[str, Column]:

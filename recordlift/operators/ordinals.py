@@ -23,7 +23,12 @@ _LEAST_ID = -(2**63)
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], attach: DataFrame | None = None, **amounts: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    attach: DataFrame | None = None,
+    ties: Sequence[str] = (),
+    **amounts: str,
 ) -> DataFrame:
     """Add, for each named SQL expression, its sum over the earlier rows of the same group.
 
@@ -33,6 +38,7 @@ def running_totals(
 
     ``rows`` is read twice: once in full, and once for just the columns that the totals need. ``attach`` is a table
     with one row per group whose columns are to be added too. They travel with the totals, which saves a join.
+    Rows that are equal in ``order`` are sorted by the SQL expressions ``ties``.
     """
     *outer, inner = order
     block = [*outer, "_block"]
@@ -46,7 +52,7 @@ def running_totals(
     if attach is not None:
         section_starts = section_starts.join(attach, list(by), "left")
     block_starts = _starts(block_totals, [*by, "_section"], block, amounts, section_starts).drop("_section")
-    return _starts(blocked, [*by, *block], [inner], amounts, block_starts).drop("_block")
+    return _starts(blocked, [*by, *block], [inner, *ties], amounts, block_starts).drop("_block")
 
 
 def range_blocks(rows: DataFrame, order: Sequence[Column | str], blocks: int | None = None) -> DataFrame:

@@ -137,13 +137,21 @@ def sync(
 
 
 def sync_per_job(
-    existing: DataFrame, incoming: DataFrame, strategies: DataFrame, key: Column, order: Sequence[str]
+    existing: DataFrame,
+    incoming: DataFrame,
+    strategies: DataFrame,
+    key: Column,
+    order: Sequence[str],
+    carried: tuple[str, str] | None = None,
 ) -> Sync:
     """Sync many jobs at once, each in its own way.
 
     ``strategies`` has one row per job: ``job_id``, ``key_field`` and ``strategy``, which is 'full', 'skip', 'update',
     'error' or 'append' (go on with a full sync that was begun earlier). Any other job is left as it is. ``key``
     computes a row's key from its columns and ``key_field``.
+
+    If the incoming records already hold their job's strategy and their key, name these two columns as ``carried``.
+    That saves every view of the sync a join of all records by job.
     """
     per_job = strategies.selectExpr("job_id", "strategy AS sync_strategy", "key_field")
 
@@ -151,8 +159,12 @@ def sync_per_job(
         joined = lookup(rows, per_job, ["job_id"])
         return joined.withColumn("sync_key", F.when(F.expr(_INCREMENTAL), key)).drop("key_field")
 
+    if carried:
+        incoming = incoming.withColumns({"sync_strategy": incoming[carried[0]], "sync_key": incoming[carried[1]]})
+    else:
+        incoming = with_strategy(incoming)
     inserting = F.expr("IF(sync_strategy = 'append', 'full', sync_strategy)")
-    return _plan(with_strategy(existing), with_strategy(incoming).withColumn("sync_strategy", inserting), order)
+    return _plan(with_strategy(existing), incoming.withColumn("sync_strategy", inserting), order)
 
 
 def _plan(existing: DataFrame, incoming: DataFrame, order: Sequence[str], existing_id: str | None = None) -> Sync:

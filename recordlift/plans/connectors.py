@@ -176,7 +176,7 @@ def table_sink(spec: JobSpec) -> Sink:
     """A table at ``path`` that starts as ``initial`` and is synced by the spec's strategy or by ``strategies``."""
     settings = spec.target
     strategy, changes_only = settings.get("strategies", spec.sync), bool(settings.get("changes_only"))
-    return TableSink(_target_path(spec), strategy, settings.get("initial"), changes_only)
+    return TableSink(_target_path(spec), strategy, settings.get("initial"), changes_only, settings.get("carried"))
 
 
 def folder_sink(spec: JobSpec) -> Sink:

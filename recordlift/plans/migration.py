@@ -119,15 +119,18 @@ class Migration:
         spark, state, retry_failed = log.spark, log.state, log.run.kind == "retry"
         self.sink.initialize(spark)
         extract = self.source(spark)
-        narrowed = self._number_one_range(extract, state, only_range) if only_range is not None else None
-        records, inputs = narrowed or self._number(extract, state)
         saved = state.saved_checkpoints(with_retired=retry_failed) if resume else state.saved_checkpoints().limit(0)
+        if only_tails := resume and not retry_failed and self._can_cut_tails(extract, state, saved):
+            records, inputs, parts = self._cut_tails(log, extract, saved)
+        else:
+            narrowed = self._number_one_range(extract, state, only_range) if only_range is not None else None
+            records, inputs = narrowed or self._number(extract, state)
         if only_range is not None:
             records, inputs, saved = (
                 rows.where(F.col("range_number") == only_range) for rows in (records, inputs, saved)
             )
         scope = self.spec.part if resume or only_range is not None else ["job_id"]
-        if resume:
+        if resume and not only_tails:
             records, unsettled = in_parallel(
                 spark,
                 lambda: materialize(records, "records"),
@@ -161,20 +164,27 @@ class Migration:
     def _job_id(self, rows: DataFrame) -> Column:
         return F.coalesce(*(["job_id"] if "job_id" in rows.columns else []), F.lit(self.spec.job_id))
 
-    def _number(self, extract: Extract, state: JobState) -> tuple[DataFrame, DataFrame]:
-        """The transformed records with their numbers, and the rows that stand for rejected or empty inputs."""
-        rows = self._transform(extract)
-        # Numbering reads its input twice. That is harmless only where a table's columns are merely picked.
+    def _needs_storing(self, extract: Extract) -> bool:
+        """Numbering reads its input twice. That is harmless only where a table's columns are merely picked."""
         only_picks = all(isinstance(step, (FieldMapper, FieldFilter, KeyCheck)) for step in self.transformers)
-        if extract.parsed or not only_picks:
+        return extract.parsed or not only_picks
+
+    def _prepare(self, extract: Extract, state: JobState) -> tuple[Records, DataFrame]:
+        """The transformed records, and the rows that stand for rejected or empty inputs."""
+        rows = self._transform(extract)
+        if self._needs_storing(extract):
             rows = materialize(rows, "transformed")
         rows = self._usable(rows, extract)
         records = Records(rows.where(IS_RECORD))
         if self.spec.sync_state:
             changed = skip_unchanged(records, self.spec.sync.key_field, extract.order, state.loaded_digests())
             records = Records(materialize(changed.frame, "changed"))
-        records = number_records(records, extract.order, self.spec.batch_sizes).frame
-        inputs = rows.where(f"NOT ({IS_RECORD})")
+        return records, rows.where(f"NOT ({IS_RECORD})")
+
+    def _number(self, extract: Extract, state: JobState) -> tuple[DataFrame, DataFrame]:
+        """Like ``_prepare``, with the records numbered."""
+        prepared, inputs = self._prepare(extract, state)
+        records = number_records(prepared, extract.order, self.spec.batch_sizes).frame
         if range_size := self.spec.checkpoint.range_size:
             records = records.withColumn("range_number", F.expr(f"passed_before div {range_size} + 1"))
             inputs = inputs.withColumn("range_number", F.expr("1L"))
@@ -222,19 +232,59 @@ class Migration:
             return marked.where(f"{rejected} OR _stopped IS NULL").drop("_stopped")
         return rows
 
+    def _can_cut_tails(self, extract: Extract, state: JobState, saved: DataFrame) -> bool:
+        """Whether just the records after each job's checkpoint are left, and read the same every time."""
+        whole_jobs = not self.spec.checkpoint.range_size
+        return whole_jobs and self._needs_storing(extract) and state.unsettled(saved, with_failed=False).isEmpty()
+
+    def _cut_tails(self, log: RunLog, extract: Extract, saved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The records after each job's checkpoint, placed as by ``_left_to_do``, the inputs, and the stored plan.
+
+        A job's tail keeps its order, so all its places move by one amount, which can be found without reading any
+        fields. The fields are then shuffled once, and never by job.
+        """
+        records, inputs = self._prepare(extract, log.state)
+        inputs = materialize(inputs.drop("fields"), "inputs")
+        # The plan needs only which records get a number, and where each part begins. A whole job begins at 0.
+        has_place = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in ("job_id", *extract.order[:-1]))
+        unnumbered = records.frame.withColumn("record_index", F.expr(f"IF({has_place}, 0L, NULL)"))
+        parts = log.plan(self._plan_parts(unnumbered, inputs, saved, extract), self.spec.part, resume=True)
+
+        starts = parts.where("start != 'refused' AND last_offset < end_offset")
+        starts = starts.selectExpr("job_id", "last_offset AS _offset", "last_batch AS _batches")
+        begun = materialize(starts.where("_offset > 0").drop("_batches"), "begun-jobs")
+        places = records.frame.select("job_id", *map(quoted, extract.order), "stage")
+        places = materialize(lookup(places, begun, ["job_id"], "inner"), "begun-records")
+        earlier = number_records(Records(places), extract.order).frame
+        failed = earlier.where("record_index < _offset").groupBy("job_id").agg(F.count("stage").alias("_failed"))
+        starts = starts.join(failed, "job_id", "left")
+        if self.spec.batch_sizes is not None:
+            starts = starts.join(self.spec.batch_sizes, "job_id", "left")
+        tails = number_records(records, extract.order, starts).frame.where("record_index >= _offset")
+        place = F.expr(f"_batches * {_batch_size(self.spec)} + passed_before - (_offset - coalesce(_failed, 0))")
+        return tails.withColumn("passed_before", place).drop("_offset", "_batches", "_failed"), inputs, parts
+
     def _plan_parts(self, records: DataFrame, inputs: DataFrame, saved: DataFrame, extract: Extract) -> DataFrame:
         """Per job or range: its size, its checkpoint, and whether its ``start`` is 'fresh', 'resumed' or 'refused'."""
         rows = records.unionByName(inputs, allowMissingColumns=True)
-        source_type = F.min("source_type") if "source_type" in rows.columns else F.lit(self.spec.source["type"])
-        sizes = rows.groupBy(*self.spec.part).agg(
-            source_type.alias("source_type"),
+        source_type = F.col("source_type") if "source_type" in rows.columns else F.lit(self.spec.source["type"])
+        # Spark sorts all rows to take the least of a text, so that is left until they have been counted.
+        by_type = rows.groupBy(*self.spec.part, source_type.alias("source_type")).agg(
             F.expr("count(record_index) AS source_records"),
             F.min(quoted(extract.order[-1])).cast("bigint").alias("first_key"),
             F.expr("min(record_index) AS first_offset"),
-            F.expr("max(record_index) + 1 AS end_offset"),
             F.expr(f"count_if(stage = '{REJECTED_INPUT}') AS rejected_inputs"),
             F.expr(f"bool_or(stage IS DISTINCT FROM '{REJECTED_INPUT}') AS delivered"),
         )
+        sizes = by_type.groupBy(*self.spec.part).agg(
+            F.min("source_type").alias("source_type"),
+            F.sum("source_records").alias("source_records"),
+            F.min("first_key").alias("first_key"),
+            F.min("first_offset").alias("first_offset"),
+            (F.min("first_offset") + F.sum("source_records")).alias("end_offset"),
+            F.sum("rejected_inputs").alias("rejected_inputs"),
+            F.bool_or("delivered").alias("delivered"),
+        )
         start = """CASE WHEN last_offset IS NULL THEN 'fresh'
                         WHEN last_offset BETWEEN 0 AND coalesce(end_offset, 0) THEN 'resumed'
                         ELSE 'refused' END AS start"""

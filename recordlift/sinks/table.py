@@ -26,7 +26,8 @@ _RECORD = ["job_id", "record_index"]
 class TableSink(Sink):
     """The table at ``path``, which starts as ``initial`` or empty. After a run, ``table`` is what it holds.
 
-    ``strategy`` is one for all jobs or, for records whose fields are a map, a table as ``sync_per_job`` takes it.
+    ``strategy`` is one for all jobs or, for records whose fields are a map, a table as ``sync_per_job`` takes it,
+    along with ``carried``.
 
     A row has a record's fields, its metadata and ``sync_outcome``. A field always keeps its name. Where one of the
     other columns, such as ``job_id``, would have the same, that one gets ``RESERVED_PREFIX``.
@@ -39,6 +40,7 @@ class TableSink(Sink):
     strategy: SyncStrategy | DataFrame = SyncStrategy()
     initial: DataFrame | None = None
     changes_only: bool = False
+    carried: tuple[str, str] | None = None
     table: DataFrame | None = field(default=None, init=False)
 
     def load(self, load: Load) -> Records:
@@ -71,7 +73,7 @@ class TableSink(Sink):
         strategies = self.strategy.join(restarted, "job_id", "left").withColumn(
             "strategy", F.expr("IF(strategy = 'full' AND restarted IS NULL, 'append', strategy)")
         )
-        return sync_per_job(existing, incoming, strategies, F.expr("fields[key_field]"), ["record_index"])
+        return sync_per_job(existing, incoming, strategies, F.expr("fields[key_field]"), ["record_index"], self.carried)
 
     def _key_column(self, incoming: DataFrame) -> str | None:
         aside = f"{RESERVED_PREFIX}{self.strategy.key_field}"

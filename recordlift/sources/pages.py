@@ -36,8 +36,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return with_json(answered, "body", "root").withColumn("_exceeded", exceeded).drop("body")
 
 
-def locate_by_path(pages: DataFrame) -> DataFrame:
-    """Follow each page's ``response_path``, object keys separated by dots (null or '': the root), to its array."""
+def locate_by_path(pages: DataFrame, members: bool = True) -> DataFrame:
+    """Follow each page's ``response_path``, object keys separated by dots (null or '': the root), to its array.
+
+    Without ``members`` the objects are not unpacked, and ``elements`` serves only to count them.
+    """
+    wanted = OBJECT_ARRAY if members else "array<struct<_ variant>>"
     step = let_sql(
         "members",
         f"try_variant_get(at.value, '$', '{OBJECT}')",
@@ -46,7 +50,7 @@ def locate_by_path(pages: DataFrame) -> DataFrame:
                WHEN members[key] IS NULL THEN concat("Path component '", key, "' not found in response") END))""",
     )
     keys = r"IF(response_path != '', split(response_path, r'\.'), array())"
-    finish = f"named_struct('elements', try_variant_get(at.value, '$', '{OBJECT_ARRAY}'), 'error', at.error)"
+    finish = f"named_struct('elements', try_variant_get(at.value, '$', '{wanted}'), 'error', at.error)"
     walk = f"aggregate({keys}, named_struct('value', root, 'error', string(NULL)), (at, key) -> {step}, at -> {finish})"
     no_array = """CASE WHEN _found.elements IS NOT NULL THEN NULL
                        WHEN response_path != '' THEN 'Final path value is not an array'

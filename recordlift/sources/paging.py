@@ -210,7 +210,7 @@ def trace_pulls(pages: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Pulls
 def _links(pages: DataFrame) -> DataFrame:
     """Per response, the request it answers (``node``) and the request that has to follow (``next_node``)."""
     full = f"size(elements) >= coalesce(page_limit, {DEFAULT_PAGE_LIMIT})"
-    return with_next_cursor(with_element_counts(locate_by_path(pages))).selectExpr(
+    return with_next_cursor(with_element_counts(locate_by_path(pages, members=False))).selectExpr(
         *_PULL,
         "fetch_id",
         "job_id",
