@@ -54,13 +54,17 @@ def fail_whole_batches(records: Records) -> Records:
     return marked.reject(F.expr("concat('Record ', string(failed_index), ' of the same batch failed')"))
 
 
-def build_payloads(records: Records, **aggregates: Column) -> DataFrame:
-    """One row per batch with ``record_count`` and ``payload``, the text ``{"records":[...]}`` in source order."""
-    entries = records.passing().frame.withColumn("_json", records.fields.json())
-    in_order = "sort_array(collect_list(struct(batch_index, _json)))._json"
+def build_payloads(records: Records, with_failed: bool = False, **aggregates: Column) -> DataFrame:
+    """One row per batch with ``record_count`` and ``payload``, the text ``{"records":[...]}`` in source order.
+
+    Only passing records make up a batch, but ``with_failed`` the ``aggregates`` also see those booked with it.
+    """
+    entries = (records if with_failed else records.passing()).frame
+    entries = entries.withColumn("_json", F.when(F.isnull("stage"), records.fields.json()))
+    in_order = "sort_array(collect_list(IF(stage IS NULL, struct(batch_index, _json), NULL)))._json"
     batches = entries.groupBy(*BATCH).agg(
-        F.count("*").alias("record_count"),
+        F.expr("count_if(stage IS NULL) AS record_count"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         F.expr(f"""concat('{{"records":[', array_join({in_order}, ','), ']}}') AS payload"""),
     )
-    return batches.withColumn("payload", lower_case_escapes("payload"))
+    return batches.where("record_count > 0").withColumn("payload", lower_case_escapes("payload"))

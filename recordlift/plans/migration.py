@@ -138,7 +138,7 @@ class Migration:
             )
             saved = self._without_retried(saved, unsettled) if retry_failed else saved
             parts = log.plan(self._plan_parts(records, inputs, saved, extract), scope, resume)
-            records = self._left_to_do(records, parts, unsettled)
+            records = self._left_to_do(records, parts, unsettled, retry_failed)
         with lasting():
             records = materialize(records, "pending")
         if not resume:
@@ -301,13 +301,15 @@ class Migration:
         remaining = {"failed_count": F.expr("failed_count - coalesce(count, 0)"), "first_run": F.expr("bigint(NULL)")}
         return saved.join(retried, self.spec.part, "left").withColumns(remaining).drop("count")
 
-    def _left_to_do(self, records: DataFrame, parts: DataFrame, unsettled: DataFrame) -> DataFrame:
+    def _left_to_do(self, records: DataFrame, parts: DataFrame, unsettled: DataFrame, is_retry: bool) -> DataFrame:
         """The unsettled records and those after each checkpoint, placed in new batches that follow its last one."""
         part, size = self.spec.part, _batch_size(self.spec)
         offsets = parts.where("start != 'refused'").select(*part, "last_offset", "last_batch")
         again = unsettled.selectExpr("job_id", "record_index", "true AS _again")
         left = lookup(records, offsets, part, "inner").join(again, ["job_id", "record_index"], "left")
         left = left.where("record_index >= last_offset OR _again").drop("passed_before")
+        # Placing reads its input twice. A retry picks few records and stores them; a resume may have nearly all left.
+        left = materialize(left, "retried") if is_retry else left
         placed = running_totals(left, part, ["record_index"], _place="stage IS NULL")
         place = f"last_batch * {size} + _place"
         if range_size := self.spec.checkpoint.range_size:

@@ -16,7 +16,7 @@ from recordlift.plans.job_state import JobState, Run
 from recordlift.plans.spec import JobSpec
 from recordlift.storage import in_parallel, materialize
 from recordlift.tracking import ledger
-from recordlift.tracking.audit import event_lines
+from recordlift.tracking.audit import event_line, event_lines
 
 REFUSED_CHECKPOINT = "Checkpoint does not fit the source: its offset lies outside the records"
 
@@ -73,21 +73,19 @@ class RunLog:
     def finish(self, settled: DataFrame, rejected_inputs: DataFrame) -> DataFrame:
         """Book every record and the end of each job. Returns the summary, one row per job."""
         entries = self._book(settled.unionByName(rejected_inputs, allowMissingColumns=True))
-        summary = self._summary(entries)
+        summary = self.state.summary.commit(self._summary(entries), self.run.id)
         ends = summary.selectExpr("job_id", "error IS NULL AS finished")
         # While some job has work left no checkpoint retires, or resuming it would start the finished jobs anew.
         work_left = summary.selectExpr(f"bool_or({WORK_LEFT})").scalar()
         retired = F.lit(False) if self.spec.checkpoint.keep else ~work_left
         checkpoints = lookup(self._checkpoints(entries), ends, ["job_id"]).withColumn("retired", retired)
-        completions = event_lines(summary.where("error IS NULL"), "job_complete")
-        errors = event_lines(summary.where("error IS NOT NULL"), "job_error")
-        stored, *_ = in_parallel(
+        last_line = F.when(F.isnull("error"), event_line("job_complete")).otherwise(event_line("job_error"))
+        in_parallel(
             self.spark,
-            lambda: self.state.summary.commit(summary, self.run.id),
-            lambda: self._log(_batch_lines(entries), completions, errors),
+            lambda: self._log(_batch_lines(entries), summary.select(last_line.alias("value"))),
             lambda: self._save(self._untouched.unionByName(checkpoints), self.run.id),
         )
-        return stored
+        return summary
 
     def abort(self, error: BaseException) -> None:
         """Log that the run broke off. Only the kind of error is logged, since its message may quote private data."""
@@ -103,16 +101,14 @@ class RunLog:
         failures = settled.where("stage IS NOT NULL").drop("_id", "_data", "answered_at")
         named = settled.withColumn("record_id", F.col("_id"))
         record_data = F.col("_data") if self.spec.audit.include_record_data else None
-        lines = [
-            event_lines(named.where("stage IS NULL"), "record_success", record_data),
-            event_lines(named.where("stage IS NOT NULL"), "record_failure"),
-        ]
+        success, failure = event_line("record_success", record_data), event_line("record_failure")
+        lines = named.select(F.when(F.isnull("stage"), success).otherwise(failure).alias("value"))
         booked, *_ = in_parallel(
             self.spark,
             lambda: self.state.ledger.commit(entries.withColumns(run_number), self.run.id),
             lambda: self.state.quarantine.commit(failures.withColumns(run_number), self.run.id),
             lambda: self.state.note_loaded(settled.where("stage IS NULL")),
-            lambda: self._log(*lines),
+            lambda: self._log(lines),
         )
         return booked
 

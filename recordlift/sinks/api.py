@@ -28,10 +28,9 @@ class ApiSink(Sink):
     _answers: DataFrame | None = field(default=None, init=False, repr=False)
 
     def load(self, load: Load) -> Records:
-        records = load.records.frame
         figures = F.struct(F.expr("max(record_index) + 1 AS last_offset"), F.expr("count(stage) AS rejected_count"))
-        batches = records.groupBy(*BATCH).agg(figures.withField("warned_count", warned_count(records)).alias("figures"))
-        payloads = build_payloads(load.records).join(batches, list(BATCH))
+        figures = figures.withField("warned_count", warned_count(load.records.frame))
+        payloads = build_payloads(load.records, with_failed=True, figures=figures).dropna(subset=BATCH)
         payloads = payloads if self.context is None else payloads.join(self.context, list(BATCH), "left")
         with load.lasting():
             self._answers = send_batches(payloads, self.target, self.job_settings, load.journal, load.run_id)

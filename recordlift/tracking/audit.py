@@ -27,7 +27,12 @@ TEXT_MEMBERS = ("source_type", "target_type", "record_id", "error")
 
 
 def event_lines(rows: DataFrame, event_type: str, record_data: Column | None = None) -> DataFrame:
-    """One line per row, from its ``job_id`` and the columns named like the type's members.
+    """The ``event_line`` of each row."""
+    return rows.select(event_line(event_type, record_data).alias("value"))
+
+
+def event_line(event_type: str, record_data: Column | None = None) -> Column:
+    """A row's line, from its ``job_id`` and the columns named like the type's members.
 
     ``record_data`` is JSON text to log with the event. Records may be private, so pass it only on request.
     """
@@ -36,7 +41,7 @@ def event_lines(rows: DataFrame, event_type: str, record_data: Column | None = N
     line = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
     if record_data is not None:
         line = F.concat(F.regexp_replace(line, r"\}\z", ',"record_data":'), record_data, F.lit("}"))
-    return rows.select(line.alias("value"))
+    return line
 
 
 def parse_lines(lines: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:

@@ -1,11 +1,14 @@
 import os
 import sys
+from threading import Lock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from recordlift.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import plan_of, session_settings
 
 # Transports and loaders that tests define run in Python workers.
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
@@ -42,3 +45,23 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The path and the plan of every table that is written during the test."""
+    # Plans are read from standard output, which writes that run side by side share.
+    plans, printing = {}, Lock()
+
+    def noting(write):
+        def noted(writer, path, *more):
+            with printing:
+                plans[path] = plan_of(writer._df, "formatted")
+            return write(writer, path, *more)
+
+        return noted
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
