Shuffle the exports of a scheduled sync once

Symptom: scheduled_incremental_sync wrote and read 368 MB of shuffle for 0.05 GB of input.
Evidence: The same people were grouped by key again and again: 97 MB to find the last record per export, 85 MB to compare exports, 70 MB for the upsert to find each key's last load and whether the target has it, and 14 MB for the sync state.
Fix: Shuffle the records once by job and key and decide all of that there. sync() takes the decisions through its new is_held option. A count of the keys in a bounded number of buckets finds hot ones, and only those are reduced ahead, so they still cannot swamp a task.
Effect: at 1 GB of input CPU 631 -> 560 s, shuffle 4.29 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.60 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 377 -> 193 MB; at 6 GB of input CPU 2466 -> 2121 s, shuffle 26.43 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 10.55 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 682 -> 602 s, shuffle 4.62 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.69 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 377 -> 193 MB.

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# To find hot keys, rows are counted in this many buckets per shuffle partition. A bucket is crowded if it has over
+# twice the mean, so a key that goes unnoticed is at most an eighth of an even partition, or has only a few rows.
+_BUCKETS_PER_PARTITION = 16
+_FEW_ROWS = 100
+
 
 def without_repeats(rows: DataFrame, row_id: str) -> DataFrame:
     """Count rows that were delivered again once. Rows that are equal in ``row_id`` must be copies.
@@ -42,6 +47,23 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregate
     return rows.groupBy(*by).agg(*winner, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
+def latest_per_version(rows: DataFrame, key: Sequence[str], version: str, order: Sequence[str]) -> DataFrame:
+    """The ``latest`` row of each key and ``version``, partitioned by the key alone, so that windows and joins by key
+    need no second shuffle.
+
+    Spark cannot reduce rows ahead of such a shuffle. So the keys are counted at once, in a bounded number of buckets,
+    and the rows of crowded buckets are reduced in a shuffle of their own. A hot key arrives with one row per version.
+    """
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(2 * sum(sizes.values()) / buckets, _FEW_ROWS)
+    if crowded := [number for number, size in sizes.items() if size > most]:
+        reduced = latest(rows.where(bucket.isin(crowded)), [*key, version], order)
+        rows = rows.where(~bucket.isin(crowded)).unionByName(reduced)
+    return latest(rows.repartition(*key), [*key, version], order)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, with a ``table`` that holds each key once.
 

@@ -117,11 +117,15 @@ def sync(
     order: Sequence[str],
     replace: DataFrame | None = None,
     existing_id: str | None = None,
+    is_held: str | None = None,
 ) -> Sync:
     """Sync with one strategy for all jobs. The key field is a column, or else a member of the map ``fields``.
 
     A full sync deletes the rows that match ``replace`` in all of its columns. By default these are the jobs in
     ``incoming``; name them yourself if a job that delivered no records is to be emptied too.
+
+    If ``incoming`` has one record per key, and a column that says whether the target has that key, name it as
+    ``is_held``. That saves shuffling both sides to find out, unless the target's ``existing_id`` is wanted too.
     """
     if strategy.mode == "full":
         replace = incoming.select("job_id") if replace is None else replace
@@ -133,7 +137,7 @@ def sync(
         existing = existing.withColumn("sync_strategy", F.lit(strategy.name))
         key = F.col(quoted(strategy.key_field)) if is_column else member("fields", strategy.key_field)
     incoming = incoming.withColumns({"sync_strategy": F.lit(strategy.name), "sync_key": key.cast("string")})
-    return _plan(existing.withColumn("sync_key", key.cast("string")), incoming, order, existing_id)
+    return _plan(existing.withColumn("sync_key", key.cast("string")), incoming, order, existing_id, is_held)
 
 
 def sync_per_job(
@@ -167,12 +171,21 @@ def sync_per_job(
     return _plan(with_strategy(existing), incoming.withColumn("sync_strategy", inserting), order)
 
 
-def _plan(existing: DataFrame, incoming: DataFrame, order: Sequence[str], existing_id: str | None = None) -> Sync:
-    # Both sides shrink to one row per key before they meet, so a hot key weighs no more than any other.
-    held = existing.where(_HAS_KEY).groupBy(*_KEY).agg(F.min(existing_id or F.lit(0)).alias("sync_held_by"))
+def _plan(
+    existing: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str],
+    existing_id: str | None = None,
+    is_held: str | None = None,
+) -> Sync:
     keyed = incoming.where(f"{_INCREMENTAL} AND {_HAS_KEY}")
     outcome = """CASE WHEN sync_held_by IS NULL THEN 'inserted' WHEN sync_strategy = 'update' THEN 'updated'
                       WHEN sync_strategy = 'skip' THEN 'skipped' ELSE 'conflict' END AS sync_outcome"""
+    if is_held and not existing_id:
+        decisions = keyed.withColumn("sync_held_by", F.when(F.col(is_held), 0)).selectExpr("*", outcome)
+        return Sync(existing, incoming, order, decisions, decisions.where("sync_outcome = 'updated'").select(*_KEY))
+    # Both sides shrink to one row per key before they meet, so a hot key weighs no more than any other.
+    held = existing.where(_HAS_KEY).groupBy(*_KEY).agg(F.min(existing_id or F.lit(0)).alias("sync_held_by"))
     decisions = latest(keyed, _KEY, order).join(held, _KEY, "left").selectExpr("*", outcome)
     overwritten = keyed.where("sync_strategy = 'update'").select(*_KEY).distinct()
     return Sync(existing, incoming, order, decisions, overwritten)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlift.operators.keyed import latest, lookup
+from recordlift.operators.keyed import latest, latest_per_version, lookup
 from recordlift.operators.sync import NO_KEY, SyncStrategy, sync
 from recordlift.storage import OutputFolder, materialize
 
@@ -39,14 +39,16 @@ class ScheduledSync:
         has_key = F.coalesce(F.col(self.key) != "", F.lit(False))
 
         changes = materialize(self._changes(records.where(has_key), existing, seen), "changes")
-        loads = changes.where("change IN ('inserted', 'updated')")
-        target = sync(existing, loads, SyncStrategy("incremental", self.key, "update"), ["exported_at"]).target()
+        upsert = SyncStrategy("incremental", self.key, "update")
+        target = sync(existing, changes.where("_is_last_load"), upsert, ["exported_at"], is_held="_is_held").target()
         keyless = records.where(~has_key).select(*_EXPORT, self.row_id, F.lit(NO_KEY).alias("error")).distinct()
         stored = self.outputs.commit(target=target.select(*existing.columns), quarantine=keyless)
 
         # The state goes last. If the run stops before, the next one applies the same exports to the same effect.
-        sightings = changes.select(*self._job_key, "exported_at").union(seen).groupBy(*self._job_key)
-        self.outputs("seen").commit(sightings.agg(F.max("exported_at").alias("seen_at")))
+        sightings = changes.where("_is_newest").select(*self._job_key, F.col("exported_at").alias("seen_at"))
+        if self.outputs("seen").commits():
+            sightings = sightings.union(seen).groupBy(*self._job_key).agg(F.max("seen_at").alias("seen_at"))
+        self.outputs("seen").commit(sightings)
         return self.outputs("exports").commit(self._report(records, changes, stored["quarantine"]))
 
     @property
@@ -57,21 +59,28 @@ class ScheduledSync:
         """The last record of each key in each export, with its ``change`` against the export before or the target.
 
         All exports are compared in one pass. They are reduced first, so even a hot key has one row per export.
+        While a key's rows are together they are marked for the target and the state: whether the target has the key,
+        and which row is the last to be loaded and which the newest.
         """
         values = F.struct(*self.compared)
         held = latest(existing, self._job_key, [self.row_id]).select(*self._job_key, values.alias("_held"))
-        winners = latest(records, [*self._job_key, "exported_at"], [self.row_id])
-        joined = winners.join(held, self._job_key, "left").join(seen, self._job_key, "left")
-        late = F.expr("coalesce(exported_at < seen_at, false)")
-        history = Window.partitionBy(*self._job_key).orderBy("exported_at")
-        compared = joined.withColumn("_before", F.coalesce(F.lag(F.when(~late, values)).over(history), "_held"))
+        winners = latest_per_version(records, self._job_key, "exported_at", [self.row_id])
+        of_key = Window.partitionBy(*self._job_key)
+        history = of_key.orderBy("exported_at")
+        previous = {"_previous": F.lag(values).over(history), "_previous_at": F.lag("exported_at").over(history)}
+        joined = winners.withColumns(previous).join(held, self._job_key, "left").join(seen, self._job_key, "left")
+        compared = joined.withColumn("_before", F.expr("coalesce(IF(_previous_at < seen_at, NULL, _previous), _held)"))
         change = (
-            F.when(late, "superseded")
+            F.when(F.expr("exported_at < seen_at"), "superseded")
             .when(F.isnull("_before"), "inserted")
             .when(F.col("_before") == values, "unchanged")
             .otherwise("updated")
         )
-        return compared.select(*winners.columns, change.alias("change"))
+        changes = compared.select(*winners.columns, change.alias("change"), F.isnotnull("_held").alias("_is_held"))
+        at, is_load = F.col("exported_at"), F.expr("change IN ('inserted', 'updated')")
+        last_load, newest = F.max(F.when(is_load, at)).over(of_key), F.max(at).over(of_key)
+        marks = {"_is_last_load": is_load & at.eqNullSafe(last_load), "_is_newest": at.eqNullSafe(newest)}
+        return changes.withColumns(marks)
 
     def _report(self, records: DataFrame, changes: DataFrame, keyless: DataFrame) -> DataFrame:
         sizes = records.groupBy(*_EXPORT).agg(F.count_distinct(self.row_id).alias("records"))
