@@ -21,7 +21,7 @@ from recordlift.plans.spec_table import load_limits, map_by_spec, with_mappings
 from recordlift.sinks import stand_ins
 from recordlift.sinks.folder import json_lines
 from recordlift.sinks.responses import RetryPolicy
-from recordlift.sinks.sender import ApiTarget, send_batches
+from recordlift.sinks.sender import SCHEDULE, ApiTarget, carried_schedule, schedule_jobs, send_batches
 from recordlift.storage import OutputFolder, in_parallel, materialize
 from recordlift.tables import read_distinct, read_table
 from recordlift.tracking import ledger
@@ -54,9 +54,11 @@ def throttled_send(spark: SparkSession, data_dir: str, target: ApiTarget | None
     ``sent_ms`` is when a batch went out, and ``earliest_ms`` the soonest that the limit would have allowed.
     """
     limits = load_limits(read_table(spark, data_dir, "job_specs"))
-    batched = batching.assign_batches(_employee_records(spark, data_dir), ["row_id"], sizes=limits)
+    employees = _employee_records(spark, data_dir)
     target = target or ApiTarget(REHEARSAL_URL, REHEARSAL_TOKEN, transport=stand_ins.accept_all, real_time=False)
-    answers = send_batches(batching.build_payloads(batched), target, limits)
+    jobs = schedule_jobs(batching.count_batches(employees, limits), target)
+    batched = batching.assign_batches(employees, ["row_id"], sizes=jobs, carry=SCHEDULE)
+    answers = send_batches(batching.build_payloads(batched, schedule=carried_schedule()), target)
     return with_rate_limit(answers, limits).selectExpr(
         *BATCH,
         "record_count",

@@ -31,18 +31,30 @@ def batch_columns(place: str, size: int | str) -> dict[str, Column]:
 
 
 def assign_batches(
-    records: Records, order: Sequence[str], size: int = DEFAULT_BATCH_SIZE, sizes: DataFrame | None = None
+    records: Records,
+    order: Sequence[str],
+    size: int = DEFAULT_BATCH_SIZE,
+    sizes: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> Records:
     """Number the records and put the passing ones into batches, leaving no holes where records failed.
 
     ``sizes`` may give jobs a ``batch_size`` of their own. A failed record carries the numbers of the next passing one,
-    so that it is booked with that batch.
+    so that it is booked with that batch. The columns of ``sizes`` named in ``carry`` become metadata.
     """
-    numbered = number_records(records, order, None if sizes is None else sizes.select("job_id", "batch_size")).frame
+    settings = None if sizes is None else sizes.select("job_id", "batch_size", *carry)
+    numbered = number_records(records, order, settings).frame
     columns = batch_columns("passed_before", size if sizes is None else f"coalesce(batch_size, {size})")
     return Records(numbered.withColumns(columns).drop("passed_before", "batch_size"))
 
 
+def count_batches(records: Records, sizes: DataFrame) -> DataFrame:
+    """Per job with passing records, its columns in ``sizes`` and how many ``batches`` ``assign_batches`` fills."""
+    size = f"coalesce(batch_size, {DEFAULT_BATCH_SIZE})"
+    jobs = records.passing().frame.groupBy("job_id").agg(F.count("*").alias("_passed")).join(sizes, "job_id", "left")
+    return jobs.withColumn("batches", F.expr(f"(_passed + {size} - 1) div {size}")).drop("_passed")
+
+
 def fail_whole_batches(records: Records) -> Records:
     """Make batches all-or-nothing: where one record failed, the others of its batch fail with it.
 

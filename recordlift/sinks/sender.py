@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +41,9 @@ ANSWERS = f"""job_id string, batch_number bigint, lane int, batch_key string, re
               answered_micros bigint"""
 IS_SETTLED = "outcome IN ('accepted', 'failed')"
 
+# The columns that ``schedule_jobs`` gives a job.
+SCHEDULE = ("rate_limit", "wave")
+
 LANES_AT_ONCE = 64
 LANES_PER_WAVE = 1024
 
@@ -107,6 +110,9 @@ def send_batches(
     ``url``, ``token``, ``rate_limit`` or ``retry``; these are joined in while sending and never stored. A column
     ``context`` of the payloads becomes ``Request.context``, and one named ``figures`` is noted with the answer.
 
+    In place of ``job_settings``, payloads may bring their ``carried_schedule`` as column ``schedule``. They then go
+    straight to their lanes, which saves a join of all payloads by job.
+
     Batches that the folder ``journal`` has as accepted or failed, with the same ``run_id`` and content, are not sent
     again. Their noted answers are returned with the others.
     """
@@ -129,21 +135,37 @@ def send_batches(
             return materialize(due.mapInArrow(task.run, schema).unionByName(earlier), "answers")
 
 
-def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
-    """Deal batches to lanes and lanes to tasks. A task gets its batches as they fall due, so its jobs advance
-    together.
+def schedule_jobs(jobs: DataFrame, target: ApiTarget) -> DataFrame:
+    """Give each job, which has a number of ``batches``, its ``wave`` and its own or else the target's ``rate_limit``.
 
-    It has to remember every lane that it has begun, so it takes its jobs in waves of at most ``LANES_PER_WAVE`` lanes.
-    The jobs that take longest go first, and so wait for their rate limits side by side.
+    A task has to remember every lane that it has begun, so it takes its jobs in waves of at most ``LANES_PER_WAVE``
+    lanes. The jobs that take longest go first, and so wait for their rate limits side by side.
     """
-    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first"), F.count("*").alias("batches"))
-    jobs = jobs if job_settings is None else jobs.join(job_settings, "job_id", "left")
     rate = F.coalesce(*(["rate_limit"] if "rate_limit" in jobs.columns else []), F.lit(target.rate_limit))
     longest_first = Window.partitionBy(lane_partition(jobs, "job_id", 0)).orderBy(-F.col("batches") / rate, "job_id")
     wave = F.ceil(F.row_number().over(longest_first) / max(LANES_PER_WAVE // target.lanes, 1))
-    jobs = jobs.withColumns({"rate_limit": rate, "wave": wave})
+    return jobs.withColumns({"rate_limit": rate, "wave": wave})
+
+
+def carried_schedule() -> Column:
+    """The aggregate that hands the ``SCHEDULE`` columns of records on to their batch, where batches count from 1."""
+    return F.struct(F.expr("1L AS first"), *[F.first(name).alias(name) for name in SCHEDULE])
+
+
+def _with_jobs(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
+    """The payloads that belong to a job, with its ``first`` batch, schedule and settings in column ``job``."""
+    if "schedule" in payloads.columns and job_settings is None:
+        return payloads.where("job_id IS NOT NULL").withColumnRenamed("schedule", "job")
+    jobs = payloads.groupBy("job_id").agg(F.min("batch_number").alias("first"), F.count("*").alias("batches"))
+    jobs = schedule_jobs(jobs if job_settings is None else jobs.join(job_settings, "job_id", "left"), target)
+    return lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
+
+
+def _in_lanes(payloads: DataFrame, target: ApiTarget, job_settings: DataFrame | None) -> DataFrame:
+    """Deal batches to lanes and lanes to tasks. A task gets its batches as they fall due, so its jobs advance
+    together."""
+    batches = _with_jobs(payloads, target, job_settings)
     place = F.expr("batch_number - job.first")
-    batches = lookup(payloads, jobs.select("job_id", F.struct("*").alias("job")), ["job_id"], "inner")
     for_task = {
         "lane": (place % target.lanes).cast("int"),
         # As Python text, a payload with a single emoji would take four bytes for each of its characters.
